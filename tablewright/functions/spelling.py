@@ -1,0 +1,42 @@
+"""Comparing names and ids that were typed by hand."""
+
+import unicodedata
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Nobody types a longer word, so beyond this length only equal texts are alike.
+LONGEST_TYPED_WORD = 64
+
+_LATIN_LETTERS = map(chr, [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)])
+_BASE_LETTERS = {
+    letter: base
+    for letter in _LATIN_LETTERS
+    if letter.islower() and (base := unicodedata.normalize("NFD", letter)[0]) != letter
+}
+_ANY, _SWAPPED = "\x01", "\x02"
+
+
+def folded_words(text: Column) -> Column:
+    """The words of a text in lower case, without accents and punctuation."""
+    plain = F.translate(F.lower(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    return F.regexp_extract_all(F.regexp_replace(plain, r"[\p{M}'’]", ""), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def typo_patterns(word: Column) -> Column:
+    """Patterns of which two words share one exactly if they are at most one slip apart.
+
+    A slip is a wrong, missing or extra character, or two neighbours swapped.
+    """
+    length = F.length(word)
+
+    def at(place: Column) -> Column:
+        head, first, second = F.left(word, place), F.substr(word, place + 1, F.lit(1)), F.substr(word, place + 2, F.lit(1))
+        return F.array(
+            F.concat(head, F.lit(_ANY), F.substr(word, place + 1)),
+            F.concat(head, F.lit(_ANY), F.substr(word, place + 2)),
+            F.concat(head, F.lit(_SWAPPED), F.least(first, second), F.greatest(first, second), F.substr(word, place + 3)),
+        )
+
+    patterns = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), length), at)))
+    return F.when(length <= LONGEST_TYPED_WORD, patterns).otherwise(F.array(word))

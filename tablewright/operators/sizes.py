@@ -1,0 +1,59 @@
+"""Size checks that choose between a plain plan and one built for skew.
+
+The yardstick is the session's ``spark.sql.autoBroadcastJoinThreshold``. With broadcasts switched
+off nothing counts as small, and every operator takes its large-data path.
+"""
+
+from pyspark.sql import DataFrame, Row, SparkSession
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the stored data behind a frame, from file listings and catalog statistics."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_size(leaves.apply(index)) for index in range(leaves.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all data behind a frame would fit one task, so that no key of it can be too big."""
+    return stored_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's estimate of a frame's size is within the broadcast limit."""
+    if rows.isStreaming:
+        return False
+    estimate = _size(rows._jdf.queryExecution().optimizedPlan())
+    return estimate <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions with which a shuffle starts."""
+    return _settings(spark).numShufflePartitions()
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """The most input that Spark gives to one task of a file scan."""
+    return _settings(spark).filesMaxPartitionBytes()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores before costly per-row work, if the scan is too small to use them."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if stored_bytes(rows) < cores * _settings(spark).filesOpenCostInBytes() else rows
+
+
+def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """Collect a list that should be short, and fail if it is not."""
+    found = rows.take(limit + 1)
+    if len(found) > limit:
+        raise ValueError(f"expected at most {limit} {what}")
+    return found
+
+
+def _settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().conf()
+
+
+def _size(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))

@@ -1,0 +1,42 @@
+"""Spark sessions, and running several Spark actions side by side."""
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording a Python call site for every column costs several JVM calls each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(app_name: str = "tablewright", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session; master, memory and catalog come from ``settings`` or ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def fork_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Copy a session with its views and settings; changes to the copy do not reach the original."""
+    fork = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        fork.conf.set(name, value)
+    return fork
+
+
+def run_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], workers: int = 8
+) -> list[Result]:
+    """Submit one Spark action per item and wait for all; then raise the first failure, if any."""
+    with ThreadPoolExecutor(workers) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in futures]

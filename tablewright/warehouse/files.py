@@ -1,0 +1,94 @@
+"""Small file operations on any file system that Spark can reach."""
+
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Entry:
+    """One file or folder of a listing."""
+
+    name: str
+    is_folder: bool
+    size: int
+    modified: int
+
+
+class Folder:
+    """A folder on a Hadoop file system. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._make_path(path)
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._fs.makeQualified(given).toString()
+
+    def child(self, name: str) -> str:
+        """The full path of ``name`` inside this folder."""
+        return f"{self.path}/{name}"
+
+    def create(self) -> None:
+        """Make the folder and its parents, if they are missing."""
+        self._fs.mkdirs(self._make_path(self.path))
+
+    def exists(self, name: str = ".") -> bool:
+        """Whether ``name``, by default the folder itself, exists."""
+        return self._fs.exists(self._resolve(name))
+
+    def entries(self) -> list[Entry]:
+        """What Spark's readers see here, by name: everything not starting with '_' or '.'."""
+        if not self.exists():
+            return []
+        found = [
+            Entry(name, status.isDirectory(), status.getLen(), status.getModificationTime())
+            for status in self._fs.listStatus(self._make_path(self.path))
+            if not (name := status.getPath().getName()).startswith(("_", "."))
+        ]
+        return sorted(found, key=lambda entry: entry.name)
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._resolve(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all; an existing one is an error."""
+        draft = f".{uuid.uuid4().hex}"
+        stream = self._fs.create(self._resolve(draft), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        self.move(draft, name)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename within this folder's tree, never replacing an existing target."""
+        if self.exists(target):
+            raise FileExistsError(self.child(target))
+        if not self._fs.rename(self._resolve(source), self._resolve(target)):
+            raise OSError(f"could not move {self.child(source)} to {self.child(target)}")
+
+    def new_folder(self, prefix: str) -> "OwnFolder":
+        """Reserve a subfolder under a name that nobody has used."""
+        return OwnFolder(self, prefix)
+
+    def _resolve(self, name: str):
+        return self._make_path(self.child(name))
+
+
+class OwnFolder(Folder):
+    """A folder that this run named and filled, the only kind that the library ever removes."""
+
+    def __init__(self, parent: Folder, prefix: str) -> None:
+        self._make_path, self._fs = parent._make_path, parent._fs
+        self.name = f"{prefix}_{uuid.uuid4().hex[:16]}"
+        self.path = parent.child(self.name)
+
+    def remove(self) -> None:
+        """Delete the folder with everything in it."""
+        self._fs.delete(self._make_path(self.path), True)

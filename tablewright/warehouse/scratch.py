@@ -1,0 +1,41 @@
+"""Intermediate results on shared storage, where they outlive any executor."""
+
+import atexit
+import shutil
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tablewright.operators.sizes import is_small
+from tablewright.warehouse.files import Folder, OwnFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, prefix: str) -> OwnFolder:
+    """A fresh folder under ``<spark.checkpoint.dir>/tablewright/<application id>``."""
+    return Folder(spark, f"{_shared_root(spark)}/tablewright/{spark.sparkContext.applicationId}").new_folder(prefix)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write the rows to scratch and read them back: lineage is cut and their size is known."""
+    path = scratch_folder(rows.sparkSession, "rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """Rows that are about to be read several times: stored once, unless recomputing is cheaper."""
+    return rows if is_small(rows) else materialize(rows)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    own_root = tempfile.mkdtemp(prefix="tablewright-")
+    atexit.register(shutil.rmtree, own_root, ignore_errors=True)
+    context.setCheckpointDir(f"file://{own_root}")
+    return context.getCheckpointDir()
