@@ -61,12 +61,12 @@ def skew_join(
 
 def having_key(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in ``keys``."""
-    return skew_join(rows, keys.select(key).distinct(), on=key, how="left_semi", unique=True)
+    return skew_join(rows, keys.select(key), on=key, how="left_semi")
 
 
 def lacking_key(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose key is null or does not occur in ``keys``."""
-    return skew_join(rows, keys.select(key).distinct(), on=key, how="left_anti", unique=True)
+    return skew_join(rows, keys.select(key), on=key, how="left_anti")
 
 
 def lookup(
@@ -94,6 +94,8 @@ def _join_large(
         # Only the rows that the few left keys can reach need to be shuffled.
         wanted = F.broadcast(left.select(column(on)).distinct())
         rights = [right.join(wanted, on, "left_semi") for right in rights]
+    if how in ("left_semi", "left_anti") and not unique:
+        rights, unique = [right.select(column(on)).distinct() for right in rights], True
     suspects = [left_keys] if unique else [left_keys, *rights]
     salt_counts = _salt_counts(suspects, on)
     if salt_counts is None:

@@ -4,8 +4,13 @@ The yardstick is the session's ``spark.sql.autoBroadcastJoinThreshold``. With br
 off nothing counts as small, and every operator takes its large-data path.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Row, SparkSession
 
+# Less stored data than this does not repay a task, or the file that the task would write.
+_LEAST_BYTES_PER_TASK = 1024 * 1024
+
 
 def stored_bytes(rows: DataFrame) -> int:
     """The size of the stored data behind a frame, from file listings and catalog statistics."""
@@ -36,11 +41,24 @@ def split_bytes(spark: SparkSession) -> int:
     return _settings(spark).filesMaxPartitionBytes()
 
 
+def useful_tasks(rows: DataFrame, most: int) -> int:
+    """How many tasks, up to ``most``, the data behind a frame can keep busy."""
+    return max(1, min(most, math.ceil(stored_bytes(rows) / _LEAST_BYTES_PER_TASK)))
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores before costly per-row work, if the scan is too small to use them."""
+    """Deal rows out to more cores before costly per-row work, if the scan is too small to use them."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if stored_bytes(rows) < cores * _settings(spark).filesOpenCostInBytes() else rows
+    if stored_bytes(rows) >= cores * _settings(spark).filesOpenCostInBytes():
+        return rows
+    tasks = useful_tasks(rows, cores)
+    return rows.repartition(tasks) if tasks > 1 else rows
+
+
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Keep a small table from gaining tiny files with every rewrite; a large one is left alone."""
+    return rows.coalesce(useful_tasks(rows, rows.sparkSession.sparkContext.defaultParallelism)) if is_small(rows) else rows
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -76,6 +76,11 @@ def customer_source_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.source_provenance(_sources(spark, data_dir))
 
 
+def segment_label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the distinct pairs of segment code and label by which profiles are labelled."""
+    return segment_labels(_details(spark, data_dir))
+
+
 def segment_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag segment codes that are unlabelled, ambiguous or unused."""
     return audit_segment_codes(_details(spark, data_dir), _profiles(spark, data_dir), read_table(spark, data_dir, "named_accounts"))

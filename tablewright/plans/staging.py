@@ -8,6 +8,7 @@ from tablewright.sources.column_list import parse_column_list
 from tablewright.sources.dataset import read_table, table_path, table_schema
 from tablewright.sources.inbox import replay_deliveries
 from tablewright.sources.landing import land_files, safe_file_name
+from tablewright.streaming.control import for_streams
 from tablewright.students.departments import parse_departments
 from tablewright.students.loads import StudentLoader
 from tablewright.suite.tables import SuiteTables
@@ -37,10 +38,11 @@ def read_student_column_list(spark: SparkSession, data_dir: str) -> list[str]:
 class Stage:
     """A scratch warehouse that is filled from one dataset."""
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, data_dir: str, streaming: bool = False) -> None:
+        warehouse = Warehouse.scratch(spark)
+        self.warehouse = for_streams(warehouse) if streaming else warehouse
+        self.spark = self.warehouse.spark
         self.data_dir = data_dir
-        self.warehouse = Warehouse.scratch(spark)
 
     def read(self, table: str) -> DataFrame:
         """One of the dataset's tables."""
@@ -48,8 +50,7 @@ class Stage:
 
     def register(self, table: str) -> str:
         """Give one of the dataset's tables a catalog name, without copying it."""
-        location = Folder(self.spark, table_path(self.data_dir, table)).path
-        return self.warehouse.ensure_table(table, table_schema(table), location)
+        return self.warehouse.ensure_table(table, table_schema(table), table_path(self.data_dir, table))
 
     def versioned(self, table: str) -> VersionedTable:
         """A table whose version 0 is the dataset's, and whose later versions lie in the warehouse."""

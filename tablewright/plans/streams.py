@@ -12,9 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.customers.segments import segment_labels
 from tablewright.customers.sources import CustomerSources
+from tablewright.operators.sizes import shuffle_partitions, useful_tasks
 from tablewright.plans.staging import Stage, read_departments
 from tablewright.sources.inbox import replay_deliveries, stream_deliveries
-from tablewright.streaming.control import finish, streaming_session
+from tablewright.streaming.control import finish
 from tablewright.streaming.customers import resolve_arrivals
 from tablewright.streaming.students import count_department_activity, ingest_deliveries, upsert_deliveries
 from tablewright.streaming.suite import keep_status_board
@@ -24,7 +25,7 @@ StartStream = Callable[[DataFrame], StreamingQuery]
 
 def stream_student_xml_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the rows of XML delta files as they land."""
-    stage, table = Stage(streaming_session(spark), data_dir), "delivered_students"
+    stage, table = Stage(spark, data_dir, streaming=True), "delivered_students"
     departments = read_departments(stage.spark, data_dir)
     _replay_files(stage, lambda files: ingest_deliveries(files, departments, stage.warehouse, table))
     return spark.table(stage.warehouse.table_name(table))
@@ -32,7 +33,7 @@ def stream_student_xml_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_student_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the students table current from XML delta files as they land."""
-    stage = Stage(streaming_session(spark), data_dir)
+    stage = Stage(spark, data_dir, streaming=True)
     name, departments = stage.register("students"), read_departments(stage.spark, data_dir)
     _replay_files(stage, lambda files: upsert_deliveries(files, departments, stage.warehouse, "students"))
     rows = spark.table(name)
@@ -41,14 +42,16 @@ def stream_student_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_department_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count changes per day and department from the change stream."""
-    stage, table = Stage(streaming_session(spark), data_dir), "department_activity"
+    stage, table = Stage(spark, data_dir, streaming=True), "department_activity"
+    # Adaptive execution does not merge state partitions, so they are sized for the table beforehand.
+    stage.spark.conf.set("spark.sql.shuffle.partitions", useful_tasks(stage.read("student_changes"), shuffle_partitions(spark)))
     _replay_rows(stage, "student_changes", F.col("batch_no"), lambda rows: count_department_activity(rows, stage.warehouse, table))
     return spark.table(stage.warehouse.table_name(table))
 
 
 def stream_customer_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve profiles as they arrive against the standing sources."""
-    stage, table = Stage(streaming_session(spark), data_dir), "customer_hierarchy"
+    stage, table = Stage(spark, data_dir, streaming=True), "customer_hierarchy"
     registers = stage.read("legal_entities"), stage.read("named_accounts")
     labels = segment_labels(stage.read("hierarchy_details"))
 
@@ -61,7 +64,7 @@ def stream_customer_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_suite_case_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a status board of test cases from the stream of archived results."""
-    stage, table = Stage(streaming_session(spark), data_dir), "case_status"
+    stage, table = Stage(spark, data_dir, streaming=True), "case_status"
     _replay_rows(stage, "suite_history", F.unix_seconds("run_time"), lambda rows: keep_status_board(rows, stage.warehouse, table))
     return spark.table(stage.warehouse.table_name(table))
 

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.joins import lacking_key
 from tablewright.operators.merge import require_unique
 from tablewright.operators.nested import drop_arrays, flatten
 from tablewright.operators.sampling import sample_per_group
@@ -14,9 +15,9 @@ from tablewright.sources.dataset import read_table
 from tablewright.students.courses import summarize_courses, write_child_tables
 from tablewright.students.departments import with_department_name
 from tablewright.students.history import StudentHistory, count_transfers, feed_edits, table_edits
-from tablewright.students.identity import match_newcomers
+from tablewright.students.identity import match_newcomers, merge_matched
 from tablewright.students.merges import merge_keeping_unknown, merge_latest, merge_with_contacts
-from tablewright.students.records import KEY
+from tablewright.students.records import KEY, STUDENT_COLUMNS
 from tablewright.students.table_checks import duplicate_keys, estimate_overlap
 from tablewright.warehouse.catalog import Warehouse
 
@@ -41,6 +42,18 @@ def department_course_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_courses(_changes(spark, data_dir), read_departments(spark, data_dir))
 
 
+def student_department_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that a merge would accept, with department names for their codes."""
+    changes = _changes(spark, data_dir).select("change_id", "batch_no", KEY, "name", "department")
+    return with_department_name(changes, read_departments(spark, data_dir)).drop("department")
+
+
+def student_unchanged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the students table that no accepted change would replace."""
+    students, changes, departments = read_feed(spark, data_dir)
+    return lacking_key(students, with_department_name(changes.select(KEY, "department"), departments), KEY)
+
+
 def student_nested_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the students table merged with the feed and widened by its contact fields."""
     table = Stage(spark, data_dir).versioned("students")
@@ -92,8 +105,14 @@ def student_review_sample(spark: SparkSession, data_dir: str, size: int = 20, se
 
 def student_identity_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the feed's unknown ids to the students that they probably are."""
-    students, changes, departments = read_feed(spark, data_dir)
-    return match_newcomers(students, with_department_name(changes.select(KEY, "name", "department"), departments))
+    return match_newcomers(read_table(spark, data_dir, "students"), student_department_lookup(spark, data_dir))
+
+
+def student_matched_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the students table merged with the feed, returning students under the ids they had."""
+    table = Stage(spark, data_dir).versioned("students")
+    delta = student_department_lookup(spark, data_dir).select(STUDENT_COLUMNS)
+    return table.publish(merge_matched(table.read(), delta))
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.types import IntegralType, StructType
 from tablewright.functions.names import quote_name, quote_text
 from tablewright.functions.text import INTEGER
 from tablewright.warehouse.catalog import Warehouse
+from tablewright.warehouse.files import Folder
 
 
 def parse_delimited(lines: DataFrame, line_column: str, schema: str, delimiter: str = ",") -> DataFrame:
@@ -29,7 +30,8 @@ def ensure_delimited_table(warehouse: Warehouse, table: str, folder: str, schema
     if not spark.catalog.tableExists(name):
         lines = warehouse.table_name(f"{table}_text")
         fields = ", ".join(_typed_fields("value", schema, delimiter))
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {lines} (value string) USING text LOCATION {quote_text(folder)}")
+        location = quote_text(Folder(spark, folder).path)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {lines} (value string) USING text LOCATION {location}")
         spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {fields} FROM {lines}")
     return spark.table(name)
 

@@ -10,9 +10,14 @@ _ARROW_PREFIXES = {"file:": "", "s3a:": "s3:"}
 
 
 def safe_file_name(name: Column) -> Column:
-    """Any text as a file name that readers neither hide nor take for a pattern; ``url_decode`` undoes it."""
-    encoded = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
-    return F.regexp_replace(F.regexp_replace(encoded, "^_", "%5F"), r"^\.", "%2E")
+    """Any text as a file name that readers take for neither hidden, compressed nor a pattern.
+
+    ``url_decode`` gives the text back.
+    """
+    encoded = F.url_encode(name)
+    for unsafe, escape in {r"\*": "%2A", "^_": "%5F", r"^\.|\.(?!(xml|sql)$)": "%2E"}.items():
+        encoded = F.regexp_replace(encoded, unsafe, escape)
+    return encoded
 
 
 def source_file_name() -> Column:

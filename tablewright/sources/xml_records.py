@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import skew_join
-from tablewright.operators.sizes import split_bytes, spread, stored_bytes
+from tablewright.operators.sizes import split_bytes, spread, stored_bytes, useful_tasks
 from tablewright.sources.landing import source_file_name
 from tablewright.warehouse.scratch import materialize
 
@@ -41,7 +41,7 @@ def read_records(spark: SparkSession, folder: str, row_tag: str) -> DataFrame:
     is_large = F.col("_metadata.file_size") > split_bytes(spark)
     files = spark.read.text(folder, wholetext=True)
     total_bytes = stored_bytes(files)
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / _SMALL_FILE_BYTES_PER_TASK))
+    tasks = max(useful_tasks(files, spark.sparkContext.defaultParallelism), math.ceil(total_bytes / _SMALL_FILE_BYTES_PER_TASK))
     small = files.where(~is_large).withColumn("file_name", source_file_name()).coalesce(tasks)
     records = split_records(small, "value", row_tag).withColumn("record_no", F.col("record_no").cast("bigint"))
     if total_bytes > split_bytes(spark):

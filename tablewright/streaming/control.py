@@ -1,16 +1,21 @@
 """Starting streams, and telling their instalments apart."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablewright.session import fork_session
 from tablewright.warehouse.catalog import Warehouse
+from tablewright.warehouse.files import Folder
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
-def streaming_session(spark: SparkSession) -> SparkSession:
-    """A copy of a session with defaults that suit these streams; what it has set itself stays."""
+def for_streams(warehouse: Warehouse) -> Warehouse:
+    """The warehouse in a copy of its session, with defaults that suit these streams where none are set."""
+    spark = warehouse.spark
     defaults = {
         # State that never expires must be able to outgrow the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
@@ -18,7 +23,11 @@ def streaming_session(spark: SparkSession) -> SparkSession:
         # Otherwise every new file of an instalment is looked up by a task of its own.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
     }
-    return fork_session(spark, {name: spark.conf.get(name, value) for name, value in defaults.items()})
+    if Folder(spark, warehouse.location).path.startswith("file:"):
+        # On a mounted disk a plain rename is atomic, and the default manager starts processes for each.
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
+    settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
+    return replace(warehouse, spark=fork_session(spark, settings))
 
 
 def resumable(rows: DataFrame, warehouse: Warehouse, table: str, interval: str | None) -> DataStreamWriter:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.spelling import folded_words, typo_patterns
 from tablewright.operators.joins import having_key, lacking_key, skew_join
+from tablewright.operators.merge import upsert
 from tablewright.operators.sizes import spread
 from tablewright.students.records import KEY, STUDENT_COLUMNS
 from tablewright.students.table_checks import clean_id
-from tablewright.warehouse.scratch import materialize
+from tablewright.warehouse.scratch import materialize, reusable
 
 # From the strongest evidence to the weakest.
 RULES = ["same_clean_id", "same_name_same_department", "same_name_similar_id", "similar_name_same_department"]
@@ -56,13 +57,13 @@ def match_newcomers(students: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
-def with_matched_ids(delta: DataFrame, matches: DataFrame) -> DataFrame:
-    """The delta under the ids that ``match_newcomers`` found, ready to be merged; ``sent_st_id`` keeps the old."""
+def merge_matched(students: DataFrame, delta: DataFrame) -> DataFrame:
+    """Upsert a delta whose matched rows take the ids found for them; ``sent_st_id`` keeps the id as sent."""
     row = F.struct(*STUDENT_COLUMNS).alias("row")
-    found = matches.dropna(subset=["matched_st_id"]).select(row, "matched_st_id")
+    found = materialize(match_newcomers(students, delta).dropna(subset=["matched_st_id"]).select(row, "matched_st_id"))
     joined = skew_join(delta.select("*", row), found, on="row", how="left", unique=True)
     renamed = joined.withColumns({KEY: F.coalesce("matched_st_id", KEY), "sent_st_id": F.col(KEY)})
-    return renamed.drop("row", "matched_st_id")
+    return upsert(students, reusable(renamed.drop("row", "matched_st_id")), KEY)
 
 
 def _clues(rows: DataFrame) -> DataFrame:

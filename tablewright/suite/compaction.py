@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import utc_date
-from tablewright.suite.tables import RESULT_SCHEMA
 from tablewright.warehouse.versions import VersionedTable
 
 
@@ -14,20 +13,29 @@ def compact_history(table: VersionedTable) -> DataFrame:
     The table is switched only if the stored copies add up to the rows that it had.
     """
     history = table.read()
-    if "copies" not in history.columns:
-        history = history.withColumn("copies", F.lit(1))
-    expected = _total_copies(history)
 
     def check(stored: DataFrame) -> None:
-        if (found := _total_copies(stored)) != expected:
+        if (found := _total_copies(stored)) != (expected := _total_copies(history)):
             raise ValueError(f"the compacted history stands for {found} rows instead of {expected}")
 
-    distinct = history.groupBy(*RESULT_SCHEMA.names).agg(
-        utc_date(F.col("run_time")).alias("run_date"), F.sum("copies").alias("copies")
+    return table.publish(by_day(history), partition_by=["run_date"], check=check)
+
+
+def by_day(results: DataFrame) -> DataFrame:
+    """Result rows, compacted before or not, in the compacted form and ready to be written by ``run_date``."""
+    values = [name for name in results.columns if name not in ("run_date", "copies")]
+    distinct = (
+        _with_copies(results)
+        .groupBy(values)
+        .agg(F.sum("copies").alias("copies"), utc_date(F.col("run_time")).alias("run_date"))
     )
     # Rebalancing gives a small day one file and splits a large day among tasks.
-    return table.publish(distinct.hint("rebalance", "run_date"), partition_by=["run_date"], check=check)
+    return distinct.hint("rebalance", "run_date")
+
+
+def _with_copies(results: DataFrame) -> DataFrame:
+    return results if "copies" in results.columns else results.withColumn("copies", F.lit(1))
 
 
-def _total_copies(rows: DataFrame) -> int:
-    return rows.agg(F.zeroifnull(F.sum("copies"))).first()[0]
+def _total_copies(results: DataFrame) -> int:
+    return _with_copies(results).agg(F.zeroifnull(F.sum("copies"))).first()[0]

@@ -9,10 +9,12 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 from tablewright.operators.stack import conform_by_position, union_all
 from tablewright.sources.dataset import local_frame
 from tablewright.sources.landing import source_file_name
+from tablewright.suite.compaction import by_day
 from tablewright.warehouse.appends import AppendLog
-from tablewright.warehouse.catalog import Warehouse, describe_table, recreate_table
+from tablewright.warehouse.catalog import Warehouse, describe_table, drop_table
 from tablewright.warehouse.files import Folder
 from tablewright.warehouse.journal import serial_key
+from tablewright.warehouse.versions import VersionedTable
 
 # The columns of both tables, and of every check's result.
 RESULT_SCHEMA = StructType(
@@ -47,10 +49,19 @@ class SuiteTables:
 
     def set_up(self) -> None:
         """Create or recreate both tables over their folders in the warehouse; stored rows stay."""
-        for table in (self.current_table, self.history_table):
-            folder = Folder(self.warehouse.spark, self.warehouse.path(table))
-            folder.create()
-            recreate_table(self.warehouse.spark, self.warehouse.table_name(table), RESULT_SCHEMA, folder.path)
+        for name in (self.current, self.history):
+            drop_table(self.warehouse.spark, name)
+        self.ensure()
+
+    def ensure(self) -> None:
+        """Create whichever table the catalog lacks. A compacted history comes back at its last version."""
+        self.warehouse.ensure_table(self.current_table, RESULT_SCHEMA)
+        if not self.warehouse.spark.catalog.tableExists(self.history) and not self.history_versions().current:
+            self.warehouse.ensure_table(self.history_table, RESULT_SCHEMA)
+
+    def history_versions(self) -> VersionedTable:
+        """The history with its versions, as ``compact_history`` takes it."""
+        return VersionedTable(self.warehouse, self.history_table)
 
     def archive_and_reset(self) -> None:
         """Move the current rows to the history. After a stop at any point, run it again."""
@@ -65,7 +76,7 @@ class SuiteTables:
         table's files instead, and files on the last receipt are not taken again.
         """
         spark = self.warehouse.spark
-        log = AppendLog(spark, self.history)
+        log = AppendLog(spark, self.history, home=self.warehouse.path(self.history_table))
         tokens = log.tokens()
         archived = log.resume(tokens[-1])["files"] if tokens else {}
         folder = Folder(spark, describe_table(spark, self.current).location)
@@ -75,7 +86,9 @@ class SuiteTables:
             rows = spark.table(self.current)
             if len(new) < len(present):
                 rows = rows.where(source_file_name().isin(new))
-            log.append(serial_key(len(tokens)), conform_by_position(rows, spark.table(self.history).schema), files=present)
+            rows = conform_by_position(rows, RESULT_SCHEMA)
+            is_compacted = "copies" in spark.table(self.history).columns
+            log.append(serial_key(len(tokens)), by_day(rows) if is_compacted else rows, files=present)
 
     def rows(self) -> DataFrame:
         """All rows of both tables, each with its ``table_role``."""

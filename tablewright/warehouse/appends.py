@@ -16,19 +16,19 @@ _STAGING = "_staging"
 
 
 class AppendLog:
-    """The appends to one unpartitioned table, each under a token of the caller's choice.
+    """The appends to one table, each under a token of the caller's choice.
 
-    Receipts lie in the table's own folder, so emptying the table forgets them with its rows.
+    :param home: the folder that keeps the receipts. By default it is the table's own, so that
+        emptying the table forgets them with its rows.
     """
 
-    def __init__(self, spark: SparkSession, table: str) -> None:
+    def __init__(self, spark: SparkSession, table: str, home: str | None = None) -> None:
         info = describe_table(spark, table)
-        if info.partition_by:
-            raise ValueError(f"{table} is partitioned; appends by receipt need a flat table")
         self._spark = spark
         self._table = table
+        self._partition_by = info.partition_by
         self._folder = Folder(spark, info.location)
-        self._receipts = Journal(spark, self._folder.child("_receipts"))
+        self._receipts = Journal(spark, f"{home or info.location}/_receipts")
 
     def tokens(self) -> list[str]:
         """The tokens of all appends so far, sorted."""
@@ -46,7 +46,7 @@ class AppendLog:
         if self.resume(token):
             return
         staged = Folder(self._spark, self._folder.child(_STAGING)).new_folder("rows")
-        rows.write.parquet(staged.path)
+        rows.write.partitionBy(*self._partition_by).parquet(staged.path)
         self._receipts.put(token, {"staged": staged.name, **details})
         self._move_in(staged.name)
         staged.remove()
@@ -56,7 +56,15 @@ class AppendLog:
         self._receipts.put(token, {"staged": None})
 
     def _move_in(self, staged: str) -> None:
-        source = f"{_STAGING}/{staged}"
-        for entry in Folder(self._spark, self._folder.child(source)).entries():
-            self._folder.move(f"{source}/{entry.name}", entry.name)
+        self._merge_folder(f"{_STAGING}/{staged}", ".")
+        if self._partition_by:
+            self._spark.catalog.recoverPartitions(self._table)
         self._spark.catalog.refreshTable(self._table)
+
+    def _merge_folder(self, source: str, target: str) -> None:
+        for entry in Folder(self._spark, self._folder.child(source)).entries():
+            paths = f"{source}/{entry.name}", f"{target}/{entry.name}"
+            if entry.is_folder and self._folder.exists(paths[1]):
+                self._merge_folder(*paths)
+            else:
+                self._folder.move(*paths)

@@ -21,12 +21,18 @@ class Warehouse:
     location: str
     database: str = "default"
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str, database: str = "default") -> "Warehouse":
+        """The warehouse at ``location``; its database is created there if the catalog lacks it."""
+        location = Folder(spark, location).path
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} LOCATION {quote_text(location)}")
+        return cls(spark, location, database)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the shared scratch space."""
         folder = scratch_folder(spark, "warehouse")
-        spark.sql(f"CREATE DATABASE {folder.name} LOCATION {quote_text(folder.path)}")
-        return cls(spark, folder.path, folder.name)
+        return cls.open(spark, folder.path, folder.name)
 
     def table_name(self, table: str) -> str:
         """The table's name, qualified by the database."""
@@ -38,10 +44,10 @@ class Warehouse:
 
     def ensure_table(self, table: str, schema: StructType, location: str | None = None) -> str:
         """Define an external table unless it exists, by default over its folder here; return its name."""
+        folder = Folder(self.spark, location or self.path(table))
         if location is None:
-            location = self.path(table)
-            Folder(self.spark, location).create()
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table_name(table)} {_definition(schema, location)}")
+            folder.create()
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table_name(table)} {_definition(schema, folder.path)}")
         return self.table_name(table)
 
 
@@ -64,6 +70,15 @@ def describe_table(spark: SparkSession, table: str) -> TableInfo:
     )
 
 
+def drop_table(spark: SparkSession, table: str) -> None:
+    """Take a table out of the catalog if it is there, leaving its files."""
+    if not spark.catalog.tableExists(table):
+        return
+    if not describe_table(spark, table).is_external:
+        raise ValueError(f"{table} is a managed table; dropping it would delete its files")
+    spark.sql(f"DROP TABLE {table}")
+
+
 def recreate_table(
     spark: SparkSession, table: str, schema: StructType, location: str, partition_by: Sequence[str] = ()
 ) -> None:
@@ -71,18 +86,16 @@ def recreate_table(
 
     Partitions are registered under another name first, so the table never shows only some of them.
     """
-    if spark.catalog.tableExists(table) and not describe_table(spark, table).is_external:
-        raise ValueError(f"{table} is a managed table; dropping it would delete its files")
     definition = _definition(schema, location)
     if not partition_by:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        drop_table(spark, table)
         spark.sql(f"CREATE TABLE {table} {definition}")
         return
     database, dot, _ = table.rpartition(".")
     draft = f"{database}{dot}draft_{uuid.uuid4().hex}"
     spark.sql(f"CREATE TABLE {draft} {definition} PARTITIONED BY ({', '.join(map(quote_name, partition_by))})")
     spark.catalog.recoverPartitions(draft)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    drop_table(spark, table)
     spark.sql(f"ALTER TABLE {draft} RENAME TO {table}")
 
 

@@ -20,7 +20,7 @@ def scratch_folder(spark: SparkSession, prefix: str) -> OwnFolder:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to scratch and read them back: lineage is cut and their size is known."""
     path = scratch_folder(rows.sparkSession, "rows").path
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

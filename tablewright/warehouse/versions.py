@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.operators.sizes import in_few_files
 from tablewright.operators.stack import union_all
 from tablewright.warehouse.catalog import Warehouse, describe_table, point_table
 from tablewright.warehouse.files import Folder, OwnFolder
@@ -73,6 +74,12 @@ class VersionedTable:
             return self.spark.table(self.name)
         return self.spark.read.schema(version.schema).parquet(version.path)
 
+    def version(self, number: int) -> Version:
+        """The version with this number."""
+        if number not in range(len(self.versions)):
+            raise ValueError(f"{self.name} has no version {number}")
+        return self.versions[number]
+
     def lineage(self) -> list[Version]:
         """The versions that led to the current one, oldest first; withdrawn ones are not among them."""
         chain = [self.current] if self.current else []
@@ -104,7 +111,7 @@ class VersionedTable:
         ``check`` sees the rows as stored; if it raises, they never become a version.
         """
         folder = self._folder.new_folder(f"v{len(self.versions):05d}")
-        rows.write.partitionBy(*partition_by).parquet(folder.path)
+        in_few_files(rows).write.partitionBy(*partition_by).parquet(folder.path)
         if check:
             check(self.spark.read.schema(rows.schema).parquet(folder.path))
         version = self._record(batch, folder.path, rows.schema, partition_by)
