@@ -46,6 +46,7 @@ def source_conflicts(sources: CustomerSources) -> DataFrame:
         sources.stacked()
         .where(F.col(KEY).isNotNull())
         .unpivot([KEY, "source_name"], list(ATTRIBUTE_SOURCES), "attribute_name", "value")
+        .where(F.col("value").isNotNull() | from_source("profile"))
         .groupBy(KEY, "attribute_name", non_blank(F.col("value")).alias("value"))
         .agg(*(F.bool_or(from_source(source)).alias(source) for source in SOURCE_RANKING))
     )

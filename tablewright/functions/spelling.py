@@ -17,10 +17,12 @@ _BASE_LETTERS = {
 _ANY, _SWAPPED = "\x01", "\x02"
 
 
-def folded_words(text: Column) -> Column:
-    """The words of a text in lower case, without accents and punctuation."""
-    plain = F.translate(F.lower(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    return F.regexp_extract_all(F.regexp_replace(plain, r"[\p{M}'’]", ""), F.lit(r"[\p{L}\p{N}]+"), 0)
+def folded(text: Column) -> Column:
+    """The letters and digits of a text, in lower case and without accents."""
+    lower = F.lower(text)
+    unaccented = F.translate(lower, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.regexp_replace(F.when(is_ascii, lower).otherwise(unaccented), r"[^\p{L}\p{N}]+", "")
 
 
 def typo_patterns(word: Column) -> Column:

@@ -78,4 +78,8 @@ def _rename_lookalikes(record: Column, names: list[str]) -> Column:
     elements = [name for name in names if not name.startswith(ATTRIBUTE_PREFIX)]
     in_tag = "</?" + lookalike(elements, r"[\s/>]")
     in_attribute = r"\s" + lookalike(attributes, r"""\s*=\s*["'][^<>]*>""")
-    return F.regexp_replace(record, rf"(?s)(?=[<\s])(?:(<!\[CDATA\[.*?\]\]>)|({in_tag}|{in_attribute})(.))", "$1$2$3$3")
+    renamed = F.regexp_replace(record, rf"(?s)(<!\[CDATA\[.*?\]\]>)|({in_tag}|{in_attribute})(.)", "$1$2$3$3")
+    if any(name != name.lower() for name in names):
+        return renamed
+    # Renaming costs as much as parsing, and few records have a capital letter inside a tag.
+    return F.when(record.rlike("<[^<>A-Z]*+[A-Z]"), renamed).otherwise(record)

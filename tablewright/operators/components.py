@@ -1,15 +1,15 @@
 """Connected components by repeated contraction.
 
-In each pass every node joins its first neighbour in a fixed, hashed order, and the edges are
-redrawn between the groups so formed. The graph shrinks geometrically, also along long chains.
-A hub costs no more than its edges: neighbours are reduced by ``min``, never gathered.
+In each pass every node steps twice to the first neighbour in a fixed, hashed order, and the edges
+are redrawn between the places where nodes end up. The graph shrinks geometrically, also along
+long chains. A hub costs no more than its edges: neighbours are reduced by ``min``, never gathered.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import skew_join
-from tablewright.warehouse.scratch import materialize
+from tablewright.warehouse.scratch import materialize, reusable
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -21,7 +21,8 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     edges = pairs.where(F.col("a") != F.col("b"))
     contractions = []
     while not edges.isEmpty():
-        groups = materialize(_first_neighbours(edges))
+        neighbours = reusable(_first_neighbours(edges))
+        groups = materialize(_relabel(neighbours, "label", neighbours))
         contractions.append(groups)
         redrawn = _relabel(_relabel(edges, "a", groups), "b", groups, keys_like=edges)
         edges = materialize(_undirected(redrawn.where(F.col("a") != F.col("b"))))

@@ -18,11 +18,6 @@ from tablewright.warehouse.scratch import materialize
 _BROADCAST_HOPS = 7
 
 
-def hops_per_pass(pointers: DataFrame) -> int:
-    """How often a pass follows the pointers: once they are broadcast, more hops cost no shuffle."""
-    return _BROADCAST_HOPS if fits_broadcast(pointers) else 1
-
-
 def find_roots(links: DataFrame) -> DataFrame:
     """Add each node's ``root`` and its ``depth`` beneath it; both are null if the chain never ends.
 
@@ -80,9 +75,14 @@ def subtree_totals(links: DataFrame, amounts: Sequence[str]) -> DataFrame:
     return union_all(finished)
 
 
+def _hops_per_pass(pointers: DataFrame) -> int:
+    """How often a pass follows the pointers: once they are broadcast, more hops cost no shuffle."""
+    return _BROADCAST_HOPS if fits_broadcast(pointers) else 1
+
+
 def _walk_on(walkers: DataFrame, known: DataFrame) -> DataFrame:
     onward = known.selectExpr("node AS ahead", "ahead AS further", "depth AS steps", "arrived AS ends")
-    for _ in range(hops_per_pass(onward)):
+    for _ in range(_hops_per_pass(onward)):
         walkers = skew_join(walkers, onward, on="ahead", how="left", unique=True).selectExpr(
             "node",
             "parent",
@@ -101,7 +101,7 @@ def _hand_up(active: DataFrame, amounts: Sequence[str], totals: Sequence[str]) -
     """
     onward = active.selectExpr("node AS ahead", "ahead AS further", "least AS least_further")
     walk = active.select("node", *amounts, *totals, "ahead", "least", F.col("least").alias("least_before"))
-    stops = [f"stop_{hop}" for hop in range(hops_per_pass(onward))]
+    stops = [f"stop_{hop}" for hop in range(_hops_per_pass(onward))]
     for stop in stops:
         moves = {stop: F.col("ahead"), "ahead": F.col("further"), "least": F.least("least", "least_further")}
         walk = skew_join(walk, onward, on="ahead", how="left", unique=True)

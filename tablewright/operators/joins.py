@@ -18,6 +18,7 @@ from pyspark.sql.types import AtomicType, VariantType
 from tablewright.functions.names import column
 from tablewright.operators.sizes import fits_broadcast, is_small, shuffle_partitions
 from tablewright.operators.stack import union_all
+from tablewright.warehouse.scratch import reusable
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -47,13 +48,19 @@ def skew_join(
     :param unique: the right sides have one row per key, so only the left can have hot keys.
     :param keys_like: a cheaper frame whose column ``on`` is distributed like the left side's.
     """
+    filters_only = how in ("left_semi", "left_anti")
     names = list(left.columns)
-    if how in ("inner", "left"):
+    if not filters_only:
         names += [name for right in rights for name in right.columns if name != on]
     small, large = [], []
     for right in rights:
-        (small if fits_broadcast(right) else large).append(right)
-    joined = _join_large(left, large, on, how, unique, keys_like or left) if large else left
+        fits = fits_broadcast(right)
+        if filters_only and not (fits or unique):
+            # A delta's keys are often few. Measuring them first can spare the left side its shuffle.
+            right = reusable(right.select(column(on)).distinct())
+            fits = is_small(right)
+        (small if fits else large).append(right)
+    joined = _join_large(left, large, on, how, unique or filters_only, keys_like or left) if large else left
     for right in small:
         joined = joined.join(F.broadcast(right), on, how)
     return joined.select(*map(column, names))
@@ -86,6 +93,15 @@ def lookup(
     return skew_join(rows, entries, on=code, how=how)
 
 
+def split_off_hot_keys(rows: DataFrame, key: str, keys_like: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows with ordinary keys, and those whose key is hot in ``keys_like``, if any is."""
+    hot_keys = _salt_counts([keys_like], key)
+    if hot_keys is None:
+        return rows, None
+    is_hot = column(key).eqNullSafe(F.col(_KEY))
+    return rows.join(F.broadcast(hot_keys), is_hot, "left_anti"), rows.join(F.broadcast(hot_keys), is_hot, "left_semi")
+
+
 def _join_large(
     left: DataFrame, rights: Sequence[DataFrame], on: str, how: JoinType, unique: bool, left_keys: DataFrame
 ) -> DataFrame:
@@ -94,8 +110,6 @@ def _join_large(
         # Only the rows that the few left keys can reach need to be shuffled.
         wanted = F.broadcast(left.select(column(on)).distinct())
         rights = [right.join(wanted, on, "left_semi") for right in rights]
-    if how in ("left_semi", "left_anti") and not unique:
-        rights, unique = [right.select(column(on)).distinct() for right in rights], True
     suspects = [left_keys] if unique else [left_keys, *rights]
     salt_counts = _salt_counts(suspects, on)
     if salt_counts is None:

@@ -1,8 +1,8 @@
 """Window calculations over groups that may be too large for one task.
 
-A window sends each group to a single task. Here large inputs are range-partitioned by group and
-order instead, which cuts a long group into slices. Windows run inside the slices, and a table
-with at most two rows per slice carries neighbours and sums across the cuts.
+A window sends each group to a single task, which suits all but the hot ones. These are
+range-partitioned by group and order instead, which cuts them into slices. Windows run inside the
+slices, and a table with at most two rows per slice carries neighbours and sums across the cuts.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import skew_join
-from tablewright.operators.sizes import is_small
+from tablewright.operators.joins import skew_join, split_off_hot_keys
 from tablewright.warehouse.scratch import materialize
 
 _GROUP = "_group"
@@ -100,22 +99,17 @@ class GroupSum(RunningSum):
         return F.sum(self.amount).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
 
-def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
-    """Add one column per scan, taking each group's rows in ascending ``order``.
+def scan_in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], keys_like: DataFrame | None = None, **scans: Scan
+) -> DataFrame:
+    """Add one column per scan, taking each group's rows in ascending ``order``, which must tell them apart.
 
-    ``order`` must tell a group's rows apart. Without ``keys`` all rows are one group.
+    :param keys_like: a cheaper frame in which to look for hot values of the first key.
     """
-    if keys and is_small(rows):
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: scan.over(window) for name, scan in scans.items()})
-
-    # Range bounds come from a sample, so the slices are stored before anything relies on them.
-    labels = {_SLICE: F.spark_partition_id(), _GROUP: F.struct(*keys) if keys else F.lit(0)}
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumns(labels))
-    window = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    carried = sliced.join(F.broadcast(_carries(sliced, order, scans)), [_SLICE, _GROUP], "left")
-    results = [scan.complete(window, F.col(f"_carried_{name}")).alias(name) for name, scan in scans.items()]
-    return carried.select(*rows.columns, *results)
+    ordinary, hot = split_off_hot_keys(rows, keys[0], keys_like or rows)
+    window = Window.partitionBy(*keys).orderBy(*order)
+    scanned = ordinary.withColumns({name: scan.over(window) for name, scan in scans.items()})
+    return scanned if hot is None else scanned.union(_scan_in_slices(hot, keys, order, scans))
 
 
 def rank_descending(rows: DataFrame, amount: str, name: str) -> DataFrame:
@@ -124,11 +118,21 @@ def rank_descending(rows: DataFrame, amount: str, name: str) -> DataFrame:
     Only the distinct amounts are ordered, so ties cost nothing. The rows are read more than once.
     """
     ties = rows.groupBy(amount).count().withColumn("_negated", -F.col(amount))
-    reached = scan_in_order(ties, [], ["_negated"], reached=RunningSum(F.col("count")))
+    reached = _scan_in_slices(ties, [], ["_negated"], {"reached": RunningSum(F.col("count"))})
     ranks = reached.select(amount, (F.col("reached") - F.col("count") + 1).alias(name))
     return skew_join(rows, ranks, on=amount, unique=True)
 
 
+def _scan_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+    # Range bounds come from a sample, so the slices are stored before anything relies on them.
+    labels = {_SLICE: F.spark_partition_id(), _GROUP: F.struct(*keys) if keys else F.lit(0)}
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumns(labels))
+    window = Window.partitionBy(_SLICE, *keys).orderBy(*order)
+    carried = sliced.join(F.broadcast(_carries(sliced, order, scans)), [_SLICE, _GROUP], "left")
+    results = [scan.complete(window, F.col(f"_carried_{name}")).alias(name) for name, scan in scans.items()]
+    return carried.select(*rows.columns, *results)
+
+
 def _carries(sliced: DataFrame, order: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
     """What each slice's first and last group, the only ones that can be cut, take from other slices."""
     ends = sliced.groupBy(_SLICE).agg(F.array(F.min(_GROUP), F.max(_GROUP)).alias("ends"))

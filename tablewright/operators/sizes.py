@@ -24,11 +24,15 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's estimate of a frame's size is within the broadcast limit."""
+    """Whether the optimizer's estimate of a frame's size is within the broadcast limit.
+
+    The estimate does not grow when arrays are exploded, so for such a frame it proves nothing.
+    """
     if rows.isStreaming:
         return False
-    estimate = _size(rows._jdf.queryExecution().optimizedPlan())
-    return estimate <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
+    spark, plan = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan()
+    explodes = getattr(spark._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern").GENERATE()
+    return _size(plan) <= _settings(spark).autoBroadcastJoinThreshold() and not plan.containsPattern(explodes)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

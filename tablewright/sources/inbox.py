@@ -19,12 +19,16 @@ def replay_deliveries(deltas: DataFrame, inbox: str) -> None:
 
 
 def stream_deliveries(spark: SparkSession, inbox: str, files_per_instalment: int = 100_000) -> DataFrame:
-    """The inbox as a stream with one row per new file, in the columns that ``replay_deliveries`` takes."""
+    """The inbox as a stream with one row per new file, in the columns that ``replay_deliveries`` takes.
+
+    Files are read whole and uncompressed; one too large for a task belongs in a batch load.
+    """
     files = (
-        spark.readStream.schema("value string, batch_no int")
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary, batch_no int")
         # By default, a file a week older than the newest would be skipped.
         .options(maxFilesPerTrigger=files_per_instalment, maxFileAge="36500d")
-        .text(inbox, wholetext=True)
+        .load(inbox)
     )
     name = source_file_name()
     is_replayed = name.rlike(_REPLAYED)
@@ -33,6 +37,6 @@ def stream_deliveries(spark: SparkSession, inbox: str, files_per_instalment: int
     return files.select(
         F.coalesce(original_name, name).alias("file_name"),
         "batch_no",
-        F.coalesce(original_time, "_metadata.file_modification_time").alias("arrived_at"),
-        F.col("value").alias("xml_text"),
+        F.coalesce(original_time, "modificationTime").alias("arrived_at"),
+        F.col("content").cast("string").alias("xml_text"),
     )

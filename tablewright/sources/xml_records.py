@@ -7,6 +7,7 @@ costs no other. Spark's XML file source gives one task a whole file and cannot p
 
 import math
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from tablewright.warehouse.scratch import materialize
 # Spark packs only a few dozen small files into a task; this much XML per task suits them better.
 _SMALL_FILE_BYTES_PER_TASK = 16 * 1024 * 1024
 
+# The endings by which Spark's text source recognises a compressed file.
+_COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+
 
 def split_records(documents: DataFrame, text_column: str, row_tag: str) -> DataFrame:
     """Replace a column of documents by ``record_no``, from 1, and ``record``, the record's text."""
@@ -32,23 +36,32 @@ def archived_records(archive: DataFrame, text_column: str, row_tag: str) -> Data
     return split_records(spread(archive), text_column, row_tag)
 
 
-def read_records(spark: SparkSession, folder: str, row_tag: str) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, row_tag: str, subfolders: Sequence[str] = ()) -> DataFrame:
     """The ``file_name``, ``record_no`` and ``record`` of all records in a folder of UTF-8 files.
 
-    Files up to one input split are read whole; larger ones are shared among tasks. Subfolders
-    named ``column=value`` add their columns.
+    Files up to one input split are read whole. Larger ones are shared among tasks, and compressed
+    ones are unpacked piece by piece. Subfolders named ``column=value`` add their columns.
+
+    :param subfolders: full paths of the subfolders to read, if not all.
     """
-    is_large = F.col("_metadata.file_size") > split_bytes(spark)
-    files = spark.read.text(folder, wholetext=True)
-    total_bytes = stored_bytes(files)
-    tasks = max(useful_tasks(files, spark.sparkContext.defaultParallelism), math.ceil(total_bytes / _SMALL_FILE_BYTES_PER_TASK))
-    small = files.where(~is_large).withColumn("file_name", source_file_name()).coalesce(tasks)
-    records = split_records(small, "value", row_tag).withColumn("record_no", F.col("record_no").cast("bigint"))
-    if total_bytes > split_bytes(spark):
-        pieces = spark.read.text(folder, lineSep=_end_tag(row_tag)).where(is_large)
-        if not pieces.isEmpty():
-            records = records.unionByName(_records_of_pieces(pieces, row_tag))
-    return records
+    paths, options = (list(subfolders), {"basePath": folder}) if subfolders else ([folder], {})
+    # The binary source opens a file several times faster than the text source does.
+    files = spark.read.format("binaryFile").options(**options).load(paths)
+    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
+    in_pieces = (F.col("_metadata.file_size") > split_bytes(spark)) | is_compressed
+    whole = files.where(~in_pieces).withColumns({"file_name": source_file_name(), "content": F.col("content").cast("string")})
+    whole = whole.drop("path", "modificationTime", "length").coalesce(_tasks_for_small_files(files))
+    records = split_records(whole, "content", row_tag).withColumn("record_no", F.col("record_no").cast("bigint"))
+    if files.where(in_pieces).isEmpty():
+        return records
+    pieces = spark.read.options(**options).text(paths, lineSep=_end_tag(row_tag)).where(in_pieces)
+    return records.unionByName(_records_of_pieces(pieces, row_tag))
+
+
+def _tasks_for_small_files(files: DataFrame) -> int:
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(stored_bytes(files) / (cores * _SMALL_FILE_BYTES_PER_TASK))
+    return useful_tasks(files, cores * waves)
 
 
 def _records_of_pieces(pieces: DataFrame, row_tag: str) -> DataFrame:
@@ -81,17 +94,19 @@ def _records_of_pieces(pieces: DataFrame, row_tag: str) -> DataFrame:
 def _block_context(pieces: DataFrame) -> DataFrame:
     """What no task sees alone: the records before its block, and a last piece that had no end tag.
 
-    Every piece was given an end tag, so if one never had it, the pieces outgrow their file.
+    Every piece was given an end tag, so if one never had it, the pieces outgrow their file. A
+    compressed file is outgrown anyway; its last piece is taken to be what follows the last end tag.
     """
     blocks = pieces.groupBy("block").agg(
         F.sum("record_count").alias("records"), F.sum("bytes").alias("bytes"), F.max("piece_id").alias("last_piece")
     )
     in_file = Window.partitionBy("block.file_path").orderBy("block.file_block_start")
+    is_cut_off = F.lead("last_piece").over(in_file).isNull() & (F.sum("bytes").over(in_file) > F.col("block.file_size"))
     return materialize(
         blocks.select(
             "block",
             (F.sum("records").over(in_file) - F.col("records")).alias("records_before"),
-            F.when(F.sum("bytes").over(in_file) > F.col("block.file_size"), F.col("last_piece")).alias("cut_off_piece"),
+            F.when(is_cut_off, F.col("last_piece")).alias("cut_off_piece"),
         )
     )
 

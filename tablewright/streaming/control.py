@@ -20,6 +20,8 @@ def for_streams(warehouse: Warehouse) -> Warehouse:
         # State that never expires must be able to outgrow the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Deliveries are many small files, of which Spark would put only a few dozen into a task.
+        "spark.sql.files.openCostInBytes": "256k",
         # Otherwise every new file of an instalment is looked up by a task of its own.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
     }

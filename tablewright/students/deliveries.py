@@ -8,6 +8,7 @@ from tablewright.operators.sizes import collect_bounded
 from tablewright.sources.dataset import local_frame
 from tablewright.students.departments import with_department_name
 from tablewright.students.records import KEY, STUDENT_COLUMNS
+from tablewright.warehouse.scratch import materialize
 from tablewright.warehouse.versions import VersionedTable
 
 MAX_BATCHES = 100_000
@@ -18,18 +19,25 @@ def batch_numbers(changes: DataFrame) -> list[int]:
     return sorted(row.batch_no for row in collect_bounded(changes.select("batch_no").distinct(), MAX_BATCHES, "batches"))
 
 
-def merge_delivery(students: DataFrame, delivery: DataFrame, batch_no: int) -> DataFrame:
-    """The next version: a delivery's rows, marked with its number, replace those of the same students."""
+def newest_batch(table: VersionedTable) -> int | None:
+    """The highest delivery that the table's current version includes."""
+    return max((version.batch for version in table.lineage() if isinstance(version.batch, int)), default=None)
+
+
+def merge_delivery(students: DataFrame, deliveries: DataFrame, batch_no: int) -> DataFrame:
+    """The next version: one batch's rows, marked with its number, replace those of the same students."""
+    delivery = deliveries.where(F.col("batch_no") == batch_no)
     return upsert(students, delivery.select(*STUDENT_COLUMNS, F.lit(batch_no).alias("batch_no")), KEY)
 
 
 def publish_deliveries(table: VersionedTable, changes: DataFrame, departments: DataFrame) -> DataFrame:
     """Publish a version for each batch of the change feed that is newer than all in the table."""
-    applied = [version.batch for version in table.lineage() if isinstance(version.batch, int)]
-    newer = changes.where(F.col("batch_no") > max(applied)) if applied else changes
+    newest = newest_batch(table)
+    newer = changes if newest is None else changes.where(F.col("batch_no") > newest)
     accepted = with_department_name(newer.select(KEY, "name", "department", "batch_no"), departments)
+    accepted = materialize(accepted, partition_by=["batch_no"])
     for batch_no in batch_numbers(newer):
-        table.publish(merge_delivery(table.read(), accepted.where(F.col("batch_no") == batch_no), batch_no), batch_no)
+        table.publish(merge_delivery(table.read(), accepted, batch_no), batch_no)
     return table.read()
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.ordering import greatest_first, least_first
-from tablewright.operators.joins import having_key
-from tablewright.operators.merge import first_per_key, upsert
+from tablewright.operators.joins import having_key, lacking_key
+from tablewright.operators.merge import first_per_key
 from tablewright.operators.ordered import Next, Previous, RunningSum, scan_in_order
 from tablewright.students.departments import with_department_name
 from tablewright.students.records import KEY, STUDENT_COLUMNS
@@ -34,8 +34,9 @@ class StudentHistory:
         log = self._table.spark.read.schema(_EDIT_SCHEMA).parquet(self._log_path)
         if self._table.current is None:
             return self._table.publish(validity_periods(log))
-        rebuilt = reusable(validity_periods(having_key(log, edits, KEY)))
-        return self._table.publish(upsert(self._table.read(), rebuilt, KEY))
+        touched = reusable(edits.select(KEY).distinct())
+        rebuilt = validity_periods(reusable(having_key(log, touched, KEY)))
+        return self._table.publish(lacking_key(self._table.read(), touched, KEY).union(rebuilt))
 
 
 def table_edits(students: DataFrame) -> DataFrame:
@@ -63,9 +64,9 @@ def validity_periods(edits: DataFrame) -> DataFrame:
         least_first(F.col("name")),
         least_first(F.col("department_name")),
     ).select(KEY, "changed_at", F.struct("name", "department_name").alias("state"))
-    compared = scan_in_order(decisive, [KEY], ["changed_at"], before=Previous("state"))
-    openings = compared.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before")
-    states = scan_in_order(openings, [KEY], ["changed_at"], state_no=RunningSum(F.lit(1)), valid_to=Next("changed_at"))
+    compared = scan_in_order(decisive, [KEY], ["changed_at"], keys_like=edits, before=Previous("state"))
+    openings = reusable(compared.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before"))
+    states = scan_in_order(openings, [KEY], ["changed_at"], keys_like=edits, state_no=RunningSum(F.lit(1)), valid_to=Next("changed_at"))
     return states.select(
         KEY,
         F.col("state_no").cast("int"),
@@ -80,7 +81,7 @@ def count_transfers(changes: DataFrame, departments: DataFrame) -> DataFrame:
     """How often, by how many students and when last, one known department was left for another."""
     dated = changes.select(KEY, "changed_at", "change_id", "department").dropna()
     known = having_key(dated, departments.select(F.col("id").alias("department")), "department").distinct()
-    steps = scan_in_order(known, [KEY], ["changed_at", "change_id"], from_department=Previous("department"))
+    steps = scan_in_order(known, [KEY], ["changed_at", "change_id"], keys_like=changes, from_department=Previous("department"))
     return (
         steps.where(F.col("from_department") != F.col("department"))
         .groupBy("from_department", F.col("department").alias("to_department"))

@@ -8,10 +8,9 @@ common name therefore costs no more than a rare one, and comes out as ambiguous.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.spelling import folded_words, typo_patterns
+from tablewright.functions.spelling import folded, typo_patterns
 from tablewright.operators.joins import having_key, lacking_key, skew_join
 from tablewright.operators.merge import upsert
-from tablewright.operators.sizes import spread
 from tablewright.students.records import KEY, STUDENT_COLUMNS
 from tablewright.students.table_checks import clean_id
 from tablewright.warehouse.scratch import materialize, reusable
@@ -25,20 +24,17 @@ def match_newcomers(students: DataFrame, delta: DataFrame) -> DataFrame:
 
     The strongest of ``RULES`` that finds anybody decides. The ``status`` is 'matched', with
     ``matched_st_id``, if it finds one student, 'ambiguous' if several, and 'new' if no rule does.
-    Names are the same apart from case, accents, punctuation and the order of words; similar means
-    one slip of the finger apart.
+    Names are the same apart from case, accents, spaces, punctuation and which part comes first;
+    similar means one slip of the finger apart.
     """
-    newcomers = materialize(spread(lacking_key(delta.select(STUDENT_COLUMNS), students, KEY).distinct()))
-    wanted = _clues(newcomers)
-    offered = _clues(spread(students.where(clean_id(F.col(KEY)) != ""))).select(KEY, "exact", "typed")
-    known = (
-        _signatures(having_key(offered, wanted, "exact"))
-        .groupBy("signature")
-        .agg(F.min(KEY).alias("least_id"), F.max(KEY).alias("greatest_id"))
-    )
-    known = materialize(known)
-    reachable = having_key(wanted, known.select("signature.exact"), "exact")
-    hits = skew_join(_signatures(reachable), known, on="signature", unique=True)
+    newcomers = reusable(lacking_key(delta.select(STUDENT_COLUMNS), students, KEY).distinct())
+    wanted = materialize(_clues(newcomers))
+    offered = _clues(students.where(F.trim(KEY) != "")).select(KEY, "exact", "typed")
+    # Spelling out the slips multiplies rows, so it is done only for clues that both sides have.
+    offered = materialize(having_key(offered, wanted, "exact"))
+    known = _signatures(offered).groupBy("signature").agg(F.min(KEY).alias("least_id"), F.max(KEY).alias("greatest_id"))
+    asked = _signatures(having_key(wanted, offered, "exact"))
+    hits = skew_join(reusable(asked), reusable(known), on="signature", unique=True)
     best = (
         hits.unionByName(newcomers.withColumn("rule_no", F.lit(len(RULES))), allowMissingColumns=True)
         .groupBy(STUDENT_COLUMNS)
@@ -67,36 +63,36 @@ def merge_matched(students: DataFrame, delta: DataFrame) -> DataFrame:
 
 
 def _clues(rows: DataFrame) -> DataFrame:
-    """Per row and rule, a hash of what must agree ``exact``ly and the word that may be mis``typed``."""
-    st_id, words, name, department = F.col("clean_id"), F.col("words"), F.col("name_hash"), F.col("department_name")
-    has_id, has_name = st_id != "", F.array_size(words) > 0
-    has_both = has_name & department.isNotNull()
-
-    def word_hash(word: Column) -> Column:
-        return F.xxhash64(word).cast("decimal(38, 0)")
-
-    def clue(rule: str, applies: Column, exact: list[Column], typed: Column | None = None) -> Column:
-        rule_no = F.lit(RULES.index(rule))
-        digest = F.unhex(F.md5(F.concat_ws(":", rule_no, *exact)))
-        return F.when(applies, F.struct(rule_no.alias("rule_no"), digest.alias("exact"), F.lit(typed).cast("string").alias("typed")))
+    """Per row and rule that applies, the text that must be ``exact`` and the one that may be mis``typed``."""
+    name, empty = F.col("name"), F.lit("")
+    family = F.substring_index(name, ",", 1)
+    parts = rows.withColumns(
+        {
+            "id": F.nullif(clean_id(F.col(KEY)), empty),
+            "family": folded(family),
+            "given": folded(F.substr(name, F.length(family) + 2)),
+        }
+    ).withColumn("whole", F.nullif(F.concat("family", "given"), empty))
+    parts = parts.withColumn("department", F.when(F.col("whole").isNotNull(), F.concat(F.lit(":"), "department_name")))
+
+    def clue(rule: str, exact: list[str], typed: str | None = None) -> Column:
+        return F.struct(
+            F.lit(RULES.index(rule)).alias("rule_no"),
+            F.concat(F.lit(f"{RULES.index(rule)}:"), *exact).alias("exact"),
+            (F.col(typed) if typed else F.lit(None).cast("string")).alias("typed"),
+        )
 
-    whole_name = F.array(
-        clue("same_clean_id", has_id, [st_id]),
-        clue("same_name_same_department", has_both, [name, department]),
-        clue("same_name_similar_id", has_id & has_name, [name], st_id),
-    )
-    # A name's hash is the sum of its words' hashes, so their order is lost and one can be taken out.
-    one_word = F.transform(
-        words, lambda word: clue("similar_name_same_department", has_both, [name - word_hash(word), department], word)
-    )
-    name_hash = F.aggregate(words, F.lit(0).cast("decimal(38, 0)"), lambda total, word: total + word_hash(word))
-    return (
-        rows.withColumns({"clean_id": clean_id(F.col(KEY)), "words": folded_words(F.col("name"))})
-        .withColumn("name_hash", name_hash)
-        .select(*STUDENT_COLUMNS, F.inline(F.array_compact(F.concat(whole_name, F.coalesce(one_word, F.array())))))
+    clues = F.array(
+        clue("same_clean_id", ["id"]),
+        clue("same_name_same_department", ["family", "given", "department"]),
+        clue("same_name_same_department", ["given", "family", "department"]),
+        clue("same_name_similar_id", ["whole"], typed="id"),
+        clue("similar_name_same_department", ["family", "department"], typed="given"),
+        clue("similar_name_same_department", ["given", "department"], typed="family"),
     )
+    return parts.select(*STUDENT_COLUMNS, F.inline(clues)).where(F.col("exact").isNotNull())
 
 
 def _signatures(clues: DataFrame) -> DataFrame:
     patterns = clues.withColumn("pattern", F.explode(typo_patterns(F.col("typed"))))
-    return patterns.withColumn("signature", F.struct("exact", "pattern")).drop("exact", "typed", "pattern")
+    return patterns.withColumn("signature", F.concat_ws("\n", "exact", "pattern")).drop("exact", "typed", "pattern")

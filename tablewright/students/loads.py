@@ -1,7 +1,7 @@
 """Loading folders of XML files into the students table."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.merge import upsert
 from tablewright.sources.column_list import read_column_list
 from tablewright.sources.xml_records import read_records
-from tablewright.students.deliveries import merge_delivery
+from tablewright.students.deliveries import merge_delivery, newest_batch
 from tablewright.students.departments import department_table
 from tablewright.students.records import KEY, ROW_TAG, student_rows
 from tablewright.warehouse.catalog import Warehouse, recreate_table
@@ -33,12 +33,13 @@ class StudentLoader:
     table: str = "students"
     department_table: str = "department"
 
-    def read(self, xml_folder: str) -> DataFrame:
-        """The table rows that a folder of XML files stands for."""
+    def read(self, xml_folder: str, batch_folders: Sequence[str] = ()) -> DataFrame:
+        """The table rows of a folder of XML files, or of some of its subfolders with their ``batch_no``."""
         spark = self.warehouse.spark
         column_list = read_column_list(spark, self.column_list_path)
         departments = department_table(self.warehouse, self.department_folder, self.department_table)
-        return student_rows(read_records(spark, xml_folder, ROW_TAG), departments, column_list)
+        records = read_records(spark, xml_folder, ROW_TAG, batch_folders)
+        return student_rows(records, departments, column_list, keep=["batch_no"] if batch_folders else [])
 
     def open_table(self) -> VersionedTable:
         """The students table with its versions."""
@@ -79,14 +80,19 @@ class StudentLoader:
         if not table.has_applied(ROSTER_BATCH):
             roster = self.read(roster_folder).withColumn("batch_no", F.lit(None).cast("int"))
             yield table.unpublished(ROSTER_BATCH) or table.write(roster, ROSTER_BATCH)
-        for batch_no, folder in self.delivery_folders(deliveries_folder).items():
-            if table.has_applied(batch_no):
-                continue
-            if any(isinstance(version.batch, int) and version.batch > batch_no for version in table.lineage()):
-                raise ValueError(f"batch {batch_no} is not in {table.name}, but a newer one is")
-            yield table.unpublished(batch_no) or table.write(
-                merge_delivery(table.read(), materialize(self.read(folder)), batch_no), batch_no
-            )
+        folders = self.delivery_folders(deliveries_folder)
+        missing = [batch_no for batch_no in folders if not table.has_applied(batch_no)]
+        if missing and (newest := newest_batch(table)) is not None and missing[0] < newest:
+            raise ValueError(f"batch {missing[0]} is not in {self.table}, but the newer batch {newest} is")
+        if missing and (written := table.unpublished(missing[0])):
+            yield written
+            del missing[0]
+        if not missing:
+            return
+        parsed = self.read(deliveries_folder, [folders[batch_no] for batch_no in missing])
+        parsed = materialize(parsed, partition_by=["batch_no"])
+        for batch_no in missing:
+            yield table.write(merge_delivery(table.read(), parsed, batch_no), batch_no)
 
     def delivery_folders(self, deliveries_folder: str) -> dict[int, str]:
         """The folder of each delivery, by ascending batch number."""

@@ -14,7 +14,7 @@ def count_drift(current: DataFrame, history: DataFrame, tolerance: float = 0.5)
     """Whether each case's latest count is off its historical median by more than ``tolerance`` times that."""
     latest = _counted_runs(current).groupBy(CASE).agg(F.max_by("records", "run_time").alias("current_count"))
     median = F.col("median_count")
-    return latest.join(_medians(_counted_runs(history)), CASE, "left").select(
+    return latest.join(_medians(history), CASE, "left").select(
         CASE,
         "current_count",
         F.zeroifnull("history_runs").alias("history_runs"),
@@ -47,8 +47,8 @@ def _counted_runs(results: DataFrame) -> DataFrame:
     return results.dropna(subset=[*RUN, "records_count"]).groupBy(RUN).agg(F.max("records_count").alias("records"))
 
 
-def _medians(runs: DataFrame) -> DataFrame:
+def _medians(results: DataFrame) -> DataFrame:
     """Exact medians by position; Spark's own aggregate would hold all values of a case in memory."""
-    placed = scan_in_order(runs, [CASE], ["records", "run_time"], place=RunningSum(F.lit(1)), runs=GroupSum(F.lit(1)))
+    placed = scan_in_order(_counted_runs(results), [CASE], ["records", "run_time"], keys_like=results, place=RunningSum(F.lit(1)), runs=GroupSum(F.lit(1)))
     is_middle = (2 * F.col("place")).between(F.col("runs"), F.col("runs") + 2)
     return placed.where(is_middle).groupBy(CASE).agg(F.max("runs").alias("history_runs"), F.avg("records").alias("median_count"))

@@ -81,7 +81,7 @@ def flaky_cases(results: DataFrame) -> DataFrame:
     """The cases that have both passed and failed, and how often they flip between the two."""
     flipped = F.col("failed") != F.col("failed_before")
     return (
-        scan_in_order(runs_of(results), [CASE], ["run_time"], failed_before=Previous("failed"))
+        scan_in_order(runs_of(results), [CASE], ["run_time"], keys_like=results, failed_before=Previous("failed"))
         .groupBy(CASE)
         .agg(
             F.count("*").alias("run_count"),
@@ -100,7 +100,7 @@ def failure_streaks(results: DataFrame) -> DataFrame:
     passed = (~failed).cast("int")
     # A streak and the run that ends it have the same number of passes before them.
     return (
-        scan_in_order(runs_of(results), [CASE], ["run_time"], passes=RunningSum(passed))
+        scan_in_order(runs_of(results), [CASE], ["run_time"], keys_like=results, passes=RunningSum(passed))
         .groupBy(CASE, (F.col("passes") - passed).alias("passes_before"))
         .agg(
             F.min(_time_if(failed)).alias("first_failed_at"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.ordered import Previous, RunningSum, scan_in_order
 from tablewright.suite.outcomes import CASE, RUN, runs_of
+from tablewright.warehouse.scratch import reusable
 
 # The suite-wide chance counts as much as this many of a case's own runs.
 _PRIOR_RUNS = 4
@@ -21,7 +22,7 @@ def predict_failures(results: DataFrame, cutoff: datetime) -> DataFrame:
     """Each run from ``cutoff`` on, with the ``failure_probability`` that earlier runs gave it."""
     failure = F.col("failed").cast("int")
     is_training = F.col("run_time") < F.lit(cutoff)
-    runs = scan_in_order(runs_of(results), [CASE], ["run_time"], failed_before=Previous("failed"))
+    runs = reusable(scan_in_order(runs_of(results), [CASE], ["run_time"], keys_like=results, failed_before=Previous("failed")))
     prior = _suite_wide_chance(runs.where(is_training))
     alike = scan_in_order(runs, [CASE, "failed_before"], ["run_time"], seen=RunningSum(F.lit(1)), failures=RunningSum(failure))
     probability = (F.col("failures") - failure + _PRIOR_RUNS * prior) / (F.col("seen") - 1 + _PRIOR_RUNS)

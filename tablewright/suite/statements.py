@@ -14,6 +14,8 @@ from tablewright.sources.sql_files import SqlFile
 # Whatever a faulty statement can raise, while it is analysed or while it runs.
 STATEMENT_FAULTS = (PySparkException, Py4JJavaError, ValueError)
 
+_SETTINGS = {"spark.sql.ansi.enabled": "true", "spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 
 class NotAQueryError(ValueError):
     """A statement is a command, such as one that defines, drops or changes something."""
@@ -32,7 +34,7 @@ class QuerySession:
     """A copy of a session in which statements see some more views, and impossible casts fail."""
 
     def __init__(self, spark: SparkSession, views: Mapping[str, DataFrame] | None = None) -> None:
-        self._session = fork_session(spark, {"spark.sql.ansi.enabled": "true"})
+        self._session = fork_session(spark, _SETTINGS)
         self._parser = self._session._jsparkSession.sessionState().sqlParser()
         for name, rows in (views or {}).items():
             self.add_view(name, rows)

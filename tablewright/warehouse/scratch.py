@@ -3,6 +3,7 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,10 +18,11 @@ def scratch_folder(spark: SparkSession, prefix: str) -> OwnFolder:
     return Folder(spark, f"{_shared_root(spark)}/tablewright/{spark.sparkContext.applicationId}").new_folder(prefix)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows to scratch and read them back: lineage is cut and their size is known."""
     path = scratch_folder(rows.sparkSession, "rows").path
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    writer = rows.write.partitionBy(*partition_by)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -39,6 +39,7 @@ def test_each_rule_and_its_limits(spark, at_any_size):
     ]
     findings = [
         (" ST300", None, None, "matched", "st300", "same_clean_id"),
+        ("x0", "NUNEZ ANA", "Art", "matched", "st100", "same_name_same_department"),
         ("x1", "ANA NUNEZ", "Art", "matched", "st100", "same_name_same_department"),
         (None, "Ohara, Bo", "Law", "matched", "st245", "same_name_same_department"),
         ("st254", "O'Hara, Bo", "Art", "matched", "st245", "same_name_similar_id"),
