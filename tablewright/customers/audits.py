@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.customers.sources import ATTRIBUTE_SOURCES, KEY, SOURCE_RANKING, CustomerSources, from_source, money
+from tablewright.functions.nulls import filled
 from tablewright.functions.text import is_blank, non_blank
 from tablewright.operators.joins import skew_join
 from tablewright.warehouse.scratch import reusable
@@ -14,7 +15,7 @@ from tablewright.warehouse.scratch import reusable
 def join_fanout(sources: CustomerSources) -> DataFrame:
     """Customers whose repeated entities or accounts multiply their profiles, and the revenue in excess."""
     factor = _partners("entity") * _partners("account")
-    customers = _per_customer(sources, F.sum("rev_profile").alias("revenue")).where(F.col(KEY).isNotNull())
+    customers = _per_customer(sources, F.sum("rev_profile").alias("revenue")).where(filled(KEY))
     return customers.where((F.col("profile_rows") > 0) & (factor > 1)).select(
         KEY,
         "profile_rows",
@@ -28,7 +29,7 @@ def join_fanout(sources: CustomerSources) -> DataFrame:
 def orphan_keys(sources: CustomerSources) -> DataFrame:
     """Entity and account keys without a profile, and a ``cust_id`` that differs only in padding or leading zeros."""
     bare_key = F.ltrim(F.trim(KEY), F.lit("0"))
-    keys = reusable(_per_customer(sources).where(F.col(KEY).isNotNull())).withColumn("bare_key", bare_key)
+    keys = reusable(_per_customer(sources).where(filled(KEY))).withColumn("bare_key", bare_key)
     has_profile = F.col("profile_rows") > 0
     near = keys.where(has_profile & (F.col("bare_key") != "")).groupBy("bare_key").agg(F.min(KEY).alias("near_cust_id"))
     per_source = F.expr("stack(2, 'entity', entity_rows, 'account', account_rows)").alias("source_name", "row_count")
@@ -44,13 +45,13 @@ def source_conflicts(sources: CustomerSources) -> DataFrame:
     """The customers and attributes for which two sources offer different non-blank values."""
     offers = (
         sources.stacked()
-        .where(F.col(KEY).isNotNull())
+        .where(filled(KEY))
         .unpivot([KEY, "source_name"], list(ATTRIBUTE_SOURCES), "attribute_name", "value")
         .where(F.col("value").isNotNull() | from_source("profile"))
         .groupBy(KEY, "attribute_name", non_blank(F.col("value")).alias("value"))
         .agg(*(F.bool_or(from_source(source)).alias(source) for source in SOURCE_RANKING))
     )
-    least_values = {f"{source}_value": F.min(F.when(F.col(source), F.col("value"))) for source in reversed(SOURCE_RANKING)}
+    least_values = {f"{name}_value": F.min(F.when(F.col(name), F.col("value"))) for name in reversed(SOURCE_RANKING)}
     offering = sum(F.col(name).isNotNull().cast("int") for name in least_values)
     return (
         offers.groupBy(KEY, "attribute_name")
@@ -79,7 +80,8 @@ def source_provenance(sources: CustomerSources) -> DataFrame:
     customers = _per_customer(sources, *tallies).where(F.col("profile_rows") > 0)
     customers = customers.withColumns({f"{source}_rows": _partners(source) for source in SOURCE_RANKING})
     outcomes = [outcome for attribute in ATTRIBUTE_SOURCES for outcome in _outcomes(attribute)]
-    return customers.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes")).where(F.col("row_count") > 0)
+    totals = customers.agg(F.array(*outcomes).alias("outcomes"))
+    return totals.select(F.inline("outcomes")).where(F.col("row_count") > 0)
 
 
 def _outcomes(attribute: str) -> list[Column]:
@@ -103,8 +105,8 @@ def _outcomes(attribute: str) -> list[Column]:
     for place, source in enumerate(ranked, start=1):
         later = math.prod(rows[other] for other in ranked[place:])
         later_useless = math.prod(rows[other] - usable[other] for other in ranked[place:])
-        blanks, filled = undecided * blank[source], undecided * (blank[source] + usable[source])
-        outcomes.append(outcome(source, filled * later, blanks * later, blanks * (later - later_useless)))
+        blanks, decided = undecided * blank[source], undecided * (blank[source] + usable[source])
+        outcomes.append(outcome(source, decided * later, blanks * later, blanks * (later - later_useless)))
         undecided = undecided * (rows[source] - blank[source] - usable[source])
     return [*outcomes, outcome("none", undecided, F.lit(0), F.lit(0))]
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.nulls import filled
 from tablewright.functions.sketches import distinct_sketch
 
 JOIN_KEYS = ("cust_id", "hq_duns", "gu_duns", "pre_seg_cd")
@@ -20,7 +21,11 @@ def distinct_per_segment(profiles: DataFrame) -> DataFrame:
         F.lit(False).alias("is_total"),
     )
     total = segments.agg(
-        F.lit(None), F.zeroifnull(F.sum("row_count")), F.hll_union_agg("customers"), F.hll_union_agg("parents"), F.lit(True)
+        F.lit(None),
+        F.zeroifnull(F.sum("row_count")),
+        F.hll_union_agg("customers"),
+        F.hll_union_agg("parents"),
+        F.lit(True),
     )
     return segments.union(total).select(
         "is_total",
@@ -34,10 +39,11 @@ def distinct_per_segment(profiles: DataFrame) -> DataFrame:
 def revenue_quantiles(profiles: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """The median and upper percentiles of each segment's revenue, each within ``rank_error`` of its place."""
     quantiles = F.percentile_approx("rev_profile", list(PERCENTILES.values()), int(1 / rank_error))
+    named = [quantiles[index].alias(name) for index, name in enumerate(PERCENTILES)]
     return (
-        profiles.where(F.col("rev_profile").isNotNull())
+        profiles.where(filled("rev_profile"))
         .groupBy("pre_seg_cd")
-        .agg(F.count("*").alias("value_count"), *(quantiles[index].alias(name) for index, name in enumerate(PERCENTILES)))
+        .agg(F.count("*").alias("value_count"), *named)
     )
 
 

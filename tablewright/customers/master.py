@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright.customers.segments import CODE, LABEL, main_labels
 from tablewright.customers.sources import ATTRIBUTE_SOURCES, KEY, SOURCE_RANKING, CustomerSources, from_source, money
+from tablewright.functions.nulls import filled
 from tablewright.functions.ordering import first_value_by
 from tablewright.functions.text import non_blank
 from tablewright.operators.joins import skew_join
@@ -21,7 +22,7 @@ def consolidate(sources: CustomerSources, *attributes: str) -> DataFrame:
     age = -F.unix_micros("loaded_at")
     return (
         sources.stacked()
-        .where(F.col(KEY).isNotNull())
+        .where(filled(KEY))
         .groupBy(KEY)
         .agg(
             *(first_value_by(non_blank(F.col(name)), rank, age).alias(name) for name in attributes),
@@ -35,7 +36,8 @@ def consolidate(sources: CustomerSources, *attributes: str) -> DataFrame:
 def master_rows(sources: CustomerSources, details: DataFrame) -> DataFrame:
     """The master row of each customer, with its segment's main label."""
     customers = consolidate(sources, *ATTRIBUTE_SOURCES)
-    labelled = skew_join(customers, main_labels(details), on=CODE, how="left", unique=True, keys_like=sources.offers()["profile"])
+    profiles = sources.offers()["profile"]
+    labelled = skew_join(customers, main_labels(details), on=CODE, how="left", unique=True, keys_like=profiles)
     return labelled.select(KEY, *ATTRIBUTE_SOURCES, LABEL, "profile_rows", "revenue")
 
 
@@ -43,7 +45,7 @@ def revenue_by_parent(sources: CustomerSources) -> DataFrame:
     """Customers, profiles and revenue per top parent, ranked by revenue; ties share a rank."""
     parents = (
         consolidate(sources, "gu_duns")
-        .dropna(subset=["gu_duns"])
+        .where(filled("gu_duns"))
         .groupBy("gu_duns")
         .agg(F.count("*").alias("customer_count"), F.sum("profile_rows").alias("profile_rows"), _total_revenue())
     )
@@ -53,7 +55,9 @@ def revenue_by_parent(sources: CustomerSources) -> DataFrame:
 def revenue_by_segment_and_country(sources: CustomerSources) -> DataFrame:
     """Customers and revenue per segment and country, with both subtotals and the grand total."""
     levels = F.lit(["segment_country", "segment", "country", "all"])
-    cells = consolidate(sources, CODE, "country").groupBy(CODE, "country").agg(F.count("*").alias("customers"), _total_revenue())
+    customers = consolidate(sources, CODE, "country")
+    # A cube takes each row four times, so it is given the finest totals instead of the customers.
+    cells = customers.groupBy(CODE, "country").agg(F.count("*").alias("customers"), _total_revenue())
     totals = cells.cube(CODE, "country").agg(
         F.get(levels, F.grouping_id().cast("int")).alias("total_level"),
         F.sum("customers").alias("customer_count"),

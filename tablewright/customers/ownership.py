@@ -11,7 +11,8 @@ from tablewright.operators.forest import find_roots, subtree_totals
 
 def lineage_levels(entities: DataFrame) -> DataFrame:
     """One row per distinct lineage of an entity and number in it, from level 0 at the top."""
-    lineages = entities.select("le_id", "duns_lineage").distinct().withColumn("owners", digit_runs(F.col("duns_lineage")))
+    owners = digit_runs(F.col("duns_lineage"))
+    lineages = entities.select("le_id", "duns_lineage").distinct().withColumn("owners", owners)
     return lineages.withColumn("level_count", F.zeroifnull(F.array_size("owners"))).select(
         "le_id", "duns_lineage", F.posexplode_outer("owners").alias("level_no", "level_duns"), "level_count"
     )

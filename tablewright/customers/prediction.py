@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.nulls import filled
 from tablewright.functions.text import non_blank
 from tablewright.operators.joins import skew_join
 from tablewright.warehouse.scratch import materialize
@@ -47,7 +48,7 @@ class SegmentModel:
         leaders = materialize(
             labelled.select(F.col("pre_seg_cd").alias("code"), *(value.alias(name) for name, value in traits.items()))
             .unpivot("code", list(traits), "trait", "value")
-            .where(F.col("value").isNotNull())
+            .where(filled("value"))
             .groupBy("trait", "value", "code")
             .count()
             .groupBy("trait", "value")
@@ -74,13 +75,17 @@ class SegmentModel:
                 "value", F.struct(confidence.alias("confidence"), "code").alias(f"{trait}_vote")
             )
             keys = profiles.select(value.alias("value"))
-            voted = skew_join(voted.withColumn("value", value), votes, on="value", how="left", unique=True, keys_like=keys)
+            voted = voted.withColumn("value", value)
+            voted = skew_join(voted, votes, on="value", how="left", unique=True, keys_like=keys)
         best = F.greatest(*(f"{trait}_vote" for trait in traits))
-        return voted.select(*profiles.columns, best["code"].alias("predicted_code"), best["confidence"].alias("confidence"))
+        suggestion = best["code"].alias("predicted_code"), best["confidence"].alias("confidence")
+        return voted.select(*profiles.columns, *suggestion)
 
 
 def suggest_segment_codes(profiles: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the coded profiles loaded before ``cutoff`` and suggest a code for all others."""
     is_training = non_blank(F.col("pre_seg_cd")).isNotNull() & (F.col("loaded_at") < F.lit(cutoff))
     suggested = SegmentModel.fit(profiles.where(is_training)).predict(profiles.where(~is_training))
-    return suggested.select("cust_id", "cust_id_type", "rev_profile", "loaded_at", "pre_seg_cd", "predicted_code", "confidence")
+    return suggested.select(
+        "cust_id", "cust_id_type", "rev_profile", "loaded_at", "pre_seg_cd", "predicted_code", "confidence"
+    )

@@ -11,7 +11,7 @@ from tablewright.customers.sources import ATTRIBUTE_SOURCES, KEY, CustomerSource
 from tablewright.functions.text import non_blank
 from tablewright.operators.joins import skew_join
 from tablewright.warehouse.catalog import require_new_table, save_new_table
-from tablewright.warehouse.scratch import reusable
+from tablewright.warehouse.scratch import freeing_scratch, reusable
 from tablewright.warehouse.versions import VersionedTable
 
 RESOLVED_COLUMNS = [KEY, "cust_id_type", "hq_duns", "gu_duns", "rev_profile", CODE, LABEL]
@@ -31,27 +31,33 @@ def resolve_profiles(
     extra = ["loaded_at"] if keep_loaded_at else []
     offers = sources.offers()
 
-    def candidates(source: str, *own_columns: str) -> DataFrame:
+    def candidates(source: str, *carried: str) -> DataFrame:
         offered = [name for name, ranked in ATTRIBUTE_SOURCES.items() if source in ranked]
-        return offers[source].select(KEY, *own_columns, *(F.col(name).alias(f"{source}_{name}") for name in offered))
+        return offers[source].select(KEY, *carried, *(F.col(name).alias(f"{source}_{name}") for name in offered))
 
     def winner(attribute: str) -> Column:
         values = [F.col(f"{source}_{attribute}") for source in ATTRIBUTE_SOURCES[attribute]]
         return F.coalesce(*(map(non_blank, values) if skip_blanks else values))
 
-    profiles = candidates("profile", "cust_id_type", "rev_profile", *extra)
+    own_columns = ["cust_id_type", "rev_profile", *extra]
+    profiles = candidates("profile", *own_columns)
     paired = skew_join(profiles, candidates("entity"), candidates("account"), on=KEY, how="left")
-    resolved = paired.select(KEY, "cust_id_type", "rev_profile", *extra, *(winner(name).alias(name) for name in ATTRIBUTE_SOURCES))
-    return skew_join(resolved, labels, on=CODE, how="left", keys_like=offers["profile"]).select(*RESOLVED_COLUMNS, *extra)
+    resolved = paired.select(KEY, *own_columns, *(winner(name).alias(name) for name in ATTRIBUTE_SOURCES))
+    labelled = skew_join(resolved, labels, on=CODE, how="left", keys_like=offers["profile"])
+    return labelled.select(*RESOLVED_COLUMNS, *extra)
 
 
-def resolve_into_table(spark: SparkSession, profiles: str, entities: str, accounts: str, details: str, target: str) -> DataFrame:
+@freeing_scratch()
+def resolve_into_table(
+    spark: SparkSession, profiles: str, entities: str, accounts: str, details: str, target: str
+) -> DataFrame:
     """Resolve the named source tables into ``target``, which must not exist yet."""
     require_new_table(spark, target)
     sources = CustomerSources(spark.table(profiles), spark.table(entities), spark.table(accounts))
     return save_new_table(resolve_profiles(sources, segment_labels(spark.table(details))), target)
 
 
+@freeing_scratch()
 def refresh_resolved(table: VersionedTable, sources: CustomerSources, labels: DataFrame, since: datetime) -> DataFrame:
     """Publish a version in which only customers with source rows from ``since`` on are resolved again.
 
@@ -61,7 +67,8 @@ def refresh_resolved(table: VersionedTable, sources: CustomerSources, labels: Da
     customer = F.struct(KEY).alias("customer")
     touched = reusable(sources.stacked().where(F.col("loaded_at") >= F.lit(since)).select(customer).distinct())
     profiles = skew_join(sources.profiles.select("*", customer), touched, on="customer", how="left_semi", unique=True)
-    kept = skew_join(table.read().select(*RESOLVED_COLUMNS, customer), touched, on="customer", how="left_anti", unique=True)
+    stored = table.read().select(*RESOLVED_COLUMNS, customer)
+    kept = skew_join(stored, touched, on="customer", how="left_anti", unique=True)
     fresh = resolve_profiles(replace(sources, profiles=reusable(profiles.drop("customer"))), labels)
     return table.publish(
         kept.drop("customer").withColumn("refreshed", F.lit(False)).union(fresh.withColumn("refreshed", F.lit(True)))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.nulls import filled
 from tablewright.functions.ordering import first_value_by, greatest_first
 from tablewright.operators.stack import union_all
 from tablewright.warehouse.scratch import reusable
@@ -37,7 +38,7 @@ def audit_segment_codes(details: DataFrame, profiles: DataFrame, accounts: DataF
     )
     return (
         union_all(uses, by_name=True)
-        .where(F.col(CODE).isNotNull())
+        .where(filled(CODE))
         .groupBy(CODE)
         .agg(
             *(F.zeroifnull(F.sum(rows)).alias(rows) for rows in ("detail_rows", "profile_rows", "account_rows")),

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.nulls import filled
 from tablewright.functions.text import first_digits
 from tablewright.operators.stack import union_all
 
@@ -32,14 +33,14 @@ class CustomerSources:
 
     def offers(self) -> dict[str, DataFrame]:
         """Each source's rows under ``cust_id``, with its values named after the attributes they are for."""
-        entities = self.entities.dropna(subset=["le_id"]).select(
+        entities = self.entities.where(filled("le_id")).select(
             F.col("le_id").cast("string").alias(KEY),
             F.col("duns").alias("hq_duns"),
             first_digits(F.col("duns_lineage")).alias("gu_duns"),
             F.col("entity_country").alias("country"),
             "loaded_at",
         )
-        accounts = self.accounts.dropna(subset=["naspl"]).selectExpr(
+        accounts = self.accounts.where(filled("naspl")).selectExpr(
             f"naspl AS {KEY}", "gu_duns_number AS gu_duns", "cus_seg AS segment_code", "loaded_at"
         )
         profiles = self.profiles.selectExpr(
@@ -53,7 +54,8 @@ class CustomerSources:
         Grouping it by ``cust_id`` brings the sources together in one pre-aggregated shuffle, where
         joins would multiply repeated rows and crowd a big customer into one task.
         """
-        return union_all((rows.withColumn("source_name", F.lit(name)) for name, rows in self.offers().items()), by_name=True)
+        named = (rows.withColumn("source_name", F.lit(name)) for name, rows in self.offers().items())
+        return union_all(named, by_name=True)
 
     def loaded_before(self, cutoff: datetime) -> "CustomerSources":
         """The sources as they stood at ``cutoff``."""

@@ -33,11 +33,12 @@ def typo_patterns(word: Column) -> Column:
     length = F.length(word)
 
     def at(place: Column) -> Column:
-        head, first, second = F.left(word, place), F.substr(word, place + 1, F.lit(1)), F.substr(word, place + 2, F.lit(1))
+        head = F.left(word, place)
+        pair = F.substr(word, place + 1, F.lit(1)), F.substr(word, place + 2, F.lit(1))
         return F.array(
             F.concat(head, F.lit(_ANY), F.substr(word, place + 1)),
             F.concat(head, F.lit(_ANY), F.substr(word, place + 2)),
-            F.concat(head, F.lit(_SWAPPED), F.least(first, second), F.greatest(first, second), F.substr(word, place + 3)),
+            F.concat(head, F.lit(_SWAPPED), F.least(*pair), F.greatest(*pair), F.substr(word, place + 3)),
         )
 
     patterns = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), length), at)))

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.nulls import filled
 from tablewright.operators.joins import skew_join
 from tablewright.operators.sizes import fits_broadcast
 from tablewright.operators.stack import union_all
@@ -112,7 +113,7 @@ def _hand_up(active: DataFrame, amounts: Sequence[str], totals: Sequence[str]) -
 
     handed = walk.select("*", F.posexplode(F.array("node", *stops)).alias("hop", "receiver"))
     merged = (
-        handed.where(F.col("receiver").isNotNull())
+        handed.where(filled("receiver"))
         .groupBy(F.col("receiver").alias("node"))
         .agg(
             *(own(F.col(name)).alias(name) for name in [*amounts, "ahead", "least"]),
@@ -121,7 +122,7 @@ def _hand_up(active: DataFrame, amounts: Sequence[str], totals: Sequence[str]) -
             (F.max("hop") > 0).alias("received"),
         )
     )
-    return merged.where(F.col("least").isNotNull())
+    return merged.where(filled("least"))
 
 
 def _circle_totals(endless: DataFrame, circles: DataFrame, amounts: Sequence[str], totals: Sequence[str]) -> DataFrame:

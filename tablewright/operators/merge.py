@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import column
+from tablewright.functions.nulls import filled
 from tablewright.operators.joins import lacking_key, skew_join
 from tablewright.operators.stack import union_all
 
@@ -23,7 +24,7 @@ def upsert_by_rank(base: DataFrame, delta: DataFrame, key: str, rank: str) -> Da
     Deltas can therefore be merged in any order. Rows with a null key all stay.
     """
     rows = union_all([base, delta], by_name=True)
-    highest = rows.dropna(subset=[key, rank]).groupBy(key).agg(F.max(rank).alias("_highest"))
+    highest = rows.where(filled(key, rank)).groupBy(key).agg(F.max(rank).alias("_highest"))
     ranked = skew_join(rows, highest, on=key, how="left", unique=True)
     return ranked.where(F.col("_highest").isNull() | (F.col(rank) == F.col("_highest"))).drop("_highest")
 

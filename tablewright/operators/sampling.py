@@ -32,7 +32,8 @@ def sample_per_group(rows: DataFrame, group: str, size: int, seed: int) -> DataF
 
     # Up to this size Spark itself cuts every task's candidates down before the shuffle.
     if size > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        candidates = first_of(candidates, column(group), F.pmod("_identity", F.lit(shuffle_partitions(rows.sparkSession))))
+        salt = F.pmod("_identity", F.lit(shuffle_partitions(rows.sparkSession)))
+        candidates = first_of(candidates, column(group), salt)
     sizes = rows.groupBy(column(group).alias("_group")).agg(F.count("*").alias("group_rows"))
     drawn = first_of(candidates, column(group)).join(sizes, column(group).eqNullSafe(F.col("_group")))
     return drawn.select(*values, "sample_no", "group_rows")
@@ -46,4 +47,5 @@ def _finish_times(identity: Column, copies: Column, size: int) -> Column:
         gap = -F.log((bits + 1) / float(2**_MANTISSA_BITS)) / (copies - finished)
         return F.array_append(times, F.coalesce(F.try_element_at(times, F.lit(-1)), F.lit(0.0)) + gap)
 
-    return F.aggregate(F.sequence(F.lit(0), F.least(copies, F.lit(size)) - 1), F.array().cast("array<double>"), add_next)
+    already_finished = F.sequence(F.lit(0), F.least(copies, F.lit(size)) - 1)
+    return F.aggregate(already_finished, F.array().cast("array<double>"), add_next)

@@ -62,7 +62,8 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def in_few_files(rows: DataFrame) -> DataFrame:
     """Keep a small table from gaining tiny files with every rewrite; a large one is left alone."""
-    return rows.coalesce(useful_tasks(rows, rows.sparkSession.sparkContext.defaultParallelism)) if is_small(rows) else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(useful_tasks(rows, cores)) if is_small(rows) else rows
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -83,7 +83,8 @@ def segment_label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag segment codes that are unlabelled, ambiguous or unused."""
-    return audit_segment_codes(_details(spark, data_dir), _profiles(spark, data_dir), read_table(spark, data_dir, "named_accounts"))
+    sources = _sources(spark, data_dir)
+    return audit_segment_codes(_details(spark, data_dir), sources.profiles, sources.accounts)
 
 
 def entity_lineage_levels(spark: SparkSession, data_dir: str) -> DataFrame:

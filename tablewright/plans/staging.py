@@ -94,8 +94,11 @@ class Stage:
     def suite_tables(self) -> SuiteTables:
         """Suite tables that are not yet in the catalog, but whose folders hold copies of the dataset's results."""
         tables = SuiteTables(self.warehouse)
-        targets = {"suite_results": tables.current_table, "suite_history": tables.history_table}
-        run_concurrently(self.spark, lambda table: self.read(table).write.parquet(self.warehouse.path(targets[table])), targets)
+        folders = {
+            "suite_results": self.warehouse.path(tables.current_table),
+            "suite_history": self.warehouse.path(tables.history_table),
+        }
+        run_concurrently(self.spark, lambda table: self.read(table).write.parquet(folders[table]), folders)
         return tables
 
 

@@ -5,6 +5,7 @@ stream ends after the first and resumes from its saved progress for the second.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +45,10 @@ def stream_department_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count changes per day and department from the change stream."""
     stage, table = Stage(spark, data_dir, streaming=True), "department_activity"
     # Adaptive execution does not merge state partitions, so they are sized for the table beforehand.
-    stage.spark.conf.set("spark.sql.shuffle.partitions", useful_tasks(stage.read("student_changes"), shuffle_partitions(spark)))
-    _replay_rows(stage, "student_changes", F.col("batch_no"), lambda rows: count_department_activity(rows, stage.warehouse, table))
+    state_partitions = useful_tasks(stage.read("student_changes"), shuffle_partitions(spark))
+    stage.spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    start = partial(count_department_activity, warehouse=stage.warehouse, table=table)
+    _replay_rows(stage, "student_changes", F.col("batch_no"), start)
     return spark.table(stage.warehouse.table_name(table))
 
 
@@ -65,7 +68,8 @@ def stream_customer_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_suite_case_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a status board of test cases from the stream of archived results."""
     stage, table = Stage(spark, data_dir, streaming=True), "case_status"
-    _replay_rows(stage, "suite_history", F.unix_seconds("run_time"), lambda rows: keep_status_board(rows, stage.warehouse, table))
+    start = partial(keep_status_board, warehouse=stage.warehouse, table=table)
+    _replay_rows(stage, "suite_history", F.unix_seconds("run_time"), start)
     return spark.table(stage.warehouse.table_name(table))
 
 

@@ -57,13 +57,15 @@ def student_unchanged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_nested_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the students table merged with the feed and widened by its contact fields."""
     table = Stage(spark, data_dir).versioned("students")
-    return table.publish(merge_with_contacts(table.read(), _changes(spark, data_dir), read_departments(spark, data_dir)))
+    merged = merge_with_contacts(table.read(), _changes(spark, data_dir), read_departments(spark, data_dir))
+    return table.publish(merged)
 
 
 def student_upsert_keep_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the students table merged with every change, and mark what happened to each row."""
     table = Stage(spark, data_dir).versioned("students")
-    return table.publish(merge_keeping_unknown(table.read(), _changes(spark, data_dir), read_departments(spark, data_dir)))
+    merged = merge_keeping_unknown(table.read(), _changes(spark, data_dir), read_departments(spark, data_dir))
+    return table.publish(merged)
 
 
 def student_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

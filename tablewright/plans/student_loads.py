@@ -58,7 +58,8 @@ def student_xml_schema_inference(spark: SparkSession, data_dir: str) -> DataFram
     """List the fields that a load without a stated schema would find in the roster and in the deliveries."""
     feeds = {"export": "student_exports", "delta": "student_deltas"}
     documents = union_all(
-        read_table(spark, data_dir, table).select(F.lit(feed).alias("feed"), "xml_text") for feed, table in feeds.items()
+        read_table(spark, data_dir, table).select(F.lit(feed).alias("feed"), "xml_text")
+        for feed, table in feeds.items()
     )
     return infer_fields(archived_records(documents, "xml_text", ROW_TAG))
 
@@ -88,7 +89,8 @@ def student_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the students on which the table and the XML roster disagree."""
     records = archived_records(read_table(spark, data_dir, "student_exports"), "xml_text", ROW_TAG)
-    return compare_with_roster(read_table(spark, data_dir, "students"), student_rows(records, read_departments(spark, data_dir)))
+    roster = student_rows(records, read_departments(spark, data_dir))
+    return compare_with_roster(read_table(spark, data_dir, "students"), roster)
 
 
 def _delta_records(spark: SparkSession, data_dir: str) -> DataFrame:

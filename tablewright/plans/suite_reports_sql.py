@@ -57,7 +57,8 @@ FROM followed WHERE failed GROUP BY ALL"""
 
 SUITE_COUNT_DRIFT = f"""
 WITH latest AS (
-    SELECT test_case_id, arg_max(records, run_time) AS current_count FROM {_counted_runs("suite_results")} GROUP BY ALL),
+    SELECT test_case_id, arg_max(records, run_time) AS current_count
+    FROM {_counted_runs("suite_results")} GROUP BY ALL),
 usual AS (
     SELECT test_case_id, count(*) AS runs, median(records::DOUBLE) AS median_count
     FROM {_counted_runs("suite_history")} GROUP BY ALL)

@@ -21,7 +21,9 @@ def parse_delimited(lines: DataFrame, line_column: str, schema: str, delimiter:
     return lines.selectExpr(*_typed_fields(line_column, schema, delimiter))
 
 
-def ensure_delimited_table(warehouse: Warehouse, table: str, folder: str, schema: str, delimiter: str = ",") -> DataFrame:
+def ensure_delimited_table(
+    warehouse: Warehouse, table: str, folder: str, schema: str, delimiter: str = ","
+) -> DataFrame:
     """Expose a folder of delimited files under a name, unless that name exists, and read it.
 
     The name is a typed view over an external text table, ``<table>_text``.

@@ -14,14 +14,15 @@ _REPLAYED = r"\A(-?[0-9]{1,18})@(.*)\z"
 
 def replay_deliveries(deltas: DataFrame, inbox: str) -> None:
     """Land archived files, given as ``file_name``, ``batch_no``, ``arrived_at`` and ``xml_text``."""
-    path = F.format_string("batch_no=%d/%d@%s", "batch_no", F.unix_micros("arrived_at"), safe_file_name(F.col("file_name")))
+    name = safe_file_name(F.col("file_name"))
+    path = F.format_string("batch_no=%d/%d@%s", "batch_no", F.unix_micros("arrived_at"), name)
     land_files(deltas, path, F.col("xml_text"), inbox)
 
 
 def stream_deliveries(spark: SparkSession, inbox: str, files_per_instalment: int = 100_000) -> DataFrame:
-    """The inbox as a stream with one row per new file, in the columns that ``replay_deliveries`` takes.
+    """The inbox as a stream of new files: the columns that ``replay_deliveries`` takes, and ``byte_count``.
 
-    Files are read whole and uncompressed; one too large for a task belongs in a batch load.
+    Files are read whole and uncompressed; one that outgrows a task's memory belongs in a batch load.
     """
     files = (
         spark.readStream.format("binaryFile")
@@ -38,5 +39,6 @@ def stream_deliveries(spark: SparkSession, inbox: str, files_per_instalment: int
         F.coalesce(original_name, name).alias("file_name"),
         "batch_no",
         F.coalesce(original_time, "modificationTime").alias("arrived_at"),
+        F.col("length").alias("byte_count"),
         F.col("content").cast("string").alias("xml_text"),
     )

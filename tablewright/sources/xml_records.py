@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import skew_join
-from tablewright.operators.sizes import split_bytes, spread, stored_bytes, useful_tasks
+from tablewright.operators.sizes import is_small, split_bytes, spread, stored_bytes, useful_tasks
 from tablewright.sources.landing import source_file_name
 from tablewright.warehouse.scratch import materialize
 
-# Spark packs only a few dozen small files into a task; this much XML per task suits them better.
-_SMALL_FILE_BYTES_PER_TASK = 16 * 1024 * 1024
+# Parsing is slow, so a task gets less XML than Spark's usual split.
+_MOST_BYTES_PER_TASK = 16 * 1024 * 1024
 
 # The endings by which Spark's text source recognises a compressed file.
 _COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
@@ -31,15 +31,25 @@ def split_records(documents: DataFrame, text_column: str, row_tag: str) -> DataF
     return documents.select(*others, records).withColumn("record_no", F.col("record_no") + 1)
 
 
+def balanced_records(documents: DataFrame, text_column: str, row_tag: str, size: Column) -> DataFrame:
+    """As ``split_records``, but the records of documents with a large ``size`` are dealt out to many tasks."""
+    spark = documents.sparkSession
+    is_large = size > _bytes_per_task(spark)
+    shared = split_records(documents.where(is_large), text_column, row_tag).repartition("record_no")
+    return split_records(documents.where(~is_large), text_column, row_tag).union(shared)
+
+
 def archived_records(archive: DataFrame, text_column: str, row_tag: str) -> DataFrame:
     """The records of a stored table of documents, with the parsing to come spread over all cores."""
-    return split_records(spread(archive), text_column, row_tag)
+    if is_small(archive):
+        return spread(split_records(archive, text_column, row_tag))
+    return balanced_records(archive, text_column, row_tag, F.octet_length(text_column))
 
 
 def read_records(spark: SparkSession, folder: str, row_tag: str, subfolders: Sequence[str] = ()) -> DataFrame:
     """The ``file_name``, ``record_no`` and ``record`` of all records in a folder of UTF-8 files.
 
-    Files up to one input split are read whole. Larger ones are shared among tasks, and compressed
+    Files that one task can parse are read whole. Larger ones are shared among tasks, and compressed
     ones are unpacked piece by piece. Subfolders named ``column=value`` add their columns.
 
     :param subfolders: full paths of the subfolders to read, if not all.
@@ -48,8 +58,9 @@ def read_records(spark: SparkSession, folder: str, row_tag: str, subfolders: Seq
     # The binary source opens a file several times faster than the text source does.
     files = spark.read.format("binaryFile").options(**options).load(paths)
     is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
-    in_pieces = (F.col("_metadata.file_size") > split_bytes(spark)) | is_compressed
-    whole = files.where(~in_pieces).withColumns({"file_name": source_file_name(), "content": F.col("content").cast("string")})
+    in_pieces = (F.col("_metadata.file_size") > _bytes_per_task(spark)) | is_compressed
+    texts = {"file_name": source_file_name(), "content": F.col("content").cast("string")}
+    whole = files.where(~in_pieces).withColumns(texts)
     whole = whole.drop("path", "modificationTime", "length").coalesce(_tasks_for_small_files(files))
     records = split_records(whole, "content", row_tag).withColumn("record_no", F.col("record_no").cast("bigint"))
     if files.where(in_pieces).isEmpty():
@@ -58,9 +69,14 @@ def read_records(spark: SparkSession, folder: str, row_tag: str, subfolders: Seq
     return records.unionByName(_records_of_pieces(pieces, row_tag))
 
 
+def _bytes_per_task(spark: SparkSession) -> int:
+    return min(split_bytes(spark), _MOST_BYTES_PER_TASK)
+
+
 def _tasks_for_small_files(files: DataFrame) -> int:
+    """Whole waves of well-filled tasks; left to itself, Spark puts only a few dozen files into each."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(stored_bytes(files) / (cores * _SMALL_FILE_BYTES_PER_TASK))
+    waves = math.ceil(stored_bytes(files) / (cores * _bytes_per_task(files.sparkSession)))
     return useful_tasks(files, cores * waves)
 
 

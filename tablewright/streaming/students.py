@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.functions.dates import utc_date
+from tablewright.functions.nulls import filled
 from tablewright.operators.merge import upsert_by_rank
-from tablewright.sources.xml_records import split_records
+from tablewright.sources.xml_records import balanced_records
 from tablewright.streaming.control import instalment_id, resumable
 from tablewright.students.records import KEY, ROW_TAG, STUDENT_COLUMNS, student_rows
 from tablewright.warehouse.catalog import Warehouse
-from tablewright.warehouse.scratch import materialize
+from tablewright.warehouse.scratch import freeing_scratch, materialize
 from tablewright.warehouse.versions import VersionedTable
 
 
@@ -19,7 +20,7 @@ def ingest_deliveries(
 ) -> StreamingQuery:
     """Append the rows of each XML file exactly once, with the file's name, batch and time of arrival."""
     origin = ["file_name", "batch_no", "arrived_at"]
-    rows = student_rows(split_records(files, "xml_text", ROW_TAG), departments, keep=origin)
+    rows = student_rows(_records(files), departments, keep=origin)
     writer = resumable(rows.select(*origin, *STUDENT_COLUMNS), warehouse, table, interval)
     return writer.toTable(warehouse.table_name(table), format="parquet", path=warehouse.path(table))
 
@@ -34,12 +35,13 @@ def upsert_deliveries(
     """
     students = VersionedTable(warehouse, table)
 
+    @freeing_scratch()
     def merge(instalment: DataFrame, number: int) -> None:
         batch = instalment_id(instalment, number)
         if not students.has_applied(batch):
             students.publish(upsert_by_rank(students.read(), materialize(instalment), KEY, "batch_no"), batch)
 
-    rows = student_rows(split_records(files, "xml_text", ROW_TAG), departments, keep=["batch_no"])
+    rows = student_rows(_records(files), departments, keep=["batch_no"])
     return resumable(rows, warehouse, table, interval).foreachBatch(merge).start()
 
 
@@ -54,7 +56,7 @@ def count_department_activity(
 
     counts = (
         changes.select("change_id", "changed_at", "department", "batch_no")
-        .where(F.col("changed_at").isNotNull())
+        .where(filled("changed_at"))
         .dropDuplicates(["change_id"])
         .groupBy(utc_date(F.col("changed_at")).alias("change_date"), "department")
         .agg(
@@ -64,3 +66,7 @@ def count_department_activity(
         )
     )
     return resumable(counts, warehouse, table, interval).outputMode("complete").foreachBatch(publish).start()
+
+
+def _records(files: DataFrame) -> DataFrame:
+    return balanced_records(files, "xml_text", ROW_TAG, F.col("byte_count"))

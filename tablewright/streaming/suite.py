@@ -8,11 +8,13 @@ from tablewright.operators.merge import upsert
 from tablewright.streaming.control import instalment_id, resumable
 from tablewright.suite.outcomes import CASE, case_status, merge_outcomes, row_outcomes
 from tablewright.warehouse.catalog import Warehouse
-from tablewright.warehouse.scratch import reusable
+from tablewright.warehouse.scratch import freeing_scratch, reusable
 from tablewright.warehouse.versions import VersionedTable
 
 
-def keep_status_board(results: DataFrame, warehouse: Warehouse, table: str, interval: str | None = None) -> StreamingQuery:
+def keep_status_board(
+    results: DataFrame, warehouse: Warehouse, table: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep each case's last run, last pass and open failures current from a stream of result rows.
 
     A late row can turn an old pass into a failure, so all runs are logged beside the board, and
@@ -22,6 +24,7 @@ def keep_status_board(results: DataFrame, warehouse: Warehouse, table: str, inte
     board = VersionedTable(warehouse, table)
     log_path = warehouse.path(f"{table}_runs")
 
+    @freeing_scratch()
     def update(outcomes: DataFrame, number: int) -> None:
         merge_outcomes(outcomes).write.mode("append").parquet(log_path)
         log = warehouse.spark.read.schema(outcomes.schema).parquet(log_path)

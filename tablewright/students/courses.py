@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.nulls import filled
 from tablewright.functions.ordering import greatest_first, newest_first
 from tablewright.operators.merge import first_per_key
 from tablewright.operators.nested import flatten
@@ -10,7 +11,7 @@ from tablewright.session import run_concurrently
 from tablewright.students.departments import with_department_name
 from tablewright.students.records import KEY
 from tablewright.warehouse.catalog import Warehouse, save_new_table
-from tablewright.warehouse.scratch import materialize
+from tablewright.warehouse.scratch import freeing_scratch, materialize
 
 
 def split_changes(changes: DataFrame) -> dict[str, DataFrame]:
@@ -36,6 +37,7 @@ def split_changes(changes: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+@freeing_scratch()
 def write_child_tables(warehouse: Warehouse, changes: DataFrame, prefix: str = "student_") -> dict[str, DataFrame]:
     """Save the tables of ``split_changes``, taking resent changes once, and read them back."""
     parts = split_changes(materialize(changes.dropDuplicates(["change_id"])))
@@ -51,17 +53,17 @@ def summarize_courses(changes: DataFrame, departments: DataFrame) -> DataFrame:
     def figures(code: Column, marks: Column) -> Column:
         given = F.array_compact(marks)
         total = F.aggregate(given, F.lit(0).cast("bigint"), lambda so_far, mark: so_far + mark)
-        return F.struct(code.alias("course_code"), F.zeroifnull(F.array_size(given)).alias("marks"), total.alias("total"))
+        count = F.zeroifnull(F.array_size(given))
+        return F.struct(code.alias("course_code"), count.alias("marks"), total.alias("total"))
 
-    courses = F.col("courses")
-    records = changes.dropna(subset=[KEY]).select(
-        KEY, "changed_at", "change_id", "department", F.zip_with(courses["@code"], courses["marks"], figures).alias("courses")
-    )
+    # Marks are summed within each record, so that only three values per course are shuffled.
+    courses = F.zip_with(F.col("courses")["@code"], F.col("courses")["marks"], figures).alias("courses")
+    records = changes.where(filled(KEY)).select(KEY, "changed_at", "change_id", "department", courses)
     latest = first_per_key(records, [KEY], newest_first(F.col("changed_at")), greatest_first(F.col("change_id")))
     return (
         with_department_name(latest, departments.distinct())
         .select(KEY, "department_name", F.inline("courses"))
-        .dropna(subset=["course_code"])
+        .where(filled("course_code"))
         .groupBy("department_name", "course_code")
         .agg(
             F.count_distinct(KEY).alias("student_count"),

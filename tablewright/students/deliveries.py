@@ -8,7 +8,7 @@ from tablewright.operators.sizes import collect_bounded
 from tablewright.sources.dataset import local_frame
 from tablewright.students.departments import with_department_name
 from tablewright.students.records import KEY, STUDENT_COLUMNS
-from tablewright.warehouse.scratch import materialize
+from tablewright.warehouse.scratch import freeing_scratch, materialize
 from tablewright.warehouse.versions import VersionedTable
 
 MAX_BATCHES = 100_000
@@ -16,7 +16,8 @@ MAX_BATCHES = 100_000
 
 def batch_numbers(changes: DataFrame) -> list[int]:
     """The feed's deliveries, ascending."""
-    return sorted(row.batch_no for row in collect_bounded(changes.select("batch_no").distinct(), MAX_BATCHES, "batches"))
+    batches = collect_bounded(changes.select("batch_no").distinct(), MAX_BATCHES, "batches")
+    return sorted(row.batch_no for row in batches)
 
 
 def newest_batch(table: VersionedTable) -> int | None:
@@ -30,6 +31,7 @@ def merge_delivery(students: DataFrame, deliveries: DataFrame, batch_no: int) ->
     return upsert(students, delivery.select(*STUDENT_COLUMNS, F.lit(batch_no).alias("batch_no")), KEY)
 
 
+@freeing_scratch()
 def publish_deliveries(table: VersionedTable, changes: DataFrame, departments: DataFrame) -> DataFrame:
     """Publish a version for each batch of the change feed that is newer than all in the table."""
     newest = newest_batch(table)

@@ -24,9 +24,10 @@ def infer_fields(records: DataFrame, feed: str = "feed") -> DataFrame:
         value = strip_whitespace(text)
         return F.when(strict_bigint(value).isNotNull(), 0).when(value.rlike(DECIMAL), 1).when(value != "", 2)
 
+    type_in_record = F.array_max(F.transform("texts", narrowest_type))
     fields = (
         records.select(feed, F.inline(record_fields(F.col("record"))))
-        .select(feed, "name", F.size("texts").alias("times"), F.array_max(F.transform("texts", narrowest_type)).alias("type"))
+        .select(feed, "name", F.size("texts").alias("times"), type_in_record.alias("type"))
         .groupBy(feed, "name")
         .agg(F.max("type").alias("type"), (F.max("times") > 1).alias("is_repeated"), F.count("*").alias("record_count"))
     )
@@ -93,7 +94,8 @@ def audit_deliveries(deltas: DataFrame) -> DataFrame:
     """
     size = F.octet_length("xml_text").cast("bigint")
     digest = F.when(size > 0, F.unhex(F.sha2("xml_text", 256)))
-    files = reusable(deltas.select("file_name", "batch_no", "arrived_at", size.alias("byte_count"), digest.alias("digest")))
+    arrivals = deltas.select("file_name", "batch_no", "arrived_at", size.alias("byte_count"), digest.alias("digest"))
+    files = reusable(arrivals)
 
     # This window holds one row per batch.
     newer = Window.orderBy(F.desc("batch_no")).rowsBetween(Window.unboundedPreceding, -1)

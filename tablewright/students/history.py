@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.nulls import filled
 from tablewright.functions.ordering import greatest_first, least_first
 from tablewright.operators.joins import having_key, lacking_key
 from tablewright.operators.merge import first_per_key
@@ -10,7 +11,7 @@ from tablewright.operators.ordered import Next, Previous, RunningSum, scan_in_or
 from tablewright.students.departments import with_department_name
 from tablewright.students.records import KEY, STUDENT_COLUMNS
 from tablewright.warehouse.catalog import Warehouse
-from tablewright.warehouse.scratch import reusable
+from tablewright.warehouse.scratch import freeing_scratch, reusable
 from tablewright.warehouse.versions import VersionedTable
 
 _EDIT_SCHEMA = "st_id string, name string, department_name string, changed_at timestamp, change_id bigint"
@@ -28,6 +29,7 @@ class StudentHistory:
         self._table = VersionedTable(warehouse, table)
         self._log_path = warehouse.path(f"{table}_edits")
 
+    @freeing_scratch()
     def merge(self, edits: DataFrame) -> DataFrame:
         """Log edits from ``table_edits`` and ``feed_edits``, and rebuild the states of their students."""
         edits.write.mode("append").parquet(self._log_path)
@@ -42,12 +44,12 @@ class StudentHistory:
 def table_edits(students: DataFrame) -> DataFrame:
     """The rows of the students table as edits without a time, which come before all others."""
     undated = {"changed_at": F.lit(None).cast("timestamp"), "change_id": F.lit(None).cast("bigint")}
-    return students.dropna(subset=[KEY]).select(STUDENT_COLUMNS).withColumns(undated)
+    return students.where(filled(KEY)).select(STUDENT_COLUMNS).withColumns(undated)
 
 
 def feed_edits(changes: DataFrame, departments: DataFrame) -> DataFrame:
     """The changes that have an id, a time and a known department."""
-    dated = changes.select(KEY, "name", "department", "changed_at", "change_id").dropna(subset=[KEY, "changed_at"])
+    dated = changes.select(KEY, "name", "department", "changed_at", "change_id").where(filled(KEY, "changed_at"))
     return with_department_name(dated, departments).select(*STUDENT_COLUMNS, "changed_at", "change_id")
 
 
@@ -66,7 +68,7 @@ def validity_periods(edits: DataFrame) -> DataFrame:
     ).select(KEY, "changed_at", F.struct("name", "department_name").alias("state"))
     compared = scan_in_order(decisive, [KEY], ["changed_at"], keys_like=edits, before=Previous("state"))
     openings = reusable(compared.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before"))
-    states = scan_in_order(openings, [KEY], ["changed_at"], keys_like=edits, state_no=RunningSum(F.lit(1)), valid_to=Next("changed_at"))
+    states = scan_in_order(openings, [KEY], ["changed_at"], state_no=RunningSum(F.lit(1)), valid_to=Next("changed_at"))
     return states.select(
         KEY,
         F.col("state_no").cast("int"),
@@ -79,9 +81,10 @@ def validity_periods(edits: DataFrame) -> DataFrame:
 
 def count_transfers(changes: DataFrame, departments: DataFrame) -> DataFrame:
     """How often, by how many students and when last, one known department was left for another."""
-    dated = changes.select(KEY, "changed_at", "change_id", "department").dropna()
+    dated = changes.select(KEY, "changed_at", "change_id", "department").where(filled(KEY, "changed_at"))
     known = having_key(dated, departments.select(F.col("id").alias("department")), "department").distinct()
-    steps = scan_in_order(known, [KEY], ["changed_at", "change_id"], keys_like=changes, from_department=Previous("department"))
+    order = ["changed_at", "change_id"]
+    steps = scan_in_order(known, [KEY], order, keys_like=changes, from_department=Previous("department"))
     return (
         steps.where(F.col("from_department") != F.col("department"))
         .groupBy("from_department", F.col("department").alias("to_department"))

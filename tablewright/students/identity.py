@@ -8,6 +8,7 @@ common name therefore costs no more than a rare one, and comes out as ambiguous.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.nulls import filled
 from tablewright.functions.spelling import folded, typo_patterns
 from tablewright.operators.joins import having_key, lacking_key, skew_join
 from tablewright.operators.merge import upsert
@@ -56,7 +57,7 @@ def match_newcomers(students: DataFrame, delta: DataFrame) -> DataFrame:
 def merge_matched(students: DataFrame, delta: DataFrame) -> DataFrame:
     """Upsert a delta whose matched rows take the ids found for them; ``sent_st_id`` keeps the id as sent."""
     row = F.struct(*STUDENT_COLUMNS).alias("row")
-    found = materialize(match_newcomers(students, delta).dropna(subset=["matched_st_id"]).select(row, "matched_st_id"))
+    found = materialize(match_newcomers(students, delta).where(filled("matched_st_id")).select(row, "matched_st_id"))
     joined = skew_join(delta.select("*", row), found, on="row", how="left", unique=True)
     renamed = joined.withColumns({KEY: F.coalesce("matched_st_id", KEY), "sent_st_id": F.col(KEY)})
     return upsert(students, reusable(renamed.drop("row", "matched_st_id")), KEY)
@@ -90,7 +91,7 @@ def _clues(rows: DataFrame) -> DataFrame:
         clue("similar_name_same_department", ["family", "department"], typed="given"),
         clue("similar_name_same_department", ["given", "department"], typed="family"),
     )
-    return parts.select(*STUDENT_COLUMNS, F.inline(clues)).where(F.col("exact").isNotNull())
+    return parts.select(*STUDENT_COLUMNS, F.inline(clues)).where(filled("exact"))
 
 
 def _signatures(clues: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tablewright.students.departments import department_table
 from tablewright.students.records import KEY, ROW_TAG, student_rows
 from tablewright.warehouse.catalog import Warehouse, recreate_table
 from tablewright.warehouse.files import Folder
-from tablewright.warehouse.scratch import materialize
+from tablewright.warehouse.scratch import freeing_scratch, materialize
 from tablewright.warehouse.versions import Version, VersionedTable
 
 ROSTER_BATCH = "roster"
@@ -56,6 +56,7 @@ class StudentLoader:
         rows.write.insertInto(name, overwrite=True)
         return self.open_table().read()
 
+    @freeing_scratch()
     def incremental_load(self, delta_folder: str) -> DataFrame:
         """Publish a new version in which a delta replaces all rows of the students that it has.
 
@@ -64,6 +65,7 @@ class StudentLoader:
         table = self.open_table()
         return table.publish(upsert(table.read(), materialize(self.read(delta_folder)), KEY))
 
+    @freeing_scratch()
     def rebuild(self, roster_folder: str, deliveries_folder: str) -> DataFrame:
         """Publish the roster and then each ``batch_no=N`` subfolder, ascending, as a version.
 

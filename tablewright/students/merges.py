@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.nulls import filled
 from tablewright.functions.ordering import greatest_first, least_first, newest_first
 from tablewright.operators.joins import lacking_key, skew_join
 from tablewright.operators.merge import first_per_key, upsert
@@ -40,7 +41,7 @@ def merge_latest(students: DataFrame, changes: DataFrame, departments: DataFrame
     that came from no change loses against any change. Rows without an id are left out.
     """
     edits = with_department_name(changes.select(KEY, "name", "department", "change_id", "changed_at"), departments)
-    candidates = union_all([students, edits.drop("department")], by_name=True).dropna(subset=[KEY])
+    candidates = union_all([students, edits.drop("department")], by_name=True).where(filled(KEY))
     return first_per_key(
         candidates,
         [KEY],

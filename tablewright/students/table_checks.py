@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.nulls import filled
 from tablewright.functions.sketches import distinct_sketch
 from tablewright.functions.text import ascii_lower
 from tablewright.operators.joins import skew_join
@@ -43,7 +44,7 @@ def compare_with_roster(students: DataFrame, roster: DataFrame) -> DataFrame:
         students.select(*STUDENT_COLUMNS, F.lit(False))
     )
     members = (
-        sides.dropna(subset=[KEY])
+        sides.where(filled(KEY))
         .groupingSets([STUDENT_COLUMNS, [KEY, "name"], [KEY, "department_name"]], *STUDENT_COLUMNS)
         .agg(
             (F.grouping("department_name") == 1).alias("is_name"),
@@ -78,12 +79,13 @@ def estimate_overlap(changes: DataFrame, students: DataFrame, sketch_ids: int =
     """
     batches = reusable(
         changes.groupBy("batch_no").agg(
-            F.count("*").alias("row_count"), F.hll_sketch_estimate(distinct_sketch(F.col(KEY))).alias("student_estimate")
+            F.count("*").alias("row_count"),
+            F.hll_sketch_estimate(distinct_sketch(F.col(KEY))).alias("student_estimate"),
         )
     )
     hash_share = F.xxhash64(F.lit("overlap"), KEY) / 2.0**64 + 0.5
     sketches = (
-        skew_join(changes.select("batch_no", KEY).dropna(), batches, on="batch_no", unique=True)
+        skew_join(changes.select("batch_no", KEY).where(filled(KEY)), batches, on="batch_no", unique=True)
         .where(hash_share * F.col("student_estimate") <= sketch_ids)
         .select("batch_no", KEY)
         .distinct()

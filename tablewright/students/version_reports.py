@@ -8,6 +8,7 @@ feed, however many versions there are.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.nulls import filled
 from tablewright.operators.joins import lookup, skew_join
 from tablewright.operators.stack import union_all
 from tablewright.sources.dataset import local_frame
@@ -55,7 +56,8 @@ def headcount_by_version(students: DataFrame, changes: DataFrame, departments: D
 def reconcile_deliveries(students: DataFrame, changes: DataFrame, departments: DataFrame) -> DataFrame:
     """Per batch, the rows received, rejected, added and replaced, and the table's size around it."""
     entries = departments.groupBy("id").count()
-    received = lookup(changes.select(KEY, "batch_no", "department"), "department", entries, "id", {"rows": "count"}, "left")
+    coded = changes.select(KEY, "batch_no", "department")
+    received = lookup(coded, "department", entries, "id", {"rows": "count"}, how="left")
     per_student = (
         union_all([received, students.select(KEY, F.lit(1).alias("rows"))], by_name=True)
         .groupBy(KEY, "batch_no")
@@ -83,7 +85,7 @@ def reconcile_deliveries(students: DataFrame, changes: DataFrame, departments: D
         (rows_after - growth).alias("rows_before"),
         "rows_replaced",
         rows_after.alias("rows_after"),
-    ).dropna(subset=["batch_no"])
+    ).where(filled("batch_no"))
 
 
 def _lifespans(students: DataFrame, changes: DataFrame, departments: DataFrame, batches: list[int]) -> DataFrame:

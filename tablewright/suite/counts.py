@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import days_between
+from tablewright.functions.nulls import filled
 from tablewright.operators.joins import skew_join
 from tablewright.operators.ordered import GroupSum, RunningSum, scan_in_order
 from tablewright.suite.outcomes import CASE, RUN
@@ -44,11 +45,12 @@ def count_trend(history: DataFrame) -> DataFrame:
 
 
 def _counted_runs(results: DataFrame) -> DataFrame:
-    return results.dropna(subset=[*RUN, "records_count"]).groupBy(RUN).agg(F.max("records_count").alias("records"))
+    return results.where(filled(*RUN, "records_count")).groupBy(RUN).agg(F.max("records_count").alias("records"))
 
 
 def _medians(results: DataFrame) -> DataFrame:
     """Exact medians by position; Spark's own aggregate would hold all values of a case in memory."""
-    placed = scan_in_order(_counted_runs(results), [CASE], ["records", "run_time"], keys_like=results, place=RunningSum(F.lit(1)), runs=GroupSum(F.lit(1)))
-    is_middle = (2 * F.col("place")).between(F.col("runs"), F.col("runs") + 2)
-    return placed.where(is_middle).groupBy(CASE).agg(F.max("runs").alias("history_runs"), F.avg("records").alias("median_count"))
+    scans = {"place": RunningSum(F.lit(1)), "runs": GroupSum(F.lit(1))}
+    placed = scan_in_order(_counted_runs(results), [CASE], ["records", "run_time"], keys_like=results, **scans)
+    middle = placed.where((2 * F.col("place")).between(F.col("runs"), F.col("runs") + 2))
+    return middle.groupBy(CASE).agg(F.max("runs").alias("history_runs"), F.avg("records").alias("median_count"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import utc_date
+from tablewright.functions.nulls import filled
 from tablewright.operators.joins import skew_join
 from tablewright.operators.ordered import Previous, RunningSum, scan_in_order
 
@@ -18,7 +19,7 @@ RUN = [CASE, "run_time"]
 def row_outcomes(results: DataFrame) -> DataFrame:
     """The run of each result row, and whether the row ``failed``: its results differ or one is missing."""
     passed = F.coalesce(F.col("expected_result") == F.col("test_result"), F.lit(False))
-    return results.where(F.col(CASE).isNotNull() & F.col("run_time").isNotNull()).select(*RUN, (~passed).alias("failed"))
+    return results.where(filled(*RUN)).select(*RUN, (~passed).alias("failed"))
 
 
 def merge_outcomes(outcomes: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def daily_pass_rate(results: DataFrame, window_days: int = 7) -> DataFrame:
             ((of_the_day("runs") - of_the_day("failures")) / of_the_day("runs")).alias("pass_rate"),
             ((F.sum("runs") - F.sum("failures")) / F.sum("runs")).alias("week_pass_rate"),
         )
-        .where(F.col("run_count").isNotNull())
+        .where(filled("run_count"))
     )
 
 

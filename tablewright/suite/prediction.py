@@ -22,9 +22,11 @@ def predict_failures(results: DataFrame, cutoff: datetime) -> DataFrame:
     """Each run from ``cutoff`` on, with the ``failure_probability`` that earlier runs gave it."""
     failure = F.col("failed").cast("int")
     is_training = F.col("run_time") < F.lit(cutoff)
-    runs = reusable(scan_in_order(runs_of(results), [CASE], ["run_time"], keys_like=results, failed_before=Previous("failed")))
+    runs = scan_in_order(runs_of(results), [CASE], ["run_time"], keys_like=results, failed_before=Previous("failed"))
+    runs = reusable(runs)
     prior = _suite_wide_chance(runs.where(is_training))
-    alike = scan_in_order(runs, [CASE, "failed_before"], ["run_time"], seen=RunningSum(F.lit(1)), failures=RunningSum(failure))
+    tallies = {"seen": RunningSum(F.lit(1)), "failures": RunningSum(failure)}
+    alike = scan_in_order(runs, [CASE, "failed_before"], ["run_time"], **tallies)
     probability = (F.col("failures") - failure + _PRIOR_RUNS * prior) / (F.col("seen") - 1 + _PRIOR_RUNS)
     return alike.where(~is_training).select(*RUN, "failed", probability.alias("failure_probability"))
 

@@ -99,13 +99,15 @@ class SuiteTables:
 
         def columns_of(role: str, rows: DataFrame) -> DataFrame:
             columns = [
-                F.struct(F.lit(number).alias("column_no"), F.lit(name.lower()).alias("column_name"), F.lit(kind).alias("data_type"))
+                F.struct(F.lit(number), F.lit(name.lower()), F.lit(kind))
                 for number, (name, kind) in enumerate(rows.dtypes, start=1)
             ]
             counted = rows.agg(F.count("*").alias("row_count"))
-            return counted.select(F.lit(role).alias("table_role"), F.inline(F.array(*columns)), "row_count")
+            return counted.select(F.lit(role), F.inline(F.array(*columns)), "row_count")
 
-        return union_all(columns_of(role, rows) for role, rows in self._by_role().items())
+        described = union_all(columns_of(role, rows) for role, rows in self._by_role().items())
+        return described.toDF("table_role", "column_no", "column_name", "data_type", "row_count")
 
     def _by_role(self) -> dict[str, DataFrame]:
-        return {"current": self.warehouse.spark.table(self.current), "history": self.warehouse.spark.table(self.history)}
+        spark = self.warehouse.spark
+        return {"current": spark.table(self.current), "history": spark.table(self.history)}

@@ -36,7 +36,8 @@ def validate_files(spark: SparkSession, files: Sequence[SqlFile], session: Query
             logger.warning("%s, statement %d: %s", file.path, number, error)
         return [(file.path, number, *finding, not faults) for number, finding in findings.items()]
 
-    return local_frame(spark, (row for rows in run_concurrently(spark, validate, files) for row in rows), _REPORT_SCHEMA)
+    per_file = run_concurrently(spark, validate, files)
+    return local_frame(spark, (row for rows in per_file for row in rows), _REPORT_SCHEMA)
 
 
 def _examine(statement: str, session: QuerySession) -> _Finding:

@@ -3,7 +3,9 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,8 @@ from tablewright.warehouse.files import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_to_remove: ContextVar[list[OwnFolder] | None] = ContextVar("to_remove", default=None)
+
 
 def scratch_folder(spark: SparkSession, prefix: str) -> OwnFolder:
     """A fresh folder under ``<spark.checkpoint.dir>/tablewright/<application id>``."""
@@ -20,10 +24,12 @@ def scratch_folder(spark: SparkSession, prefix: str) -> OwnFolder:
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows to scratch and read them back: lineage is cut and their size is known."""
-    path = scratch_folder(rows.sparkSession, "rows").path
+    folder = scratch_folder(rows.sparkSession, "rows")
+    if (to_remove := _to_remove.get()) is not None:
+        to_remove.append(folder)
     writer = rows.write.partitionBy(*partition_by)
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -31,6 +37,19 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+@contextmanager
+def freeing_scratch() -> Iterator[None]:
+    """Remove afterwards what a block or function materializes. For jobs whose result is stored elsewhere."""
+    folders: list[OwnFolder] = []
+    outer = _to_remove.set(folders)
+    try:
+        yield
+    finally:
+        _to_remove.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():

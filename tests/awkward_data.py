@@ -140,7 +140,8 @@ def _customer_tables(rng):
 
     def entity():
         duns = rng.choice(numbers)
-        lineage = rng.choice([None, "", "none", "１２", *(f"D-{rng.choice(numbers)}>{rng.choice(numbers)} | {duns}",) * 6])
+        owners = f"D-{rng.choice(numbers)}>{rng.choice(numbers)} | {duns}"
+        lineage = rng.choice([None, "", "none", "１２"] + [owners] * 6)
         return rng.choice([None, -1, *range(90)]), rng.choice([None, " ", "XA", "XB"]), duns, lineage, loaded_at()
 
     def profile():

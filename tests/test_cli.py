@@ -46,7 +46,8 @@ def test_student_commands(run, tmp_path):
 
 def test_suite_commands(run, tmp_path):
     names = "test_case_id, test_scenario, records_count, expected_result, test_result, run_time"
-    write_files(tmp_path, {"sql/a.sql": f"VALUES ('T', 's', 1, 'x', 'x', now()) AS t({names})", "named/n.sql": "TABLE v"})
+    check = f"VALUES ('T', 's', 1, 'x', 'x', now()) AS t({names})"
+    write_files(tmp_path, {"sql/a.sql": check, "named/n.sql": "TABLE v"})
     assert len(run("suite-setup")) == 12
     assert run(f"suite-validate --sql {tmp_path}/sql")[0][:3] == ("sql/a.sql", "1", "ok")
     assert run(f"suite-run --sql {tmp_path}/sql")[0][:2] == ("sql/a.sql", "T")

@@ -68,7 +68,8 @@ def test_a_key_at_the_threshold_is_found_among_many_rare_ones(spark):
 def test_delta_overlap(spark, data):
     exact = data.select(
         "SELECT batch_no, count(*), count(DISTINCT st_id), "
-        "count(DISTINCT st_id) FILTER (st_id IN (SELECT st_id FROM students)) FROM student_changes GROUP BY 1 ORDER BY 1"
+        "count(DISTINCT st_id) FILTER (st_id IN (SELECT st_id FROM students)) "
+        "FROM student_changes GROUP BY 1 ORDER BY 1"
     )
     found = sorted(rows_of(student_feed.approx_delta_overlap(spark, data.path)))
     assert found == [

@@ -68,7 +68,8 @@ def test_mistyped_students_are_found_and_strangers_are_not(spark, sample_data):
         return name[:place] + rng.choice(["", "q", name[place] * 2]) + name[place + 1 :]
 
     delta = [(f"new {st_id}", mistyped(name), department) for st_id, name, department in people]
-    students = read_table(spark, sample_data.path, "students").where(~F.col("st_id").isin([row[0] for row in strangers]))
+    is_stranger = F.col("st_id").isin([st_id for st_id, *_ in strangers])
+    students = read_table(spark, sample_data.path, "students").where(~is_stranger)
     matches = match_newcomers(students, local_frame(spark, delta, SCHEMAS["students"]))
     found = dict(rows_of(matches.select("st_id", "matched_st_id")))
     assert sum(found[f"new {st_id}"] == st_id for st_id, *_ in returning) >= 0.98 * len(returning)

@@ -61,7 +61,8 @@ def test_compressed_files_and_spaced_end_tags_are_read(spark, tmp_path):
 
 def test_records_of_unknown_shape_are_flattened(spark, tmp_path):
     orders = """<orders>
-        <order no="1"><ship-to><city>Ur</city></ship-to><item><price>2</price></item><item><price>2.5</price></item></order>
+        <order no="1"><ship-to><city>Ur</city></ship-to>
+            <item><price>2</price></item><item><price>2.5</price></item></order>
         <order no="2"><oops></order>
         <order no="3"/></orders>"""
     flat = flatten_records(read_records(spark, write_files(tmp_path, {"o.xml": orders}), "order"), "order")
@@ -79,7 +80,8 @@ def test_records_of_unknown_shape_are_flattened(spark, tmp_path):
 def test_landed_files_come_back_unchanged_whatever_their_names(spark, tmp_path):
     files = [(name, f"text of\r\n{name}") for name in FILE_NAMES]
     folder = str(tmp_path / "with space")
-    land_files(local_frame(spark, files, "name string, text string"), safe_file_name(F.col("name")), F.col("text"), folder)
+    archive = local_frame(spark, files, "name string, text string")
+    land_files(archive, safe_file_name(F.col("name")), F.col("text"), folder)
     assert_rows(spark.read.text(folder, wholetext=True).select(F.url_decode(source_file_name()), "value"), files)
 
 

@@ -2,6 +2,7 @@
 
 import itertools
 import os
+from functools import partial
 from unittest import mock
 
 import pytest
@@ -80,7 +81,8 @@ def test_student_upsert(spark, stage, tmp_path):
     departments = local_frame(stage.spark, [(1, "Maths"), (2, "Art")], "id int, name string")
     VersionedTable(stage.warehouse, "result").publish(local_frame(spark, [("c", "C", "Law")], SCHEMAS["students"]))
     deliveries = stream_deliveries(stage.spark, inbox, files_per_instalment=1)
-    die_and_restart(lambda: upsert_deliveries(deliveries, departments, stage.warehouse, "result"), VersionedTable, "publish")
+    start = partial(upsert_deliveries, deliveries, departments, stage.warehouse, "result")
+    die_and_restart(start, VersionedTable, "publish")
     expected = [("a", "A", "Art", 2), ("b", "B", "Maths", 1), (None, None, "Maths", 1), ("c", "C", "Law", None)]
     assert_rows(result(spark, stage), expected)
 

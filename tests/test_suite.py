@@ -110,7 +110,8 @@ def test_validation_runs_nothing_and_tells_why(spark, tables):
 @pytest.mark.parametrize("fault", ["SELEC 1", "SELECT 1", "CREATE TABLE t (a int)", check("c", IMPOSSIBLE_COUNT)])
 def test_a_fault_fails_the_run_and_is_named(spark, tables, fault):
     files = [SqlFile("good.sql", (check("a"),)), SqlFile("bad.sql", (check("b"), fault))]
-    with settings(spark, {"spark.sql.ansi.enabled": "false"}), pytest.raises(StatementError, match="bad.sql, statement 2"):
+    lenient = settings(spark, {"spark.sql.ansi.enabled": "false"})
+    with lenient, pytest.raises(StatementError, match="bad.sql, statement 2"):
         run_suite(tables, files, QuerySession(spark))
 
 

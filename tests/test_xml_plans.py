@@ -36,7 +36,9 @@ def test_streamed_upsert_equals_applying_the_batches_in_order(spark, data):
 def test_streamed_ingest(spark, data):
     names = brute_force.departments(data)
     expected = [
-        (*origin, *row) for *origin, text in data.rows("student_deltas") for row in brute_force.student_rows([text], names)
+        (*origin, *row)
+        for *origin, text in data.rows("student_deltas")
+        for row in brute_force.student_rows([text], names)
     ]
     assert_rows(streams.stream_student_xml_ingest(spark, data.path), expected)
 
@@ -114,7 +116,8 @@ def test_export_reconciliation(spark, data):
             differs = [{row[part] for row in exported} != {row[part] for row in stored} for part in (0, 1)]
             expected.append((st_id, "differs", len(exported), len(stored), *differs))
         else:
-            expected.append((st_id, "only_export" if exported else "only_table", len(exported), len(stored), None, None))
+            status = "only_export" if exported else "only_table"
+            expected.append((st_id, status, len(exported), len(stored), None, None))
     assert_rows(student_loads.student_export_reconciliation(spark, data.path), expected)
 
 
