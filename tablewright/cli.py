@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.customers.resolution import resolve_into_table
@@ -28,7 +29,7 @@ from tablewright.students.departments import department_table
 from tablewright.students.loads import StudentLoader
 from tablewright.suite.named import run_named_files, value_list
 from tablewright.suite.runner import append_suite, run_suite
-from tablewright.suite.statements import QuerySession, StatementError
+from tablewright.suite.statements import QuerySession, StatementError, error_text
 from tablewright.suite.tables import SuiteTables
 from tablewright.suite.validation import validate_files
 from tablewright.warehouse.catalog import Warehouse, save_new_table
@@ -52,15 +53,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tablewright").setLevel(logging.INFO)
-    spark = spark or build_session(f"tablewright {args.command}")
+    spark = spark or build_session(f"tablewright {args.command}", dict(args.conf))
     warehouse = Warehouse.open(spark, args.warehouse or spark.conf.get("spark.sql.warehouse.dir"), args.database)
     for name, path in args.table:
         warehouse.ensure_table(name, spark.read.parquet(path).schema, path)
     spark.catalog.setCurrentDatabase(args.database)
     try:
         args.run(warehouse, args).show(args.rows, truncate=False)
-    except (ValueError, StatementError) as error:
-        logger.error("%s", error)
+    except (ValueError, FileNotFoundError, StatementError, AnalysisException) as error:
+        logger.error("%s", error_text(error))
         return 1
     return 0
 
@@ -185,16 +186,15 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _assignments(form: str, help_text: str) -> dict:
+    return {"action": "append", "default": [], "type": _assignment, "metavar": form, "help": help_text}
+
+
 _OPTIONS = {
     "--warehouse": {"help": "folder that holds the tables; by default spark.sql.warehouse.dir"},
     "--database": {"default": "default", "help": "database of the tables"},
-    "--table": {
-        "action": "append",
-        "default": [],
-        "type": _assignment,
-        "metavar": "NAME=PATH",
-        "help": "make Parquet files a table first, unless the name exists",
-    },
+    "--table": _assignments("NAME=PATH", "make Parquet files a table first, unless the name exists"),
+    "--conf": _assignments("KEY=VALUE", "a Spark setting"),
     "--rows": {"type": int, "default": 20, "help": "rows to print"},
     "--roster": {"required": True, "help": "folder of XML files with all students"},
     "--delta": {"required": True, "help": "folder of XML files with new and changed students"},
@@ -216,20 +216,14 @@ _OPTIONS = {
     "--history": {"default": "regression_suite_history", "help": "name of the history table"},
     "--sql": {"required": True, "nargs": "+", "help": "folders of SQL files"},
     "--run-id": {"required": True, "help": "names the run; give the same again to resume it"},
-    "--values": {
-        "action": "append",
-        "default": [],
-        "type": _assignment,
-        "metavar": "NAME=1,2,3",
-        "help": "a view of integers for the statements to read",
-    },
+    "--values": _assignments("NAME=1,2,3", "a view of integers for the statements to read"),
     "--version": {"type": int, "help": "version number, from 0"},
     "--data-dir": {"required": True, "help": "folder with one <table>.parquet per table"},
     "--output": {"help": "new folder to write the whole result to, as Parquet"},
     "name": {"help": "table name"},
     "version": {"type": int, "help": "version number, from 0"},
 }
-_COMMON = ("--warehouse", "--database", "--table", "--rows")
+_COMMON = ("--warehouse", "--database", "--table", "--conf", "--rows")
 _STUDENTS = ("--departments", "--students", "--department-table")
 _SUITE = ("--results", "--history")
 _COMMANDS: dict[Command, tuple[str, ...]] = {

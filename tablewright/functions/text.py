@@ -1,6 +1,7 @@
-"""Text expressions with strict, ASCII-only rules for blanks, digits and numbers."""
+"""Text expressions. Blanks, digits and numbers follow strict, ASCII-only rules."""
 
 import string
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +10,13 @@ DIGITS = "[0-9]+"
 INTEGER = r"\A[+-]?[0-9]+\z"
 DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
+_LATIN_LETTERS = map(chr, [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)])
+_BASE_LETTERS = {
+    letter: base
+    for letter in _LATIN_LETTERS
+    if letter.islower() and (base := unicodedata.normalize("NFD", letter)[0]) != letter
+}
+
 
 def is_blank(text: Column) -> Column:
     """True for empty or all-space text, null for null."""
@@ -30,6 +38,14 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def folded(text: Column) -> Column:
+    """The letters and digits of a text, in lower case and without accents."""
+    lower = F.lower(text)
+    unaccented = F.translate(lower, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.regexp_replace(F.when(is_ascii, lower).otherwise(unaccented), r"[^\p{L}\p{N}]+", "")
+
+
 def first_digits(text: Column) -> Column:
     """The first run of digits: '' if the text has none, null if it is null."""
     return F.regexp_extract(text, DIGITS, 0)

@@ -68,7 +68,10 @@ def record_fields(record: Column) -> Column:
 
 
 def _rename_lookalikes(record: Column, names: list[str]) -> Column:
-    """XML tells ``Name`` from ``name`` but ``from_xml`` does not, so such names get their first letter doubled."""
+    """Double the first letter of names that ``from_xml`` would mistake for wanted ones.
+
+    It takes ``Name`` for ``name``, and an element ``_id`` for the attribute ``id``.
+    """
 
     def lookalike(wanted: list[str], followed_by: str) -> str:
         exact = "|".join(map(re.escape, wanted)) or "(?!)"
@@ -76,10 +79,10 @@ def _rename_lookalikes(record: Column, names: list[str]) -> Column:
 
     attributes = [name.removeprefix(ATTRIBUTE_PREFIX) for name in names if name.startswith(ATTRIBUTE_PREFIX)]
     elements = [name for name in names if not name.startswith(ATTRIBUTE_PREFIX)]
-    in_tag = "</?" + lookalike(elements, r"[\s/>]")
+    in_tag = f"</?(?={ATTRIBUTE_PREFIX})|</?" + lookalike(elements, r"[\s/>]")
     in_attribute = r"\s" + lookalike(attributes, r"""\s*=\s*["'][^<>]*>""")
     renamed = F.regexp_replace(record, rf"(?s)(<!\[CDATA\[.*?\]\]>)|({in_tag}|{in_attribute})(.)", "$1$2$3$3")
     if any(name != name.lower() for name in names):
         return renamed
     # Renaming costs as much as parsing, and few records have a capital letter inside a tag.
-    return F.when(record.rlike("<[^<>A-Z]*+[A-Z]"), renamed).otherwise(record)
+    return F.when(record.rlike(f"<(?:{ATTRIBUTE_PREFIX}|[^<>A-Z]*+[A-Z])"), renamed).otherwise(record)

@@ -27,14 +27,13 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         redrawn = _relabel(_relabel(edges, "a", groups), "b", groups, keys_like=edges)
         edges = materialize(_undirected(redrawn.where(F.col("a") != F.col("b"))))
 
-    members = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node"))
+    members = pairs.where(F.col("a") == F.col("b")).toDF("node", "label")
     if contractions:
         # From the last and smallest contraction backwards, so that each is joined only once.
-        final = contractions.pop()
-        for groups in reversed(contractions):
-            final = _relabel(groups, "label", final)
-        members = _relabel(members, "label", final)
-    members = materialize(members)
+        linked = contractions[-1]
+        for groups in reversed(contractions[:-1]):
+            linked = _relabel(groups, "label", linked)
+        members = materialize(linked.union(members.join(contractions[0], "node", "left_anti")))
     summary = members.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return skew_join(members, summary, on="label", unique=True).drop("label")
 

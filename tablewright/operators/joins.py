@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from tablewright.functions.names import column
-from tablewright.operators.sizes import fits_broadcast, is_small, shuffle_partitions
+from tablewright.functions.nulls import filled
+from tablewright.operators.sizes import explodes, fits_broadcast, is_small, shuffle_partitions
 from tablewright.operators.stack import union_all
 from tablewright.warehouse.scratch import reusable
 
@@ -87,10 +88,10 @@ def lookup(
     """Add the ``labels`` (new name to dimension column) of each dimension row whose key is ``code``.
 
     A key listed twice gives two rows. An unknown code drops its row, or with ``how="left"``
-    gives null labels.
+    gives null labels. A dimension of unknown size is stored first, to see if it can be broadcast.
     """
     entries = dimension.select(column(key).alias(code), *(column(old).alias(new) for new, old in labels.items()))
-    return skew_join(rows, entries, on=code, how=how)
+    return skew_join(rows, reusable(entries), on=code, how=how)
 
 
 def split_off_hot_keys(rows: DataFrame, key: str, keys_like: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -105,13 +106,16 @@ def split_off_hot_keys(rows: DataFrame, key: str, keys_like: DataFrame) -> tuple
 def _join_large(
     left: DataFrame, rights: Sequence[DataFrame], on: str, how: JoinType, unique: bool, left_keys: DataFrame
 ) -> DataFrame:
-    rights = [right.where(column(on).isNotNull()) for right in rights]
+    rights = [right.where(filled(on)) for right in rights]
     if fits_broadcast(left):
         # Only the rows that the few left keys can reach need to be shuffled.
         wanted = F.broadcast(left.select(column(on)).distinct())
         rights = [right.join(wanted, on, "left_semi") for right in rights]
     suspects = [left_keys] if unique else [left_keys, *rights]
     salt_counts = _salt_counts(suspects, on)
+    # Spark underestimates exploded rows, and might broadcast them of its own accord.
+    left_at_risk = how == "inner" and explodes(left)
+    rights = [right.hint("merge") if left_at_risk or explodes(right) else right for right in rights]
     if salt_counts is None:
         for right in rights:
             left = left.join(right, on, how)

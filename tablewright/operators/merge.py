@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import column
 from tablewright.functions.nulls import filled
-from tablewright.operators.joins import lacking_key, skew_join
+from tablewright.operators.joins import having_key, lacking_key, skew_join
 from tablewright.operators.stack import union_all
+from tablewright.warehouse.scratch import reusable
 
 
 def upsert(base: DataFrame, delta: DataFrame, key: str) -> DataFrame:
@@ -19,12 +20,13 @@ def upsert(base: DataFrame, delta: DataFrame, key: str) -> DataFrame:
 
 
 def upsert_by_rank(base: DataFrame, delta: DataFrame, key: str, rank: str) -> DataFrame:
-    """Keep, for each key, all rows of both sides that have its highest ``rank``; null ranks lowest.
+    """For each key of the delta, keep all rows of both sides that have its highest ``rank``; null ranks lowest.
 
-    Deltas can therefore be merged in any order. Rows with a null key all stay.
+    Deltas can therefore be merged in any order. Rows with other keys, or with none, all stay.
     """
     rows = union_all([base, delta], by_name=True)
-    highest = rows.where(filled(key, rank)).groupBy(key).agg(F.max(rank).alias("_highest"))
+    contenders = having_key(rows.select(key, rank).where(filled(rank)), delta, key)
+    highest = reusable(contenders.groupBy(key).agg(F.max(rank).alias("_highest")))
     ranked = skew_join(rows, highest, on=key, how="left", unique=True)
     return ranked.where(F.col("_highest").isNull() | (F.col(rank) == F.col("_highest"))).drop("_highest")
 

@@ -99,17 +99,32 @@ class GroupSum(RunningSum):
         return F.sum(self.amount).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
 
-def scan_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], keys_like: DataFrame | None = None, **scans: Scan
-) -> DataFrame:
-    """Add one column per scan, taking each group's rows in ascending ``order``, which must tell them apart.
-
-    :param keys_like: a cheaper frame in which to look for hot values of the first key.
-    """
-    ordinary, hot = split_off_hot_keys(rows, keys[0], keys_like or rows)
-    window = Window.partitionBy(*keys).orderBy(*order)
-    scanned = ordinary.withColumns({name: scan.over(window) for name, scan in scans.items()})
-    return scanned if hot is None else scanned.union(_scan_in_slices(hot, keys, order, scans))
+@dataclass(frozen=True)
+class Groups:
+    """Rows with their hot groups set apart. Several scans in a row shuffle the ordinary ones only once."""
+
+    key: str
+    ordinary: DataFrame
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, keys_like: DataFrame | None = None) -> "Groups":
+        """Group rows by ``key``, looking for its hot values in ``keys_like`` if that is cheaper to read."""
+        return cls(key, *split_off_hot_keys(rows, key, keys_like or rows))
+
+    def scan(self, order: Sequence[str], **scans: Scan) -> "Groups":
+        """Add one column per scan, taking each group's rows in ascending ``order``, which must tell them apart."""
+        window = Window.partitionBy(self.key).orderBy(*order)
+        ordinary = self.ordinary.withColumns({name: scan.over(window) for name, scan in scans.items()})
+        return Groups(self.key, ordinary, self.hot and _scan_in_slices(self.hot, [self.key], order, scans))
+
+    def where(self, condition: Column) -> "Groups":
+        """Keep only some rows for the next scan."""
+        return Groups(self.key, self.ordinary.where(condition), self.hot and self.hot.where(condition))
+
+    def rows(self) -> DataFrame:
+        """All groups as one frame."""
+        return self.ordinary.union(self.hot) if self.hot else self.ordinary
 
 
 def rank_descending(rows: DataFrame, amount: str, name: str) -> DataFrame:

@@ -23,16 +23,18 @@ def is_small(rows: DataFrame) -> bool:
     return stored_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's estimate of a frame's size is within the broadcast limit.
+def explodes(rows: DataFrame) -> bool:
+    """Whether a frame turns arrays into rows, by which it can outgrow its input and every estimate."""
+    generators = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern").GENERATE()
+    return rows._jdf.queryExecution().analyzed().containsPattern(generators)
+
 
-    The estimate does not grow when arrays are exploded, so for such a frame it proves nothing.
-    """
-    if rows.isStreaming:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's estimate of a frame's size can be trusted and is within the broadcast limit."""
+    if rows.isStreaming or explodes(rows):
         return False
-    spark, plan = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan()
-    explodes = getattr(spark._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern").GENERATE()
-    return _size(plan) <= _settings(spark).autoBroadcastJoinThreshold() and not plan.containsPattern(explodes)
+    estimate = _size(rows._jdf.queryExecution().optimizedPlan())
+    return estimate <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

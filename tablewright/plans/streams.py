@@ -15,6 +15,7 @@ from tablewright.customers.segments import segment_labels
 from tablewright.customers.sources import CustomerSources
 from tablewright.operators.sizes import shuffle_partitions, useful_tasks
 from tablewright.plans.staging import Stage, read_departments
+from tablewright.sources.dataset import read_table
 from tablewright.sources.inbox import replay_deliveries, stream_deliveries
 from tablewright.streaming.control import finish
 from tablewright.streaming.customers import resolve_arrivals
@@ -28,7 +29,7 @@ def stream_student_xml_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the rows of XML delta files as they land."""
     stage, table = Stage(spark, data_dir, streaming=True), "delivered_students"
     departments = read_departments(stage.spark, data_dir)
-    _replay_files(stage, lambda files: ingest_deliveries(files, departments, stage.warehouse, table))
+    _replay_files(spark, stage, lambda files: ingest_deliveries(files, departments, stage.warehouse, table))
     return spark.table(stage.warehouse.table_name(table))
 
 
@@ -36,7 +37,7 @@ def stream_student_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the students table current from XML delta files as they land."""
     stage = Stage(spark, data_dir, streaming=True)
     name, departments = stage.register("students"), read_departments(stage.spark, data_dir)
-    _replay_files(stage, lambda files: upsert_deliveries(files, departments, stage.warehouse, "students"))
+    _replay_files(spark, stage, lambda files: upsert_deliveries(files, departments, stage.warehouse, "students"))
     rows = spark.table(name)
     return rows if "batch_no" in rows.columns else rows.withColumn("batch_no", F.lit(None).cast("int"))
 
@@ -73,9 +74,9 @@ def stream_suite_case_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(stage.warehouse.table_name(table))
 
 
-def _replay_files(stage: Stage, start: StartStream) -> None:
+def _replay_files(spark: SparkSession, stage: Stage, start: StartStream) -> None:
     inbox = stage.warehouse.path("inbox")
-    for instalment in _instalments(stage.read("student_deltas"), F.unix_seconds("arrived_at")):
+    for instalment in _instalments(read_table(spark, stage.data_dir, "student_deltas"), F.unix_seconds("arrived_at")):
         replay_deliveries(instalment, inbox)
         finish(start(stream_deliveries(stage.spark, inbox)))
 

@@ -15,5 +15,7 @@ def parse_column_list(text: str) -> list[str]:
 
 def read_column_list(spark: SparkSession, path: str) -> list[str]:
     """Read a column list from any file system that Spark can reach."""
-    folder, name = posixpath.split(path)
-    return parse_column_list(Folder(spark, folder or ".").read_text(name))
+    parent, name = posixpath.split(path)
+    folder = Folder(spark, parent or ".")
+    folder.require(name)
+    return parse_column_list(folder.read_text(name))

@@ -32,7 +32,7 @@ def ensure_delimited_table(
     if not spark.catalog.tableExists(name):
         lines = warehouse.table_name(f"{table}_text")
         fields = ", ".join(_typed_fields("value", schema, delimiter))
-        location = quote_text(Folder(spark, folder).path)
+        location = quote_text(Folder(spark, folder).require())
         spark.sql(f"CREATE TABLE IF NOT EXISTS {lines} (value string) USING text LOCATION {location}")
         spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {fields} FROM {lines}")
     return spark.table(name)

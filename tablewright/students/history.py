@@ -7,7 +7,7 @@ from tablewright.functions.nulls import filled
 from tablewright.functions.ordering import greatest_first, least_first
 from tablewright.operators.joins import having_key, lacking_key
 from tablewright.operators.merge import first_per_key
-from tablewright.operators.ordered import Next, Previous, RunningSum, scan_in_order
+from tablewright.operators.ordered import Groups, Next, Previous, RunningSum
 from tablewright.students.departments import with_department_name
 from tablewright.students.records import KEY, STUDENT_COLUMNS
 from tablewright.warehouse.catalog import Warehouse
@@ -66,9 +66,13 @@ def validity_periods(edits: DataFrame) -> DataFrame:
         least_first(F.col("name")),
         least_first(F.col("department_name")),
     ).select(KEY, "changed_at", F.struct("name", "department_name").alias("state"))
-    compared = scan_in_order(decisive, [KEY], ["changed_at"], keys_like=edits, before=Previous("state"))
-    openings = reusable(compared.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before"))
-    states = scan_in_order(openings, [KEY], ["changed_at"], state_no=RunningSum(F.lit(1)), valid_to=Next("changed_at"))
+    states = (
+        Groups.of(decisive, KEY, keys_like=edits)
+        .scan(["changed_at"], before=Previous("state"))
+        .where(~F.col("state").eqNullSafe(F.col("before")))
+        .scan(["changed_at"], state_no=RunningSum(F.lit(1)), valid_to=Next("changed_at"))
+        .rows()
+    )
     return states.select(
         KEY,
         F.col("state_no").cast("int"),
@@ -84,7 +88,7 @@ def count_transfers(changes: DataFrame, departments: DataFrame) -> DataFrame:
     dated = changes.select(KEY, "changed_at", "change_id", "department").where(filled(KEY, "changed_at"))
     known = having_key(dated, departments.select(F.col("id").alias("department")), "department").distinct()
     order = ["changed_at", "change_id"]
-    steps = scan_in_order(known, [KEY], order, keys_like=changes, from_department=Previous("department"))
+    steps = Groups.of(known, KEY, keys_like=changes).scan(order, from_department=Previous("department")).rows()
     return (
         steps.where(F.col("from_department") != F.col("department"))
         .groupBy("from_department", F.col("department").alias("to_department"))

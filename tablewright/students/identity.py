@@ -5,13 +5,16 @@ when the rule holds, and the table is reduced to one row per signature before th
 common name therefore costs no more than a rare one, and comes out as ambiguous.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.nulls import filled
-from tablewright.functions.spelling import folded, typo_patterns
+from tablewright.functions.text import folded
 from tablewright.operators.joins import having_key, lacking_key, skew_join
 from tablewright.operators.merge import upsert
+from tablewright.operators.typos import with_typo_patterns, with_typo_pieces
 from tablewright.students.records import KEY, STUDENT_COLUMNS
 from tablewright.students.table_checks import clean_id
 from tablewright.warehouse.scratch import materialize, reusable
@@ -29,7 +32,7 @@ def match_newcomers(students: DataFrame, delta: DataFrame) -> DataFrame:
     similar means one slip of the finger apart.
     """
     newcomers = reusable(lacking_key(delta.select(STUDENT_COLUMNS), students, KEY).distinct())
-    wanted = materialize(_clues(newcomers))
+    wanted = materialize(_clues(newcomers, length_errors=(-1, 0, 1)))
     offered = _clues(students.where(F.trim(KEY) != "")).select(KEY, "exact", "typed")
     # Spelling out the slips multiplies rows, so it is done only for clues that both sides have.
     offered = materialize(having_key(offered, wanted, "exact"))
@@ -63,37 +66,40 @@ def merge_matched(students: DataFrame, delta: DataFrame) -> DataFrame:
     return upsert(students, reusable(renamed.drop("row", "matched_st_id")), KEY)
 
 
-def _clues(rows: DataFrame) -> DataFrame:
+def _clues(rows: DataFrame, length_errors: Sequence[int] = (0,)) -> DataFrame:
     """Per row and rule that applies, the text that must be ``exact`` and the one that may be mis``typed``."""
-    name, empty = F.col("name"), F.lit("")
-    family = F.substring_index(name, ",", 1)
-    parts = rows.withColumns(
-        {
-            "id": F.nullif(clean_id(F.col(KEY)), empty),
-            "family": folded(family),
-            "given": folded(F.substr(name, F.length(family) + 2)),
-        }
-    ).withColumn("whole", F.nullif(F.concat("family", "given"), empty))
-    parts = parts.withColumn("department", F.when(F.col("whole").isNotNull(), F.concat(F.lit(":"), "department_name")))
-
-    def clue(rule: str, exact: list[str], typed: str | None = None) -> Column:
-        return F.struct(
-            F.lit(RULES.index(rule)).alias("rule_no"),
-            F.concat(F.lit(f"{RULES.index(rule)}:"), *exact).alias("exact"),
-            (F.col(typed) if typed else F.lit(None).cast("string")).alias("typed"),
-        )
+    before_comma = F.substring_index("name", ",", 1)
+    parts = {
+        "id": clean_id(F.col(KEY)),
+        "family": folded(before_comma),
+        "given": folded(F.substr("name", F.length(before_comma) + 2)),
+    }
+    people = materialize(rows.withColumns(parts)).withColumn("whole", F.concat("family", "given"))
+    st_id, name = F.nullif("id", F.lit("")), F.nullif("whole", F.lit(""))
+    department = F.concat(F.lit(":"), "department_name")
+
+    def clue(rule: str, *exact: Column, typed: Column | None = None) -> list[Column]:
+        rule_no = RULES.index(rule)
+        return [
+            F.lit(rule_no).alias("rule_no"),
+            F.concat(F.lit(f"{rule_no}:"), *exact).alias("exact"),
+            F.lit(typed).cast("string").alias("typed"),
+        ]
 
-    clues = F.array(
-        clue("same_clean_id", ["id"]),
-        clue("same_name_same_department", ["family", "given", "department"]),
-        clue("same_name_same_department", ["given", "family", "department"]),
-        clue("same_name_similar_id", ["whole"], typed="id"),
-        clue("similar_name_same_department", ["family", "department"], typed="given"),
-        clue("similar_name_same_department", ["given", "department"], typed="family"),
+    of_whole_name = [
+        clue("same_clean_id", st_id),
+        clue("same_name_same_department", name, department),
+        clue("same_name_same_department", F.nullif(F.concat("given", "family"), F.lit("")), department),
+        clue("same_name_similar_id", name, typed=st_id),
+    ]
+    of_piece = clue("similar_name_same_department", F.col("rest"), department, typed=F.col("piece"))
+    return (
+        people.select(*STUDENT_COLUMNS, F.inline(F.array(*map(F.struct, of_whole_name))))
+        .union(with_typo_pieces(people, "whole", length_errors).select(*STUDENT_COLUMNS, *of_piece))
+        .where(filled("exact"))
     )
-    return parts.select(*STUDENT_COLUMNS, F.inline(clues)).where(filled("exact"))
 
 
 def _signatures(clues: DataFrame) -> DataFrame:
-    patterns = clues.withColumn("pattern", F.explode(typo_patterns(F.col("typed"))))
-    return patterns.withColumn("signature", F.concat_ws("\n", "exact", "pattern")).drop("exact", "typed", "pattern")
+    signature = F.concat_ws("\n", "exact", "pattern")
+    return with_typo_patterns(clues, "typed").withColumn("signature", signature).drop("exact", "typed", "pattern")

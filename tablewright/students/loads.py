@@ -46,13 +46,10 @@ class StudentLoader:
         return VersionedTable(self.warehouse, self.table)
 
     def initial_load(self, roster_folder: str) -> DataFrame:
-        """Recreate the table and overwrite its rows with a full roster.
-
-        The rows get a subfolder beside the table's versions, so that a rerun destroys none of those.
-        """
+        """Recreate the table at its location and overwrite its rows with a full roster. Later versions stay."""
         rows = self.read(roster_folder)
         name = self.warehouse.table_name(self.table)
-        recreate_table(self.warehouse.spark, name, rows.schema, self.warehouse.path(f"{self.table}/initial"))
+        recreate_table(self.warehouse.spark, name, rows.schema, self.warehouse.path(self.table))
         rows.write.insertInto(name, overwrite=True)
         return self.open_table().read()
 

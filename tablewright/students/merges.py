@@ -25,9 +25,9 @@ def merge_keeping_unknown(students: DataFrame, changes: DataFrame, departments:
     ``merge_action`` says whether a row was 'kept', 'updated' or 'inserted', and for the last two
     ``department_known`` whether its code was found.
     """
-    delta = with_department_name(changes.select(KEY, "name", "department"), departments, "left").drop("department")
     present = students.select(KEY).distinct().withColumn("merge_action", F.lit("updated"))
-    delta = skew_join(delta, present, on=KEY, how="left", unique=True, keys_like=changes)
+    marked = skew_join(changes.select(KEY, "name", "department"), present, on=KEY, how="left", unique=True)
+    delta = with_department_name(marked, departments, how="left").drop("department")
     kept = lacking_key(students, changes, KEY).withColumns(
         {"department_known": F.lit(None).cast("boolean"), "merge_action": F.lit("kept")}
     )

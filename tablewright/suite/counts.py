@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import days_between
 from tablewright.functions.nulls import filled
 from tablewright.operators.joins import skew_join
-from tablewright.operators.ordered import GroupSum, RunningSum, scan_in_order
+from tablewright.operators.ordered import Groups, GroupSum, RunningSum
 from tablewright.suite.outcomes import CASE, RUN
 from tablewright.warehouse.scratch import reusable
 
@@ -50,7 +50,7 @@ def _counted_runs(results: DataFrame) -> DataFrame:
 
 def _medians(results: DataFrame) -> DataFrame:
     """Exact medians by position; Spark's own aggregate would hold all values of a case in memory."""
-    scans = {"place": RunningSum(F.lit(1)), "runs": GroupSum(F.lit(1))}
-    placed = scan_in_order(_counted_runs(results), [CASE], ["records", "run_time"], keys_like=results, **scans)
+    cases = Groups.of(_counted_runs(results), CASE, keys_like=results)
+    placed = cases.scan(["records", "run_time"], place=RunningSum(F.lit(1)), runs=GroupSum(F.lit(1))).rows()
     middle = placed.where((2 * F.col("place")).between(F.col("runs"), F.col("runs") + 2))
     return middle.groupBy(CASE).agg(F.max("runs").alias("history_runs"), F.avg("records").alias("median_count"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import utc_date
 from tablewright.functions.nulls import filled
 from tablewright.operators.joins import skew_join
-from tablewright.operators.ordered import Previous, RunningSum, scan_in_order
+from tablewright.operators.ordered import Groups, Previous, RunningSum
 
 CASE = "test_case_id"
 RUN = [CASE, "run_time"]
@@ -32,6 +32,11 @@ def runs_of(results: DataFrame) -> DataFrame:
     return merge_outcomes(row_outcomes(results))
 
 
+def runs_by_case(results: DataFrame) -> Groups:
+    """The runs among result rows, ready to be scanned case by case."""
+    return Groups.of(runs_of(results), CASE, keys_like=results)
+
+
 def regressions(current: DataFrame, history: DataFrame) -> DataFrame:
     """Each case's latest run in both tables, and a ``verdict`` on the step between them."""
 
@@ -82,7 +87,9 @@ def flaky_cases(results: DataFrame) -> DataFrame:
     """The cases that have both passed and failed, and how often they flip between the two."""
     flipped = F.col("failed") != F.col("failed_before")
     return (
-        scan_in_order(runs_of(results), [CASE], ["run_time"], keys_like=results, failed_before=Previous("failed"))
+        runs_by_case(results)
+        .scan(["run_time"], failed_before=Previous("failed"))
+        .rows()
         .groupBy(CASE)
         .agg(
             F.count("*").alias("run_count"),
@@ -101,7 +108,9 @@ def failure_streaks(results: DataFrame) -> DataFrame:
     passed = (~failed).cast("int")
     # A streak and the run that ends it have the same number of passes before them.
     return (
-        scan_in_order(runs_of(results), [CASE], ["run_time"], keys_like=results, passes=RunningSum(passed))
+        runs_by_case(results)
+        .scan(["run_time"], passes=RunningSum(passed))
+        .rows()
         .groupBy(CASE, (F.col("passes") - passed).alias("passes_before"))
         .agg(
             F.min(_time_if(failed)).alias("first_failed_at"),

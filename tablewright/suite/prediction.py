@@ -10,8 +10,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.ordered import Previous, RunningSum, scan_in_order
-from tablewright.suite.outcomes import CASE, RUN, runs_of
+from tablewright.operators.ordered import Groups, Previous, RunningSum
+from tablewright.suite.outcomes import CASE, RUN, runs_by_case
 from tablewright.warehouse.scratch import reusable
 
 # The suite-wide chance counts as much as this many of a case's own runs.
@@ -22,11 +22,10 @@ def predict_failures(results: DataFrame, cutoff: datetime) -> DataFrame:
     """Each run from ``cutoff`` on, with the ``failure_probability`` that earlier runs gave it."""
     failure = F.col("failed").cast("int")
     is_training = F.col("run_time") < F.lit(cutoff)
-    runs = scan_in_order(runs_of(results), [CASE], ["run_time"], keys_like=results, failed_before=Previous("failed"))
-    runs = reusable(runs)
+    runs = reusable(runs_by_case(results).scan(["run_time"], failed_before=Previous("failed")).rows())
     prior = _suite_wide_chance(runs.where(is_training))
-    tallies = {"seen": RunningSum(F.lit(1)), "failures": RunningSum(failure)}
-    alike = scan_in_order(runs, [CASE, "failed_before"], ["run_time"], **tallies)
+    situations = Groups.of(runs.withColumn("situation", F.struct(CASE, "failed_before")), "situation")
+    alike = situations.scan(["run_time"], seen=RunningSum(F.lit(1)), failures=RunningSum(failure)).rows()
     probability = (F.col("failures") - failure + _PRIOR_RUNS * prior) / (F.col("seen") - 1 + _PRIOR_RUNS)
     return alike.where(~is_training).select(*RUN, "failed", probability.alias("failure_probability"))
 

@@ -46,7 +46,11 @@ class AppendLog:
         if self.resume(token):
             return
         staged = Folder(self._spark, self._folder.child(_STAGING)).new_folder("rows")
-        rows.write.partitionBy(*self._partition_by).parquet(staged.path)
+        try:
+            rows.write.partitionBy(*self._partition_by).parquet(staged.path)
+        except Exception:
+            staged.remove()
+            raise
         self._receipts.put(token, {"staged": staged.name, **details})
         self._move_in(staged.name)
         staged.remove()

@@ -37,6 +37,13 @@ class Folder:
         """Whether ``name``, by default the folder itself, exists."""
         return self._fs.exists(self._resolve(name))
 
+    def require(self, name: str = ".") -> str:
+        """The full path of ``name``, by default of the folder itself, which must exist."""
+        path = self._resolve(name).toString()
+        if not self.exists(name):
+            raise FileNotFoundError(f"{path} does not exist")
+        return path
+
     def entries(self) -> list[Entry]:
         """What Spark's readers see here, by name: everything not starting with '_' or '.'."""
         if not self.exists():

@@ -9,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.operators.sizes import is_small
+from tablewright.operators.sizes import explodes, is_small
 from tablewright.warehouse.files import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -34,7 +34,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 def reusable(rows: DataFrame) -> DataFrame:
     """Rows that are about to be read several times: stored once, unless recomputing is cheaper."""
-    return rows if is_small(rows) else materialize(rows)
+    return rows if is_small(rows) and not explodes(rows) else materialize(rows)
 
 
 @contextmanager

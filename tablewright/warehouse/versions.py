@@ -48,7 +48,7 @@ class VersionCounts:
 
 
 class VersionedTable:
-    """A catalog table together with its versions.
+    """A catalog table together with its versions, which lie in ``<warehouse>/<table>_versions``.
 
     Opening one recovers its state. A table that the catalog has lost is registered again at the
     version last switched to; a table that was filled by other means becomes a version as it
@@ -59,7 +59,7 @@ class VersionedTable:
         self.spark = warehouse.spark
         self.name = warehouse.table_name(table)
         self.current: Version | None = None
-        self._folder = Folder(self.spark, warehouse.path(table))
+        self._folder = Folder(self.spark, warehouse.path(f"{table}_versions"))
         self._written = Journal(self.spark, self._folder.child("_versions"))
         self._switches = Journal(self.spark, self._folder.child("_switches"))
         self._counts = Journal(self.spark, self._folder.child("_counts"))

@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tablewright.functions.spelling import typo_patterns
+from tablewright.operators.typos import with_typo_patterns
 from tablewright.plans import student_feed, student_feed_sql
 from tablewright.sources.dataset import SCHEMAS, local_frame, read_table
 from tablewright.students.identity import match_newcomers
@@ -14,20 +14,31 @@ from tests import brute_force
 from tests.support import assert_rows, rows_of
 
 
-def test_words_share_a_pattern_exactly_if_they_are_one_slip_apart(spark):
-    def slips(word):
-        for place in range(len(word) + 1):
-            head, tail = word[:place], word[place:]
-            yield from (head + letter + rest for letter in ("", "a", "b", "é") for rest in (tail, tail[1:]))
-            yield head + tail[:2][::-1] + tail[2:]
+def slips(word):
+    for place in range(len(word) + 1):
+        head, tail = word[:place], word[place:]
+        yield from (head + letter + rest for letter in ("", "a", "b", "é") for rest in (tail, tail[1:]))
+        yield head + tail[:2][::-1] + tail[2:]
+
 
+def test_words_share_a_pattern_exactly_if_they_are_one_slip_apart(spark):
     words = ["".join(letters) for length in range(5) for letters in itertools.product("abé", repeat=length)]
-    patterns = dict(rows_of(local_frame(spark, zip(words), "word string").select("word", typo_patterns(F.col("word")))))
+    spelled = with_typo_patterns(local_frame(spark, zip(words), "word string"), "word")
+    patterns = dict(rows_of(spelled.groupBy("word").agg(F.collect_set("pattern"))))
     for word in words:
         alike = {other for other in words if set(patterns[word]) & set(patterns[other])}
         assert alike == set(slips(word)) & set(words)
 
 
+def test_one_slip_anywhere_in_a_name_is_forgiven_but_two_are_not(spark):
+    name = "klmnopqrstu"
+    near = set(slips(name))
+    spellings = {twice for once in near for twice in slips(once)}
+    students = local_frame(spark, [("known", name, "Art")], SCHEMAS["students"])
+    delta = local_frame(spark, [(None, spelling, "Art") for spelling in spellings], SCHEMAS["students"])
+    assert_rows(match_newcomers(students, delta).where("status = 'matched'").select("name"), zip(near))
+
+
 def test_each_rule_and_its_limits(spark, at_any_size):
     students = [
         ("st100", "Núñez, Ana", "Art"),

@@ -1,5 +1,7 @@
 """Skew-safe joins give the rows of plain joins, and spread hot keys over tasks."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +50,21 @@ def test_a_key_with_a_third_of_the_rows_is_shared_among_tasks(spark, as_if_large
         assert largest_share(skew_join(left, right, on="key", how="left")) < 0.1
 
 
+def test_losing_shuffle_output_midway_changes_no_row(spark, as_if_large):
+    def in_any_order(batches):
+        return (batch.sample(frac=1, random_state=random.SystemRandom().randrange(2**32)) for batch in batches)
+
+    left = keyed(spark, {"hot": 480, "cold": 20}, "a")
+    # Like rows fetched from a shuffle, these come in another order whenever they are computed.
+    unsteady = left.mapInPandas(in_any_order, left.schema)
+    right = keyed(spark, {"hot": 2}, "b")
+    environment = spark.sparkContext._jsc.sc().env()
+    rows = skew_join(unsteady, right, on="key", how="left").toLocalIterator()
+    first = next(rows)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(left.join(right, "key", "left"), [first, *rows])
+
+
 def test_only_a_side_within_the_limit_is_broadcast(spark):
     left, right = spark.range(100_000), spark.range(10_000)
     assert "BroadcastHashJoin" in final_plan(skew_join(left, right, on="id"))

@@ -8,16 +8,17 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import quote_name, quote_text
+from tablewright.functions.xml import parse_record
 from tablewright.sources.column_list import read_column_list
 from tablewright.sources.dataset import local_frame
 from tablewright.sources.delimited import ensure_delimited_table
 from tablewright.sources.landing import land_files, safe_file_name, source_file_name
 from tablewright.sources.sql_files import SqlFile, read_sql_files, split_statements
 from tablewright.sources.xml_inference import flatten_records
-from tablewright.sources.xml_records import read_records
+from tablewright.sources.xml_records import archived_records, read_records
 from tests import brute_force
 from tests.awkward_data import FILE_NAMES
-from tests.support import assert_rows, settings, write_files
+from tests.support import assert_rows, rows_of, settings, write_files
 
 
 def located(records):
@@ -59,6 +60,20 @@ def test_compressed_files_and_spaced_end_tags_are_read(spark, tmp_path):
     assert_rows(located(read_records(spark, str(tmp_path), "row")), expected)
 
 
+def test_only_fields_with_exactly_the_stated_names_are_read(spark):
+    record = F.lit('<r ID="no"><_id>no</_id><Name>no</Name><name><![CDATA[<Name ID="1">]]> ID="2"</name></r>')
+    parsed = spark.range(1).select(parse_record(record, "_id string, name string"))
+    assert_rows(parsed, [((None, '<Name ID="1"> ID="2"', None),)])
+
+
+def test_the_records_of_one_large_document_are_shared_among_tasks(spark, as_if_large):
+    documents = local_frame(spark, [("large", "<r/>" * 1000), ("small", "<r/>")], "name string, text string")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        found = rows_of(archived_records(documents, "text", "r").select("name", "record_no", F.spark_partition_id()))
+    assert sorted(row[:2] for row in found) == [*(("large", number) for number in range(1, 1001)), ("small", 1)]
+    assert len({task for name, _, task in found if name == "large"}) > 2
+
+
 def test_records_of_unknown_shape_are_flattened(spark, tmp_path):
     orders = """<orders>
         <order no="1"><ship-to><city>Ur</city></ship-to>

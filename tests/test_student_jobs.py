@@ -45,6 +45,12 @@ def test_a_column_list_of_the_wrong_length_fails_before_the_table_is_touched(spa
     assert not spark.catalog.tableExists(loader.warehouse.table_name("students"))
 
 
+@pytest.mark.parametrize("path", ["column_list_path", "department_folder"])
+def test_a_mistyped_path_fails_instead_of_loading_nothing(loader, tmp_path, path):
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        replace(loader, **{path: f"{tmp_path}/mistyped"}).initial_load(f"{tmp_path}/roster")
+
+
 @pytest.mark.parametrize(("step", "call"), [("switch", 1), ("_record", 2), ("_note_switch", 2), ("switch", 3)])
 def test_a_rebuild_resumes_after_a_stop_at_any_step(loader, tmp_path, step, call):
     folders = f"{tmp_path}/roster", f"{tmp_path}/inbox"

@@ -11,7 +11,7 @@ from tablewright.warehouse.appends import AppendLog
 from tablewright.warehouse.catalog import Warehouse, drop_table, save_new_table
 from tablewright.warehouse.files import Folder
 from tablewright.warehouse.journal import Journal
-from tablewright.warehouse.scratch import materialize, scratch_folder
+from tablewright.warehouse.scratch import freeing_scratch, materialize, scratch_folder
 from tablewright.warehouse.versions import VersionCounts, VersionedTable
 from tests.support import Stop, assert_rows, stop_at_call
 
@@ -46,6 +46,26 @@ def test_a_failed_write_or_check_leaves_the_table_as_it_was(spark, warehouse):
     assert_rows(table.read(), ids(1))
 
 
+def test_a_version_with_another_layout_does_not_disturb_the_folder_that_readers_use(spark, warehouse):
+    name = warehouse.ensure_table("t", spark.range(1).schema)
+    spark.range(2).write.insertInto(name)
+    table = VersionedTable(warehouse, "t")
+    by_part = table.write(spark.range(3).withColumn("part", F.lit(1)), partition_by=["part"])
+    spark.catalog.refreshTable(name)
+    assert_rows(table.read(), ids(2))
+    table.switch(by_part)
+    assert_rows(table.read().drop("part"), ids(3))
+    assert_rows(table.read(table.version(0)), ids(2))
+
+
+def test_scratch_of_a_finished_job_is_freed_but_not_that_of_its_caller(spark):
+    callers = materialize(spark.range(1))
+    with freeing_scratch():
+        (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+    assert not Folder(spark, file).exists()
+    assert_rows(callers, ids(1))
+
+
 def test_each_version_keeps_its_own_columns(spark, warehouse):
     table = VersionedTable(warehouse, "t")
     table.publish(spark.range(1))
