@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.nulls import filled
 from tablewright.functions.sketches import distinct_sketch
+from tablewright.operators.sizes import for_sketching
 
 JOIN_KEYS = ("cust_id", "hq_duns", "gu_duns", "pre_seg_cd")
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -14,7 +15,7 @@ PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def distinct_per_segment(profiles: DataFrame) -> DataFrame:
     """About how many customers and top parents each segment has; the total merges the segments' sketches."""
-    segments = profiles.groupBy("pre_seg_cd").agg(
+    segments = for_sketching(profiles).groupBy("pre_seg_cd").agg(
         F.count("*").alias("row_count"),
         distinct_sketch(F.col("cust_id")).alias("customers"),
         distinct_sketch(F.col("gu_duns")).alias("parents"),
@@ -41,7 +42,7 @@ def revenue_quantiles(profiles: DataFrame, rank_error: float = 0.0005) -> DataFr
     quantiles = F.percentile_approx("rev_profile", list(PERCENTILES.values()), int(1 / rank_error))
     named = [quantiles[index].alias(name) for index, name in enumerate(PERCENTILES)]
     return (
-        profiles.where(filled("rev_profile"))
+        for_sketching(profiles.where(filled("rev_profile")))
         .groupBy("pre_seg_cd")
         .agg(F.count("*").alias("value_count"), *named)
     )
@@ -52,7 +53,7 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str] = JOIN_KEYS, share: float
 
     A Misra-Gries summary names a few hundred candidates per column, and a second pass counts those.
     """
-    candidates = rows.freqItems(list(columns), support=share / 2).first()
+    candidates = for_sketching(rows).freqItems(list(columns), support=share / 2).first()
     marked = rows.select(
         *(
             F.when(F.col(name).isin(values), F.col(name).cast("string")).alias(name)

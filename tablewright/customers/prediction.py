@@ -19,6 +19,9 @@ from tablewright.warehouse.scratch import materialize
 
 _BANDS_PER_DECADE = 5
 
+# The trait that all rows share; its vote stands when no other trait has one.
+_OVERALL = "overall"
+
 
 def _traits() -> dict[str, Column]:
     """Each trait's value as text, null if a row does not have it."""
@@ -29,21 +32,21 @@ def _traits() -> dict[str, Column]:
         "headquarters": non_blank(F.col("hq_duns")),
         "parent": non_blank(F.col("gu_duns")),
         "type_and_revenue": F.concat_ws(":", F.coalesce(band.cast("string"), F.lit("")), "cust_id_type"),
-        "any": F.lit(""),
     }
 
 
 @dataclass(frozen=True)
 class SegmentModel:
-    """The leading code of each trait value, and per trait how often two rows that share it agree."""
+    """The leading code of each trait value and of all rows, and how often two rows that share a trait agree."""
 
     leaders: DataFrame
     agreement: dict[str, float]
+    overall_code: str | None
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> "SegmentModel":
         """Learn from profiles whose ``pre_seg_cd`` is filled."""
-        traits = _traits()
+        traits = {**_traits(), _OVERALL: F.lit("")}
         rows = F.col("count")
         leaders = materialize(
             labelled.select(F.col("pre_seg_cd").alias("code"), *(value.alias(name) for name, value in traits.items()))
@@ -61,8 +64,10 @@ class SegmentModel:
         )
         # Decimals add up to the same in any order.
         agreeing = F.try_divide("agreeing_pairs", F.col("rows") * (F.col("rows") - 1.0)).cast("decimal(7, 6)")
-        agreement = leaders.groupBy("trait").agg((F.zeroifnull(F.sum(agreeing)) + 1) / (F.count(agreeing) + 2))
-        return cls(leaders, {trait: float(share) for trait, share in agreement.collect()})
+        agreement = ((F.zeroifnull(F.sum(agreeing)) + 1) / (F.count(agreeing) + 2)).cast("double")
+        per_trait = leaders.groupBy("trait").agg(agreement, F.min("code")).collect()
+        overall_code = next((code for trait, _, code in per_trait if trait == _OVERALL), None)
+        return cls(leaders, {trait: share for trait, share, _ in per_trait}, overall_code)
 
     def predict(self, profiles: DataFrame) -> DataFrame:
         """Add ``predicted_code`` and ``confidence``; both are null only if there was nothing to learn from."""
@@ -77,7 +82,9 @@ class SegmentModel:
             keys = profiles.select(value.alias("value"))
             voted = voted.withColumn("value", value)
             voted = skew_join(voted, votes, on="value", how="left", unique=True, keys_like=keys)
-        best = F.greatest(*(f"{trait}_vote" for trait in traits))
+        overall_vote = F.struct(F.lit(self.agreement.get(_OVERALL)), F.lit(self.overall_code))
+        surest = F.greatest(*(f"{trait}_vote" for trait in traits))
+        best = F.coalesce(surest, overall_vote.cast("struct<confidence: double, code: string>"))
         suggestion = best["code"].alias("predicted_code"), best["confidence"].alias("confidence")
         return voted.select(*profiles.columns, *suggestion)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 # Less stored data than this does not repay a task, or the file that the task would write.
 _LEAST_BYTES_PER_TASK = 1024 * 1024
+_MOST_SKETCHES = 16_384
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -68,6 +69,11 @@ def in_few_files(rows: DataFrame) -> DataFrame:
     return rows.coalesce(useful_tasks(rows, cores)) if is_small(rows) else rows
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Bound the number of tasks that scan a frame, since one task has to merge all their sketches."""
+    return rows.coalesce(_MOST_SKETCHES)
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a list that should be short, and fail if it is not."""
     found = rows.take(limit + 1)

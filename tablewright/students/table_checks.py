@@ -7,6 +7,7 @@ from tablewright.functions.nulls import filled
 from tablewright.functions.sketches import distinct_sketch
 from tablewright.functions.text import ascii_lower
 from tablewright.operators.joins import skew_join
+from tablewright.operators.sizes import for_sketching
 from tablewright.students.records import KEY, STUDENT_COLUMNS
 from tablewright.warehouse.scratch import reusable
 
@@ -78,7 +79,9 @@ def estimate_overlap(changes: DataFrame, students: DataFrame, sketch_ids: int =
     intersection of two sketches, this stays accurate when the table dwarfs the batch.
     """
     batches = reusable(
-        changes.groupBy("batch_no").agg(
+        for_sketching(changes)
+        .groupBy("batch_no")
+        .agg(
             F.count("*").alias("row_count"),
             F.hll_sketch_estimate(distinct_sketch(F.col(KEY))).alias("student_estimate"),
         )
