@@ -76,6 +76,7 @@ def stream_suite_case_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay_files(spark: SparkSession, stage: Stage, start: StartStream) -> None:
     inbox = stage.warehouse.path("inbox")
+    # Landed from the caller's session, as the stream's own would first start Python workers of its own.
     for instalment in _instalments(read_table(spark, stage.data_dir, "student_deltas"), F.unix_seconds("arrived_at")):
         replay_deliveries(instalment, inbox)
         finish(start(stream_deliveries(stage.spark, inbox)))

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import utc_date
 from tablewright.warehouse.versions import VersionedTable
 
+COMPACTION_COLUMNS = ("run_date", "copies")
+
 
 def compact_history(table: VersionedTable) -> DataFrame:
     """Publish the history with each distinct row once, its ``copies`` counted, laid out by ``run_date``.
@@ -21,9 +23,14 @@ def compact_history(table: VersionedTable) -> DataFrame:
     return table.publish(by_day(history), partition_by=["run_date"], check=check)
 
 
+def is_compacted(results: DataFrame) -> bool:
+    """Whether rows are in the compacted form."""
+    return set(COMPACTION_COLUMNS) <= set(results.columns)
+
+
 def by_day(results: DataFrame) -> DataFrame:
     """Result rows, compacted before or not, in the compacted form and ready to be written by ``run_date``."""
-    values = [name for name in results.columns if name not in ("run_date", "copies")]
+    values = [name for name in results.columns if name not in COMPACTION_COLUMNS]
     distinct = (
         _with_copies(results)
         .groupBy(values)
@@ -34,7 +41,7 @@ def by_day(results: DataFrame) -> DataFrame:
 
 
 def _with_copies(results: DataFrame) -> DataFrame:
-    return results if "copies" in results.columns else results.withColumn("copies", F.lit(1))
+    return results if is_compacted(results) else results.withColumn("copies", F.lit(1))
 
 
 def _total_copies(results: DataFrame) -> int:

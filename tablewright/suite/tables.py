@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 from tablewright.operators.stack import conform_by_position, union_all
 from tablewright.sources.dataset import local_frame
 from tablewright.sources.landing import source_file_name
-from tablewright.suite.compaction import by_day
+from tablewright.suite.compaction import COMPACTION_COLUMNS, by_day, is_compacted
 from tablewright.warehouse.appends import AppendLog
 from tablewright.warehouse.catalog import Warehouse, describe_table, drop_table
 from tablewright.warehouse.files import Folder
@@ -86,9 +86,9 @@ class SuiteTables:
             rows = spark.table(self.current)
             if len(new) < len(present):
                 rows = rows.where(source_file_name().isin(new))
-            rows = conform_by_position(rows, RESULT_SCHEMA)
-            is_compacted = "copies" in spark.table(self.history).columns
-            log.append(serial_key(len(tokens)), by_day(rows) if is_compacted else rows, files=present)
+            history = spark.table(self.history)
+            rows = conform_by_position(rows, history.drop(*COMPACTION_COLUMNS).schema)
+            log.append(serial_key(len(tokens)), by_day(rows) if is_compacted(history) else rows, files=present)
 
     def rows(self) -> DataFrame:
         """All rows of both tables, each with its ``table_role``."""

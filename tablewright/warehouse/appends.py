@@ -8,7 +8,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.warehouse.catalog import describe_table
+from tablewright.operators.stack import conform_by_name
+from tablewright.warehouse.catalog import describe_parquet_table
 from tablewright.warehouse.files import Folder
 from tablewright.warehouse.journal import Journal
 
@@ -23,9 +24,10 @@ class AppendLog:
     """
 
     def __init__(self, spark: SparkSession, table: str, home: str | None = None) -> None:
-        info = describe_table(spark, table)
+        info = describe_parquet_table(spark, table)
         self._spark = spark
         self._table = table
+        self._schema = spark.table(table).schema
         self._partition_by = info.partition_by
         self._folder = Folder(spark, info.location)
         self._receipts = Journal(spark, f"{home or info.location}/_receipts")
@@ -42,9 +44,10 @@ class AppendLog:
         return receipt
 
     def append(self, token: str, rows: DataFrame, **details: Any) -> None:
-        """Append rows that have the table's columns, unless ``token`` was used before."""
+        """Append rows, matching their columns to the table's by name, unless ``token`` was used before."""
         if self.resume(token):
             return
+        rows = conform_by_name(rows, self._schema)
         staged = Folder(self._spark, self._folder.child(_STAGING)).new_folder("rows")
         try:
             rows.write.partitionBy(*self._partition_by).parquet(staged.path)

@@ -57,6 +57,7 @@ class TableInfo:
 
     location: str
     is_external: bool
+    is_parquet: bool
     partition_by: tuple[str, ...]
 
 
@@ -66,10 +67,19 @@ def describe_table(spark: SparkSession, table: str) -> TableInfo:
     return TableInfo(
         location=Folder(spark, details["location"]).path,
         is_external=details["type"] == "EXTERNAL",
+        is_parquet=any("parquet" in details.get(detail, "").lower() for detail in ("provider", "serde_library")),
         partition_by=tuple(details.get("partition_columns", ())),
     )
 
 
+def describe_parquet_table(spark: SparkSession, table: str) -> TableInfo:
+    """Look up a table that is about to be given Parquet files, which would ruin one in another format."""
+    info = describe_table(spark, table)
+    if not info.is_parquet:
+        raise ValueError(f"{table} is not a Parquet table")
+    return info
+
+
 def drop_table(spark: SparkSession, table: str) -> None:
     """Take a table out of the catalog if it is there, leaving its files."""
     if not spark.catalog.tableExists(table):
@@ -107,7 +117,8 @@ def point_table(
     Readers switch in one catalog call when columns are unchanged or only added. Any other change
     of layout needs a new definition.
     """
-    if spark.catalog.tableExists(table) and not partition_by and not describe_table(spark, table).partition_by:
+    info = describe_table(spark, table) if spark.catalog.tableExists(table) else None
+    if info and not info.partition_by and not partition_by:
         present = spark.table(table).schema
         if schema[: len(present)].simpleString() == present.simpleString():
             if added := schema[len(present) :]:

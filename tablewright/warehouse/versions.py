@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.operators.sizes import in_few_files
 from tablewright.operators.stack import union_all
-from tablewright.warehouse.catalog import Warehouse, describe_table, point_table
+from tablewright.warehouse.catalog import Warehouse, describe_parquet_table, point_table
 from tablewright.warehouse.files import Folder, OwnFolder
 from tablewright.warehouse.journal import Journal, serial_key
 
@@ -174,7 +174,7 @@ class VersionedTable:
                 point_table(self.spark, self.name, noted.schema, noted.path, noted.partition_by)
             self.current = noted
             return
-        info = describe_table(self.spark, self.name)
+        info = describe_parquet_table(self.spark, self.name)
         shown = next((version for version in self.versions if version.path == info.location), None)
         self.current = shown or self._record(None, info.location, self.read().schema, info.partition_by)
         if self.current != noted:

@@ -49,6 +49,13 @@ def test_files_larger_than_a_split_lose_no_record_and_keep_their_numbers(spark,
         assert_rows(located(read_records(spark, write_files(tmp_path, files), "student")), expected_records(files))
 
 
+def test_a_split_may_fall_on_any_byte_of_a_record(spark, tmp_path):
+    record = "<student><</students></student>"
+    files = {f"{shift}.xml": " " * shift + record * 5 + "<student>" * (shift % 2) for shift in range(len(record))}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "53", "spark.sql.files.maxPartitionNum": "4"}):
+        assert_rows(located(read_records(spark, write_files(tmp_path, files), "student")), expected_records(files))
+
+
 def test_a_record_of_any_length_is_found_whole(spark, tmp_path):
     files = {"long.xml": f'<student id="{"i" * 200_000}">{"<name>n</name>" * 50_000}</student><student/>'}
     assert_rows(located(read_records(spark, write_files(tmp_path, files), "student")), expected_records(files))

@@ -123,6 +123,16 @@ def test_an_append_that_stops_at_any_step_is_finished_exactly_once(spark, wareho
     assert_rows(spark.table(name), ids(6))
 
 
+def test_rows_or_tables_that_do_not_fit_are_refused(spark, warehouse):
+    with pytest.raises(ValueError, match="do not match"):
+        AppendLog(spark, warehouse.ensure_table("t", spark.range(1).schema)).append("token", spark.range(1).toDF("no"))
+    spark.sql(f"CREATE TABLE {warehouse.table_name('text')} (id bigint) USING csv")
+    with pytest.raises(ValueError, match="not a Parquet table"):
+        AppendLog(spark, warehouse.table_name("text"))
+    with pytest.raises(ValueError, match="not a Parquet table"):
+        VersionedTable(warehouse, "text")
+
+
 def test_a_note_is_written_once(spark, tmp_path):
     journal = Journal(spark, str(tmp_path / "journal"))
     journal.put("a", {"value": "é"})
