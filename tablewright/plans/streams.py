@@ -1,7 +1,7 @@
 """Plans that replay a table as a stream.
 
-The rows arrive in two instalments, the earlier and the later half of the time they span. The
-stream ends after the first and resumes from its saved progress for the second.
+The rows arrive in two parts, the earlier and the later half of the time they span. The stream
+ends after the first and resumes from its saved progress for the second.
 """
 
 from collections.abc import Callable
@@ -77,19 +77,21 @@ def stream_suite_case_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay_files(spark: SparkSession, stage: Stage, start: StartStream) -> None:
     inbox = stage.warehouse.path("inbox")
     # Landed from the caller's session, as the stream's own would first start Python workers of its own.
-    for instalment in _instalments(read_table(spark, stage.data_dir, "student_deltas"), F.unix_seconds("arrived_at")):
-        replay_deliveries(instalment, inbox)
-        finish(start(stream_deliveries(stage.spark, inbox)))
+    deltas = read_table(spark, stage.data_dir, "student_deltas")
+    files_per_instalment = deltas.count() // 2 + 1
+    for part in _halves(deltas, F.unix_seconds("arrived_at")):
+        replay_deliveries(part, inbox)
+        finish(start(stream_deliveries(stage.spark, inbox, files_per_instalment)))
 
 
 def _replay_rows(stage: Stage, table: str, arrival: Column, start: StartStream) -> None:
     inbox = stage.warehouse.path("inbox")
-    for instalment in _instalments(stage.read(table), arrival):
-        instalment.write.mode("append").parquet(inbox)
-        finish(start(stage.spark.readStream.schema(instalment.schema).parquet(inbox)))
+    for part in _halves(stage.read(table), arrival):
+        part.write.mode("append").parquet(inbox)
+        finish(start(stage.spark.readStream.schema(part.schema).parquet(inbox)))
 
 
-def _instalments(rows: DataFrame, arrival: Column) -> list[DataFrame]:
+def _halves(rows: DataFrame, arrival: Column) -> list[DataFrame]:
     """All rows in two parts; those without a time come last."""
     midpoint = rows.agg(F.min(arrival) / 2 + F.max(arrival) / 2).first()[0]
     is_early = F.coalesce(arrival <= F.lit(midpoint), F.lit(False))

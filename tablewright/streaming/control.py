@@ -9,6 +9,9 @@ from tablewright.session import fork_session
 from tablewright.warehouse.catalog import Warehouse
 from tablewright.warehouse.files import Folder
 
+# A report that a stream keeps current needs old versions only for readers that are still on them.
+REPORT_VERSIONS_KEPT = 10
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 

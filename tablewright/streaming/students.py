@@ -8,7 +8,7 @@ from tablewright.functions.dates import utc_date
 from tablewright.functions.nulls import filled
 from tablewright.operators.merge import upsert_by_rank
 from tablewright.sources.xml_records import balanced_records
-from tablewright.streaming.control import instalment_id, resumable
+from tablewright.streaming.control import REPORT_VERSIONS_KEPT, instalment_id, resumable
 from tablewright.students.records import KEY, ROW_TAG, STUDENT_COLUMNS, student_rows
 from tablewright.warehouse.catalog import Warehouse
 from tablewright.warehouse.scratch import freeing_scratch, materialize
@@ -53,6 +53,7 @@ def count_department_activity(
 
     def publish(all_counts: DataFrame, number: int) -> None:
         activity.publish(all_counts, instalment_id(all_counts, number))
+        activity.expire(REPORT_VERSIONS_KEPT)
 
     counts = (
         changes.select("change_id", "changed_at", "department", "batch_no")

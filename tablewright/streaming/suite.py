@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.operators.joins import having_key
-from tablewright.operators.merge import upsert
-from tablewright.streaming.control import instalment_id, resumable
-from tablewright.suite.outcomes import CASE, case_status, merge_outcomes, row_outcomes
+from tablewright.streaming.control import REPORT_VERSIONS_KEPT, instalment_id, resumable
+from tablewright.suite.outcomes import merge_outcomes, row_outcomes
+from tablewright.suite.status import advance_status, case_status
 from tablewright.warehouse.catalog import Warehouse
-from tablewright.warehouse.scratch import freeing_scratch, reusable
+from tablewright.warehouse.files import Folder
+from tablewright.warehouse.scratch import freeing_scratch
 from tablewright.warehouse.versions import VersionedTable
 
 
@@ -17,19 +17,20 @@ def keep_status_board(
 ) -> StreamingQuery:
     """Keep each case's last run, last pass and open failures current from a stream of result rows.
 
-    A late row can turn an old pass into a failure, so all runs are logged beside the board, and
-    the cases that an instalment touches are worked out again from there. A run logged twice
-    counts once, which makes replaying an instalment harmless.
+    All runs are logged beside the board, for the cases that get late rows. A replayed instalment
+    is late by definition, and a run logged twice counts once, so replaying changes nothing.
     """
-    board = VersionedTable(warehouse, table)
-    log_path = warehouse.path(f"{table}_runs")
+    spark = warehouse.spark
+    board, log = VersionedTable(warehouse, table), Folder(spark, warehouse.path(f"{table}_runs"))
 
     @freeing_scratch()
     def update(outcomes: DataFrame, number: int) -> None:
-        merge_outcomes(outcomes).write.mode("append").parquet(log_path)
-        log = warehouse.spark.read.schema(outcomes.schema).parquet(log_path)
-        status = case_status(reusable(merge_outcomes(having_key(log, outcomes, CASE))))
-        rows = upsert(board.read(), reusable(status), CASE) if board.current else status
-        board.publish(rows, instalment_id(outcomes, number))
+        logged = log.new_folder("runs")
+        merge_outcomes(outcomes).write.parquet(logged.path)
+        reader = spark.read.schema(outcomes.schema).option("recursiveFileLookup", True)
+        runs = reader.parquet(logged.path)
+        status = advance_status(board.read(), runs, reader.parquet(log.path)) if board.current else case_status(runs)
+        board.publish(status, instalment_id(outcomes, number))
+        board.expire(REPORT_VERSIONS_KEPT)
 
     return resumable(row_outcomes(results), warehouse, table, interval).foreachBatch(update).start()

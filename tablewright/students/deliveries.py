@@ -1,5 +1,7 @@
 """Publishing one version of the students table per delivery, withdrawing one, and freeing old ones."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from tablewright.students.records import KEY, STUDENT_COLUMNS
 from tablewright.warehouse.scratch import freeing_scratch, materialize
 from tablewright.warehouse.versions import VersionedTable
 
+logger = logging.getLogger(__name__)
+
 MAX_BATCHES = 100_000
 
 
@@ -57,7 +61,8 @@ def withdraw_delivery(table: VersionedTable, batch_no: int, changes: DataFrame,
 def retain_versions(table: VersionedTable, keep: int) -> DataFrame:
     """Free the storage of all but the newest ``keep`` versions, and list every version ever published."""
     counts = table.counts(KEY)
-    table.expire(keep)
+    for version in filter(table.is_readable, table.expire(keep)):
+        logger.warning("%s has expired, but another run wrote it, so it stays", version.path)
     return local_frame(
         table.spark,
         [

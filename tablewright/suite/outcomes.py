@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import utc_date
 from tablewright.functions.nulls import filled
-from tablewright.operators.joins import skew_join
 from tablewright.operators.ordered import Groups, Previous, RunningSum
 
 CASE = "test_case_id"
@@ -123,21 +122,5 @@ def failure_streaks(results: DataFrame) -> DataFrame:
     )
 
 
-def case_status(runs: DataFrame) -> DataFrame:
-    """Per case, its last run, its last pass and the failures since. The runs are read twice."""
-    passes = runs.where(~F.col("failed")).groupBy(CASE).agg(F.max("run_time").alias("last_passed_at"))
-    is_open = F.col("last_passed_at").isNull() | (F.col("run_time") > F.col("last_passed_at"))
-    return (
-        skew_join(runs, passes, on=CASE, how="left", unique=True)
-        .groupBy(CASE)
-        .agg(
-            F.max("run_time").alias("last_run_at"),
-            F.bool_or(is_open).alias("is_failing"),
-            F.max("last_passed_at").alias("last_passed_at"),
-            F.count_if(is_open).alias("open_failures"),
-        )
-    )
-
-
 def _time_if(condition: Column) -> Column:
     return F.when(condition, F.col("run_time"))

@@ -156,7 +156,8 @@ class VersionedTable:
         """Remove the files of all but the newest ``keep`` versions and the current one.
 
         Only folders written through this object are removed, since a path read from a journal
-        or the catalog could name anything. The other expired versions are returned.
+        or the catalog could name anything. All expired versions are returned; those that are
+        still readable are left to whoever manages the storage.
         """
         if keep < 1:
             raise ValueError("at least one version must be kept")
@@ -164,7 +165,7 @@ class VersionedTable:
         for version in expired:
             if folder := self._own_folders.pop(version.number, None):
                 folder.remove()
-        return [version for version in expired if self.is_readable(version)]
+        return expired
 
     def _recover(self) -> None:
         last_switch = self._last_switch()

@@ -18,6 +18,7 @@ from tablewright.streaming.control import finish
 from tablewright.streaming.customers import resolve_arrivals
 from tablewright.streaming.students import count_department_activity, ingest_deliveries, upsert_deliveries
 from tablewright.streaming.suite import keep_status_board
+from tablewright.suite.status import advance_status, case_status
 from tablewright.warehouse.appends import AppendLog
 from tablewright.warehouse.versions import VersionedTable
 from tests.support import Stop, assert_matches_sql, assert_rows, day, student_xml, write_files
@@ -46,7 +47,9 @@ def die_and_restart(start, owner, method):
 
     with mock.patch.object(owner, method, dying), pytest.raises(StreamingQueryException, match="stopped by the test"):
         finish(start())
-    finish(start())
+    query = start()
+    finish(query)
+    return query
 
 
 def result(spark, stage):
@@ -65,6 +68,23 @@ def test_status_board(spark, stage, awkward_data):
     assert_matches_sql(result(spark, stage), awkward_data, streams_sql.STREAM_SUITE_CASE_STATUS)
 
 
+def test_a_status_is_carried_on_without_reading_earlier_runs_unless_a_row_is_late(spark):
+    def runs(*rows):
+        timed = [(case, day(number), failed) for case, number, failed in rows]
+        return local_frame(spark, timed, "test_case_id string, run_time timestamp, failed boolean")
+
+    late_before, late_now = [("late", 1, False), ("late", 2, False)], [("late", 2, True)]
+    board = case_status(runs(("on", 1, False), ("on", 2, True), ("on", 3, True), ("idle", 1, True), *late_before))
+    advanced = advance_status(board, runs(("on", 4, True), ("new", 4, False), *late_now), runs(*late_before, *late_now))
+    expected = [
+        ("on", day(4), True, day(1), 3),
+        ("idle", day(1), True, None, 1),
+        ("new", day(4), False, day(4), 0),
+        ("late", day(2), True, day(1), 1),
+    ]
+    assert_rows(advanced, expected)
+
+
 def test_customer_resolution(spark, stage, awkward_data):
     profiles = shuffled_stream(stage, "business_profiles")
     sources = CustomerSources(profiles, stage.read("legal_entities"), stage.read("named_accounts"))
@@ -82,7 +102,9 @@ def test_student_upsert(spark, stage, tmp_path):
     VersionedTable(stage.warehouse, "result").publish(local_frame(spark, [("c", "C", "Law")], SCHEMAS["students"]))
     deliveries = stream_deliveries(stage.spark, inbox, files_per_instalment=1)
     start = partial(upsert_deliveries, deliveries, departments, stage.warehouse, "result")
-    die_and_restart(start, VersionedTable, "publish")
+    query = die_and_restart(start, VersionedTable, "publish")
+    batches = [version.batch for version in VersionedTable(stage.warehouse, "result").versions]
+    assert batches == [None, f"{query.id}-0", f"{query.id}-1"]
     expected = [("a", "A", "Art", 2), ("b", "B", "Maths", 1), (None, None, "Maths", 1), ("c", "C", "Law", None)]
     assert_rows(result(spark, stage), expected)
 

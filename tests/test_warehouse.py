@@ -95,7 +95,7 @@ def test_expiry_spares_the_current_version_and_keeps_the_counts(spark, warehouse
     table.switch(table.version(1))
     counts = table.counts("id")
     for _ in range(2):
-        assert table.expire(keep=1) == []
+        assert [version.number for version in table.expire(keep=1)] == [0, 2]
         assert [table.is_readable(version) for version in table.versions] == [False, True, False, True]
     assert table.counts("id") == counts == [VersionCounts(count, count) for count in range(4)]
     with pytest.raises(ValueError, match="has been removed"):
@@ -109,6 +109,7 @@ def test_expiry_only_reports_folders_that_others_made(spark, warehouse, tmp_path
     table = VersionedTable(warehouse, "t")
     table.publish(spark.range(3))
     assert table.expire(keep=1) == table.versions[:2]
+    assert all(map(table.is_readable, table.versions))
     assert_rows(table.read(table.version(0)), ids(1))
 
 
