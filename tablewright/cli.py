@@ -21,8 +21,8 @@ from tablewright.plans import (
 from tablewright.session import build_session
 from tablewright.sources.inbox import stream_deliveries
 from tablewright.sources.sql_files import read_sql_files
+from tablewright.sources.xml_files import XmlFolder
 from tablewright.sources.xml_inference import flatten_records
-from tablewright.sources.xml_records import read_records
 from tablewright.streaming.control import finish, for_streams
 from tablewright.streaming.students import ingest_deliveries, upsert_deliveries
 from tablewright.students.departments import department_table
@@ -68,17 +68,18 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def initial_load(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Recreate the students table from a full XML roster."""
-    return _loader(warehouse, args).initial_load(args.roster)
+    return _loader(warehouse, args).initial_load(XmlFolder(warehouse.spark, args.roster))
 
 
 def incremental_load(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Merge a folder of XML delta files into the students table as a new version."""
-    return _loader(warehouse, args).incremental_load(args.delta)
+    return _loader(warehouse, args).incremental_load(XmlFolder(warehouse.spark, args.delta))
 
 
 def rebuild(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Publish the roster and each delivery that the students table still lacks."""
-    return _loader(warehouse, args).rebuild(args.roster, args.inbox)
+    roster, deliveries = XmlFolder(warehouse.spark, args.roster), XmlFolder(warehouse.spark, args.inbox)
+    return _loader(warehouse, args).rebuild(roster, deliveries)
 
 
 def stream_students(warehouse: Warehouse, args: Arguments) -> DataFrame:
@@ -93,7 +94,7 @@ def stream_students(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 def flat_load(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Save XML files of unknown shape as a new, flat table."""
-    records = read_records(warehouse.spark, args.xml, args.row_tag)
+    records = XmlFolder(warehouse.spark, args.xml).records(args.row_tag)
     return save_new_table(flatten_records(records, args.row_tag), args.target)
 
 

@@ -8,6 +8,7 @@ from tablewright.sources.column_list import parse_column_list
 from tablewright.sources.dataset import read_table, table_path, table_schema
 from tablewright.sources.inbox import replay_deliveries
 from tablewright.sources.landing import land_files, safe_file_name
+from tablewright.sources.xml_files import XmlArchive, XmlFiles, XmlFolder
 from tablewright.streaming.control import for_streams
 from tablewright.students.departments import parse_departments
 from tablewright.students.loads import StudentLoader
@@ -17,6 +18,12 @@ from tablewright.warehouse.files import Folder
 from tablewright.warehouse.versions import VersionedTable
 
 COLUMN_LIST_FILE = "columns/student.txt"
+MOST_FILES_TO_LAND = 10_000
+
+
+def can_land(file_count: int) -> bool:
+    """Whether XML files are few enough for a folder, which one process has to list. If not, they stay in a table."""
+    return file_count <= MOST_FILES_TO_LAND
 
 
 def read_departments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,16 +70,22 @@ class Stage:
         self.read("department_lines").select("line_text").write.text(folder)
         return folder
 
-    def roster_folder(self) -> str:
-        """A folder with the roster's XML files, under URL-encoded names."""
-        folder = self.warehouse.path("roster")
-        land_files(self.read("student_exports"), safe_file_name(F.col("file_name")), F.col("xml_text"), folder)
+    def roster(self) -> XmlFiles:
+        """The roster's XML files, under URL-encoded names."""
+        files = self.read("student_exports").withColumn("file_name", safe_file_name(F.col("file_name")))
+        if not can_land(files.count()):
+            return XmlArchive(files)
+        folder = XmlFolder(self.spark, self.warehouse.path("roster"))
+        land_files(files, F.col("file_name"), F.col("xml_text"), folder.path)
         return folder
 
-    def inbox(self) -> str:
-        """A folder with all XML deliveries."""
-        folder = self.warehouse.path("inbox")
-        replay_deliveries(self.read("student_deltas"), folder)
+    def deliveries(self) -> XmlFiles:
+        """The XML files of all deliveries."""
+        files = self.read("student_deltas")
+        if not can_land(files.count()):
+            return XmlArchive(files)
+        folder = XmlFolder(self.spark, self.warehouse.path("inbox"))
+        replay_deliveries(files, folder.path)
         return folder
 
     def student_loader(self) -> StudentLoader:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.customers.segments import segment_labels
 from tablewright.customers.sources import CustomerSources
 from tablewright.operators.sizes import shuffle_partitions, useful_tasks
-from tablewright.plans.staging import Stage, read_departments
+from tablewright.plans.staging import Stage, can_land, read_departments
 from tablewright.sources.dataset import read_table
 from tablewright.sources.inbox import replay_deliveries, stream_deliveries
 from tablewright.streaming.control import finish
@@ -45,11 +45,11 @@ def stream_student_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_department_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count changes per day and department from the change stream."""
     stage, table = Stage(spark, data_dir, streaming=True), "department_activity"
+    changes = stage.read("student_changes").select("change_id", "changed_at", "department", "batch_no")
     # Adaptive execution does not merge state partitions, so they are sized for the table beforehand.
-    state_partitions = useful_tasks(stage.read("student_changes"), shuffle_partitions(spark))
-    stage.spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    stage.spark.conf.set("spark.sql.shuffle.partitions", useful_tasks(changes, shuffle_partitions(spark)))
     start = partial(count_department_activity, warehouse=stage.warehouse, table=table)
-    _replay_rows(stage, "student_changes", F.col("batch_no"), start)
+    _replay_rows(stage, changes, F.col("batch_no"), start)
     return spark.table(stage.warehouse.table_name(table))
 
 
@@ -70,23 +70,26 @@ def stream_suite_case_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a status board of test cases from the stream of archived results."""
     stage, table = Stage(spark, data_dir, streaming=True), "case_status"
     start = partial(keep_status_board, warehouse=stage.warehouse, table=table)
-    _replay_rows(stage, "suite_history", F.unix_seconds("run_time"), start)
+    _replay_rows(stage, stage.read("suite_history"), F.unix_seconds("run_time"), start)
     return spark.table(stage.warehouse.table_name(table))
 
 
 def _replay_files(spark: SparkSession, stage: Stage, start: StartStream) -> None:
-    inbox = stage.warehouse.path("inbox")
     # Landed from the caller's session, as the stream's own would first start Python workers of its own.
-    deltas = read_table(spark, stage.data_dir, "student_deltas")
-    files_per_instalment = deltas.count() // 2 + 1
-    for part in _halves(deltas, F.unix_seconds("arrived_at")):
+    deltas, arrival = read_table(spark, stage.data_dir, "student_deltas"), F.unix_seconds("arrived_at")
+    file_count = deltas.count()
+    if not can_land(file_count):
+        _replay_rows(stage, deltas.withColumn("byte_count", F.octet_length("xml_text")), arrival, start)
+        return
+    inbox = stage.warehouse.path("inbox")
+    for part in _halves(deltas, arrival):
         replay_deliveries(part, inbox)
-        finish(start(stream_deliveries(stage.spark, inbox, files_per_instalment)))
+        finish(start(stream_deliveries(stage.spark, inbox, files_per_instalment=file_count // 2 + 1)))
 
 
-def _replay_rows(stage: Stage, table: str, arrival: Column, start: StartStream) -> None:
+def _replay_rows(stage: Stage, rows: DataFrame, arrival: Column, start: StartStream) -> None:
     inbox = stage.warehouse.path("inbox")
-    for part in _halves(stage.read(table), arrival):
+    for part in _halves(rows, arrival):
         part.write.mode("append").parquet(inbox)
         finish(start(stage.spark.readStream.schema(part.schema).parquet(inbox)))
 

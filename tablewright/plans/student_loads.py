@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tablewright.operators.stack import union_all
 from tablewright.plans.staging import Stage, read_departments, read_student_column_list
 from tablewright.sources.dataset import read_table
+from tablewright.sources.xml_files import XmlArchive
 from tablewright.sources.xml_inference import flatten_records
-from tablewright.sources.xml_records import archived_records, read_records
 from tablewright.students.departments import department_table
 from tablewright.students.feed_checks import audit_deliveries, check_drift, infer_fields, rejected_records
 from tablewright.students.loads import ROSTER_BATCH
@@ -19,32 +19,32 @@ from tablewright.warehouse.catalog import save_new_table
 def student_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the full XML roster into a students table, with department names for codes."""
     stage = Stage(spark, data_dir)
-    return stage.student_loader().initial_load(stage.roster_folder())
+    return stage.student_loader().initial_load(stage.roster())
 
 
 def student_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all XML deliveries into the students table as one delta, and publish a new version."""
     stage = Stage(spark, data_dir)
     stage.register("students")
-    return stage.student_loader().incremental_load(stage.inbox())
+    return stage.student_loader().incremental_load(stage.deliveries())
 
 
 def student_rebuild_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery drill: rebuild the table delivery by delivery, stop before the last switch, and restart."""
     stage = Stage(spark, data_dir)
-    loader, roster, inbox = stage.student_loader(), stage.roster_folder(), stage.inbox()
-    last_batch = max(loader.delivery_folders(inbox), default=ROSTER_BATCH)
+    loader, roster, deliveries = stage.student_loader(), stage.roster(), stage.deliveries()
+    last_batch = max(deliveries.batches(), default=ROSTER_BATCH)
     table = loader.open_table()
-    for version in loader.rebuild_steps(table, roster, inbox):
+    for version in loader.rebuild_steps(table, roster, deliveries):
         if version.batch == last_batch:
             break
         table.switch(version)
-    return loader.rebuild(roster, inbox)
+    return loader.rebuild(roster, deliveries)
 
 
 def student_xml_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the roster's files into typed rows, marking malformed records."""
-    rows = scan_students(read_records(spark, Stage(spark, data_dir).roster_folder(), ROW_TAG))
+    rows = scan_students(Stage(spark, data_dir).roster().records(ROW_TAG))
     return rows.withColumns({"file_name": F.url_decode("file_name"), "record_no": F.col("record_no").cast("int")})
 
 
@@ -61,7 +61,7 @@ def student_xml_schema_inference(spark: SparkSession, data_dir: str) -> DataFram
         read_table(spark, data_dir, table).select(F.lit(feed).alias("feed"), "xml_text")
         for feed, table in feeds.items()
     )
-    return infer_fields(archived_records(documents, "xml_text", ROW_TAG))
+    return infer_fields(XmlArchive(documents).records(ROW_TAG))
 
 
 def xml_inferred_flat_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +88,10 @@ def student_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def student_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the students on which the table and the XML roster disagree."""
-    records = archived_records(read_table(spark, data_dir, "student_exports"), "xml_text", ROW_TAG)
+    records = XmlArchive(read_table(spark, data_dir, "student_exports")).records(ROW_TAG)
     roster = student_rows(records, read_departments(spark, data_dir))
     return compare_with_roster(read_table(spark, data_dir, "students"), roster)
 
 
 def _delta_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archived_records(read_table(spark, data_dir, "student_deltas").drop("arrived_at"), "xml_text", ROW_TAG)
+    return XmlArchive(read_table(spark, data_dir, "student_deltas").drop("arrived_at")).records(ROW_TAG)

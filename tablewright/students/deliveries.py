@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.merge import upsert
-from tablewright.operators.sizes import collect_bounded
+from tablewright.sources.batches import batch_numbers
 from tablewright.sources.dataset import local_frame
 from tablewright.students.departments import with_department_name
 from tablewright.students.records import KEY, STUDENT_COLUMNS
@@ -15,14 +15,6 @@ from tablewright.warehouse.versions import VersionedTable
 
 logger = logging.getLogger(__name__)
 
-MAX_BATCHES = 100_000
-
-
-def batch_numbers(changes: DataFrame) -> list[int]:
-    """The feed's deliveries, ascending."""
-    batches = collect_bounded(changes.select("batch_no").distinct(), MAX_BATCHES, "batches")
-    return sorted(row.batch_no for row in batches)
-
 
 def newest_batch(table: VersionedTable) -> int | None:
     """The highest delivery that the table's current version includes."""

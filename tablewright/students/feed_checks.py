@@ -9,7 +9,7 @@ from tablewright.functions.ordering import first_value_by
 from tablewright.functions.text import DECIMAL, strict_bigint, strip_whitespace
 from tablewright.functions.xml import record_fields
 from tablewright.operators.joins import lacking_key, skew_join
-from tablewright.sources.xml_records import archived_records
+from tablewright.sources.xml_files import XmlArchive
 from tablewright.students.records import FIELDS, KEY, ROW_TAG, department_code, parse_students
 from tablewright.warehouse.scratch import reusable
 
@@ -48,7 +48,7 @@ def check_drift(deltas: DataFrame, column_list: Sequence[str]) -> DataFrame:
     succeed with the wrong fields, or 'ok'.
     """
     file = ["file_name", "batch_no"]
-    records = archived_records(deltas.select(*file, "xml_text"), "xml_text", ROW_TAG)
+    records = XmlArchive(deltas.select(*file, "xml_text")).records(ROW_TAG)
     shapes = records.select(*file, F.lit(1).alias("records"), record_fields(F.col("record"))["name"].alias("names"))
     per_file = (
         shapes.unionByName(deltas.select(file), allowMissingColumns=True)

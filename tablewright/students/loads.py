@@ -1,6 +1,5 @@
-"""Loading folders of XML files into the students table."""
+"""Loading XML files into the students table."""
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -9,19 +8,16 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.merge import upsert
 from tablewright.sources.column_list import read_column_list
-from tablewright.sources.xml_records import read_records
+from tablewright.sources.xml_files import XmlFiles
 from tablewright.students.deliveries import merge_delivery, newest_batch
 from tablewright.students.departments import department_table
 from tablewright.students.records import KEY, ROW_TAG, student_rows
 from tablewright.warehouse.catalog import Warehouse, recreate_table
-from tablewright.warehouse.files import Folder
 from tablewright.warehouse.scratch import freeing_scratch, materialize
 from tablewright.warehouse.versions import Version, VersionedTable
 
 ROSTER_BATCH = "roster"
 
-_BATCH_FOLDER = re.compile(r"batch_no=(-?[0-9]+)")
-
 
 @dataclass(frozen=True)
 class StudentLoader:
@@ -33,54 +29,52 @@ class StudentLoader:
     table: str = "students"
     department_table: str = "department"
 
-    def read(self, xml_folder: str, batch_folders: Sequence[str] = ()) -> DataFrame:
-        """The table rows of a folder of XML files, or of some of its subfolders with their ``batch_no``."""
-        spark = self.warehouse.spark
-        column_list = read_column_list(spark, self.column_list_path)
+    def read(self, files: XmlFiles, batches: Sequence[int] = ()) -> DataFrame:
+        """The table rows of all files, or of some deliveries with their ``batch_no``."""
+        column_list = read_column_list(self.warehouse.spark, self.column_list_path)
         departments = department_table(self.warehouse, self.department_folder, self.department_table)
-        records = read_records(spark, xml_folder, ROW_TAG, batch_folders)
-        return student_rows(records, departments, column_list, keep=["batch_no"] if batch_folders else [])
+        records = files.records(ROW_TAG, batches)
+        return student_rows(records, departments, column_list, keep=["batch_no"] if batches else [])
 
     def open_table(self) -> VersionedTable:
         """The students table with its versions."""
         return VersionedTable(self.warehouse, self.table)
 
-    def initial_load(self, roster_folder: str) -> DataFrame:
+    def initial_load(self, roster: XmlFiles) -> DataFrame:
         """Recreate the table at its location and overwrite its rows with a full roster. Later versions stay."""
-        rows = self.read(roster_folder)
+        rows = self.read(roster)
         name = self.warehouse.table_name(self.table)
         recreate_table(self.warehouse.spark, name, rows.schema, self.warehouse.path(self.table))
         rows.write.insertInto(name, overwrite=True)
         return self.open_table().read()
 
     @freeing_scratch()
-    def incremental_load(self, delta_folder: str) -> DataFrame:
+    def incremental_load(self, delta: XmlFiles) -> DataFrame:
         """Publish a new version in which a delta replaces all rows of the students that it has.
 
         Departments are looked up first, so a record with an unknown one replaces nothing.
         """
         table = self.open_table()
-        return table.publish(upsert(table.read(), materialize(self.read(delta_folder)), KEY))
+        return table.publish(upsert(table.read(), materialize(self.read(delta)), KEY))
 
     @freeing_scratch()
-    def rebuild(self, roster_folder: str, deliveries_folder: str) -> DataFrame:
-        """Publish the roster and then each ``batch_no=N`` subfolder, ascending, as a version.
+    def rebuild(self, roster: XmlFiles, deliveries: XmlFiles) -> DataFrame:
+        """Publish the roster and then each delivery, ascending, as a version.
 
         Rows carry the ``batch_no`` that brought them. Run again, after a stop or when there are new
         deliveries, it does only what is missing.
         """
         table = self.open_table()
-        for version in self.rebuild_steps(table, roster_folder, deliveries_folder):
+        for version in self.rebuild_steps(table, roster, deliveries):
             table.switch(version)
         return table.read()
 
-    def rebuild_steps(self, table: VersionedTable, roster_folder: str, deliveries_folder: str) -> Iterator[Version]:
+    def rebuild_steps(self, table: VersionedTable, roster: XmlFiles, deliveries: XmlFiles) -> Iterator[Version]:
         """Write each missing version and yield it; the caller switches to it before asking for the next."""
         if not table.has_applied(ROSTER_BATCH):
-            roster = self.read(roster_folder).withColumn("batch_no", F.lit(None).cast("int"))
-            yield table.unpublished(ROSTER_BATCH) or table.write(roster, ROSTER_BATCH)
-        folders = self.delivery_folders(deliveries_folder)
-        missing = [batch_no for batch_no in folders if not table.has_applied(batch_no)]
+            rows = self.read(roster).withColumn("batch_no", F.lit(None).cast("int"))
+            yield table.unpublished(ROSTER_BATCH) or table.write(rows, ROSTER_BATCH)
+        missing = [batch_no for batch_no in deliveries.batches() if not table.has_applied(batch_no)]
         if missing and (newest := newest_batch(table)) is not None and missing[0] < newest:
             raise ValueError(f"batch {missing[0]} is not in {self.table}, but the newer batch {newest} is")
         if missing and (written := table.unpublished(missing[0])):
@@ -88,13 +82,6 @@ class StudentLoader:
             del missing[0]
         if not missing:
             return
-        parsed = self.read(deliveries_folder, [folders[batch_no] for batch_no in missing])
-        parsed = materialize(parsed, partition_by=["batch_no"])
+        parsed = materialize(self.read(deliveries, missing), partition_by=["batch_no"])
         for batch_no in missing:
             yield table.write(merge_delivery(table.read(), parsed, batch_no), batch_no)
-
-    def delivery_folders(self, deliveries_folder: str) -> dict[int, str]:
-        """The folder of each delivery, by ascending batch number."""
-        parent = Folder(self.warehouse.spark, deliveries_folder)
-        matches = (_BATCH_FOLDER.fullmatch(entry.name) for entry in parent.entries() if entry.is_folder)
-        return dict(sorted((int(match[1]), parent.child(match[0])) for match in matches if match))

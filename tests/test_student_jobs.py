@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.plans import student_feed_sql, student_versions_sql
 from tablewright.plans.staging import read_feed
+from tablewright.sources.xml_files import XmlFolder
 from tablewright.students.deliveries import publish_deliveries, withdraw_delivery
 from tablewright.students.history import StudentHistory, feed_edits, table_edits
 from tablewright.students.loads import StudentLoader
@@ -28,32 +29,37 @@ def loader(warehouse, tmp_path):
     return StudentLoader(warehouse, f"{tmp_path}/columns.txt", f"{tmp_path}/departments")
 
 
-def test_rerunning_the_initial_load_restores_the_roster_and_spares_later_versions(loader, tmp_path):
+@pytest.fixture
+def xml(spark, tmp_path):
+    return lambda name: XmlFolder(spark, str(tmp_path / name))
+
+
+def test_rerunning_the_initial_load_restores_the_roster_and_spares_later_versions(loader, xml):
     roster = [("a", "A", "Maths"), ("b", "B", "Maths"), ("c", "C", "Maths")]
     merged = [("a", "A", "Art"), ("b", "B", "Art"), ("c", "C", "Maths")]
-    assert_rows(loader.initial_load(f"{tmp_path}/roster"), roster)
-    assert_rows(loader.incremental_load(f"{tmp_path}/inbox/batch_no=2"), merged)
-    assert_rows(loader.initial_load(f"{tmp_path}/roster"), roster)
+    assert_rows(loader.initial_load(xml("roster")), roster)
+    assert_rows(loader.incremental_load(xml("inbox/batch_no=2")), merged)
+    assert_rows(loader.initial_load(xml("roster")), roster)
     table = loader.open_table()
     assert_rows(table.read(table.version(1)), merged)
 
 
-def test_a_column_list_of_the_wrong_length_fails_before_the_table_is_touched(spark, loader, tmp_path):
+def test_a_column_list_of_the_wrong_length_fails_before_the_table_is_touched(spark, loader, xml, tmp_path):
     write_files(tmp_path, {"short.txt": "st_id,name"})
     with pytest.raises(ValueError, match="one name for each"):
-        replace(loader, column_list_path=f"{tmp_path}/short.txt").initial_load(f"{tmp_path}/roster")
+        replace(loader, column_list_path=f"{tmp_path}/short.txt").initial_load(xml("roster"))
     assert not spark.catalog.tableExists(loader.warehouse.table_name("students"))
 
 
 @pytest.mark.parametrize("path", ["column_list_path", "department_folder"])
-def test_a_mistyped_path_fails_instead_of_loading_nothing(loader, tmp_path, path):
+def test_a_mistyped_path_fails_instead_of_loading_nothing(loader, xml, tmp_path, path):
     with pytest.raises(FileNotFoundError, match="mistyped"):
-        replace(loader, **{path: f"{tmp_path}/mistyped"}).initial_load(f"{tmp_path}/roster")
+        replace(loader, **{path: f"{tmp_path}/mistyped"}).initial_load(xml("roster"))
 
 
 @pytest.mark.parametrize(("step", "call"), [("switch", 1), ("_record", 2), ("_note_switch", 2), ("switch", 3)])
-def test_a_rebuild_resumes_after_a_stop_at_any_step(loader, tmp_path, step, call):
-    folders = f"{tmp_path}/roster", f"{tmp_path}/inbox"
+def test_a_rebuild_resumes_after_a_stop_at_any_step(loader, xml, step, call):
+    folders = xml("roster"), xml("inbox")
     with stop_at_call(VersionedTable, step, call):
         loader.rebuild(*folders)
     expected = [("a", "A", "Maths", 10), ("b", "B", "Art", 2), ("c", "C", "Maths", None), ("d", "D", "Art", 10)]
@@ -61,11 +67,11 @@ def test_a_rebuild_resumes_after_a_stop_at_any_step(loader, tmp_path, step, call
     assert [version.batch for version in loader.open_table().versions] == ["roster", 2, 10]
 
 
-def test_a_rebuild_refuses_to_put_an_old_batch_over_a_newer_one(loader, tmp_path):
-    loader.rebuild(f"{tmp_path}/roster", f"{tmp_path}/inbox")
+def test_a_rebuild_refuses_to_put_an_old_batch_over_a_newer_one(loader, xml, tmp_path):
+    loader.rebuild(xml("roster"), xml("inbox"))
     write_files(tmp_path, {"inbox/batch_no=5/d.xml": student_xml(a=2)})
     with pytest.raises(ValueError, match="batch 5"):
-        loader.rebuild(f"{tmp_path}/roster", f"{tmp_path}/inbox")
+        loader.rebuild(xml("roster"), xml("inbox"))
 
 
 def test_a_withdrawal_survives_a_stop_and_leaves_withdrawn_versions_readable(spark, warehouse, awkward_data):

@@ -3,37 +3,55 @@
 import re
 from collections import Counter, defaultdict
 
-from tablewright.plans import streams, student_loads
+import pytest
+
+from tablewright.plans import staging, streams, student_loads
 from tests import brute_force
 from tests.support import assert_rows, rows_of
 
 
+@pytest.fixture(params=["folder", "archive"])
+def files_kept_in(request, monkeypatch):
+    if request.param == "archive":
+        monkeypatch.setattr(staging, "MOST_FILES_TO_LAND", 0)
+
+
+from_folder_and_archive = pytest.mark.parametrize(
+    ("data", "files_kept_in"), [("sample", "folder"), ("awkward", "folder"), ("awkward", "archive")], indirect=True
+)
+
+
 def roster_rows(data):
     return brute_force.student_rows([text for _, text in data.rows("student_exports")], brute_force.departments(data))
 
 
-def test_initial_load(spark, data):
+@from_folder_and_archive
+def test_initial_load(spark, data, files_kept_in):
     assert_rows(student_loads.student_initial_load(spark, data.path), roster_rows(data))
 
 
-def test_incremental_load(spark, data):
+@from_folder_and_archive
+def test_incremental_load(spark, data, files_kept_in):
     delta = brute_force.student_rows([file[-1] for file in data.rows("student_deltas")], brute_force.departments(data))
     expected = brute_force.upsert(data.rows("students"), delta)
     assert_rows(student_loads.student_incremental_load(spark, data.path), expected)
 
 
-def test_rebuild_with_restart(spark, data):
+@from_folder_and_archive
+def test_rebuild_with_restart(spark, data, files_kept_in):
     expected = brute_force.apply_batches(roster_rows(data), data.rows("student_deltas"), brute_force.departments(data))
     assert_rows(student_loads.student_rebuild_with_restart(spark, data.path), expected)
 
 
-def test_streamed_upsert_equals_applying_the_batches_in_order(spark, data):
+@from_folder_and_archive
+def test_streamed_upsert_equals_applying_the_batches_in_order(spark, data, files_kept_in):
     students, deltas = data.rows("students"), data.rows("student_deltas")
     expected = brute_force.apply_batches(students, deltas, brute_force.departments(data))
     assert_rows(streams.stream_student_upsert(spark, data.path), expected)
 
 
-def test_streamed_ingest(spark, data):
+@from_folder_and_archive
+def test_streamed_ingest(spark, data, files_kept_in):
     names = brute_force.departments(data)
     expected = [
         (*origin, *row)
@@ -43,7 +61,8 @@ def test_streamed_ingest(spark, data):
     assert_rows(streams.stream_student_xml_ingest(spark, data.path), expected)
 
 
-def test_scan(spark, data):
+@from_folder_and_archive
+def test_scan(spark, data, files_kept_in):
     expected = []
     for file_name, text in data.rows("student_exports"):
         for number, record in enumerate(brute_force.records(text), start=1):
