@@ -53,13 +53,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tablewright").setLevel(logging.INFO)
-    spark = spark or build_session(f"tablewright {args.command}", dict(args.conf))
-    warehouse = Warehouse.open(spark, args.warehouse or spark.conf.get("spark.sql.warehouse.dir"), args.database)
-    for name, path in args.table:
-        warehouse.ensure_table(name, spark.read.parquet(path).schema, path)
-    spark.catalog.setCurrentDatabase(args.database)
+    settings = {"spark.sql.warehouse.dir": args.warehouse} if args.warehouse else {}
+    spark = spark or build_session(f"tablewright {args.command}", settings | dict(args.conf))
     try:
-        args.run(warehouse, args).show(args.rows, truncate=False)
+        args.run(_open_warehouse(spark, args), args).show(args.rows, truncate=False)
     except (ValueError, FileNotFoundError, StatementError, AnalysisException) as error:
         logger.error("%s", error_text(error))
         return 1
@@ -170,6 +167,14 @@ def plan(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return warehouse.spark.read.parquet(args.output)
 
 
+def _open_warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
+    warehouse = Warehouse.open(spark, args.warehouse or spark.conf.get("spark.sql.warehouse.dir"), args.database)
+    for name, path in args.table:
+        warehouse.ensure_table(name, spark.read.parquet(path).schema, path)
+    spark.catalog.setCurrentDatabase(args.database)
+    return warehouse
+
+
 def _loader(warehouse: Warehouse, args: Arguments) -> StudentLoader:
     return StudentLoader(warehouse, args.columns, args.departments, args.students, args.department_table)
 

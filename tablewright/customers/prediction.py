@@ -2,8 +2,8 @@
 
 Profiles that share a customer, a headquarters, a parent, or a type and revenue band tend to share
 a code. Each such trait votes for the code most frequent among the training rows that have it, and
-the vote most likely to be right wins. The model is made of counts, so it trains in one grouping
-per trait and comes out the same on every run.
+the vote most likely to be right wins. The model is made of counts, so it trains in two groupings
+and comes out the same on every run.
 """
 
 from dataclasses import dataclass
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.nulls import filled
-from tablewright.functions.text import non_blank
+from tablewright.functions.text import is_blank, non_blank
 from tablewright.operators.joins import skew_join
 from tablewright.warehouse.scratch import materialize
 
@@ -91,7 +91,7 @@ class SegmentModel:
 
 def suggest_segment_codes(profiles: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the coded profiles loaded before ``cutoff`` and suggest a code for all others."""
-    is_training = non_blank(F.col("pre_seg_cd")).isNotNull() & (F.col("loaded_at") < F.lit(cutoff))
+    is_training = F.coalesce(~is_blank(F.col("pre_seg_cd")) & (F.col("loaded_at") < F.lit(cutoff)), F.lit(False))
     suggested = SegmentModel.fit(profiles.where(is_training)).predict(profiles.where(~is_training))
     return suggested.select(
         "cust_id", "cust_id_type", "rev_profile", "loaded_at", "pre_seg_cd", "predicted_code", "confidence"

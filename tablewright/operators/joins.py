@@ -61,7 +61,8 @@ def skew_join(
             right = reusable(right.select(column(on)).distinct())
             fits = is_small(right)
         (small if fits else large).append(right)
-    joined = _join_large(left, large, on, how, unique or filters_only, keys_like or left) if large else left
+    left_keys = left if keys_like is None else keys_like
+    joined = _join_large(left, large, on, how, unique or filters_only, left_keys) if large else left
     for right in small:
         joined = joined.join(F.broadcast(right), on, how)
     return joined.select(*map(column, names))

@@ -2,7 +2,7 @@
 
 A window sends each group to a single task, which suits all but the hot ones. These are
 range-partitioned by group and order instead, which cuts them into slices. Windows run inside the
-slices, and a table with at most two rows per slice carries neighbours and sums across the cuts.
+slices, and a table with a few rows per slice carries neighbours and sums across the cuts.
 """
 
 from collections.abc import Sequence
@@ -110,21 +110,22 @@ class Groups:
     @classmethod
     def of(cls, rows: DataFrame, key: str, keys_like: DataFrame | None = None) -> "Groups":
         """Group rows by ``key``, looking for its hot values in ``keys_like`` if that is cheaper to read."""
-        return cls(key, *split_off_hot_keys(rows, key, keys_like or rows))
+        return cls(key, *split_off_hot_keys(rows, key, rows if keys_like is None else keys_like))
 
     def scan(self, order: Sequence[str], **scans: Scan) -> "Groups":
         """Add one column per scan, taking each group's rows in ascending ``order``, which must tell them apart."""
         window = Window.partitionBy(self.key).orderBy(*order)
         ordinary = self.ordinary.withColumns({name: scan.over(window) for name, scan in scans.items()})
-        return Groups(self.key, ordinary, self.hot and _scan_in_slices(self.hot, [self.key], order, scans))
+        hot = None if self.hot is None else _scan_in_slices(self.hot, [self.key], order, scans)
+        return Groups(self.key, ordinary, hot)
 
     def where(self, condition: Column) -> "Groups":
         """Keep only some rows for the next scan."""
-        return Groups(self.key, self.ordinary.where(condition), self.hot and self.hot.where(condition))
+        return Groups(self.key, self.ordinary.where(condition), None if self.hot is None else self.hot.where(condition))
 
     def rows(self) -> DataFrame:
         """All groups as one frame."""
-        return self.ordinary.union(self.hot) if self.hot else self.ordinary
+        return self.ordinary if self.hot is None else self.ordinary.union(self.hot)
 
 
 def rank_descending(rows: DataFrame, amount: str, name: str) -> DataFrame:
@@ -139,6 +140,7 @@ def rank_descending(rows: DataFrame, amount: str, name: str) -> DataFrame:
 
 
 def _scan_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+    """Scan a bounded number of groups, however long; without ``keys`` all rows are one group."""
     # Range bounds come from a sample, so the slices are stored before anything relies on them.
     labels = {_SLICE: F.spark_partition_id(), _GROUP: F.struct(*keys) if keys else F.lit(0)}
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumns(labels))
@@ -149,14 +151,8 @@ def _scan_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def _carries(sliced: DataFrame, order: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
-    """What each slice's first and last group, the only ones that can be cut, take from other slices."""
-    ends = sliced.groupBy(_SLICE).agg(F.array(F.min(_GROUP), F.max(_GROUP)).alias("ends"))
-    outer_groups = ends.select(_SLICE, F.explode("ends").alias(_GROUP))
-    summaries = (
-        sliced.join(F.broadcast(outer_groups), [_SLICE, _GROUP], "left_semi")
-        .groupBy(_SLICE, _GROUP)
-        .agg(*(scan.summary(F.struct(*order)).alias(name) for name, scan in scans.items()))
-    )
+    """What each group's part of a slice takes from its other parts: one row per group and one more per cut."""
+    summaries = [scan.summary(F.struct(*order)).alias(name) for name, scan in scans.items()]
     slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
     carries = [scan.carry(F.col(name), slices).alias(f"_carried_{name}") for name, scan in scans.items()]
-    return summaries.select(_SLICE, _GROUP, *carries)
+    return sliced.groupBy(_SLICE, _GROUP).agg(*summaries).select(_SLICE, _GROUP, *carries)

@@ -79,8 +79,7 @@ class SuiteTables:
         log = AppendLog(spark, self.history, home=self.warehouse.path(self.history_table))
         tokens = log.tokens()
         archived = log.resume(tokens[-1])["files"] if tokens else {}
-        folder = Folder(spark, describe_table(spark, self.current).location)
-        present = {entry.name: [entry.size, entry.modified] for entry in folder.entries()}
+        present = self._current_files()
         if new := [name for name, identity in present.items() if archived.get(name) != identity]:
             spark.catalog.refreshTable(self.current)
             rows = spark.table(self.current)
@@ -108,6 +107,15 @@ class SuiteTables:
         described = union_all(columns_of(role, rows) for role, rows in self._by_role().items())
         return described.toDF("table_role", "column_no", "column_name", "data_type", "row_count")
 
+    def _current_files(self) -> dict[str, list[int]]:
+        """The size and time of each file of the current table, once appends that stopped halfway are whole."""
+        spark = self.warehouse.spark
+        info = describe_table(spark, self.current)
+        if info.partition_by:
+            raise ValueError(f"{self.current} holds one run's results and must not be partitioned")
+        AppendLog(spark, self.current).resume_all()
+        return {entry.name: [entry.size, entry.modified] for entry in Folder(spark, info.location).entries()}
+
     def _by_role(self) -> dict[str, DataFrame]:
         spark = self.warehouse.spark
         return {"current": spark.table(self.current), "history": spark.table(self.history)}

@@ -39,10 +39,15 @@ class AppendLog:
     def resume(self, token: str) -> dict[str, Any] | None:
         """Finish the append under ``token`` and return its receipt; None if it never took place."""
         receipt = self._receipts.get(token)
-        if receipt and receipt["staged"]:
+        if receipt and receipt["staged"] and self._folder.exists(f"{_STAGING}/{receipt['staged']}"):
             self._move_in(receipt["staged"])
         return receipt
 
+    def resume_all(self) -> None:
+        """Finish every append that stopped halfway."""
+        for token in self.tokens():
+            self.resume(token)
+
     def append(self, token: str, rows: DataFrame, **details: Any) -> None:
         """Append rows, matching their columns to the table's by name, unless ``token`` was used before."""
         if self.resume(token):

@@ -162,6 +162,13 @@ def test_archiving_that_stops_at_any_step_neither_doubles_nor_loses_rows(tables,
     assert_cases(tables, current=[], history=["a", "a", None, "a", "came meanwhile"])
 
 
+def test_an_append_that_stopped_halfway_is_archived_whole(spark, tables):
+    with stop_at_call(Folder, "move", 4):
+        append_suite(tables, [SqlFile("f.sql", (check("a"), check("b")))], QuerySession(spark), "abandoned")
+    tables.archive_and_reset()
+    assert_cases(tables, current=[], history="ab")
+
+
 def test_the_same_rows_on_two_nights_are_archived_twice(tables):
     for _ in range(2):
         insert(tables, "a")
