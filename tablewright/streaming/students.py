@@ -9,6 +9,7 @@ from tablewright.functions.nulls import filled
 from tablewright.operators.merge import upsert_by_rank
 from tablewright.sources.xml_records import balanced_records
 from tablewright.streaming.control import REPORT_VERSIONS_KEPT, instalment_id, resumable
+from tablewright.streaming.copies import first_copies
 from tablewright.students.records import KEY, ROW_TAG, STUDENT_COLUMNS, student_rows
 from tablewright.warehouse.catalog import Warehouse
 from tablewright.warehouse.scratch import freeing_scratch, materialize
@@ -48,25 +49,33 @@ def upsert_deliveries(
 def count_department_activity(
     changes: DataFrame, warehouse: Warehouse, table: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a table of changes per UTC day and department, counting each ``change_id`` once."""
+    """Keep a table of changes per UTC day and department, counting a resent change once."""
     activity = VersionedTable(warehouse, table)
 
-    def publish(all_counts: DataFrame, number: int) -> None:
-        activity.publish(all_counts, instalment_id(all_counts, number))
+    def add(instalment: DataFrame, number: int) -> None:
+        batch = instalment_id(instalment, number)
+        if activity.has_applied(batch):
+            # A replayed instalment still has to be computed, for the stream's state to be saved.
+            instalment.write.format("noop").mode("append").save()
+            return
+        counted = instalment.unionByName(activity.read()) if activity.current else instalment
+        totals = counted.groupBy("change_date", "department").agg(
+            F.sum("change_count").alias("change_count"),
+            F.max("last_changed_at").alias("last_changed_at"),
+            F.max("last_batch_no").alias("last_batch_no"),
+        )
+        activity.publish(totals, batch)
         activity.expire(REPORT_VERSIONS_KEPT)
 
-    counts = (
-        changes.select("change_id", "changed_at", "department", "batch_no")
-        .where(filled("changed_at"))
-        .dropDuplicates(["change_id"])
-        .groupBy(utc_date(F.col("changed_at")).alias("change_date"), "department")
-        .agg(
-            F.count("*").alias("change_count"),
-            F.max("changed_at").alias("last_changed_at"),
-            F.max("batch_no").alias("last_batch_no"),
-        )
+    dated = changes.select("change_id", "changed_at", "department", "batch_no").where(filled("changed_at"))
+    single_counts = first_copies(dated).select(
+        utc_date(F.col("changed_at")).alias("change_date"),
+        "department",
+        F.lit(1).alias("change_count"),
+        F.col("changed_at").alias("last_changed_at"),
+        F.col("batch_no").alias("last_batch_no"),
     )
-    return resumable(counts, warehouse, table, interval).outputMode("complete").foreachBatch(publish).start()
+    return resumable(single_counts, warehouse, table, interval).outputMode("update").foreachBatch(add).start()
 
 
 def _records(files: DataFrame) -> DataFrame:
