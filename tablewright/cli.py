@@ -18,7 +18,7 @@ from tablewright.plans import (
     suite_reports,
     suite_runs,
 )
-from tablewright.session import build_session
+from tablewright.runtime.session import build_session
 from tablewright.sources.inbox import stream_deliveries
 from tablewright.sources.sql_files import read_sql_files
 from tablewright.sources.xml_files import XmlFolder

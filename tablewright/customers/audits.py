@@ -9,7 +9,7 @@ from tablewright.customers.sources import ATTRIBUTE_SOURCES, KEY, SOURCE_RANKING
 from tablewright.functions.nulls import filled
 from tablewright.functions.text import is_blank, non_blank
 from tablewright.operators.joins import skew_join
-from tablewright.warehouse.scratch import reusable
+from tablewright.runtime.scratch import reusable
 
 
 def join_fanout(sources: CustomerSources) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.nulls import filled
 from tablewright.functions.sketches import distinct_sketch
-from tablewright.operators.sizes import for_sketching
+from tablewright.runtime.sizes import for_sketching
 
 JOIN_KEYS = ("cust_id", "hq_duns", "gu_duns", "pre_seg_cd")
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

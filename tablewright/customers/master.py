@@ -10,7 +10,7 @@ from tablewright.functions.ordering import first_value_by
 from tablewright.functions.text import non_blank
 from tablewright.operators.joins import skew_join
 from tablewright.operators.ordered import rank_descending
-from tablewright.warehouse.scratch import materialize
+from tablewright.runtime.scratch import materialize
 
 
 def consolidate(sources: CustomerSources, *attributes: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.nulls import filled
 from tablewright.functions.text import is_blank, non_blank
 from tablewright.operators.joins import skew_join
-from tablewright.warehouse.scratch import materialize
+from tablewright.runtime.scratch import materialize
 
 _BANDS_PER_DECADE = 5
 

@@ -10,8 +10,8 @@ from tablewright.customers.segments import CODE, LABEL, segment_labels
 from tablewright.customers.sources import ATTRIBUTE_SOURCES, KEY, CustomerSources
 from tablewright.functions.text import non_blank
 from tablewright.operators.joins import skew_join
+from tablewright.runtime.scratch import freeing_scratch, reusable
 from tablewright.warehouse.catalog import require_new_table, save_new_table
-from tablewright.warehouse.scratch import freeing_scratch, reusable
 from tablewright.warehouse.versions import VersionedTable
 
 RESOLVED_COLUMNS = [KEY, "cust_id_type", "hq_duns", "gu_duns", "rev_profile", CODE, LABEL]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.nulls import filled
 from tablewright.functions.ordering import first_value_by, greatest_first
 from tablewright.operators.stack import union_all
-from tablewright.warehouse.scratch import reusable
+from tablewright.runtime.scratch import reusable
 
 CODE = "segment_code"
 LABEL = "marketing_primary_segment"

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import skew_join
-from tablewright.warehouse.scratch import materialize, reusable
+from tablewright.runtime.scratch import materialize, reusable
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:

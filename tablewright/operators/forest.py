@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.nulls import filled
 from tablewright.operators.joins import skew_join
-from tablewright.operators.sizes import fits_broadcast
 from tablewright.operators.stack import union_all
-from tablewright.warehouse.scratch import materialize
+from tablewright.runtime.scratch import materialize
+from tablewright.runtime.sizes import fits_broadcast
 
 _BROADCAST_HOPS = 7
 

@@ -17,9 +17,9 @@ from pyspark.sql.types import AtomicType, VariantType
 
 from tablewright.functions.names import column
 from tablewright.functions.nulls import filled
-from tablewright.operators.sizes import explodes, fits_broadcast, is_small, shuffle_partitions
 from tablewright.operators.stack import union_all
-from tablewright.warehouse.scratch import reusable
+from tablewright.runtime.scratch import reusable
+from tablewright.runtime.sizes import explodes, fits_broadcast, is_small, shuffle_partitions
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 

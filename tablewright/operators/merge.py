@@ -7,7 +7,7 @@ from tablewright.functions.names import column
 from tablewright.functions.nulls import filled
 from tablewright.operators.joins import having_key, lacking_key, skew_join
 from tablewright.operators.stack import union_all
-from tablewright.warehouse.scratch import reusable
+from tablewright.runtime.scratch import reusable
 
 
 def upsert(base: DataFrame, delta: DataFrame, key: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import skew_join, split_off_hot_keys
-from tablewright.warehouse.scratch import materialize
+from tablewright.runtime.scratch import materialize
 
 _GROUP = "_group"
 _SLICE = "_slice"

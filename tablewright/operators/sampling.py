@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import column
-from tablewright.operators.sizes import shuffle_partitions
+from tablewright.runtime.sizes import shuffle_partitions
 
 _MANTISSA_BITS = 53
 

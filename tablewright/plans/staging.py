@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.session import run_concurrently
+from tablewright.runtime.files import Folder
+from tablewright.runtime.session import run_concurrently
 from tablewright.sources.column_list import parse_column_list
 from tablewright.sources.dataset import read_table, table_path, table_schema
 from tablewright.sources.inbox import replay_deliveries
@@ -14,7 +15,6 @@ from tablewright.students.departments import parse_departments
 from tablewright.students.loads import StudentLoader
 from tablewright.suite.tables import SuiteTables
 from tablewright.warehouse.catalog import Warehouse
-from tablewright.warehouse.files import Folder
 from tablewright.warehouse.versions import VersionedTable
 
 COLUMN_LIST_FILE = "columns/student.txt"

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.customers.segments import segment_labels
 from tablewright.customers.sources import CustomerSources
-from tablewright.operators.sizes import shuffle_partitions, useful_tasks
 from tablewright.plans.staging import Stage, can_land, read_departments
+from tablewright.runtime.sizes import shuffle_partitions, useful_tasks
 from tablewright.sources.dataset import read_table
 from tablewright.sources.inbox import replay_deliveries, stream_deliveries
 from tablewright.streaming.control import finish

@@ -9,8 +9,8 @@ from tablewright.operators.joins import lacking_key
 from tablewright.operators.merge import require_unique
 from tablewright.operators.nested import drop_arrays, flatten
 from tablewright.operators.sampling import sample_per_group
-from tablewright.operators.sizes import spread
 from tablewright.plans.staging import Stage, read_departments, read_feed
+from tablewright.runtime.sizes import spread
 from tablewright.sources.dataset import read_table
 from tablewright.students.courses import summarize_courses, write_child_tables
 from tablewright.students.departments import with_department_name

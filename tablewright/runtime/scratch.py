@@ -9,8 +9,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.operators.sizes import explodes, is_small
-from tablewright.warehouse.files import Folder, OwnFolder
+from tablewright.runtime.files import Folder, OwnFolder
+from tablewright.runtime.sizes import explodes, is_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tablewright.operators.sizes import collect_bounded
+from tablewright.runtime.sizes import collect_bounded
 
 MAX_BATCHES = 100_000
 

@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import SparkSession
 
-from tablewright.warehouse.files import Folder
+from tablewright.runtime.files import Folder
 
 
 def parse_column_list(text: str) -> list[str]:

@@ -1,11 +1,6 @@
 """A dataset: a folder with one Parquet file or folder per table, named ``<table>.parquet``."""
 
-from collections.abc import Iterable, Sequence
-from typing import Any
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _CHECK_RESULTS = """
@@ -48,10 +43,3 @@ def table_path(data_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table with its stated schema, which spares the job that would infer it."""
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
-
-
-def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
-    """A short list of tuples, or an empty one, as a frame whose size the optimizer knows."""
-    struct = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in rows], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)

@@ -12,8 +12,8 @@ from pyspark.sql.types import IntegralType, StructType
 
 from tablewright.functions.names import quote_name, quote_text
 from tablewright.functions.text import INTEGER
+from tablewright.runtime.files import Folder
 from tablewright.warehouse.catalog import Warehouse
-from tablewright.warehouse.files import Folder
 
 
 def parse_delimited(lines: DataFrame, line_column: str, schema: str, delimiter: str = ",") -> DataFrame:

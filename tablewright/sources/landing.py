@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.warehouse.files import Folder
+from tablewright.runtime.files import Folder
 
 # Hadoop URI prefixes that Arrow's file systems spell differently.
 _ARROW_PREFIXES = {"file:": "", "s3a:": "s3:"}

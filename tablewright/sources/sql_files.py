@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.sizes import collect_bounded
 from tablewright.operators.stack import union_all
+from tablewright.runtime.sizes import collect_bounded
 from tablewright.sources.landing import source_file_name
 
 MAX_SQL_FILES = 100_000

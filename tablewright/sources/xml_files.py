@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.runtime.files import Folder
 from tablewright.sources.batches import batch_numbers
 from tablewright.sources.xml_records import archived_records, read_records
-from tablewright.warehouse.files import Folder
 
 _BATCH_FOLDER = re.compile(r"batch_no=(-?[0-9]+)")
 

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import skew_join
-from tablewright.operators.sizes import is_small, split_bytes, spread, stored_bytes, useful_tasks
+from tablewright.runtime.scratch import materialize
+from tablewright.runtime.sizes import is_small, split_bytes, spread, stored_bytes, useful_tasks
 from tablewright.sources.landing import source_file_name
-from tablewright.warehouse.scratch import materialize
 
 # Parsing is slow, so a task gets less XML than Spark's usual split.
 _MOST_BYTES_PER_TASK = 16 * 1024 * 1024

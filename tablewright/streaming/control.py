@@ -5,9 +5,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tablewright.session import fork_session
+from tablewright.runtime.files import Folder
+from tablewright.runtime.session import fork_session
 from tablewright.warehouse.catalog import Warehouse
-from tablewright.warehouse.files import Folder
 
 # A report that a stream keeps current needs old versions only for readers that are still on them.
 REPORT_VERSIONS_KEPT = 10

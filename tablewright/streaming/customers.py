@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.customers.resolution import resolve_profiles
 from tablewright.customers.sources import CustomerSources
-from tablewright.sources.dataset import local_frame
+from tablewright.runtime.session import local_frame
 from tablewright.streaming.control import instalment_id, resumable
 from tablewright.warehouse.appends import AppendLog
 from tablewright.warehouse.catalog import Warehouse

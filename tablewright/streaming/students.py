@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.functions.dates import utc_date
 from tablewright.functions.nulls import filled
 from tablewright.operators.merge import upsert_by_rank
+from tablewright.runtime.scratch import freeing_scratch, materialize
 from tablewright.sources.xml_records import balanced_records
 from tablewright.streaming.control import REPORT_VERSIONS_KEPT, instalment_id, resumable
 from tablewright.streaming.copies import first_copies
 from tablewright.students.records import KEY, ROW_TAG, STUDENT_COLUMNS, student_rows
 from tablewright.warehouse.catalog import Warehouse
-from tablewright.warehouse.scratch import freeing_scratch, materialize
 from tablewright.warehouse.versions import VersionedTable
 
 

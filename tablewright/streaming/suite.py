@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewright.runtime.files import Folder
+from tablewright.runtime.scratch import freeing_scratch
 from tablewright.streaming.control import REPORT_VERSIONS_KEPT, instalment_id, resumable
 from tablewright.suite.outcomes import merge_outcomes, row_outcomes
 from tablewright.suite.status import advance_status, case_status
 from tablewright.warehouse.catalog import Warehouse
-from tablewright.warehouse.files import Folder
-from tablewright.warehouse.scratch import freeing_scratch
 from tablewright.warehouse.versions import VersionedTable
 
 

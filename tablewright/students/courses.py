@@ -7,11 +7,11 @@ from tablewright.functions.nulls import filled
 from tablewright.functions.ordering import greatest_first, newest_first
 from tablewright.operators.merge import first_per_key
 from tablewright.operators.nested import flatten
-from tablewright.session import run_concurrently
+from tablewright.runtime.scratch import freeing_scratch, materialize
+from tablewright.runtime.session import run_concurrently
 from tablewright.students.departments import with_department_name
 from tablewright.students.records import KEY
 from tablewright.warehouse.catalog import Warehouse, save_new_table
-from tablewright.warehouse.scratch import freeing_scratch, materialize
 
 
 def split_changes(changes: DataFrame) -> dict[str, DataFrame]:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.merge import upsert
+from tablewright.runtime.scratch import freeing_scratch, materialize
+from tablewright.runtime.session import local_frame
 from tablewright.sources.batches import batch_numbers
-from tablewright.sources.dataset import local_frame
 from tablewright.students.departments import with_department_name
 from tablewright.students.records import KEY, STUDENT_COLUMNS
-from tablewright.warehouse.scratch import freeing_scratch, materialize
 from tablewright.warehouse.versions import VersionedTable
 
 logger = logging.getLogger(__name__)

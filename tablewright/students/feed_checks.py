@@ -9,9 +9,9 @@ from tablewright.functions.ordering import first_value_by
 from tablewright.functions.text import DECIMAL, strict_bigint, strip_whitespace
 from tablewright.functions.xml import record_fields
 from tablewright.operators.joins import lacking_key, skew_join
+from tablewright.runtime.scratch import reusable
 from tablewright.sources.xml_files import XmlArchive
 from tablewright.students.records import FIELDS, KEY, ROW_TAG, department_code, parse_students
-from tablewright.warehouse.scratch import reusable
 
 # Each type can hold all values of those before it.
 _WIDENING_TYPES = ["bigint", "double", "string"]

@@ -8,10 +8,10 @@ from tablewright.functions.ordering import greatest_first, least_first
 from tablewright.operators.joins import having_key, lacking_key
 from tablewright.operators.merge import first_per_key
 from tablewright.operators.ordered import Groups, Next, Previous, RunningSum
+from tablewright.runtime.scratch import freeing_scratch, reusable
 from tablewright.students.departments import with_department_name
 from tablewright.students.records import KEY, STUDENT_COLUMNS
 from tablewright.warehouse.catalog import Warehouse
-from tablewright.warehouse.scratch import freeing_scratch, reusable
 from tablewright.warehouse.versions import VersionedTable
 
 _EDIT_SCHEMA = "st_id string, name string, department_name string, changed_at timestamp, change_id bigint"

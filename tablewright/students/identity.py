@@ -15,9 +15,9 @@ from tablewright.functions.text import folded
 from tablewright.operators.joins import having_key, lacking_key, skew_join
 from tablewright.operators.merge import upsert
 from tablewright.operators.typos import with_typo_patterns, with_typo_pieces
+from tablewright.runtime.scratch import materialize, reusable
 from tablewright.students.records import KEY, STUDENT_COLUMNS
 from tablewright.students.table_checks import clean_id
-from tablewright.warehouse.scratch import materialize, reusable
 
 # From the strongest evidence to the weakest.
 RULES = ["same_clean_id", "same_name_same_department", "same_name_similar_id", "similar_name_same_department"]

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.merge import upsert
+from tablewright.runtime.scratch import freeing_scratch, materialize
 from tablewright.sources.column_list import read_column_list
 from tablewright.sources.xml_files import XmlFiles
 from tablewright.students.deliveries import merge_delivery, newest_batch
 from tablewright.students.departments import department_table
 from tablewright.students.records import KEY, ROW_TAG, student_rows
 from tablewright.warehouse.catalog import Warehouse, recreate_table
-from tablewright.warehouse.scratch import freeing_scratch, materialize
 from tablewright.warehouse.versions import Version, VersionedTable
 
 ROSTER_BATCH = "roster"

@@ -7,9 +7,9 @@ from tablewright.functions.nulls import filled
 from tablewright.functions.sketches import distinct_sketch
 from tablewright.functions.text import ascii_lower
 from tablewright.operators.joins import skew_join
-from tablewright.operators.sizes import for_sketching
+from tablewright.runtime.scratch import reusable
+from tablewright.runtime.sizes import for_sketching
 from tablewright.students.records import KEY, STUDENT_COLUMNS
-from tablewright.warehouse.scratch import reusable
 
 # With this many ids in a batch's sketch, the known share has a standard error of at most 0.4%.
 _SKETCH_IDS = 16_384

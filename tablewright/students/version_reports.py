@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tablewright.functions.nulls import filled
 from tablewright.operators.joins import lookup, skew_join
 from tablewright.operators.stack import union_all
+from tablewright.runtime.session import local_frame
 from tablewright.sources.batches import batch_numbers
-from tablewright.sources.dataset import local_frame
 from tablewright.students.departments import with_department_name
 from tablewright.students.records import KEY, STUDENT_COLUMNS
 

@@ -7,8 +7,8 @@ from tablewright.functions.dates import days_between
 from tablewright.functions.nulls import filled
 from tablewright.operators.joins import skew_join
 from tablewright.operators.ordered import Groups, GroupSum, RunningSum
+from tablewright.runtime.scratch import reusable
 from tablewright.suite.outcomes import CASE, RUN
-from tablewright.warehouse.scratch import reusable
 
 
 def count_drift(current: DataFrame, history: DataFrame, tolerance: float = 0.5) -> DataFrame:

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from tablewright.operators.stack import union_all
-from tablewright.session import run_concurrently
-from tablewright.sources.dataset import local_frame
+from tablewright.runtime.scratch import scratch_folder
+from tablewright.runtime.session import local_frame, run_concurrently
 from tablewright.sources.sql_files import SqlFile
 from tablewright.suite.statements import QuerySession, blamed_on
-from tablewright.warehouse.scratch import scratch_folder
 
 _SUMMARY_SCHEMA = """
     file_path string, result_name string, statement_no int, column_no int, column_name string,

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordered import Groups, Previous, RunningSum
+from tablewright.runtime.scratch import reusable
 from tablewright.suite.outcomes import CASE, RUN, runs_by_case
-from tablewright.warehouse.scratch import reusable
 
 # The suite-wide chance counts as much as this many of a case's own runs.
 _PRIOR_RUNS = 4

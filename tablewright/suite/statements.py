@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.session import fork_session
+from tablewright.runtime.session import fork_session
 from tablewright.sources.sql_files import SqlFile
 
 # Whatever a faulty statement can raise, while it is analysed or while it runs.

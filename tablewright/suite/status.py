@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tablewright.functions.nulls import filled
 from tablewright.operators.joins import having_key, lacking_key, skew_join
 from tablewright.operators.stack import union_all
+from tablewright.runtime.scratch import materialize
 from tablewright.suite.outcomes import CASE, merge_outcomes
-from tablewright.warehouse.scratch import materialize
 
 
 def case_status(runs: DataFrame) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from tablewright.operators.stack import conform_by_position, union_all
-from tablewright.sources.dataset import local_frame
+from tablewright.runtime.files import Folder
+from tablewright.runtime.session import local_frame
 from tablewright.sources.landing import source_file_name
 from tablewright.suite.compaction import COMPACTION_COLUMNS, by_day, is_compacted
 from tablewright.warehouse.appends import AppendLog
 from tablewright.warehouse.catalog import Warehouse, describe_table, drop_table
-from tablewright.warehouse.files import Folder
 from tablewright.warehouse.journal import serial_key
 from tablewright.warehouse.versions import VersionedTable
 

@@ -6,8 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.session import run_concurrently
-from tablewright.sources.dataset import local_frame
+from tablewright.runtime.session import local_frame, run_concurrently
 from tablewright.sources.sql_files import SqlFile
 from tablewright.suite.statements import STATEMENT_FAULTS, NotAQueryError, QuerySession, error_text
 from tablewright.suite.tables import RESULT_SCHEMA

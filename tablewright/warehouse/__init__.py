@@ -1 +1 @@
-"""Catalog tables, table versions, exactly-once appends and shared scratch space."""
+"""Catalog tables, table versions and exactly-once appends."""

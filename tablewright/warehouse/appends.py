@@ -9,8 +9,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.stack import conform_by_name
+from tablewright.runtime.files import Folder
 from tablewright.warehouse.catalog import describe_parquet_table
-from tablewright.warehouse.files import Folder
 from tablewright.warehouse.journal import Journal
 
 _STAGING = "_staging"

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewright.functions.names import quote_name, quote_text
-from tablewright.warehouse.files import Folder
-from tablewright.warehouse.scratch import scratch_folder
+from tablewright.runtime.files import Folder
+from tablewright.runtime.scratch import scratch_folder
 
 
 @dataclass(frozen=True)

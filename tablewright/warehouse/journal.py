@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tablewright.warehouse.files import Folder
+from tablewright.runtime.files import Folder
 
 _SUFFIX = ".json"
 

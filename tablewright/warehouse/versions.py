@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.operators.sizes import in_few_files
 from tablewright.operators.stack import union_all
+from tablewright.runtime.files import Folder, OwnFolder
+from tablewright.runtime.sizes import in_few_files
 from tablewright.warehouse.catalog import Warehouse, describe_parquet_table, point_table
-from tablewright.warehouse.files import Folder, OwnFolder
 from tablewright.warehouse.journal import Journal, serial_key
 
 Batch = int | str | None

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tablewright.session import build_session
+from tablewright.runtime.session import build_session
 from tablewright.warehouse.catalog import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.support import Dataset, settings, write_dataset

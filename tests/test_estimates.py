@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tablewright.customers.estimates import JOIN_KEYS, PERCENTILES, distinct_per_segment, heavy_keys
 from tablewright.operators.sampling import sample_per_group
 from tablewright.plans import customers, student_feed
-from tablewright.sources.dataset import local_frame, read_table
+from tablewright.runtime.session import local_frame
+from tablewright.sources.dataset import read_table
 from tablewright.students.table_checks import estimate_overlap
 from tests.support import assert_rows, final_plan, rows_of, settings
 

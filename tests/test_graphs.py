@@ -5,7 +5,7 @@ from collections import Counter
 
 from tablewright.operators.components import connected_components
 from tablewright.operators.forest import find_roots, subtree_totals
-from tablewright.sources.dataset import local_frame
+from tablewright.runtime.session import local_frame
 from tests.support import assert_rows
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.typos import with_typo_patterns
 from tablewright.plans import student_feed, student_feed_sql
-from tablewright.sources.dataset import SCHEMAS, local_frame, read_table
+from tablewright.runtime.session import local_frame
+from tablewright.sources.dataset import SCHEMAS, read_table
 from tablewright.students.identity import match_newcomers
 from tests import brute_force
 from tests.support import assert_rows, rows_of

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup, skew_join
 from tablewright.operators.merge import require_unique, upsert, upsert_by_rank
-from tablewright.operators.sizes import collect_bounded
-from tablewright.sources.dataset import local_frame
+from tablewright.runtime.session import local_frame
+from tablewright.runtime.sizes import collect_bounded
 from tests.support import assert_rows, final_plan, rows_of, settings
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordered import Groups, GroupSum, Next, Previous, RunningSum, rank_descending
-from tablewright.sources.dataset import local_frame
+from tablewright.runtime.session import local_frame
 from tests.support import assert_rows, final_plan, rows_of, settings
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import quote_name, quote_text
 from tablewright.functions.xml import parse_record
+from tablewright.runtime.session import local_frame
 from tablewright.sources.column_list import read_column_list
-from tablewright.sources.dataset import local_frame
 from tablewright.sources.delimited import ensure_delimited_table
 from tablewright.sources.landing import land_files, safe_file_name, source_file_name
 from tablewright.sources.sql_files import SqlFile, read_sql_files, split_statements

@@ -12,7 +12,8 @@ from tablewright.customers.segments import segment_labels
 from tablewright.customers.sources import CustomerSources
 from tablewright.plans import streams_sql
 from tablewright.plans.staging import Stage
-from tablewright.sources.dataset import SCHEMAS, local_frame
+from tablewright.runtime.session import local_frame
+from tablewright.sources.dataset import SCHEMAS
 from tablewright.sources.inbox import stream_deliveries
 from tablewright.streaming.control import finish
 from tablewright.streaming.customers import resolve_arrivals

@@ -4,7 +4,9 @@ import duckdb
 import pytest
 
 from tablewright.plans import suite_runs
-from tablewright.sources.dataset import SCHEMAS, local_frame
+from tablewright.runtime.files import Folder
+from tablewright.runtime.session import local_frame
+from tablewright.sources.dataset import SCHEMAS
 from tablewright.sources.sql_files import SqlFile, split_statements
 from tablewright.suite.compaction import compact_history
 from tablewright.suite.named import run_named_files, value_list
@@ -12,7 +14,6 @@ from tablewright.suite.runner import append_suite, run_suite
 from tablewright.suite.statements import QuerySession, StatementError
 from tablewright.suite.tables import RESULT_SCHEMA, SuiteTables
 from tablewright.suite.validation import validate_files
-from tablewright.warehouse.files import Folder
 from tests.support import assert_rows, day, rows_of, settings, stop_at_call, tuples
 
 IMPOSSIBLE_COUNT = "(SELECT cast('n' || max(id) AS int) FROM range(1))"

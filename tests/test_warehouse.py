@@ -7,11 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tablewright.runtime.files import Folder
+from tablewright.runtime.scratch import freeing_scratch, materialize, scratch_folder
 from tablewright.warehouse.appends import AppendLog
 from tablewright.warehouse.catalog import Warehouse, drop_table, save_new_table
-from tablewright.warehouse.files import Folder
 from tablewright.warehouse.journal import Journal
-from tablewright.warehouse.scratch import freeing_scratch, materialize, scratch_folder
 from tablewright.warehouse.versions import VersionCounts, VersionedTable
 from tests.support import Stop, assert_rows, stop_at_call
 
