@@ -62,7 +62,7 @@ def stream_customer_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(profiles: DataFrame) -> StreamingQuery:
         return resolve_arrivals(CustomerSources(profiles, *registers), labels, stage.warehouse, table)
 
-    _replay_rows(stage, "business_profiles", F.unix_seconds("loaded_at"), start)
+    _replay_rows(stage, stage.read("business_profiles"), F.unix_seconds("loaded_at"), start)
     return spark.table(stage.warehouse.table_name(table))
 
 
