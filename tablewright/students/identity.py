@@ -33,11 +33,11 @@ def match_newcomers(students: DataFrame, delta: DataFrame) -> DataFrame:
     """
     newcomers = reusable(lacking_key(delta.select(STUDENT_COLUMNS), students, KEY).distinct())
     wanted = materialize(_clues(newcomers, length_errors=(-1, 0, 1)))
-    offered = _clues(students.where(F.trim(KEY) != "")).select(KEY, "exact", "typed")
+    offered = _clues(students.where(F.trim(KEY) != "")).select(KEY, "block", "exact", "typed")
     # Spelling out the slips multiplies rows, so it is done only for clues that both sides have.
-    offered = materialize(having_key(offered, wanted, "exact"))
+    offered = materialize(having_key(offered, wanted, "block"))
     known = _signatures(offered).groupBy("signature").agg(F.min(KEY).alias("least_id"), F.max(KEY).alias("greatest_id"))
-    asked = _signatures(having_key(wanted, offered, "exact"))
+    asked = _signatures(having_key(wanted, offered, "block"))
     hits = skew_join(reusable(asked), reusable(known), on="signature", unique=True)
     best = (
         hits.unionByName(newcomers.withColumn("rule_no", F.lit(len(RULES))), allowMissingColumns=True)
@@ -67,7 +67,10 @@ def merge_matched(students: DataFrame, delta: DataFrame) -> DataFrame:
 
 
 def _clues(rows: DataFrame, length_errors: Sequence[int] = (0,)) -> DataFrame:
-    """Per row and rule that applies, the text that must be ``exact`` and the one that may be mis``typed``."""
+    """Per row and rule that applies, the text that must be ``exact`` and the one that may be mis``typed``.
+
+    ``block`` is a hash of the former, by which clues sort and join much faster.
+    """
     before_comma = F.substring_index("name", ",", 1)
     parts = {
         "id": clean_id(F.col(KEY)),
@@ -97,9 +100,10 @@ def _clues(rows: DataFrame, length_errors: Sequence[int] = (0,)) -> DataFrame:
         people.select(*STUDENT_COLUMNS, F.inline(F.array(*map(F.struct, of_whole_name))))
         .union(with_typo_pieces(people, "whole", length_errors).select(*STUDENT_COLUMNS, *of_piece))
         .where(filled("exact"))
+        .withColumn("block", F.xxhash64("exact"))
     )
 
 
 def _signatures(clues: DataFrame) -> DataFrame:
-    signature = F.concat_ws("\n", "exact", "pattern")
-    return with_typo_patterns(clues, "typed").withColumn("signature", signature).drop("exact", "typed", "pattern")
+    signed = with_typo_patterns(clues, "typed").withColumn("signature", F.concat_ws("\n", "pattern", "exact"))
+    return signed.drop("block", "exact", "typed", "pattern")
