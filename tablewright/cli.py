@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.customers.resolution import resolve_into_table
@@ -57,7 +57,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session(f"tablewright {args.command}", settings | dict(args.conf))
     try:
         args.run(_open_warehouse(spark, args), args).show(args.rows, truncate=False)
-    except (ValueError, FileNotFoundError, StatementError, AnalysisException) as error:
+    except (ValueError, FileNotFoundError, StatementError, PySparkException) as error:
         logger.error("%s", error_text(error))
         return 1
     return 0
