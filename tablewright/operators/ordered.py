@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.joins import skew_join, split_off_hot_keys
 from tablewright.runtime.scratch import materialize
+from tablewright.runtime.sizes import is_small
 
 _GROUP = "_group"
 _SLICE = "_slice"
@@ -128,6 +129,13 @@ class Groups:
         return self.ordinary if self.hot is None else self.ordinary.union(self.hot)
 
 
+def scan_table(rows: DataFrame, order: Sequence[str], **scans: Scan) -> DataFrame:
+    """Add one column per scan, taking all rows as one group in ascending ``order``, which must tell them apart."""
+    if not is_small(rows):
+        return _scan_in_slices(rows, [], order, scans)
+    return Groups(_GROUP, rows.withColumn(_GROUP, F.lit(0)), None).scan(order, **scans).rows().drop(_GROUP)
+
+
 def rank_descending(rows: DataFrame, amount: str, name: str) -> DataFrame:
     """Add the column ``name``: 1 plus the number of rows with a greater, non-null ``amount``.
 

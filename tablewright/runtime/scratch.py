@@ -1,18 +1,24 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import atexit
+import functools
 import shutil
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.runtime.files import Folder, OwnFolder
+from tablewright.runtime.session import using_settings
 from tablewright.runtime.sizes import explodes, is_small
 
+Arguments = ParamSpec("Arguments")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _to_remove: ContextVar[list[OwnFolder] | None] = ContextVar("to_remove", default=None)
 
@@ -24,12 +30,7 @@ def scratch_folder(spark: SparkSession, prefix: str) -> OwnFolder:
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows to scratch and read them back: lineage is cut and their size is known."""
-    folder = scratch_folder(rows.sparkSession, "rows")
-    if (to_remove := _to_remove.get()) is not None:
-        to_remove.append(folder)
-    writer = rows.write.partitionBy(*partition_by)
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return _store(rows, partition_by, _to_remove.get())
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -50,13 +51,42 @@ def freeing_scratch() -> Iterator[None]:
             folder.remove()
 
 
+def leaving_only_result(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Decorate a job of many steps: its result is stored, and the scratch tables that led to it are removed."""
+
+    @functools.wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        callers_folders = _to_remove.get()
+        with freeing_scratch():
+            return _store(job(*args, **kwargs), (), callers_folders)
+
+    return run
+
+
+def _store(rows: DataFrame, partition_by: Sequence[str], to_remove: list[OwnFolder] | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    if to_remove is not None:
+        to_remove.append(folder)
+    writer = rows.write.partitionBy(*partition_by).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    # The stored rows replace the shuffles behind them, whose files would otherwise wait for a garbage collection.
+    with using_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+        writer.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    return _local_root()
+
+
+@functools.cache
+def _local_root() -> str:
+    """Where a session in a single process keeps its scratch data if no folder is set."""
     own_root = tempfile.mkdtemp(prefix="tablewright-")
     atexit.register(shutil.rmtree, own_root, ignore_errors=True)
-    context.setCheckpointDir(f"file://{own_root}")
-    return context.getCheckpointDir()
+    return f"file://{own_root}"
