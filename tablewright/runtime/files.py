@@ -3,8 +3,20 @@
 import uuid
 from dataclasses import dataclass
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Hadoop URI prefixes that Arrow's file systems spell differently.
+_ARROW_PREFIXES = {"file:": "", "s3a:": "s3:"}
+
+
+def open_in_task(path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path for a ``Folder.path``, for Python workers, which cannot use Hadoop's."""
+    for prefix, replacement in _ARROW_PREFIXES.items():
+        if path.startswith(prefix):
+            path = replacement + path.removeprefix(prefix)
+    return fs.FileSystem.from_uri(path)
+
 
 @dataclass(frozen=True)
 class Entry:
