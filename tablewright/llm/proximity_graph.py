@@ -9,6 +9,7 @@ import numpy as np
 NONE = -1
 
 _NODES_AT_ONCE = 256
+_GREATEST_DISTANCE = 2
 
 # Range searches also pass through nodes this many times as far away as the range, in squared distance.
 _DETOUR = 1.5
@@ -67,17 +68,20 @@ def greedy_search(
 def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
     """Each node's neighbours: the nearest candidate left, again and again.
 
-    Each choice rules out the candidates that lie ``alpha`` times closer to it than to the node.
+    Each choice rules out the candidates that lie ``alpha`` times closer to it than to the node. Those
+    that lie closer to it at all wait until no others are left, so that a clump keeps its ways out.
     """
     rows, vectors = np.arange(len(nodes)), points[candidates]
     distances = 1 - np.einsum("ncd,nd->nc", vectors, points[nodes])
     left = (candidates != NONE) & (candidates != nodes[:, None])
     between = 1 - vectors @ vectors.transpose(0, 2, 1)
-    chosen = np.full((len(nodes), degree), NONE)
+    chosen, turns, later = np.full((len(nodes), degree), NONE), distances, distances + _GREATEST_DISTANCE
     for place in range(degree):
-        nearest = np.where(left, distances, np.inf).argmin(axis=1)
+        nearest = np.where(left, turns, np.inf).argmin(axis=1)
         chosen[:, place] = np.where(left[rows, nearest], candidates[rows, nearest], NONE)
-        left &= (alpha**2 * between[rows, nearest] > distances) & (candidates != chosen[:, place, None])
+        from_choice = between[rows, nearest]
+        left &= (alpha**2 * from_choice > distances) & (candidates != chosen[:, place, None])
+        turns = np.where(from_choice <= distances, later, turns)
     return chosen
 
 
