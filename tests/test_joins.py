@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.operators.bloom import split_by_filter
 from tablewright.operators.joins import lookup, skew_join
 from tablewright.operators.merge import require_unique, upsert, upsert_by_rank
 from tablewright.runtime.session import local_frame
@@ -80,6 +81,13 @@ def test_a_few_left_rows_keep_a_large_right_side_out_of_the_shuffle(spark):
         assert_rows(joined, [(-1, None), (0, 0), (1, 2)])
 
 
+def test_a_bloom_filter_passes_every_present_key_and_few_others(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 19999) AS id")
+    likely, absent = map(set, map(rows_of, split_by_filter(rows, spark.range(2000), "id")))
+    assert set(zip(range(2000))) <= likely and len(likely) < 2000 + 18_000 / 25
+    assert (None,) in absent and len(likely | absent) == len(likely) + len(absent) == 20_000
+
+
 def test_lookup_widens_keys_repeats_rows_and_drops_unknown_codes(spark):
     rows = local_frame(spark, [("a", 1), ("b", 2), ("c", 2**32 + 1), ("d", None)], "id string, code bigint")
     dimension = local_frame(spark, [(1, "one"), (2, "two"), (2, "deux"), (None, "header")], "id int, name string")
