@@ -10,7 +10,10 @@ optional side of an outer join.
 
 from collections.abc import Mapping, Sequence
 from typing import Literal
+from weakref import WeakKeyDictionary
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
@@ -19,7 +22,7 @@ from tablewright.functions.names import column
 from tablewright.functions.nulls import filled
 from tablewright.operators.stack import union_all
 from tablewright.runtime.scratch import reusable
-from tablewright.runtime.sizes import explodes, fits_broadcast, is_small, shuffle_partitions
+from tablewright.runtime.sizes import explodes, fits_broadcast, is_small, shuffle_partitions, stored_bytes
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -29,9 +32,15 @@ _SAMPLED_PER_PARTITION = 200
 _SAMPLED_IF_HOT = 100
 _SAMPLED_PER_SALT = 50
 
+# Few tables store more for a row, so a sample drawn on this guess is rarely too small and spares a count.
+_GUESSED_ROW_BYTES = 256
+
 _KEY = "_join_key"
 _FOUND = "_join_found"
 
+# For as long as a frame lives: its hot keys by column and number of shuffle partitions.
+_hot_keys_of: WeakKeyDictionary[DataFrame, dict[tuple[str, int], pa.Table]] = WeakKeyDictionary()
+
 
 def skew_join(
     left: DataFrame,
@@ -44,7 +53,7 @@ def skew_join(
     """Join ``left`` with each of ``rights`` on the column ``on``. Null matches nothing.
 
     Every side is shuffled at most once. Sides that are costly to compute should be stored first,
-    as looking for hot keys reads their key column.
+    as looking for hot keys reads their key column. A frame that is joined again is not sampled again.
 
     :param unique: the right sides have one row per key, so only the left can have hot keys.
     :param keys_like: a cheaper frame whose column ``on`` is distributed like the left side's.
@@ -107,12 +116,12 @@ def split_off_hot_keys(rows: DataFrame, key: str, keys_like: DataFrame) -> tuple
 def _join_large(
     left: DataFrame, rights: Sequence[DataFrame], on: str, how: JoinType, unique: bool, left_keys: DataFrame
 ) -> DataFrame:
+    suspects = [left_keys] if unique else [left_keys, *rights]
     rights = [right.where(filled(on)) for right in rights]
     if fits_broadcast(left):
         # Only the rows that the few left keys can reach need to be shuffled.
         wanted = F.broadcast(left.select(column(on)).distinct())
         rights = [right.join(wanted, on, "left_semi") for right in rights]
-    suspects = [left_keys] if unique else [left_keys, *rights]
     salt_counts = _salt_counts(suspects, on)
     # Spark underestimates exploded rows, and might broadcast them of its own accord.
     left_at_risk = how == "inner" and explodes(left)
@@ -136,24 +145,45 @@ def _join_large(
 
 def _salt_counts(sides: Sequence[DataFrame], on: str) -> DataFrame | None:
     """One row per hot key with its number of salts on each side; None if no key is hot."""
-    samplable = {side: rows for side, rows in enumerate(sides) if not rows.isStreaming and not is_small(rows)}
-    found = [_hot_keys(rows, on).withColumn("side", F.lit(side)) for side, rows in samplable.items()]
+    found = []
+    for side, rows in enumerate(sides):
+        if rows.isStreaming or is_small(rows):
+            continue
+        # Null keys of the right sides never reach the join.
+        if hot := _hot_keys(rows, on) if side == 0 else _hot_keys(rows, on).drop_null():
+            schema = rows.select(column(on).alias(_KEY)).schema.toNullable().add("salts", "integer")
+            salts = (F.col("salts") if other == side else F.lit(1) for other in range(len(sides)))
+            found.append(rows.sparkSession.createDataFrame(hot, schema).select(_KEY, *salts))
     if not found:
         return None
-    per_side = [F.max(F.when(F.col("side") == side, F.col("salts"))).alias(_salts(side)) for side in range(len(sides))]
-    counts = union_all(found).groupBy(_KEY).agg(*per_side)
-    # Fetched once, so that every side and every retried task works from the same list.
-    table = counts.toArrow()
-    return counts.sparkSession.createDataFrame(table, counts.schema) if table.num_rows else None
-
-
-def _hot_keys(rows: DataFrame, on: str) -> DataFrame:
-    """The keys that would fill half a shuffle partition: at most two per partition."""
-    partitions = shuffle_partitions(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_PER_PARTITION * partitions / max(rows.count(), 1))
-    sampled = rows.select(column(on).alias(_KEY)).sample(fraction, seed=0).groupBy(_KEY).count()
-    hot = sampled.where(F.col("count") >= _SAMPLED_IF_HOT).orderBy(F.desc("count")).limit(2 * partitions)
-    return hot.select(_KEY, F.ceil(F.col("count") / _SAMPLED_PER_SALT).cast("int").alias("salts"))
+    counts = union_all(found).toDF(_KEY, *map(_salts, range(len(sides))))
+    return counts.groupBy(_KEY).agg(*(F.max(name).alias(name) for name in counts.columns[1:])) if found[1:] else counts
+
+
+def _hot_keys(rows: DataFrame, on: str) -> pa.Table:
+    """The keys that would fill half a shuffle partition, at most two per partition, with their ``salts``.
+
+    They are fetched once, so that every side and every retried task works from the same list.
+    """
+    partitions, known = shuffle_partitions(rows.sparkSession), _hot_keys_of.setdefault(rows, {})
+    if (on, partitions) not in known:
+        wanted = _SAMPLED_PER_PARTITION * partitions
+        guessed_rows = stored_bytes(rows) // _GUESSED_ROW_BYTES
+        total, keys = _most_frequent(rows, on, wanted / max(guessed_rows, wanted), 2 * partitions)
+        if total < wanted < guessed_rows:
+            total, keys = _most_frequent(rows, on, wanted / max(rows.count(), wanted), 2 * partitions)
+        counts = pc.multiply(keys["count"], wanted / max(total, wanted))
+        salts = pc.ceil(pc.divide(counts, _SAMPLED_PER_SALT)).cast(pa.int32())
+        known[on, partitions] = pa.table({_KEY: keys[_KEY], "salts": salts}).filter(pc.greater_equal(counts, _SAMPLED_IF_HOT))
+    return known[on, partitions]
+
+
+def _most_frequent(rows: DataFrame, on: str, fraction: float, limit: int) -> tuple[int, pa.Table]:
+    """The size of a sample, and its most frequent keys with their ``count``."""
+    sample = rows.select(column(on).alias(_KEY)).sample(fraction, seed=0)
+    counted = sample.rollup(_KEY).agg(F.count("*").alias("count"), F.grouping(_KEY).alias("is_total"))
+    found = counted.orderBy(F.desc("is_total"), F.desc("count")).limit(1 + limit).toArrow()
+    return found["count"][0].as_py() if found else 0, found[1:]
 
 
 def _salted(rows: DataFrame, own_side: int, sides: range, salt_counts: DataFrame, on: str) -> DataFrame:
