@@ -25,6 +25,7 @@ from tablewright.llm.alignment import TOLERANCE, order_minhash, spanning_links
 from tablewright.llm.classes import link_classes
 from tablewright.llm.tasks import as_tuples, map_texts, map_to_tuples, text_chunks
 from tablewright.llm.words import SHINGLE_WORDS, shingle_sequences
+from tablewright.operators.bloom import split_by_filter
 from tablewright.operators.joins import skew_join
 from tablewright.runtime.scratch import leaving_only_result, materialize
 from tablewright.runtime.sizes import shuffle_partitions, spread, useful_tasks
@@ -56,8 +57,8 @@ def near_duplicate_classes(documents: DataFrame, method: OrderMinHash = OrderMin
     """One row per ``doc_id`` with its ``class_id``, the least id linked to it by any chain, and ``kept``.
 
     Case and the kind of white space are ignored. Null, empty and blank texts form one class. A text
-    shorter than a shingle matches only its copies. Rows that share an id are one document, which
-    has the text of least hash among them. Rows without an id are left out.
+    shorter than a shingle matches only its copies. The ``n_rows`` rows that share an id are one
+    document, which has the text of least hash among them. Rows without an id are left out.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).dropna(subset="id")
     sketches = _sketches(texts, method)
@@ -78,21 +79,19 @@ def near_duplicate_classes(documents: DataFrame, method: OrderMinHash = OrderMin
         tiles = _remaining_tiles(_able_to_link(unsettled, candidates, method), method)
         classes = link_classes(links.union(_align_tiles(tiles, candidates, method)))
 
-    representatives = sketches.join(copies, "id", "left").select(F.col("id").alias("doc_id"), F.coalesce("first", "id"))
-    classified = _with_classes(representatives.toDF("doc_id", "id"), classes)
-    return classified.select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))
+    represented = sketches.join(copies, "id", "left").selectExpr("id AS doc_id", "coalesce(first, id) AS id", "n_rows")
+    return _with_classes(represented, classes).selectExpr("doc_id", "class_id", "doc_id = class_id AS kept", "n_rows")
 
 
 def drop_near_duplicates(documents: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """One row of each class, that of the least ``doc_id``, with all its columns. Rows without an id all stay."""
-    kept = near_duplicate_classes(documents, method).where("kept").select("doc_id")
-    rows = documents.select("doc_id", _text_hash().alias("text_hash"), F.struct("*").alias("row"))
-    survivors = rows.join(kept, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by("row", "text_hash").alias("row"))
-    return survivors.select("row.*").union(documents.where(F.col("doc_id").isNull()))
-
-
-def _text_hash() -> Column:
-    return F.xxhash64(F.col("text").cast("string"))
+    classes = near_duplicate_classes(documents, method).withColumnRenamed("doc_id", "id")
+    contested = materialize(classes.where(~F.col("kept") | (F.col("n_rows") > 1)).select("id", "kept"))
+    rows = documents.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("row"))
+    doubtful, untouched = split_by_filter(rows, contested, "id")
+    survivors = doubtful.join(contested.where(~F.col("kept")), "id", "left_anti")
+    one_per_id = survivors.groupBy("id").agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
+    return untouched.union(one_per_id).select("row.*")
 
 
 def _sketches(texts: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -106,9 +105,9 @@ def _sketches(texts: DataFrame, method: OrderMinHash) -> DataFrame:
         return pa.StructArray.from_arrays([digests, sizes, keys], ["digest", "size", "buckets"])
 
     computed = map_texts(F.col("text"), sketch, "struct<digest: binary, size: long, buckets: array<long>>")
-    rows = spread(texts).select("id", _text_hash().alias("text_hash"), computed.alias("sketch"))
-    one_per_id = rows.groupBy("id").agg(F.min(F.struct("text_hash", "sketch")).alias("least"))
-    return materialize(one_per_id.select("id", "least.text_hash", "least.sketch.*"))
+    rows = spread(texts).select("id", F.xxhash64("text").alias("text_hash"), computed.alias("sketch"))
+    one_per_id = rows.groupBy("id").agg(F.min(F.struct("text_hash", "sketch")).alias("least"), F.count("*").alias("n_rows"))
+    return materialize(one_per_id.select("id", "n_rows", "least.text_hash", "least.sketch.*"))
 
 
 def _bucket_members(sketches: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -132,7 +131,9 @@ def _blocks_needed(included: Column, method: OrderMinHash) -> Column:
 
 def _texts_of(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """The text behind each of these sketches, stored so that the corpus is not read again."""
-    matching = texts.join(materialize(sketches.select("id", "text_hash")), "id").where(_text_hash() == F.col("text_hash"))
+    wanted = materialize(sketches.select("id", "text_hash"))
+    likely, _ = split_by_filter(texts, wanted, "id")
+    matching = likely.join(wanted, "id").where(F.xxhash64("text") == F.col("text_hash"))
     return materialize(matching.select("id", "text").dropDuplicates(["id"]))
 
 
