@@ -156,7 +156,7 @@ def _align_tiles(tiles: DataFrame, texts: DataFrame, method: OrderMinHash) -> Da
     members = tiles.join(texts, "id").select("tile", "id", "class_id", "is_probe", "text")
     tasks = useful_tasks(texts, shuffle_partitions(texts.sparkSession))
     grouped = members.repartition(tasks, "tile").sortWithinPartitions("tile", F.desc("is_probe"), "id")
-    return materialize(map_to_tuples(grouped, align, "a long, b long"))
+    return materialize(map_to_tuples(grouped, align, "a long, b long").distinct())
 
 
 def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
