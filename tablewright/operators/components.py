@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import skew_join
-from tablewright.runtime.scratch import materialize, reusable
+from tablewright.runtime.scratch import discard, leaving_only_result, materialize, reusable
 
 
+@leaving_only_result
 def connected_components(pairs: DataFrame) -> DataFrame:
     """One row per ``node`` with its ``component``, the least node in it, and ``component_size``.
 
@@ -25,7 +26,8 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         groups = materialize(_relabel(neighbours, "label", neighbours))
         contractions.append(groups)
         redrawn = _relabel(_relabel(edges, "a", groups), "b", groups, keys_like=edges)
-        edges = materialize(_undirected(redrawn.where(F.col("a") != F.col("b"))))
+        spent, edges = edges, materialize(_undirected(redrawn.where(F.col("a") != F.col("b"))))
+        discard(spent, neighbours)
 
     members = pairs.where(F.col("a") == F.col("b")).toDF("node", "label")
     if contractions:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import ParamSpec
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _to_remove: ContextVar[list[OwnFolder] | None] = ContextVar("to_remove", default=None)
+_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, prefix: str) -> OwnFolder:
@@ -38,6 +40,13 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) and not explodes(rows) else materialize(rows)
 
 
+def discard(*spent: DataFrame) -> None:
+    """Remove the tables behind frames that ``materialize`` returned. Any other frame is left alone."""
+    for rows in spent:
+        if folder := _folders.pop(rows, None):
+            folder.remove()
+
+
 @contextmanager
 def freeing_scratch() -> Iterator[None]:
     """Remove afterwards what a block or function materializes. For jobs whose result is stored elsewhere."""
@@ -72,7 +81,9 @@ def _store(rows: DataFrame, partition_by: Sequence[str], to_remove: list[OwnFold
     # The stored rows replace the shuffles behind them, whose files would otherwise wait for a garbage collection.
     with using_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
         writer.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _folders[stored] = folder
+    return stored
 
 
 def _shared_root(spark: SparkSession) -> str:
