@@ -25,7 +25,7 @@ def student_version_retention(spark: SparkSession, data_dir: str, keep: int = 3)
     table = VersionedTable(Warehouse.scratch(spark), "students")
     table.publish(students)
     publish_deliveries(table, changes, departments)
-    return retain_versions(table, keep)
+    return retain_versions(table, keep).drop("left_to_remove")
 
 
 def student_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:

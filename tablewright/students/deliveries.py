@@ -1,7 +1,5 @@
 """Publishing one version of the students table per delivery, withdrawing one, and freeing old ones."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +11,6 @@ from tablewright.students.departments import with_department_name
 from tablewright.students.records import KEY, STUDENT_COLUMNS
 from tablewright.warehouse.versions import VersionedTable
 
-logger = logging.getLogger(__name__)
-
 
 def newest_batch(table: VersionedTable) -> int | None:
     """The highest delivery that the table's current version includes."""
@@ -29,9 +25,11 @@ def merge_delivery(students: DataFrame, deliveries: DataFrame, batch_no: int) ->
 
 @freeing_scratch()
 def publish_deliveries(table: VersionedTable, changes: DataFrame, departments: DataFrame) -> DataFrame:
-    """Publish a version for each batch of the change feed that is newer than all in the table."""
+    """Publish a version for each batch of the change feed that is newer than all in the table and was not withdrawn."""
+    table.leave_withdrawn()
     newest = newest_batch(table)
-    newer = changes if newest is None else changes.where(F.col("batch_no") > newest)
+    wanted = changes.where(~F.col("batch_no").isin(table.withdrawn_batches()))
+    newer = wanted if newest is None else wanted.where(F.col("batch_no") > newest)
     accepted = with_department_name(newer.select(KEY, "name", "department", "batch_no"), departments)
     accepted = materialize(accepted, partition_by=["batch_no"])
     for batch_no in batch_numbers(newer):
@@ -42,19 +40,20 @@ def publish_deliveries(table: VersionedTable, changes: DataFrame, departments: D
 def withdraw_delivery(table: VersionedTable, batch_no: int, changes: DataFrame, departments: DataFrame) -> DataFrame:
     """Switch back to the version before a batch and publish the later batches again.
 
-    The withdrawn versions stay readable. If the job stops midway, running it again finishes it.
+    The withdrawn versions stay readable, but no later run applies the batch again. If the job stops
+    midway, running it again finishes it, as does publishing.
     """
-    for version in table.lineage():
-        if version.batch == batch_no:
-            table.switch(table.versions[version.parent])
-    return publish_deliveries(table, changes.where(F.col("batch_no") != batch_no), departments)
+    table.withdraw(batch_no)
+    return publish_deliveries(table, changes, departments)
 
 
 def retain_versions(table: VersionedTable, keep: int) -> DataFrame:
-    """Free the storage of all but the newest ``keep`` versions, and list every version ever published."""
+    """Free the storage of all but the newest ``keep`` versions, and list every version ever published.
+
+    An expired folder that another run wrote is not removed, but given as ``left_to_remove``.
+    """
     counts = table.counts(KEY)
-    for version in filter(table.is_readable, table.expire(keep)):
-        logger.warning("%s has expired, but another run wrote it, so it stays", version.path)
+    left_to_remove = {version.number: version.path for version in table.expire(keep) if table.is_readable(version)}
     return local_frame(
         table.spark,
         [
@@ -65,8 +64,10 @@ def retain_versions(table: VersionedTable, keep: int) -> DataFrame:
                 count.keys,
                 version == table.current,
                 table.is_readable(version),
+                left_to_remove.get(version.number),
             )
             for version, count in zip(table.versions, counts, strict=True)
         ],
-        "version_no int, batch_no int, row_count bigint, student_count bigint, is_current boolean, is_kept boolean",
+        "version_no int, batch_no int, row_count bigint, student_count bigint, is_current boolean, is_kept boolean, "
+        "left_to_remove string",
     )

@@ -40,6 +40,7 @@ class StudentLoader:
         """The students table with its versions."""
         return VersionedTable(self.warehouse, self.table)
 
+    @freeing_scratch()
     def initial_load(self, roster: XmlFiles) -> DataFrame:
         """Recreate the table at its location and overwrite its rows with a full roster. Later versions stay."""
         rows = self.read(roster)
@@ -74,7 +75,8 @@ class StudentLoader:
         if not table.has_applied(ROSTER_BATCH):
             rows = self.read(roster).withColumn("batch_no", F.lit(None).cast("int"))
             yield table.unpublished(ROSTER_BATCH) or table.write(rows, ROSTER_BATCH)
-        missing = [batch_no for batch_no in deliveries.batches() if not table.has_applied(batch_no)]
+        settled = {*table.withdrawn_batches(), *(version.batch for version in table.lineage())}
+        missing = [batch_no for batch_no in deliveries.batches() if batch_no not in settled]
         if missing and (newest := newest_batch(table)) is not None and missing[0] < newest:
             raise ValueError(f"batch {missing[0]} is not in {self.table}, but the newer batch {newest} is")
         if missing and (written := table.unpublished(missing[0])):

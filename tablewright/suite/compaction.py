@@ -24,7 +24,7 @@ def compact_history(table: VersionedTable) -> DataFrame:
 
 
 def is_compacted(results: DataFrame) -> bool:
-    """Whether rows are in the compacted form."""
+    """Whether rows have the columns of the compacted form. They are null in rows that were never compacted."""
     return set(COMPACTION_COLUMNS) <= set(results.columns)
 
 
@@ -41,7 +41,7 @@ def by_day(results: DataFrame) -> DataFrame:
 
 
 def _with_copies(results: DataFrame) -> DataFrame:
-    return results if is_compacted(results) else results.withColumn("copies", F.lit(1))
+    return results.fillna({"copies": 1}) if is_compacted(results) else results.withColumn("copies", F.lit(1))
 
 
 def _total_copies(results: DataFrame) -> int:

@@ -73,10 +73,13 @@ class SuiteTables:
         """Append the current rows that the history does not have yet, columns by position.
 
         Rows may repeat, so they cannot tell what was archived. Each receipt lists the current
-        table's files instead, and files on the last receipt are not taken again.
+        table's files and appended folders instead, and those on the last receipt are not taken again.
         """
         spark = self.warehouse.spark
-        log = AppendLog(spark, self.history, home=self.warehouse.path(self.history_table))
+        history = spark.table(self.history)
+        days = self.history_versions().current.partition_by if is_compacted(history) else []
+        layout = days or describe_table(spark, self.history).partition_by
+        log = AppendLog(spark, self.history, self.warehouse.path(self.history_table), layout)
         tokens = log.tokens()
         archived = log.resume(tokens[-1])["files"] if tokens else {}
         present = self._current_files()
@@ -84,10 +87,10 @@ class SuiteTables:
             spark.catalog.refreshTable(self.current)
             rows = spark.table(self.current)
             if len(new) < len(present):
-                rows = rows.where(source_file_name().isin(new))
-            history = spark.table(self.history)
+                folder_name = F.element_at(F.split("_metadata.file_path", "/"), -2)
+                rows = rows.where(source_file_name().isin(new) | folder_name.isin(new))
             rows = conform_by_position(rows, history.drop(*COMPACTION_COLUMNS).schema)
-            log.append(serial_key(len(tokens)), by_day(rows) if is_compacted(history) else rows, files=present)
+            log.append(serial_key(len(tokens)), by_day(rows) if days else rows.to(history.schema), files=present)
 
     def rows(self) -> DataFrame:
         """All rows of both tables, each with its ``table_role``."""
@@ -108,13 +111,11 @@ class SuiteTables:
         return described.toDF("table_role", "column_no", "column_name", "data_type", "row_count")
 
     def _current_files(self) -> dict[str, list[int]]:
-        """The size and time of each file of the current table, once appends that stopped halfway are whole."""
+        """The current table's folders, and its files with size and time, once stopped appends are finished."""
         spark = self.warehouse.spark
-        info = describe_table(spark, self.current)
-        if info.partition_by:
-            raise ValueError(f"{self.current} holds one run's results and must not be partitioned")
         AppendLog(spark, self.current).resume_all()
-        return {entry.name: [entry.size, entry.modified] for entry in Folder(spark, info.location).entries()}
+        entries = Folder(spark, describe_table(spark, self.current).location).entries()
+        return {entry.name: [] if entry.is_folder else [entry.size, entry.modified] for entry in entries}
 
     def _by_role(self) -> dict[str, DataFrame]:
         spark = self.warehouse.spark

@@ -1,16 +1,18 @@
 """Exactly-once appends to a plain Parquet table.
 
-Rows are written to a hidden folder, a receipt is noted, and the files are moved into the table.
-Without a receipt nothing has reached the table; with one, a restart only finishes the move.
+Rows are written to a hidden folder, a receipt is noted, and the folder is renamed into the table,
+so that readers see all of an append or none. Without a receipt nothing has reached the table;
+with one, a restart only finishes the move.
 """
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.stack import conform_by_name
 from tablewright.runtime.files import Folder
-from tablewright.warehouse.catalog import describe_parquet_table
+from tablewright.warehouse.catalog import describe_parquet_table, read_subfolders
 from tablewright.warehouse.journal import Journal
 
 _STAGING = "_staging"
@@ -21,14 +23,23 @@ class AppendLog:
 
     :param home: the folder that keeps the receipts. By default it is the table's own, so that
         emptying the table forgets them with its rows.
+    :param layout: the partition columns, if any, of a table whose folders must keep their form. Its
+        appends are moved in file by file: still exactly once, but not visible in one step.
     """
 
-    def __init__(self, spark: SparkSession, table: str, home: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, table: str, home: str | None = None, layout: Sequence[str] | None = None
+    ) -> None:
         info = describe_parquet_table(spark, table)
+        if info.partition_by and info.partition_by != tuple(layout or ()):
+            raise ValueError(f"{table} is partitioned, so an append cannot appear in it at once")
+        if layout is None and not info.reads_subfolders:
+            read_subfolders(spark, table)
         self._spark = spark
         self._table = table
         self._schema = spark.table(table).schema
-        self._partition_by = info.partition_by
+        self._layout = layout
+        self._has_registered_partitions = bool(info.partition_by)
         self._folder = Folder(spark, info.location)
         self._receipts = Journal(spark, f"{home or info.location}/_receipts")
 
@@ -55,7 +66,7 @@ class AppendLog:
         rows = conform_by_name(rows, self._schema)
         staged = Folder(self._spark, self._folder.child(_STAGING)).new_folder("rows")
         try:
-            rows.write.partitionBy(*self._partition_by).parquet(staged.path)
+            rows.write.partitionBy(*self._layout or ()).parquet(staged.path)
         except Exception:
             staged.remove()
             raise
@@ -68,8 +79,11 @@ class AppendLog:
         self._receipts.put(token, {"staged": None})
 
     def _move_in(self, staged: str) -> None:
-        self._merge_folder(f"{_STAGING}/{staged}", ".")
-        if self._partition_by:
+        if self._layout is None:
+            self._folder.move(f"{_STAGING}/{staged}", staged)
+        else:
+            self._merge_folder(f"{_STAGING}/{staged}", ".")
+        if self._has_registered_partitions:
             self._spark.catalog.recoverPartitions(self._table)
         self._spark.catalog.refreshTable(self._table)
 

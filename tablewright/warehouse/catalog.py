@@ -1,8 +1,6 @@
 """Catalog tables over folders of Parquet files. No Hive support is needed."""
 
 import json
-import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +10,8 @@ from tablewright.functions.names import quote_name, quote_text
 from tablewright.runtime.files import Folder
 from tablewright.runtime.scratch import scratch_folder
 
+_READS_SUBFOLDERS = "recursiveFileLookup"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -59,16 +59,19 @@ class TableInfo:
     is_external: bool
     is_parquet: bool
     partition_by: tuple[str, ...]
+    reads_subfolders: bool
 
 
 def describe_table(spark: SparkSession, table: str) -> TableInfo:
     """Look a table up in the catalog."""
     details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
+    options = {name.lower(): value.lower() for name, value in details.get("storage_properties", {}).items()}
     return TableInfo(
         location=Folder(spark, details["location"]).path,
         is_external=details["type"] == "EXTERNAL",
         is_parquet=any("parquet" in details.get(detail, "").lower() for detail in ("provider", "serde_library")),
         partition_by=tuple(details.get("partition_columns", ())),
+        reads_subfolders=options.get(_READS_SUBFOLDERS.lower()) == "true",
     )
 
 
@@ -89,43 +92,39 @@ def drop_table(spark: SparkSession, table: str) -> None:
     spark.sql(f"DROP TABLE {table}")
 
 
-def recreate_table(
-    spark: SparkSession, table: str, schema: StructType, location: str, partition_by: Sequence[str] = ()
-) -> None:
-    """Drop the table if it exists and define it over ``location``. No file is deleted.
-
-    Partitions are registered under another name first, so the table never shows only some of them.
-    """
-    definition = _definition(schema, location)
-    if not partition_by:
-        drop_table(spark, table)
-        spark.sql(f"CREATE TABLE {table} {definition}")
-        return
-    database, dot, _ = table.rpartition(".")
-    draft = f"{database}{dot}draft_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE TABLE {draft} {definition} PARTITIONED BY ({', '.join(map(quote_name, partition_by))})")
-    spark.catalog.recoverPartitions(draft)
+def recreate_table(spark: SparkSession, table: str, schema: StructType, location: str) -> None:
+    """Drop the table if it exists and define it over ``location``. No file is deleted."""
     drop_table(spark, table)
-    spark.sql(f"ALTER TABLE {draft} RENAME TO {table}")
+    spark.sql(f"CREATE TABLE {table} {_definition(schema, location)}")
+
 
+def read_subfolders(spark: SparkSession, table: str) -> None:
+    """Make an unpartitioned table show the files in its subfolders too."""
+    spark.sql(f"ALTER TABLE {table} SET SERDEPROPERTIES ({quote_text(_READS_SUBFOLDERS)} = 'true')")
+    spark.catalog.refreshTable(table)
 
-def point_table(
-    spark: SparkSession, table: str, schema: StructType, location: str, partition_by: Sequence[str] = ()
-) -> None:
-    """Make the table show the files at ``location``.
 
-    Readers switch in one catalog call when columns are unchanged or only added. Any other change
-    of layout needs a new definition.
+def columns_to_add(spark: SparkSession, table: str, schema: StructType) -> StructType:
+    """The columns that a table lacks to show files of this schema. One that it has in another type is an error."""
+    present = {name.lower(): kind for name, kind in spark.table(table).dtypes}
+    for field in schema:
+        if (kind := field.dataType.simpleString()) != present.get(field.name.lower(), kind):
+            raise ValueError(f"{field.name} is {present[field.name.lower()]} in {table}, not {kind}")
+    return StructType([field for field in schema if field.name.lower() not in present])
+
+
+def point_table(spark: SparkSession, table: str, schema: StructType, location: str) -> None:
+    """Make the table show the files at ``location``. Readers switch in one catalog call.
+
+    The table is never dropped for this, so it never loses a column: one that the files lack reads as
+    null. Nor are partitions registered, as Spark finds and prunes them by their folders' names.
     """
-    info = describe_table(spark, table) if spark.catalog.tableExists(table) else None
-    if info and not info.partition_by and not partition_by:
-        present = spark.table(table).schema
-        if schema[: len(present)].simpleString() == present.simpleString():
-            if added := schema[len(present) :]:
-                spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_columns_ddl(added)})")
-            spark.sql(f"ALTER TABLE {table} SET LOCATION {quote_text(location)}")
-            return
-    recreate_table(spark, table, schema, location, partition_by)
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"CREATE TABLE {table} {_definition(schema, location)}")
+        return
+    if added := columns_to_add(spark, table, schema):
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_columns_ddl(added)})")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {quote_text(location)}")
 
 
 def save_new_table(rows: DataFrame, table: str) -> DataFrame:

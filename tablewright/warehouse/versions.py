@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tablewright.operators.stack import union_all
 from tablewright.runtime.files import Folder, OwnFolder
 from tablewright.runtime.sizes import in_few_files
-from tablewright.warehouse.catalog import Warehouse, describe_parquet_table, point_table
+from tablewright.warehouse.catalog import Warehouse, columns_to_add, describe_parquet_table, point_table
 from tablewright.warehouse.journal import Journal, serial_key
 
 Batch = int | str | None
@@ -63,13 +63,14 @@ class VersionedTable:
         self._written = Journal(self.spark, self._folder.child("_versions"))
         self._switches = Journal(self.spark, self._folder.child("_switches"))
         self._counts = Journal(self.spark, self._folder.child("_counts"))
+        self._withdrawn = Journal(self.spark, self._folder.child("_withdrawn"))
         self._own_folders: dict[int, OwnFolder] = {}
         self._switch_count = len(self._switches.keys())
         self.versions = [Version(**self._written.get(key)) for key in self._written.keys()]
         self._recover()
 
     def read(self, version: Version | None = None) -> DataFrame:
-        """The table by name, or one version with its own columns."""
+        """The table by name, with every column that it ever had, or one version with its own columns."""
         if version is None:
             return self.spark.table(self.name)
         return self.spark.read.schema(version.schema).parquet(version.path)
@@ -110,6 +111,8 @@ class VersionedTable:
 
         ``check`` sees the rows as stored; if it raises, they never become a version.
         """
+        if self.current:
+            self._require_fit(rows.schema, partition_by)
         folder = self._folder.new_folder(f"v{len(self.versions):05d}")
         in_few_files(rows).write.partitionBy(*partition_by).parquet(folder.path)
         if check:
@@ -122,7 +125,7 @@ class VersionedTable:
         """Show readers this version, newer or older, without rewriting it."""
         if not self.is_readable(version):
             raise ValueError(f"version {version.number} of {self.name} has been removed")
-        point_table(self.spark, self.name, version.schema, version.path, version.partition_by)
+        point_table(self.spark, self.name, version.schema, version.path)
         self._note_switch(version)
 
     def publish(
@@ -136,6 +139,22 @@ class VersionedTable:
         self.switch(self.write(rows, batch, partition_by, check))
         return self.read()
 
+    def withdraw(self, batch: int) -> None:
+        """Note for good that a batch is not wanted, and switch back to the version before it."""
+        if batch not in self.withdrawn_batches():
+            self._last_version_without({batch})
+            self._withdrawn.put(str(batch), {})
+        self.leave_withdrawn()
+
+    def withdrawn_batches(self) -> list[int]:
+        """The batches that must not be applied again."""
+        return sorted(map(int, self._withdrawn.keys()))
+
+    def leave_withdrawn(self) -> None:
+        """Switch back if the current version includes a withdrawn batch, as it may after a stop."""
+        if (version := self._last_version_without(set(self.withdrawn_batches()))) != self.current:
+            self.switch(version)
+
     def is_readable(self, version: Version) -> bool:
         """Whether the version's files are still there."""
         return Folder(self.spark, version.path).exists()
@@ -167,12 +186,27 @@ class VersionedTable:
                 folder.remove()
         return expired
 
+    def _require_fit(self, schema: StructType, partition_by: Sequence[str]) -> None:
+        """Refuse, before anything is written, a version to which the table could not be switched in one step."""
+        info = describe_parquet_table(self.spark, self.name)
+        if info.partition_by or (partition_by and info.reads_subfolders):
+            raise ValueError(f"the catalog fixes the folder layout of {self.name}, so it cannot take this version")
+        columns_to_add(self.spark, self.name, schema)
+
+    def _last_version_without(self, batches: set[int]) -> Version | None:
+        first = next((version for version in self.lineage() if version.batch in batches), None)
+        if first is None:
+            return self.current
+        if first.parent is None or not self.is_readable(self.versions[first.parent]):
+            raise ValueError(f"{self.name} has no version left from before batch {first.batch}")
+        return self.versions[first.parent]
+
     def _recover(self) -> None:
         last_switch = self._last_switch()
         noted = self.versions[last_switch["version"]] if last_switch else None
         if not self.spark.catalog.tableExists(self.name):
             if noted:
-                point_table(self.spark, self.name, noted.schema, noted.path, noted.partition_by)
+                point_table(self.spark, self.name, noted.schema, noted.path)
             self.current = noted
             return
         info = describe_parquet_table(self.spark, self.name)

@@ -5,16 +5,17 @@ import pytest
 
 from tablewright.plans import suite_runs
 from tablewright.runtime.files import Folder
-from tablewright.runtime.session import local_frame
+from tablewright.runtime.session import local_frame, using_settings
 from tablewright.sources.dataset import SCHEMAS
 from tablewright.sources.sql_files import SqlFile, split_statements
-from tablewright.suite.compaction import compact_history
+from tablewright.suite import compaction
+from tablewright.suite.compaction import by_day, compact_history
 from tablewright.suite.named import run_named_files, value_list
 from tablewright.suite.runner import append_suite, run_suite
 from tablewright.suite.statements import QuerySession, StatementError
 from tablewright.suite.tables import RESULT_SCHEMA, SuiteTables
 from tablewright.suite.validation import validate_files
-from tests.support import assert_rows, day, rows_of, settings, stop_at_call, tuples
+from tests.support import assert_rows, day, rows_of, stop_at_call, tuples
 
 IMPOSSIBLE_COUNT = "(SELECT cast('n' || max(id) AS int) FROM range(1))"
 
@@ -111,7 +112,7 @@ def test_validation_runs_nothing_and_tells_why(spark, tables):
 @pytest.mark.parametrize("fault", ["SELEC 1", "SELECT 1", "CREATE TABLE t (a int)", check("c", IMPOSSIBLE_COUNT)])
 def test_a_fault_fails_the_run_and_is_named(spark, tables, fault):
     files = [SqlFile("good.sql", (check("a"),)), SqlFile("bad.sql", (check("b"), fault))]
-    lenient = settings(spark, {"spark.sql.ansi.enabled": "false"})
+    lenient = using_settings(spark, {"spark.sql.ansi.enabled": "false"})
     with lenient, pytest.raises(StatementError, match="bad.sql, statement 2"):
         run_suite(tables, files, QuerySession(spark))
 
@@ -164,7 +165,7 @@ def test_archiving_that_stops_at_any_step_neither_doubles_nor_loses_rows(tables,
 
 
 def test_an_append_that_stopped_halfway_is_archived_whole(spark, tables):
-    with stop_at_call(Folder, "move", 4):
+    with stop_at_call(Folder, "move", 3):
         append_suite(tables, [SqlFile("f.sql", (check("a"), check("b")))], QuerySession(spark), "abandoned")
     tables.archive_and_reset()
     assert_cases(tables, current=[], history="ab")
@@ -187,3 +188,12 @@ def test_a_compacted_history_can_be_set_up_archived_to_and_compacted_again(table
     tables.archive_and_reset()
     compacted = compact_history(tables.history_versions())
     assert_rows(compacted.select("test_case_id", "run_date", "copies"), [("a", day(1).date(), 3), (None, None, 1)])
+
+
+def test_a_compaction_that_loses_copies_is_not_published(tables, monkeypatch):
+    insert(tables, "a", "a")
+    tables.archive_and_reset()
+    monkeypatch.setattr(compaction, "by_day", lambda rows: by_day(rows.distinct()))
+    with pytest.raises(ValueError, match="1 rows instead of 2"):
+        compact_history(tables.history_versions())
+    assert_cases(tables, current=[], history="aa")

@@ -1,5 +1,6 @@
 """Table versions, exactly-once appends and scratch space, also across stops."""
 
+import itertools
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,13 +8,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tablewright.runtime.files import Folder
-from tablewright.runtime.scratch import freeing_scratch, materialize, scratch_folder
+from tablewright.runtime.files import Folder, OwnFolder
+from tablewright.runtime.scratch import freeing_scratch, leaving_only_result, materialize, scratch_folder
+from tablewright.runtime.session import local_frame
 from tablewright.warehouse.appends import AppendLog
 from tablewright.warehouse.catalog import Warehouse, drop_table, save_new_table
 from tablewright.warehouse.journal import Journal
+from tablewright.warehouse.logs import TimeLog
 from tablewright.warehouse.versions import VersionCounts, VersionedTable
-from tests.support import Stop, assert_rows, stop_at_call
+from tests.support import Stop, assert_rows, day, final_plan, stop_at_call
 
 
 def ids(count):
@@ -66,13 +69,64 @@ def test_scratch_of_a_finished_job_is_freed_but_not_that_of_its_caller(spark):
     assert_rows(callers, ids(1))
 
 
+def test_a_job_of_many_steps_leaves_only_its_result(spark):
+    files = []
+
+    @leaving_only_result
+    def job():
+        step = materialize(spark.range(2, numPartitions=1))
+        files.extend(step.inputFiles())
+        return step
+
+    assert_rows(job(), ids(2))
+    assert not Folder(spark, *files).exists()
+
+
+def test_a_log_merges_its_segments_and_opens_none_older_than_asked_for(spark, tmp_path):
+    schema = "key string, at timestamp"
+    log = TimeLog(spark, str(tmp_path), schema, "key", "at")
+    for number in range(9):
+        log.append(local_frame(spark, [("a", day(number)), ("b", day(number) if number else None)], schema))
+        log.compact()
+    assert len(list(tmp_path.glob("segment_*"))) == 2
+
+    def since(*starts):
+        reopened = TimeLog(spark, str(tmp_path), schema, "key", "at")
+        return reopened.since(local_frame(spark, starts, "key string, since timestamp"))
+
+    assert_rows(since(("a", day(7)), ("b", None)).groupBy("key").count(), [("a", 2), ("b", 9)])
+    assert len(since(("a", day(8))).inputFiles()) == 1
+    assert_rows(since(), [])
+
+
 def test_each_version_keeps_its_own_columns(spark, warehouse):
     table = VersionedTable(warehouse, "t")
     table.publish(spark.range(1))
     assert_rows(table.publish(spark.range(1).withColumn("added one", F.lit("x"))), [(0, "x")])
     table.switch(table.version(0))
-    assert table.read().columns == ["id"]
-    assert table.read(table.version(1)).columns == ["id", "added one"]
+    assert_rows(table.read(), [(0, None)])
+    assert [table.read(version).columns for version in table.versions] == [["id"], ["id", "added one"]]
+    with pytest.raises(ValueError, match="id is bigint"):
+        table.write(spark.range(1).selectExpr("string(id) AS id"))
+
+
+@pytest.mark.parametrize("managed", [False, True])
+def test_readers_see_the_old_or_the_new_rows_at_every_step_of_a_switch(spark, warehouse, monkeypatch, managed):
+    name, seen, run_sql = warehouse.table_name("t"), [], spark.sql
+    save_new_table(spark.range(2), name) if managed else VersionedTable(warehouse, "t").publish(spark.range(2))
+    table = VersionedTable(warehouse, "t")
+    by_part = table.write(spark.range(4).selectExpr("id", "id % 2 AS part", "'x' AS more"), partition_by=["part"])
+
+    def run_and_look(statement):
+        result = run_sql(statement)
+        seen.append(len(spark.newSession().table(name).collect()))
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    table.switch(by_part)
+    assert "PartitionFilters: [isnotnull(part" in final_plan(table.read().where("part = 1"))
+    table.switch(table.version(0))
+    assert [rows for rows, _ in itertools.groupby(seen)] == [2, 4, 2]
 
 
 def test_a_table_that_the_catalog_lost_comes_back_where_it_was(spark, warehouse, tmp_path):
@@ -113,12 +167,15 @@ def test_expiry_only_reports_folders_that_others_made(spark, warehouse, tmp_path
     assert_rows(table.read(table.version(0)), ids(1))
 
 
-@pytest.mark.parametrize("moves_done", [0, 1, 2])
-def test_an_append_that_stops_at_any_step_is_finished_exactly_once(spark, warehouse, moves_done):
+@pytest.mark.parametrize(
+    ("step", "visible"), [((Folder, "move", 1), 0), ((Folder, "move", 2), 0), ((OwnFolder, "remove", 1), 6)]
+)
+def test_an_append_that_stops_at_any_step_shows_all_or_nothing_and_is_finished_once(spark, warehouse, step, visible):
     rows = spark.range(6, numPartitions=3)
     name = warehouse.ensure_table("t", rows.schema)
-    with stop_at_call(Folder, "move", moves_done + 1):
+    with stop_at_call(*step):
         AppendLog(spark, name).append("token", rows)
+    assert_rows(spark.newSession().table(name), ids(visible))
     for _ in range(2):
         AppendLog(spark, name).append("token", rows)
     assert_rows(spark.table(name), ids(6))
