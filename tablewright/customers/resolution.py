@@ -1,5 +1,6 @@
 """Resolving each profile's headquarters, top parent and segment from the ranked sources."""
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 
@@ -28,10 +29,17 @@ def resolve_profiles(
     :param skip_blanks: let blank values, and lineages without digits, fall through to the next
         source. By default they count as values.
     """
+    return profile_resolver(sources, labels, skip_blanks, keep_loaded_at)(sources.profiles)
+
+
+def profile_resolver(
+    sources: CustomerSources, labels: DataFrame, skip_blanks: bool = False, keep_loaded_at: bool = False
+) -> Callable[[DataFrame], DataFrame]:
+    """``resolve_profiles`` as a function of the profiles. The other sources are searched for hot keys only once."""
     extra = ["loaded_at"] if keep_loaded_at else []
-    offers = sources.offers()
+    own_columns = ["cust_id_type", "rev_profile", *extra]
 
-    def candidates(source: str, *carried: str) -> DataFrame:
+    def candidates(offers: dict[str, DataFrame], source: str, *carried: str) -> DataFrame:
         offered = [name for name, ranked in ATTRIBUTE_SOURCES.items() if source in ranked]
         return offers[source].select(KEY, *carried, *(F.col(name).alias(f"{source}_{name}") for name in offered))
 
@@ -39,12 +47,17 @@ def resolve_profiles(
         values = [F.col(f"{source}_{attribute}") for source in ATTRIBUTE_SOURCES[attribute]]
         return F.coalesce(*(map(non_blank, values) if skip_blanks else values))
 
-    own_columns = ["cust_id_type", "rev_profile", *extra]
-    profiles = candidates("profile", *own_columns)
-    paired = skew_join(profiles, candidates("entity"), candidates("account"), on=KEY, how="left")
-    resolved = paired.select(KEY, *own_columns, *(winner(name).alias(name) for name in ATTRIBUTE_SOURCES))
-    labelled = skew_join(resolved, labels, on=CODE, how="left", keys_like=offers["profile"])
-    return labelled.select(*RESOLVED_COLUMNS, *extra)
+    standing = sources.offers()
+    registers = candidates(standing, "entity"), candidates(standing, "account")
+
+    def resolve(profiles: DataFrame) -> DataFrame:
+        offers = standing if profiles is sources.profiles else replace(sources, profiles=profiles).offers()
+        paired = skew_join(candidates(offers, "profile", *own_columns), *registers, on=KEY, how="left")
+        resolved = paired.select(KEY, *own_columns, *(winner(name).alias(name) for name in ATTRIBUTE_SOURCES))
+        labelled = skew_join(resolved, labels, on=CODE, how="left", keys_like=offers["profile"])
+        return labelled.select(*RESOLVED_COLUMNS, *extra)
+
+    return resolve
 
 
 @freeing_scratch()

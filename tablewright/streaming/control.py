@@ -9,8 +9,8 @@ from tablewright.runtime.files import Folder
 from tablewright.runtime.session import fork_session
 from tablewright.warehouse.catalog import Warehouse
 
-# A report that a stream keeps current needs old versions only for readers that are still on them.
-REPORT_VERSIONS_KEPT = 10
+# A table that a stream keeps current needs old versions only for readers that are still on them.
+VERSIONS_KEPT = 10
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"

@@ -1,11 +1,9 @@
 """Resolving customer profiles as they arrive."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.customers.resolution import resolve_profiles
+from tablewright.customers.resolution import profile_resolver
 from tablewright.customers.sources import CustomerSources
 from tablewright.runtime.session import local_frame
 from tablewright.streaming.control import instalment_id, resumable
@@ -21,12 +19,11 @@ def resolve_arrivals(
     Each instalment is resolved as a batch, which lets its hot customers be found and split.
     """
     spark = warehouse.spark
-    no_profiles = local_frame(spark, [], sources.profiles.schema.toDDL())
-    schema = resolve_profiles(replace(sources, profiles=no_profiles), labels, keep_loaded_at=True).schema
+    resolve = profile_resolver(sources, labels, keep_loaded_at=True)
+    schema = resolve(local_frame(spark, [], sources.profiles.schema.toDDL())).schema
     log = AppendLog(spark, warehouse.ensure_table(table, schema))
 
     def append(instalment: DataFrame, number: int) -> None:
-        resolved = resolve_profiles(replace(sources, profiles=instalment), labels, keep_loaded_at=True)
-        log.append(instalment_id(instalment, number), resolved)
+        log.append(instalment_id(instalment, number), resolve(instalment))
 
     return resumable(sources.profiles, warehouse, table, interval).foreachBatch(append).start()

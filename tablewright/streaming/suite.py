@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.runtime.files import Folder
 from tablewright.runtime.scratch import freeing_scratch
-from tablewright.streaming.control import REPORT_VERSIONS_KEPT, instalment_id, resumable
-from tablewright.suite.outcomes import merge_outcomes, row_outcomes
+from tablewright.streaming.control import VERSIONS_KEPT, instalment_id, resumable
+from tablewright.suite.outcomes import CASE, merge_outcomes, row_outcomes
 from tablewright.suite.status import advance_status, case_status
 from tablewright.warehouse.catalog import Warehouse
+from tablewright.warehouse.logs import TimeLog
 from tablewright.warehouse.versions import VersionedTable
 
 
@@ -20,17 +20,15 @@ def keep_status_board(
     All runs are logged beside the board, for the cases that get late rows. A replayed instalment
     is late by definition, and a run logged twice counts once, so replaying changes nothing.
     """
-    spark = warehouse.spark
-    board, log = VersionedTable(warehouse, table), Folder(spark, warehouse.path(f"{table}_runs"))
+    outcomes, board = row_outcomes(results), VersionedTable(warehouse, table)
+    log = TimeLog(warehouse.spark, warehouse.path(f"{table}_runs"), outcomes.schema.toDDL(), CASE, "run_time")
 
     @freeing_scratch()
-    def update(outcomes: DataFrame, number: int) -> None:
-        logged = log.new_folder("runs")
-        merge_outcomes(outcomes).write.parquet(logged.path)
-        reader = spark.read.schema(outcomes.schema).option("recursiveFileLookup", True)
-        runs = reader.parquet(logged.path)
-        status = advance_status(board.read(), runs, reader.parquet(log.path)) if board.current else case_status(runs)
-        board.publish(status, instalment_id(outcomes, number))
-        board.expire(REPORT_VERSIONS_KEPT)
+    def update(instalment: DataFrame, number: int) -> None:
+        runs = log.append(merge_outcomes(instalment))
+        status = advance_status(board.read(), runs, log) if board.current else case_status(runs)
+        board.publish(status, instalment_id(instalment, number))
+        board.expire(VERSIONS_KEPT)
+        log.compact()
 
-    return resumable(row_outcomes(results), warehouse, table, interval).foreachBatch(update).start()
+    return resumable(outcomes, warehouse, table, interval).foreachBatch(update).start()

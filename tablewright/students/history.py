@@ -1,17 +1,20 @@
 """Each student's names and departments over time."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.nulls import filled
 from tablewright.functions.ordering import greatest_first, least_first
-from tablewright.operators.joins import having_key, lacking_key
+from tablewright.operators.joins import having_key, skew_join
 from tablewright.operators.merge import first_per_key
 from tablewright.operators.ordered import Groups, Next, Previous, RunningSum
-from tablewright.runtime.scratch import freeing_scratch, reusable
+from tablewright.runtime.scratch import freeing_scratch, materialize, reusable
 from tablewright.students.departments import with_department_name
 from tablewright.students.records import KEY, STUDENT_COLUMNS
 from tablewright.warehouse.catalog import Warehouse
+from tablewright.warehouse.logs import TimeLog
 from tablewright.warehouse.versions import VersionedTable
 
 _EDIT_SCHEMA = "st_id string, name string, department_name string, changed_at timestamp, change_id bigint"
@@ -27,18 +30,34 @@ class StudentHistory:
 
     def __init__(self, warehouse: Warehouse, table: str = "student_history") -> None:
         self._table = VersionedTable(warehouse, table)
-        self._log_path = warehouse.path(f"{table}_edits")
+        self._log = TimeLog(warehouse.spark, warehouse.path(f"{table}_edits"), _EDIT_SCHEMA, KEY, "changed_at")
 
     @freeing_scratch()
     def merge(self, edits: DataFrame) -> DataFrame:
-        """Log edits from ``table_edits`` and ``feed_edits``, and rebuild the states of their students."""
-        edits.write.mode("append").parquet(self._log_path)
-        log = self._table.spark.read.schema(_EDIT_SCHEMA).parquet(self._log_path)
-        if self._table.current is None:
-            return self._table.publish(validity_periods(log))
-        touched = reusable(edits.select(KEY).distinct())
-        rebuilt = validity_periods(reusable(having_key(log, touched, KEY)))
-        return self._table.publish(lacking_key(self._table.read(), touched, KEY).union(rebuilt))
+        """Log edits from ``table_edits`` and ``feed_edits``, and bring the states of their students up to date.
+
+        A student's states from before the earliest new edit stand. Only edits from that time on
+        are read from the log, so a batch that is on time reads none of the earlier ones.
+        """
+        logged = self._log.append(edits)
+        self._table.publish(self._merged(logged) if self._table.current else validity_periods(logged))
+        self._log.compact()
+        return self._table.read()
+
+    def as_of(self, time: datetime) -> DataFrame:
+        """The state that each student had at a time, by all changes known now. One made just then counts."""
+        has_begun = F.col("valid_from").isNull() | (F.col("valid_from") <= F.lit(time))
+        return self._table.read().where(has_begun & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(time))))
+
+    def _merged(self, edits: DataFrame) -> DataFrame:
+        # Inside a struct, null is the least time.
+        starts = materialize(edits.groupBy(KEY).agg(F.min(F.struct("changed_at"))["changed_at"].alias("since")))
+        states = self._table.read()
+        touched = skew_join(states, starts, on=KEY, unique=True)
+        standing = touched.where(F.col("valid_from").isNull() | (F.col("valid_from") < F.col("since")))
+        as_edits = standing.select(*STUDENT_COLUMNS, "valid_from", F.lit(None))
+        rebuilt = validity_periods(reusable(self._log.since(starts).union(as_edits)))
+        return skew_join(states, starts, on=KEY, how="left_anti", unique=True).union(rebuilt)
 
 
 def table_edits(students: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.nulls import filled
-from tablewright.operators.joins import having_key, lacking_key, skew_join
+from tablewright.operators.joins import lacking_key, skew_join
 from tablewright.operators.stack import union_all
 from tablewright.runtime.scratch import materialize
 from tablewright.suite.outcomes import CASE, merge_outcomes
+from tablewright.warehouse.logs import TimeLog
 
 
 def case_status(runs: DataFrame) -> DataFrame:
@@ -15,17 +16,17 @@ def case_status(runs: DataFrame) -> DataFrame:
     return _status(runs.withColumn("weight", F.lit(1)))
 
 
-def advance_status(board: DataFrame, new_runs: DataFrame, all_runs: DataFrame) -> DataFrame:
-    """The board after ``new_runs``.
+def advance_status(board: DataFrame, new_runs: DataFrame, log: TimeLog) -> DataFrame:
+    """The board after ``new_runs``, which the log of all runs already has.
 
-    A case whose new runs all come after those it had is carried on from its status. A late row
-    can turn an old pass into a failure, so other cases are worked out again from ``all_runs``,
-    which includes the new ones and may list a run more than once.
+    A case whose new runs all come after those it had is carried on from its status. Any other is
+    worked out again from its last pass on, or from the start if a late row turns that pass into a failure.
     """
-    earliest = new_runs.groupBy(CASE).agg(F.min("run_time").alias("earliest"))
-    late = board.join(earliest, CASE).where(F.col("earliest") <= F.col("last_run_at"))
-    late = materialize(late.select(CASE))
-    runs = merge_outcomes(having_key(all_runs, late, CASE)).union(lacking_key(new_runs, late, CASE))
+    undoes_pass = F.col("failed") & F.col("run_time").eqNullSafe(F.col("last_passed_at"))
+    late_runs = skew_join(new_runs, board, on=CASE, unique=True).where(F.col("run_time") <= F.col("last_run_at"))
+    since = F.when(~F.bool_or(undoes_pass), F.max("last_passed_at"))
+    late = materialize(late_runs.groupBy(CASE).agg(since.alias("since")))
+    runs = merge_outcomes(log.since(late)).union(lacking_key(new_runs, late, CASE))
     carried = _as_runs(lacking_key(board, late, CASE))
     return _status(materialize(union_all([runs.withColumn("weight", F.lit(1)), carried])))
 
