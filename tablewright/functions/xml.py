@@ -1,88 +1,116 @@
-"""Parsing single XML records. Attributes are fields named with a leading underscore."""
+"""Reading and writing the text of single XML records, by column expressions alone.
 
-import re
+Spark's parser judges whether a record is well-formed. The fields are then taken from the text
+itself, as that parser cannot list them, takes ``Name`` for ``name``, and returns inner tags as text.
+"""
+
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 ATTRIBUTE_PREFIX = "_"
 MALFORMED = "_corrupt_record"
+MARK_MALFORMED = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
 
-_UNTRIMMED = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
-
+# The predefined entities, and the characters that XML 1.0 forbids, as the content of a character class.
+_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&apos;"}
+_FORBIDDEN = r"\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF"
 
-def parse_record(record: Column, schema: str) -> Column:
-    """A record as a struct of the stated fields, decoded but not trimmed.
+_TOKEN = r"""(?s)[^<]++|<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>|<(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+_ATTRIBUTE = r"""(?s)(?:\A<[^\s/>]++|\G(?!\A))\s++([^\s=/>]++)\s*+=\s*+(["'])(.*?)\2"""
 
-    One more field, ``MALFORMED``, holds the text of a record that is not well-formed or does not
-    fit the stated types, and is null otherwise.
-    """
-    fields = StructType.fromDDL(schema)
-    exact = _rename_lookalikes(record, fields.fieldNames())
-    return F.from_xml(exact, fields.add(MALFORMED, "string"), _UNTRIMMED)
+# Most records are plain: one attribute at most, and children of bare text. They need no parser.
+_NAME = r"[A-Za-z_][\w.-]*+"
+_PLAIN_ATTRIBUTE = rf""" {_NAME}=(?:"[^"<&{_FORBIDDEN}]*+"|'[^'<&{_FORBIDDEN}]*+')"""
+_PLAIN_CHILD = rf"(?!\A)<(?<child>{_NAME})>([^<>&\r{_FORBIDDEN}]*+)</\k<child>>"
+_PLAIN_RECORD = rf"\A<(?<root>{_NAME})(?:{_PLAIN_ATTRIBUTE})?>(?:[ \t\r\n]++|{_PLAIN_CHILD})*+</\k<root>>\z"
 
 
 def record_fields(record: Column) -> Column:
-    """Every attribute and direct child of a record, or null if it is malformed.
+    """Every attribute and direct child of a record in their order, or null if it is malformed.
 
-    Gives one ``(name, texts)`` per field, with one text per occurrence. No built-in function
-    lists fields that were not named beforehand, so this one runs in Python, on Arrow batches.
+    Each is a ``name``, for attributes with a leading underscore; its ``text``, decoded but not
+    trimmed and without inner tags; and ``is_attribute``.
     """
+    names, texts = (F.regexp_extract_all(record, F.lit(_PLAIN_CHILD), group) for group in (1, 2))
+    plain = F.zip_with(names, texts, lambda name, text: _field(name, text, False))
+    # No field is wanted from the parser, but without any it would not look at the record.
+    parses = F.from_xml(record, f"` ` string, {MALFORMED} string", MARK_MALFORMED)[MALFORMED].isNull()
+    general = let(F.regexp_extract_all(record, F.lit(_TOKEN), 0), _children)
+    # The parser lets some forbidden characters pass, and stops reading at the record's end tag.
+    is_clean = ~record.rlike(f"[{_FORBIDDEN}]") & record.rlike(r">\s*\z")
+    children = F.when(record.rlike(_PLAIN_RECORD), plain).when(is_clean & parses, general)
+    return let(children, lambda found: F.when(found.isNotNull(), F.concat(_attributes(record), found)))
+
 
-    # Self-contained, so that executors need not have this package installed.
-    def list_fields(records: pa.Array) -> pa.Array:
-        from xml.parsers import expat
+def escaped(text: Column) -> Column:
+    """Text as it has to be written, in an element or an attribute, to be read back unchanged."""
+    for character, reference in {**_ENTITIES, "\t": "&#9;", "\n": "&#10;", "\r": "&#13;"}.items():
+        text = F.replace(text, F.lit(character), F.lit(reference))
+    return text
 
-        def fields_of(text):
-            fields, depth, pieces = {}, 0, []
 
-            def start(tag, attributes):
-                nonlocal depth
-                depth += 1
-                if depth == 1:
-                    fields.update({ATTRIBUTE_PREFIX + name: [value] for name, value in attributes.items()})
-                elif depth == 2:
-                    pieces.clear()
+def is_writable(text: Column) -> Column:
+    """Whether XML can hold a text at all. Null is simply left out, so it can."""
+    return text.isNull() | (F.is_valid_utf8(text) & ~text.rlike(f"[{_FORBIDDEN}]"))
 
-            def end(tag):
-                nonlocal depth
-                depth -= 1
-                if depth == 1:
-                    fields.setdefault(tag, []).append("".join(pieces))
 
-            parser = expat.ParserCreate()
-            parser.StartElementHandler, parser.EndElementHandler = start, end
-            parser.CharacterDataHandler = pieces.append
-            try:
-                parser.Parse(text, True)
-            except expat.ExpatError:
-                return None
-            return list(fields.items())
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is mentioned inside lambdas."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]
 
-        field = pa.struct([("name", pa.string()), ("texts", pa.list_(pa.string()))])
-        return pa.array([fields_of(text or "") for text in records.to_pylist()], pa.list_(field))
 
-    return F.arrow_udf(list_fields, "array<struct<name: string, texts: array<string>>>")(record)
+def _attributes(record: Column) -> Column:
+    def attribute(name: Column, value: Column) -> Column:
+        text = _decoded(F.regexp_replace(value, r"\r\n|[\t\n\r]", " "))
+        return _field(F.concat(F.lit(ATTRIBUTE_PREFIX), name), text, True)
 
+    return F.zip_with(*(F.regexp_extract_all(record, F.lit(_ATTRIBUTE), group) for group in (1, 3)), attribute)
 
-def _rename_lookalikes(record: Column, names: list[str]) -> Column:
-    """Double the first letter of names that ``from_xml`` would mistake for wanted ones.
 
-    It takes ``Name`` for ``name``, and an element ``_id`` for the attribute ``id``.
+def _children(tokens: Column) -> Column:
+    """The direct children of the first element among tokens; null if another element follows it.
+
+    A child starts where all tags opened before it, but for the record's own, have been closed.
     """
 
-    def lookalike(wanted: list[str], followed_by: str) -> str:
-        exact = "|".join(map(re.escape, wanted)) or "(?!)"
-        return f"(?=(?i:{exact}){followed_by})(?!(?:{exact}){followed_by})"
-
-    attributes = [name.removeprefix(ATTRIBUTE_PREFIX) for name in names if name.startswith(ATTRIBUTE_PREFIX)]
-    elements = [name for name in names if not name.startswith(ATTRIBUTE_PREFIX)]
-    in_tag = f"</?(?={ATTRIBUTE_PREFIX})|</?" + lookalike(elements, r"[\s/>]")
-    in_attribute = r"\s" + lookalike(attributes, r"""\s*=\s*["'][^<>]*>""")
-    renamed = F.regexp_replace(record, rf"(?s)(<!\[CDATA\[.*?\]\]>)|({in_tag}|{in_attribute})(.)", "$1$2$3$3")
-    if any(name != name.lower() for name in names):
-        return renamed
-    # Renaming costs as much as parsing, and few records have a capital letter inside a tag.
-    return F.when(record.rlike(f"<(?:{ATTRIBUTE_PREFIX}|[^<>A-Z]*+[A-Z])"), renamed).otherwise(record)
+    def places(pattern: str) -> Column:
+        return F.array_compact(F.transform(tokens, lambda token, place: F.when(token.rlike(pattern), place)))
+
+    def child(start: Column, end: Column) -> Column:
+        text = F.array_join(F.transform(F.slice(tokens, start + 1, end - start), _text_of), "")
+        return _field(F.regexp_extract(F.get(tokens, start), r"[^<\s/>]+", 0), text, False)
+
+    def between_tags(tags: Column) -> Column:
+        opens, closes = tags[0], tags[1]
+        starts = F.filter(opens, lambda at, n: F.coalesce(F.get(closes, n - 2) < at, n == 1))
+        ends = F.filter(closes, lambda at, n: F.coalesce(F.get(opens, n + 2) > at, n == F.size(closes) - 2))
+        too_early = F.filter(closes, lambda at, n: F.get(opens, n + 1) > at)
+        return F.when((F.size(opens) == F.size(closes)) & (F.size(too_early) == 0), F.zip_with(starts, ends, child))
+
+    return let(F.array(places(r"\A<[^/!?]"), places(r"(?s)\A<(?:/|[^!?].*/>\z)")), between_tags)
+
+
+def _text_of(token: Column) -> Column:
+    token = F.regexp_replace(token, r"\r\n?", "\n")
+    verbatim = F.regexp_extract(token, r"(?s)\A<!\[CDATA\[(.*)\]\]>", 1)
+    return F.when(token.startswith("<"), verbatim).otherwise(_decoded(token))
+
+
+def _decoded(text: Column) -> Column:
+    def resolve(part: Column) -> Column:
+        digits = F.regexp_extract(part, "&#x?0*([0-9A-Fa-f]+)", 1)
+        code = F.when(part.startswith("&#x"), digits).otherwise(F.conv(digits, 10, 16))
+        after_byte_order_mark = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(code, 8, "0")))
+        resolved = F.when(part.startswith("&#"), F.decode(after_byte_order_mark, "UTF-32"))
+        for character, reference in _ENTITIES.items():
+            resolved = resolved.when(part == reference, character)
+        return resolved.otherwise(part)
+
+    parts = F.regexp_extract_all(text, F.lit("&[^;]*+;|[^&]++"), 0)
+    return F.when(text.contains("&"), F.array_join(F.transform(parts, resolve), "")).otherwise(text)
+
+
+def _field(name: Column, text: Column, is_attribute: bool) -> Column:
+    return F.struct(name.alias("name"), text.alias("text"), F.lit(is_attribute).alias("is_attribute"))

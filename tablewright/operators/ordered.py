@@ -55,6 +55,25 @@ class Previous:
         return F.when(F.lag(_SLICE).over(window).isNull(), carried).otherwise(self.over(window))
 
 
+@dataclass(frozen=True)
+class LastKnown:
+    """A column's last non-null value in the rows before."""
+
+    name: str
+
+    def over(self, window: WindowSpec) -> Column:
+        return self.carry(F.col(self.name), window)
+
+    def summary(self, order: Column) -> Column:
+        return F.max_by(self.name, F.when(F.col(self.name).isNotNull(), order))
+
+    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.last(summary, ignorenulls=True).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+
+    def complete(self, window: WindowSpec, carried: Column) -> Column:
+        return F.coalesce(self.over(window), carried)
+
+
 @dataclass(frozen=True)
 class Next:
     """A column's value in the row after; null in a group's last row."""

@@ -1,15 +1,19 @@
 """Laying a dataset out as the folders and catalog tables that the jobs work on."""
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.runtime.files import Folder
 from tablewright.runtime.session import run_concurrently
+from tablewright.runtime.sizes import collect_bounded
 from tablewright.sources.column_list import parse_column_list
 from tablewright.sources.dataset import read_table, table_path, table_schema
-from tablewright.sources.inbox import replay_deliveries
-from tablewright.sources.landing import land_files, safe_file_name
-from tablewright.sources.xml_files import XmlArchive, XmlFiles, XmlFolder
+from tablewright.sources.landing import land_files
+from tablewright.sources.sql_files import MAX_SQL_FILES, SqlFile, read_sql_files
+from tablewright.sources.xml_files import XmlFolder, batch_folder
 from tablewright.streaming.control import for_streams
 from tablewright.students.departments import parse_departments
 from tablewright.students.loads import StudentLoader
@@ -18,12 +22,6 @@ from tablewright.warehouse.catalog import Warehouse
 from tablewright.warehouse.versions import VersionedTable
 
 COLUMN_LIST_FILE = "columns/student.txt"
-MOST_FILES_TO_LAND = 10_000
-
-
-def can_land(file_count: int) -> bool:
-    """Whether XML files are few enough for a folder, which one process has to list. If not, they stay in a table."""
-    return file_count <= MOST_FILES_TO_LAND
 
 
 def read_departments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,39 +68,38 @@ class Stage:
         self.read("department_lines").select("line_text").write.text(folder)
         return folder
 
-    def roster(self) -> XmlFiles:
-        """The roster's XML files, under URL-encoded names."""
-        files = self.read("student_exports").withColumn("file_name", safe_file_name(F.col("file_name")))
-        if not can_land(files.count()):
-            return XmlArchive(files)
-        folder = XmlFolder(self.spark, self.warehouse.path("roster"))
-        land_files(files, F.col("file_name"), F.col("xml_text"), folder.path)
-        return folder
+    def roster(self) -> XmlFolder:
+        """A folder with the roster's XML files."""
+        return self._xml_folder("student_exports", "roster")
 
-    def deliveries(self) -> XmlFiles:
-        """The XML files of all deliveries."""
-        files = self.read("student_deltas")
-        if not can_land(files.count()):
-            return XmlArchive(files)
-        folder = XmlFolder(self.spark, self.warehouse.path("inbox"))
-        replay_deliveries(files, folder.path)
-        return folder
+    def deliveries(self) -> XmlFolder:
+        """A folder with the XML files of all deliveries."""
+        return self._xml_folder("student_deltas", "inbox", batch_folder())
+
+    def column_list_file(self) -> str:
+        """The file that names the fields of a student record."""
+        return self.text_file(COLUMN_LIST_FILE, _job_file_text(self.spark, self.data_dir, COLUMN_LIST_FILE))
+
+    def text_file(self, name: str, text: str) -> str:
+        """A new small file in the warehouse."""
+        files = Folder(self.spark, self.warehouse.location)
+        files.write_text(name, text)
+        return files.child(name)
 
     def student_loader(self) -> StudentLoader:
         """A loader with the dataset's column list and department file."""
-        files = Folder(self.spark, self.warehouse.location)
-        files.write_text(COLUMN_LIST_FILE, _job_file_text(self.spark, self.data_dir, COLUMN_LIST_FILE))
-        return StudentLoader(self.warehouse, files.child(COLUMN_LIST_FILE), self.department_folder())
-
-    def sql_folders(self, *names: str) -> list[str]:
-        """Folders with the job files of these names, each file under its URL-encoded path."""
-        root = self.warehouse.path("sql")
-        files = self.read("job_files").where(F.col("folder").isin(*names))
-        land_files(files, F.concat_ws("/", "folder", safe_file_name(F.col("file_path"))), F.col("file_text"), root)
-        folders = [Folder(self.spark, f"{root}/{name}") for name in names]
-        for folder in folders:
-            folder.create()
-        return [folder.path for folder in folders]
+        return StudentLoader(self.warehouse, self.column_list_file(), self.department_folder())
+
+    def sql_files(self, wanted: Column) -> list[SqlFile]:
+        """The job files that meet a condition, written to a folder and read from there, ordered by path."""
+        folder, paths = Folder(self.spark, self.warehouse.path("sql")), {}
+        folder.create()
+        for file in collect_bounded(self.read("job_files").where(wanted), MAX_SQL_FILES, "SQL files"):
+            name = f"{hashlib.sha256(file.file_path.encode()).hexdigest()}.sql"
+            folder.write_text(name, file.file_text)
+            paths[f"sql/{name}"] = file.file_path
+        files = (replace(file, path=paths[file.path]) for file in read_sql_files(self.spark, [folder.path]))
+        return sorted(files, key=lambda file: file.path)
 
     def suite_tables(self) -> SuiteTables:
         """Suite tables that are not yet in the catalog, but whose folders hold copies of the dataset's results."""
@@ -114,6 +111,11 @@ class Stage:
         run_concurrently(self.spark, lambda table: self.read(table).write.parquet(folders[table]), folders)
         return tables
 
+    def _xml_folder(self, table: str, name: str, subfolder: Column | None = None) -> XmlFolder:
+        folder = XmlFolder(self.spark, self.warehouse.path(name))
+        land_files(self.read(table), F.col("file_name"), F.col("xml_text"), folder.path, subfolder)
+        return folder
+
 
 def _job_file_text(spark: SparkSession, data_dir: str, path: str) -> str:
     file = read_table(spark, data_dir, "job_files").where(F.col("file_path") == path).first()

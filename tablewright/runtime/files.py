@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can reach."""
 
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -10,6 +11,11 @@ from pyspark.sql import SparkSession
 _ARROW_PREFIXES = {"file:": "", "s3a:": "s3:"}
 
 
+def without_wildcards(path: str) -> str:
+    """A path as Spark's readers need it to take every character literally."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def open_in_task(path: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a ``Folder.path``, for Python workers, which cannot use Hadoop's."""
     for prefix, replacement in _ARROW_PREFIXES.items():
@@ -33,6 +39,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         given = self._make_path(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(given).toString()
@@ -56,13 +63,13 @@ class Folder:
             raise FileNotFoundError(f"{path} does not exist")
         return path
 
-    def entries(self) -> list[Entry]:
-        """What Spark's readers see here, by name: everything not starting with '_' or '.'."""
+    def entries(self, pattern: str = "*") -> list[Entry]:
+        """What Spark's readers see here, by name: all that fits the pattern and does not start with '_' or '.'."""
         if not self.exists():
             return []
         found = [
             Entry(name, status.isDirectory(), status.getLen(), status.getModificationTime())
-            for status in self._fs.listStatus(self._make_path(self.path))
+            for status in self._fs.listStatus(self._make_path(self.path), self._make_filter(pattern))
             if not (name := status.getPath().getName()).startswith(("_", "."))
         ]
         return sorted(found, key=lambda entry: entry.name)
@@ -100,6 +107,9 @@ class Folder:
         """Reserve a subfolder under a name that nobody has used."""
         return OwnFolder(self, prefix)
 
+    def _make_filter(self, pattern: str):
+        return getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+
     def _resolve(self, name: str):
         return self._make_path(self.child(name))
 
@@ -108,7 +118,7 @@ class OwnFolder(Folder):
     """A folder that this run named and filled, the only kind that the library ever removes."""
 
     def __init__(self, parent: Folder, prefix: str) -> None:
-        self._make_path, self._fs = parent._make_path, parent._fs
+        self._jvm, self._make_path, self._fs = parent._jvm, parent._make_path, parent._fs
         self.name = f"{prefix}_{uuid.uuid4().hex[:16]}"
         self.path = parent.child(self.name)
 

@@ -16,6 +16,8 @@ SCHEMAS = {
         courses array<struct<
             `@code`: string, `term name`: string, `credit-points`: int, `attendance%`: int, marks: array<int>>>,
         timetable array<array<int>>""",
+    "student_returns": """
+        change_id bigint, batch_no int, changed_at timestamp, st_id string, department bigint, name string""",
     "students": "st_id string, name string, department_name string",
     "department_lines": "line_no bigint, line_text string",
     "job_files": "file_path string, folder string, file_text string",

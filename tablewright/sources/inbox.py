@@ -1,44 +1,54 @@
-"""The folder in which XML deliveries land: ``<inbox>/batch_no=<N>/<file>``.
+"""The folder in which XML deliveries land: ``<inbox>/batch_no=<N>/``, with any subfolders.
 
 A file arrived when it was last modified. A replayed one keeps its original time in its name, as
-``<microseconds since 1970>@<URL-encoded name>``.
+``<microseconds since 1970>@<name>``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.sources.landing import land_files, safe_file_name, source_file_name
+from tablewright.runtime.session import local_frame
+from tablewright.sources.landing import land_files
+from tablewright.sources.xml_files import batch_folder, source_batch
+from tablewright.sources.xml_records import read_records
 
-_REPLAYED = r"\A(-?[0-9]{1,18})@(.*)\z"
+ORIGIN_SCHEMA = "file_name string, batch_no int, arrived_at timestamp"
+
+_REPLAYED = r"(?s)\A(-?[0-9]{1,18})@(.*)\z"
 
 
 def replay_deliveries(deltas: DataFrame, inbox: str) -> None:
     """Land archived files, given as ``file_name``, ``batch_no``, ``arrived_at`` and ``xml_text``."""
-    name = safe_file_name(F.col("file_name"))
-    path = F.format_string("batch_no=%d/%d@%s", "batch_no", F.unix_micros("arrived_at"), name)
-    land_files(deltas, path, F.col("xml_text"), inbox)
-
+    name = F.concat_ws("@", F.unix_micros("arrived_at"), "file_name")
+    land_files(deltas, name, F.col("xml_text"), inbox, batch_folder())
 
-def stream_deliveries(spark: SparkSession, inbox: str, files_per_instalment: int = 100_000) -> DataFrame:
-    """The inbox as a stream of new files: the columns that ``replay_deliveries`` takes, and ``byte_count``.
 
-    Files are read whole and uncompressed; one that outgrows a task's memory belongs in a batch load.
-    """
+def stream_deliveries(spark: SparkSession, inbox: str, files_per_instalment: int = 10_000) -> DataFrame:
+    """The inbox as a stream of the paths of new files. More than fit an instalment wait for the next."""
     files = (
         spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary, batch_no int")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         # By default, a file a week older than the newest would be skipped.
-        .options(maxFilesPerTrigger=files_per_instalment, maxFileAge="36500d")
+        .options(maxFilesPerTrigger=files_per_instalment, maxFileAge="36500d", recursiveFileLookup=True)
         .load(inbox)
     )
-    name = source_file_name()
+    return files.select(F.lit(inbox).alias("inbox"), "path")
+
+
+def delivered_records(instalment: DataFrame, row_tag: str) -> DataFrame:
+    """The records of an instalment's files, with ``ORIGIN_SCHEMA``. Large files are split as in a batch load."""
+    spark, files = instalment.sparkSession, instalment.collect()
+    if not files:
+        return local_frame(spark, [], f"{ORIGIN_SCHEMA}, record_no bigint, record string")
+    details = {"batch_no": source_batch(), "modified_at": F.col("_metadata.file_modification_time")}
+    records = read_records(spark, files[0].inbox, row_tag, [file.path for file in files], details)
+    name = F.col("file_name")
     is_replayed = name.rlike(_REPLAYED)
-    original_name = F.when(is_replayed, F.try_url_decode(F.regexp_extract(name, _REPLAYED, 2)))
-    original_time = F.when(is_replayed, F.timestamp_micros(F.regexp_extract(name, _REPLAYED, 1).cast("bigint")))
-    return files.select(
-        F.coalesce(original_name, name).alias("file_name"),
+    original_time = F.timestamp_micros(F.regexp_extract(name, _REPLAYED, 1).cast("bigint"))
+    return records.select(
+        F.when(is_replayed, F.regexp_extract(name, _REPLAYED, 2)).otherwise(name).alias("file_name"),
         "batch_no",
-        F.coalesce(original_time, "modificationTime").alias("arrived_at"),
-        F.col("length").alias("byte_count"),
-        F.col("content").cast("string").alias("xml_text"),
+        F.when(is_replayed, original_time).otherwise(F.col("modified_at")).alias("arrived_at"),
+        "record_no",
+        "record",
     )

@@ -1,54 +1,80 @@
-"""Unpacking a table of file texts into a folder, to replay archived deliveries through the file jobs."""
+"""Writing rows as files from the executors, to export them or to replay archived deliveries.
 
+A landed file is stored under ``%%`` and its URL-encoded name, which no reader takes for hidden,
+compressed or a pattern. If that would be too long for a file system, a digest stands in, and a
+hidden table in the folder keeps the name.
+"""
+
+import math
+import posixpath
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.runtime.files import Folder
+from tablewright.operators.joins import skew_join
+from tablewright.runtime.files import Folder, open_in_task, without_wildcards
+from tablewright.runtime.shipping import ship_library
 
-# Hadoop URI prefixes that Arrow's file systems spell differently.
-_ARROW_PREFIXES = {"file:": "", "s3a:": "s3:"}
+# Spark lists the subfolders of a large folder side by side, each in one task.
+FILES_PER_SUBFOLDER = 1000
 
+_MARK = "%%"
+_LONGEST_NAME = 200
+_LONG_NAMES = "_long_names"
 
-def safe_file_name(name: Column) -> Column:
-    """Any text as a file name that readers take for neither hidden, compressed nor a pattern.
 
-    ``url_decode`` gives the text back.
-    """
+def source_file_name() -> Column:
+    """The name of the file that a row was read from. Spark reports it with URI escapes."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
+def land_files(rows: DataFrame, name: Column, text: Column, folder: str, subfolder: Column | None = None) -> None:
+    """Write one file per row, whatever its name, spread over numbered folders within ``subfolder``."""
     encoded = F.url_encode(name)
-    for unsafe, escape in {r"\*": "%2A", "^_": "%5F", r"^\.|\.(?!(xml|sql)$)": "%2E"}.items():
+    for unsafe, escape in {r"\*": "%2A", r"\.(?!xml$)": "%2E"}.items():
         encoded = F.regexp_replace(encoded, unsafe, escape)
-    return encoded
+    is_long = F.length(encoded) > _LONGEST_NAME
+    stored = F.concat(F.lit(_MARK), F.when(is_long, F.concat(F.lit(_MARK), F.sha2(name, 256))).otherwise(encoded))
 
+    files, long_names = rows.agg(F.count("*"), F.count_if(is_long)).first()
+    if long_names:
+        names = rows.where(is_long).select(stored.alias("file_name"), name.alias("original_name"))
+        names.write.mode("append").parquet(Folder(rows.sparkSession, folder).child(_LONG_NAMES))
+    number = F.pmod(F.xxhash64(name), F.lit(max(1, math.ceil(files / FILES_PER_SUBFOLDER))))
+    write_files(rows, F.concat_ws("/", F.lit(subfolder), number, stored), text, folder)
 
-def source_file_name() -> Column:
-    """The name of the file that a row was read from. Spark reports it with URI escapes."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
+def with_original_names(rows: DataFrame, folder: str) -> DataFrame:
+    """Give the files that were landed in a folder their own ``file_name`` back. Other names stay."""
+    stored, home = F.col("file_name"), Folder(rows.sparkSession, folder)
+    decoded = F.when(stored.startswith(_MARK), F.try_url_decode(F.substr(stored, F.lit(len(_MARK) + 1))))
+    if not home.exists(_LONG_NAMES):
+        return rows.withColumn("file_name", F.coalesce(decoded, stored))
+    reader = rows.sparkSession.read.schema("file_name string, original_name string")
+    long_names = reader.parquet(without_wildcards(home.child(_LONG_NAMES)))
+    named = skew_join(rows, long_names.distinct(), on="file_name", how="left", unique=True)
+    return named.withColumn("file_name", F.coalesce("original_name", decoded, stored)).drop("original_name")
 
-def land_files(rows: DataFrame, relative_path: Column, text: Column, folder: str) -> None:
-    """Write one UTF-8 file per row, from the executors.
+
+def write_files(rows: DataFrame, relative_path: Column, text: Column, folder: str) -> None:
+    """Write one UTF-8 file per row.
 
     Each file is written under a hidden name and then renamed, so neither a stream watching the
     folder nor a retried task can expose half of one.
     """
+    ship_library(rows.sparkSession)
     target = Folder(rows.sparkSession, folder)
     target.create()
     root = target.path
-    for prefix, replacement in _ARROW_PREFIXES.items():
-        if root.startswith(prefix):
-            root = replacement + root.removeprefix(prefix)
-
-    # Self-contained, so that executors need not have this package installed.
-    def write(batches):
-        import posixpath
-        import uuid
-
-        from pyarrow import fs
 
-        system, base = fs.FileSystem.from_uri(root)
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = open_in_task(root)
         draft_name, folders = f".{uuid.uuid4().hex}", set()
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
                 parent = posixpath.dirname(f"{base}/{path}")
                 if parent not in folders:
                     system.create_dir(parent)

@@ -4,7 +4,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.runtime.files import Folder
@@ -14,17 +14,28 @@ from tablewright.sources.xml_records import archived_records, read_records
 _BATCH_FOLDER = re.compile(r"batch_no=(-?[0-9]+)")
 
 
+def batch_folder() -> Column:
+    """The name of the subfolder for a row's ``batch_no``."""
+    return F.concat(F.lit("batch_no="), "batch_no")
+
+
+def source_batch() -> Column:
+    """The delivery of the file that a row was read from; null if it lies in no delivery's subfolder."""
+    return F.regexp_extract("_metadata.file_path", f".*/{_BATCH_FOLDER.pattern}/", 1).try_cast("int")
+
+
 @dataclass(frozen=True)
 class XmlFolder:
-    """A folder of XML files. Deliveries lie in subfolders named ``batch_no=<N>``."""
+    """A folder of XML files, at any depth. Deliveries lie in subfolders named ``batch_no=<N>``."""
 
     spark: SparkSession
     path: str
 
     def records(self, row_tag: str, batches: Sequence[int] = ()) -> DataFrame:
         """The records of all files, or of the given deliveries."""
-        folders = self._batch_folders() if batches else {}
-        return read_records(self.spark, self.path, row_tag, [folders[batch_no] for batch_no in batches])
+        folders = self._batch_folders()
+        details = {"batch_no": source_batch()} if folders else {}
+        return read_records(self.spark, self.path, row_tag, [folders[batch_no] for batch_no in batches], details)
 
     def batches(self) -> list[int]:
         """The deliveries, ascending."""
@@ -33,7 +44,7 @@ class XmlFolder:
     def _batch_folders(self) -> dict[int, str]:
         parent = Folder(self.spark, self.path)
         parent.require()
-        matches = (_BATCH_FOLDER.fullmatch(entry.name) for entry in parent.entries() if entry.is_folder)
+        matches = (_BATCH_FOLDER.fullmatch(entry.name) for entry in parent.entries("batch_no=*") if entry.is_folder)
         return {int(match[1]): parent.child(match[0]) for match in matches if match}
 
 

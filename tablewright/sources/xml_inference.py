@@ -1,35 +1,44 @@
 """XML records of unknown shape as a flat table."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.functions.xml import MALFORMED
+from tablewright.functions.xml import MALFORMED, MARK_MALFORMED, record_fields
 from tablewright.operators.nested import flatten
 
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
-
 
 def infer_record_schema(records: DataFrame, row_tag: str) -> StructType:
     """The fields of all well-formed records, by name, each in the narrowest type that holds its values."""
     spark = records.sparkSession
     # PySpark offers this inference only for an RDD of strings, which would send every record through Python.
-    texts = getattr(records.select("record")._jdf, "as")(spark._jvm.Encoders.STRING())
-    inferred = DataFrame(spark.read.options(rowTag=row_tag, **_OPTIONS)._jreader.xml(texts), spark).schema
+    texts = getattr(records.where(_is_well_formed()).select("record")._jdf, "as")(spark._jvm.Encoders.STRING())
+    inferred = DataFrame(spark.read.options(rowTag=row_tag, **MARK_MALFORMED)._jreader.xml(texts), spark).schema
     return StructType([field for field in inferred if field.name != MALFORMED])
 
 
-def flatten_records(records: DataFrame, row_tag: str) -> DataFrame:
+def flatten_records(records: DataFrame, row_tag: str, column_list: Sequence[str] | None = None) -> DataFrame:
     """Parse the records with their inferred schema and flatten every struct and array.
 
     The other columns of ``records`` become ``source_<name>``. A malformed record keeps one row, with
     its text in ``source_malformed_text`` and no values.
+
+    :param column_list: names for the inferred fields, which are in the order of their own names.
     """
     schema = infer_record_schema(records, row_tag)
+    names = schema.names if column_list is None else column_list
+    if len(names) != len(schema):
+        raise ValueError(f"the column list {list(names)} must have one name for each of {schema.names}")
     with_errors = StructType(list(schema)).add(MALFORMED, "string")
-    parsed = records.withColumn("parsed", F.explode_outer(F.array(F.from_xml("record", with_errors, _OPTIONS))))
-    error = F.col("parsed")[MALFORMED]
+    parsed = records.withColumn("parsed", F.explode_outer(F.array(F.from_xml("record", with_errors, MARK_MALFORMED))))
+    error = F.when(_is_well_formed(), F.col("parsed")[MALFORMED]).otherwise(F.col("record"))
     source = F.struct(*(name for name in records.columns if name != "record"), error.alias("malformed_text"))
-    values = [F.when(error.isNull(), F.col("parsed")[name]).alias(name) for name in schema.names]
+    values = [F.when(error.isNull(), F.col("parsed")[old]).alias(new) for old, new in zip(schema.names, names)]
     # No XML name starts with '@', and flattening drops it.
     return flatten(parsed.select(*values, source.alias("@source")))
+
+
+def _is_well_formed() -> Column:
+    return record_fields(F.col("record")).isNotNull()

@@ -1,21 +1,23 @@
 """Cutting XML documents into records, before any of it is parsed.
 
 A record runs from a start tag with the row tag's name to its self-closing end, else to the next
-end tag of that name, else to the end of the file. Each is then parsed alone, so a broken record
-costs no other. Spark's XML file source gives one task a whole file and cannot promise that.
+end tag of that name, written without spaces, else to the end of the file. Each is then parsed
+alone, so a broken record costs no other. Spark's XML file source gives one task a whole file and
+cannot promise that.
 """
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import skew_join
-from tablewright.runtime.scratch import materialize
+from tablewright.operators.ordered import Groups, LastKnown, Previous, RunningSum
+from tablewright.runtime.files import without_wildcards
+from tablewright.runtime.scratch import leaving_only_result, materialize
 from tablewright.runtime.sizes import is_small, split_bytes, spread, stored_bytes, useful_tasks
-from tablewright.sources.landing import source_file_name
+from tablewright.sources.landing import source_file_name, with_original_names
 
 # Parsing is slow, so a task gets less XML than Spark's usual split.
 _MOST_BYTES_PER_TASK = 16 * 1024 * 1024
@@ -23,50 +25,56 @@ _MOST_BYTES_PER_TASK = 16 * 1024 * 1024
 # The endings by which Spark's text source recognises a compressed file.
 _COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 
+# What follows a tag's name in any start tag, and in one that closes itself.
+_ENDS_NAME = r"(?=[\s/>])"
+_CLOSES_ITSELF = r"""(?:"[^"<]*+"|'[^'<]*+'|/(?!>)|[^<>/])*+/>"""
+
 
 def split_records(documents: DataFrame, text_column: str, row_tag: str) -> DataFrame:
     """Replace a column of documents by ``record_no``, from 1, and ``record``, the record's text."""
-    records = F.posexplode(_find_records(F.col(text_column), row_tag)).alias("record_no", "record")
+    found = F.regexp_extract_all(text_column, F.lit(_record_pattern(row_tag)), 0)
     others = [name for name in documents.columns if name != text_column]
-    return documents.select(*others, records).withColumn("record_no", F.col("record_no") + 1)
-
-
-def balanced_records(documents: DataFrame, text_column: str, row_tag: str, size: Column) -> DataFrame:
-    """As ``split_records``, but the records of documents with a large ``size`` are dealt out to many tasks."""
-    spark = documents.sparkSession
-    is_large = size > _bytes_per_task(spark)
-    shared = split_records(documents.where(is_large), text_column, row_tag).repartition("record_no")
-    return split_records(documents.where(~is_large), text_column, row_tag).union(shared)
+    records = documents.select(*others, F.posexplode(found).alias("record_no", "record"))
+    return records.withColumn("record_no", F.col("record_no") + 1)
 
 
 def archived_records(archive: DataFrame, text_column: str, row_tag: str) -> DataFrame:
-    """The records of a stored table of documents, with the parsing to come spread over all cores."""
+    """The records of a stored table of documents. Those of large documents are dealt out to many tasks."""
     if is_small(archive):
         return spread(split_records(archive, text_column, row_tag))
-    return balanced_records(archive, text_column, row_tag, F.octet_length(text_column))
+    is_large = F.octet_length(text_column) > _bytes_per_task(archive.sparkSession)
+    shared = split_records(archive.where(is_large), text_column, row_tag).repartition("record_no")
+    return split_records(archive.where(~is_large), text_column, row_tag).union(shared)
 
 
-def read_records(spark: SparkSession, folder: str, row_tag: str, subfolders: Sequence[str] = ()) -> DataFrame:
-    """The ``file_name``, ``record_no`` and ``record`` of all records in a folder of UTF-8 files.
+def read_records(
+    spark: SparkSession,
+    folder: str,
+    row_tag: str,
+    paths: Sequence[str] = (),
+    details: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """The ``file_name``, ``record_no`` and ``record`` of all records in the UTF-8 files beneath a folder.
 
     Files that one task can parse are read whole. Larger ones are shared among tasks, and compressed
-    ones are unpacked piece by piece. Subfolders named ``column=value`` add their columns.
+    ones are unpacked piece by piece.
 
-    :param subfolders: full paths of the subfolders to read, if not all.
+    :param paths: full paths of the files or subfolders to read, if not all.
+    :param details: further columns, as expressions over a file's ``_metadata``.
     """
-    paths, options = (list(subfolders), {"basePath": folder}) if subfolders else ([folder], {})
+    paths = list(map(without_wildcards, paths or [folder]))
+    about_file = [value.alias(name) for name, value in {**(details or {}), "file_name": source_file_name()}.items()]
     # The binary source opens a file several times faster than the text source does.
-    files = spark.read.format("binaryFile").options(**options).load(paths)
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
     in_pieces = (F.col("_metadata.file_size") > _bytes_per_task(spark)) | is_compressed
-    texts = {"file_name": source_file_name(), "content": F.col("content").cast("string")}
-    whole = files.where(~in_pieces).withColumns(texts)
-    whole = whole.drop("path", "modificationTime", "length").coalesce(_tasks_for_small_files(files))
-    records = split_records(whole, "content", row_tag).withColumn("record_no", F.col("record_no").cast("bigint"))
-    if files.where(in_pieces).isEmpty():
-        return records
-    pieces = spark.read.options(**options).text(paths, lineSep=_end_tag(row_tag)).where(in_pieces)
-    return records.unionByName(_records_of_pieces(pieces, row_tag))
+    whole = files.where(~in_pieces).select(*about_file, F.col("content").cast("string"))
+    records = split_records(whole.coalesce(_tasks_for_small_files(files)), "content", row_tag)
+    records = records.withColumn("record_no", F.col("record_no").cast("bigint"))
+    if not files.where(in_pieces).isEmpty():
+        pieces = spark.read.text(paths, lineSep=f"<{row_tag}", recursiveFileLookup=True).where(in_pieces)
+        records = records.unionByName(_records_of_pieces(pieces, row_tag, about_file))
+    return with_original_names(records, folder)
 
 
 def _bytes_per_task(spark: SparkSession) -> int:
@@ -80,59 +88,51 @@ def _tasks_for_small_files(files: DataFrame) -> int:
     return useful_tasks(files, cores * waves)
 
 
-def _records_of_pieces(pieces: DataFrame, row_tag: str) -> DataFrame:
-    """The records of files that the text source has cut at every end tag, removing the tags."""
-    end_tag = _end_tag(row_tag)
-    closed = F.concat("value", F.lit(end_tag))
-    folder_columns = [name for name in pieces.columns if name != "value"]
-    located = pieces.select(
-        *folder_columns,
-        source_file_name().alias("file_name"),
-        F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("piece_id"),
-        F.octet_length(closed).alias("bytes"),
-        _find_records(closed, row_tag).alias("records"),
-    )
-    # Stored, because two scans need not cut a file into the same blocks.
-    located = materialize(located.withColumn("record_count", F.size("records")))
-    in_block = Window.partitionBy("block").orderBy("piece_id")
-    earlier = F.col("records_before") + F.sum("record_count").over(in_block) - F.col("record_count")
-    placed = skew_join(located, _block_context(located), on="block", unique=True).withColumn("earlier", earlier)
-    without_end_tag = F.regexp_replace("record", re.escape(end_tag) + r"\z", "")
-    return placed.select("*", F.posexplode("records").alias("position", "record")).select(
-        *folder_columns,
-        "file_name",
-        (F.col("earlier") + F.col("position") + 1).alias("record_no"),
-        F.when(F.col("piece_id") == F.col("cut_off_piece"), without_end_tag).otherwise(F.col("record")).alias("record"),
-    )
-
+@leaving_only_result
+def _records_of_pieces(pieces: DataFrame, row_tag: str, about_file: Sequence[Column]) -> DataFrame:
+    """The records of files that the text source has cut wherever a start tag may begin.
 
-def _block_context(pieces: DataFrame) -> DataFrame:
-    """What no task sees alone: the records before its block, and a last piece that had no end tag.
-
-    Every piece was given an end tag, so if one never had it, the pieces outgrow their file. A
-    compressed file is outgrown anyway; its last piece is taken to be what follows the last end tag.
+    Nearly every piece holds one record. But one that is left open runs on through the pieces after
+    it, in whichever task they lie, so an ordered scan of each file decides where records start.
     """
-    blocks = pieces.groupBy("block").agg(
-        F.sum("record_count").alias("records"), F.sum("bytes").alias("bytes"), F.max("piece_id").alias("last_piece")
-    )
-    in_file = Window.partitionBy("block.file_path").orderBy("block.file_block_start")
-    is_cut_off = F.lead("last_piece").over(in_file).isNull() & (F.sum("bytes").over(in_file) > F.col("block.file_size"))
-    return materialize(
-        blocks.select(
-            "block",
-            (F.sum("records").over(in_file) - F.col("records")).alias("records_before"),
-            F.when(is_cut_off, F.col("last_piece")).alias("cut_off_piece"),
+    value = F.col("value")
+    is_start = value.rlike(rf"\A{_ENDS_NAME}")
+    opens = is_start & ~value.rlike(rf"\A{_CLOSES_ITSELF}")
+    # Stored, because two scans need not cut a file into the same blocks.
+    located = materialize(
+        pieces.select(
+            F.struct(*about_file).alias("file"),
+            "_metadata.file_path",
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("id")).alias("place"),
+            is_start.alias("is_start"),
+            F.when(value.contains(f"</{row_tag}>"), False).when(opens, True).alias("leaves_open"),
+            F.concat(F.lit(f"<{row_tag}"), value).alias("text"),
         )
     )
+    is_inside, leaves_open = (F.col(name).eqNullSafe(True) for name in ("was_open", "leaves_open"))
+    numbered = (
+        Groups.of(located.drop("file", "text"), "file_path")
+        .scan(["place"], before=Previous("place"))
+        # A file's first piece is what precedes all start tags.
+        .where(F.col("before").isNotNull())
+        .scan(["place"], was_open=LastKnown("leaves_open"))
+        .where(F.col("is_start") | is_inside)
+        .scan(["place"], record_no=RunningSum((~is_inside).cast("int")))
+        .rows()
+    )
+    placed = located.join(materialize(numbered.select("place", "was_open", "record_no")), "place")
+    alone = placed.where(~is_inside & ~leaves_open)
+    alone = alone.select("file", "record_no", F.regexp_extract("text", _record_pattern(row_tag), 0).alias("record"))
+    part = F.struct("place", F.regexp_extract("text", _until_end_tag(row_tag), 0).alias("text"))
+    joined = F.array_join(F.sort_array(F.collect_list(part))["text"], "").alias("record")
+    spanning = placed.where(is_inside | leaves_open).groupBy("file_path", "file", "record_no").agg(joined)
+    return alone.union(spanning.drop("file_path")).select("file.*", "record_no", "record")
 
 
-def _find_records(text: Column, row_tag: str) -> Column:
-    tag = re.escape(row_tag)
-    self_closing = r"""(?:"[^"<]*+"|'[^'<]*+'|/(?!>)|[^<>/])*+/>"""
-    until_end_tag = rf"(?:[^<]++|<(?!/{tag}\s*>))*+(?:</{tag}\s*>)?"
-    return F.regexp_extract_all(text, F.lit(rf"<{tag}(?=[\s/>])(?:{self_closing}|{until_end_tag})"), 0)
+def _record_pattern(row_tag: str) -> str:
+    return f"<{re.escape(row_tag)}{_ENDS_NAME}(?:{_CLOSES_ITSELF}|{_until_end_tag(row_tag)})"
 
 
-def _end_tag(row_tag: str) -> str:
-    return f"</{row_tag}>"
+def _until_end_tag(row_tag: str) -> str:
+    tag = re.escape(row_tag)
+    return f"(?:[^<]++|<(?!/{tag}>))*+(?:</{tag}>)?"

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tablewright.functions.dates import utc_date
 from tablewright.functions.nulls import filled
 from tablewright.operators.merge import upsert_by_rank
 from tablewright.runtime.scratch import freeing_scratch, materialize
-from tablewright.sources.xml_records import balanced_records
-from tablewright.streaming.control import REPORT_VERSIONS_KEPT, instalment_id, resumable
+from tablewright.sources.dataset import SCHEMAS
+from tablewright.sources.inbox import ORIGIN_SCHEMA, delivered_records
+from tablewright.streaming.control import VERSIONS_KEPT, instalment_id, resumable
 from tablewright.streaming.copies import first_copies
-from tablewright.students.records import KEY, ROW_TAG, STUDENT_COLUMNS, student_rows
+from tablewright.students.records import KEY, ROW_TAG, student_rows
+from tablewright.warehouse.appends import AppendLog
 from tablewright.warehouse.catalog import Warehouse
 from tablewright.warehouse.versions import VersionedTable
 
@@ -19,20 +22,30 @@ from tablewright.warehouse.versions import VersionedTable
 def ingest_deliveries(
     files: DataFrame, departments: DataFrame, warehouse: Warehouse, table: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the rows of each XML file exactly once, with the file's name, batch and time of arrival."""
-    origin = ["file_name", "batch_no", "arrived_at"]
-    rows = student_rows(_records(files), departments, keep=origin)
-    writer = resumable(rows.select(*origin, *STUDENT_COLUMNS), warehouse, table, interval)
-    return writer.toTable(warehouse.table_name(table), format="parquet", path=warehouse.path(table))
+    """Append the rows of each file from ``stream_deliveries`` exactly once, with its name, batch and arrival."""
+    schema = StructType.fromDDL(f"{ORIGIN_SCHEMA}, {SCHEMAS['students']}")
+    log, origin = AppendLog(warehouse.spark, warehouse.ensure_table(table, schema)), schema.names[:3]
+
+    @freeing_scratch()
+    def append(instalment: DataFrame, number: int) -> None:
+        if not log.resume(token := instalment_id(instalment, number)):
+            log.append(token, student_rows(delivered_records(instalment, ROW_TAG), departments, keep=origin))
+
+    return resumable(files, warehouse, table, interval).foreachBatch(append).start()
 
 
 def upsert_deliveries(
-    files: DataFrame, departments: DataFrame, warehouse: Warehouse, table: str, interval: str | None = None
+    files: DataFrame,
+    departments: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    interval: str | None = None,
+    keep: int = VERSIONS_KEPT,
 ) -> StreamingQuery:
-    """Publish a version of the students table per instalment of XML files.
+    """Publish a version of the students table per instalment of files from ``stream_deliveries``.
 
     Each student keeps the rows of its highest batch, so a late file adds to its own batch but
-    never displaces a newer one.
+    never displaces a newer one. Of the versions that this run writes, the newest ``keep`` stay.
     """
     students = VersionedTable(warehouse, table)
 
@@ -40,10 +53,11 @@ def upsert_deliveries(
     def merge(instalment: DataFrame, number: int) -> None:
         batch = instalment_id(instalment, number)
         if not students.has_applied(batch):
-            students.publish(upsert_by_rank(students.read(), materialize(instalment), KEY, "batch_no"), batch)
+            rows = student_rows(delivered_records(instalment, ROW_TAG), departments, keep=["batch_no"])
+            students.publish(upsert_by_rank(students.read(), materialize(rows), KEY, "batch_no"), batch)
+            students.expire(keep)
 
-    rows = student_rows(_records(files), departments, keep=["batch_no"])
-    return resumable(rows, warehouse, table, interval).foreachBatch(merge).start()
+    return resumable(files, warehouse, table, interval).foreachBatch(merge).start()
 
 
 def count_department_activity(
@@ -65,7 +79,7 @@ def count_department_activity(
             F.max("last_batch_no").alias("last_batch_no"),
         )
         activity.publish(totals, batch)
-        activity.expire(REPORT_VERSIONS_KEPT)
+        activity.expire(VERSIONS_KEPT)
 
     dated = changes.select("change_id", "changed_at", "department", "batch_no").where(filled("changed_at"))
     single_counts = first_copies(dated).select(
@@ -76,7 +90,3 @@ def count_department_activity(
         F.col("batch_no").alias("last_batch_no"),
     )
     return resumable(single_counts, warehouse, table, interval).outputMode("update").foreachBatch(add).start()
-
-
-def _records(files: DataFrame) -> DataFrame:
-    return balanced_records(files, "xml_text", ROW_TAG, F.col("byte_count"))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.ordering import first_value_by
 from tablewright.functions.text import DECIMAL, strict_bigint, strip_whitespace
-from tablewright.functions.xml import record_fields
+from tablewright.functions.xml import let, record_fields
 from tablewright.operators.joins import lacking_key, skew_join
 from tablewright.runtime.scratch import reusable
 from tablewright.sources.xml_files import XmlArchive
+from tablewright.sources.xml_layouts import distinct_fields
 from tablewright.students.records import FIELDS, KEY, ROW_TAG, department_code, parse_students
 
 # Each type can hold all values of those before it.
@@ -24,12 +25,21 @@ def infer_fields(records: DataFrame, feed: str = "feed") -> DataFrame:
         value = strip_whitespace(text)
         return F.when(strict_bigint(value).isNotNull(), 0).when(value.rlike(DECIMAL), 1).when(value != "", 2)
 
-    type_in_record = F.array_max(F.transform("texts", narrowest_type))
+    def mark_repeats(fields: Column) -> Column:
+        def marked(names: Column) -> Column:
+            return F.transform(names, lambda name, place: F.array_position(names, name) <= place)
+
+        return F.arrays_zip(fields["name"], fields["text"], let(fields["name"], marked))
+
     fields = (
-        records.select(feed, F.inline(record_fields(F.col("record"))))
-        .select(feed, "name", F.size("texts").alias("times"), type_in_record.alias("type"))
+        records.select(feed, F.inline(let(record_fields(F.col("record")), mark_repeats)))
+        .toDF(feed, "name", "text", "is_repeat")
         .groupBy(feed, "name")
-        .agg(F.max("type").alias("type"), (F.max("times") > 1).alias("is_repeated"), F.count("*").alias("record_count"))
+        .agg(
+            F.max(narrowest_type(F.col("text"))).alias("type"),
+            F.bool_or("is_repeat").alias("is_repeated"),
+            F.count_if(~F.col("is_repeat")).alias("record_count"),
+        )
     )
     return fields.select(
         feed,
@@ -56,7 +66,7 @@ def check_drift(deltas: DataFrame, column_list: Sequence[str]) -> DataFrame:
         .agg(
             F.count("names").alias("record_count"),
             (F.count("records") - F.count("names")).alias("malformed_count"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.sort_array("names"))))).alias("names"),
+            distinct_fields(F.col("names")).alias("names"),
         )
     )
     status = (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import strict_bigint, strip_whitespace
-from tablewright.functions.xml import MALFORMED, parse_record
+from tablewright.functions.xml import record_fields
 from tablewright.operators.nested import flatten
 from tablewright.operators.stack import rename_by_position
 from tablewright.students.departments import with_department_name
@@ -19,24 +19,25 @@ STUDENT_COLUMNS = ["st_id", "name", "department_name"]
 FIELDS = ("_id", "department", "name")
 DEFAULT_COLUMN_LIST = ("st_id", "department", "name")
 
-_RECORD_SCHEMA = "_id string, department array<string>, name array<string>"
-
 
 def parse_students(records: DataFrame) -> DataFrame:
     """Add ``FIELDS`` and ``malformed`` to rows with a ``record``; a malformed one has null fields.
 
     ``department`` holds the texts of all department children, ``name`` that of the first name.
     """
+
+    def texts(name: str, is_attribute: bool = False) -> Column:
+        wanted = F.filter("fields", lambda field: (field["name"] == name) & (field["is_attribute"] == is_attribute))
+        return wanted["text"]
+
     # As a generator the parser runs once per record; a plain column is evaluated again by each filter.
-    parsed = records.withColumn("parsed", F.explode_outer(F.array(parse_record(F.col("record"), _RECORD_SCHEMA))))
-    malformed = F.col("parsed")[MALFORMED].isNotNull()
-    sound = F.when(~malformed, F.col("parsed"))
+    parsed = records.withColumn("fields", F.explode_outer(F.array(record_fields(F.col("record")))))
     return parsed.select(
         *records.columns,
-        sound["_id"].alias("_id"),
-        sound["department"].alias("department"),
-        F.get(sound["name"], 0).alias("name"),
-        malformed.alias("malformed"),
+        F.get(texts("_id", is_attribute=True), 0).alias("_id"),
+        texts("department").alias("department"),
+        F.get(texts("name"), 0).alias("name"),
+        F.col("fields").isNull().alias("malformed"),
     )
 
 

@@ -28,13 +28,24 @@ DEPARTMENT_LINES = [
     "",
     "# note",
 ]
-ID_ATTRIBUTES = ["", ' id=""', ' id=" s1"', " id='S1'", ' id="a&amp;b>c/>"', ' ID="s2"', '\r\n mode="day"\tid = "s3" ']
+ID_ATTRIBUTES = [
+    "",
+    ' id=""',
+    ' id=" s1"',
+    " id='S1'",
+    ' id="a&amp;b>c/>"',
+    ' ID="s2"',
+    " id=\"a ID='b'\"",
+    '\r\n mode="day"\tid = "s3" ',
+]
 CHILDREN = [
     "<name>Ames, Bo</name>",
     "<name> D&apos;Arc &#233;&#x1F600;\r\n</name>",
     "<name><![CDATA[<Name> & co]]></name>",
     "<name>a<!-- note -->b</name>",
     "<name/>",
+    "<name>A<b>n<name/></b>n</name>",
+    '<name>Ann ID="7" > Bo</name>',
     "<Name>Other field</Name>",
     "<fullname>Bo Ames</fullname>",
     "<department>1</department>",
@@ -52,8 +63,8 @@ CHILDREN = [
     "<contact><name>Not the name</name></contact>",
     "\r\n  ",
 ]
-BROKEN_CHILDREN = ["<name>A & B</name>", "<name>open", "<name>&nbsp;</name>", "<a><b></a></b>"]
-FILE_NAMES = ["_hidden", ".dot", "a b+c%20", "sub/dir", "ü*[x]{y}:z", "7@at", "packed.gz"]
+BROKEN_CHILDREN = ["<name>A & B</name>", "<name>open", "<name>&nbsp;</name>", "<a><b></a></b>", "</student >"]
+FILE_NAMES = ["_hidden", ".dot", "a b+c%20", "sub/dir", "ü*[x]{y}:z", "7@at", "packed.gz", "%%x", "名簿" * 60 + ".xml"]
 
 
 def awkward_tables(seed=1):
@@ -121,6 +132,7 @@ def _student_tables(rng):
         ]
         + [("s1", "Last", "Closed"), ("untouched", None, None)],
         "student_changes": [*changes, *rng.choices(changes, k=40), only_rejected],
+        "student_returns": [change[:6] for change in changes],
         "student_exports": files[:25],
         "student_deltas": [
             (name, rng.choice(BATCHES), day(rng.randrange(4), microseconds=rng.randrange(2)), text)

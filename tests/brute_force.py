@@ -33,11 +33,18 @@ def sound_records(document):
     return [record for record in records(document) if record is not None]
 
 
+def untrimmed_fields(record):
+    """The values of a record as ``(field name, text)``."""
+    attributes = [(f"_{name}", text) for name, text in record.items()]
+    return attributes + [(child.tag, "".join(child.itertext())) for child in record]
+
+
 def fields(record):
-    """The trimmed values of a record as ``(field name, text)``."""
-    pairs = [(f"_{name}", text) for name, text in record.items()]
-    pairs += [(child.tag, "".join(child.itertext())) for child in record]
-    return [(name, text.strip(" \t\r\n")) for name, text in pairs]
+    return [(name, text.strip(" \t\r\n")) for name, text in untrimmed_fields(record)]
+
+
+def name_of(record):
+    return next((text for name, text in untrimmed_fields(record) if name == "name"), None)
 
 
 def department_texts(record):
@@ -59,7 +66,7 @@ def departments(dataset):
 
 def student_rows(documents, names):
     return [
-        (record.get("id"), record.findtext("name"), name)
+        (record.get("id"), name_of(record), name)
         for document in documents
         for record in sound_records(document)
         for text in department_texts(record)

@@ -21,6 +21,8 @@ def physical_plan(spark, dataset, plan):
         customers.segment_code_prediction,
         student_feed.student_review_sample,
         student_loads.student_export_reconciliation,
+        student_loads.student_xml_drift_check,
+        student_loads.student_xml_schema_inference,
         student_versions.department_headcount_by_version,
         suite_reports.suite_daily_pass_rate,
     ],

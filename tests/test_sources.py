@@ -1,24 +1,26 @@
 """Reading XML, delimited text, column lists and SQL files. All broken input is made up for the tests."""
 
 import gzip
+import random
+from xml.etree import ElementTree
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import quote_name, quote_text
-from tablewright.functions.xml import parse_record
-from tablewright.runtime.session import local_frame
+from tablewright.functions.xml import escaped, is_writable, record_fields
+from tablewright.runtime.session import local_frame, using_settings
 from tablewright.sources.column_list import read_column_list
 from tablewright.sources.delimited import ensure_delimited_table
-from tablewright.sources.landing import land_files, safe_file_name, source_file_name
+from tablewright.sources.landing import land_files
 from tablewright.sources.sql_files import SqlFile, read_sql_files, split_statements
 from tablewright.sources.xml_inference import flatten_records
 from tablewright.sources.xml_records import archived_records, read_records
 from tests import brute_force
 from tests.awkward_data import FILE_NAMES
-from tests.support import assert_rows, rows_of, settings, write_files
+from tests.support import assert_rows, rows_of, write_files
 
 
 def located(records):
@@ -43,16 +45,18 @@ def test_files_larger_than_a_split_lose_no_record_and_keep_their_numbers(spark,
         "whole.xml": f"<students>{body}</student></students>",
         "ends at end tag.xml": f'\N{BYTE ORDER MARK}<students>{body}<student id="z"></student>',
         "cut between children.xml": f'\N{BYTE ORDER MARK}<students>{body}<student id="z"><name>N</name>',
+        "left open.xml": f'<student id="o">{"<student/><students>" * 90}</student >{body}<student><student/>',
         "small.xml": '<students><student id="s"/></students>',
     }
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": "6"}):
+    splits = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": "6"}
+    with using_settings(spark, splits):
         assert_rows(located(read_records(spark, write_files(tmp_path, files), "student")), expected_records(files))
 
 
 def test_a_split_may_fall_on_any_byte_of_a_record(spark, tmp_path):
     record = "<student><</students></student>"
     files = {f"{shift}.xml": " " * shift + record * 5 + "<student>" * (shift % 2) for shift in range(len(record))}
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "53", "spark.sql.files.maxPartitionNum": "4"}):
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "53", "spark.sql.files.maxPartitionNum": "4"}):
         assert_rows(located(read_records(spark, write_files(tmp_path, files), "student")), expected_records(files))
 
 
@@ -61,21 +65,71 @@ def test_a_record_of_any_length_is_found_whole(spark, tmp_path):
     assert_rows(located(read_records(spark, write_files(tmp_path, files), "student")), expected_records(files))
 
 
-def test_compressed_files_and_spaced_end_tags_are_read(spark, tmp_path):
-    (tmp_path / "a.xml.gz").write_bytes(gzip.compress(b"<rows><row>1</row ><row>2</row></rows>"))
-    expected = [("a.xml.gz", 1, "<row>1</row >"), ("a.xml.gz", 2, "<row>2</row>")]
-    assert_rows(located(read_records(spark, str(tmp_path), "row")), expected)
+@pytest.mark.parametrize("ending", ["</students>", "", "<student>3", "<student>3</student ><student>4</student>"])
+def test_a_compressed_file_gives_the_records_of_its_text(spark, tmp_path, ending):
+    text = f"<students><student>{'1' * 500}</student><student>2</student>{ending}"
+    (tmp_path / "a.xml.gz").write_bytes(gzip.compress(text.encode()))
+    assert_rows(located(read_records(spark, str(tmp_path), "student")), expected_records({"a.xml.gz": text}))
 
 
-def test_only_fields_with_exactly_the_stated_names_are_read(spark):
-    record = F.lit('<r ID="no"><_id>no</_id><Name>no</Name><name><![CDATA[<Name ID="1">]]> ID="2"</name></r>')
-    parsed = spark.range(1).select(parse_record(record, "_id string, name string"))
-    assert_rows(parsed, [((None, '<Name ID="1"> ID="2"', None),)])
+def test_a_file_of_self_closing_records_is_read_by_many_tasks(spark, tmp_path, as_if_large):
+    records = [f'<student id="{number}"/>' for number in range(1000)]
+    files = {"closed.xml": "".join(records), "open.xml": "".join([*records[:9], "<student>", *records, "</student>"])}
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        found = located(read_records(spark, write_files(tmp_path, files), "student"))
+        assert_rows(found, expected_records(files))
+        assert found.where("file_name = 'closed.xml'").select(F.spark_partition_id()).distinct().count() > 2
+
+
+def fields_of(spark, records):
+    parsed = local_frame(spark, zip(records), "text string").select(record_fields(F.col("text")))
+    return [fields for (fields,) in rows_of(parsed)]
+
+
+def test_fields_are_those_that_a_full_parser_finds_in_any_markup(spark):
+    rng = random.Random(0)
+    texts = ["x", " ", "\r\n", "\r", 'ID="7" > ', "&lt;&amp;lt;&apos;&quot;", "&#13;&#x0001F600;&#00000000065;"]
+    texts += ["]]", "/>", "<![CDATA[<a>&amp;\r]]]>", "<!--<a/>-->", "<?a </a>?>", "&#xFEFF;"]
+    faults = ["&", "&#0;", "&nbsp;", "<", "]]>", "\x01", "\uFFFF", "</a>", "<a>", "</r>", "</r><r>", "<!-- -- -->"]
+    attributes = ["", "", ' id="a"', " id='\t\r\n&#9;>'", ' ID = "/>" \nid=""', " id=\"a ID='b'\""]
+
+    def element(name, depth):
+        start = f"<{name}{rng.choice(attributes) * rng.choices([1, 2], [60, 1])[0]}"
+        if rng.random() < 0.2:
+            return start + rng.choice(["/>", " />"])
+        return f"{start}>{''.join(content(depth) for _ in range(rng.randrange(4)))}</{name}{rng.choice(['', '', ' '])}>"
+
+    def content(depth):
+        if depth and rng.random() < 0.6:
+            return element(rng.choice(["a", "A", "_id", "r", "é-1"]), depth - 1)
+        return rng.choice(faults if rng.random() < 0.05 else texts)
+
+    def parsed(text):
+        try:
+            record = ElementTree.fromstring(text)
+        except ElementTree.ParseError:
+            return None
+        return tuple((*field, n < len(record.attrib)) for n, field in enumerate(brute_force.untrimmed_fields(record)))
+
+    records = [element("r", rng.randrange(4)) for _ in range(3000)]
+    records += [f"<r><a>{text}</a></r>" for text in texts + faults]
+    wrong = [record for record, found in zip(records, fields_of(spark, records)) if found != parsed(record)]
+    assert sorted(wrong, key=len)[:20] == []
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.text() | st.text("<>&\"' \t\r\n;#ID=]"), min_size=60, max_size=60))
+def test_any_escaped_id_and_name_come_back_unchanged(spark, texts):
+    text = F.col("text")
+    record = F.format_string('<student id="%s"><name>%s</name></student>', escaped(text), escaped(text))
+    frame = local_frame(spark, zip(texts), "text string")
+    found = rows_of(frame.select(is_writable(text), record_fields(record)["text"]))
+    assert found == [(True, (text, text)) if writable else (False, None) for text, (writable, _) in zip(texts, found)]
 
 
 def test_the_records_of_one_large_document_are_shared_among_tasks(spark, as_if_large):
     documents = local_frame(spark, [("large", "<r/>" * 1000), ("small", "<r/>")], "name string, text string")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
         found = rows_of(archived_records(documents, "text", "r").select("name", "record_no", F.spark_partition_id()))
     assert sorted(row[:2] for row in found) == [*(("large", number) for number in range(1, 1001)), ("small", 1)]
     assert len({task for name, _, task in found if name == "large"}) > 2
@@ -99,12 +153,21 @@ def test_records_of_unknown_shape_are_flattened(spark, tmp_path):
     )
 
 
-def test_landed_files_come_back_unchanged_whatever_their_names(spark, tmp_path):
-    files = [(name, f"text of\r\n{name}") for name in FILE_NAMES]
-    folder = str(tmp_path / "with space")
-    archive = local_frame(spark, files, "name string, text string")
-    land_files(archive, safe_file_name(F.col("name")), F.col("text"), folder)
-    assert_rows(spark.read.text(folder, wholetext=True).select(F.url_decode(source_file_name()), "value"), files)
+def test_inferred_fields_are_renamed_by_a_column_list_of_their_number(spark):
+    records = local_frame(spark, [('<o no="1"><to><city>Ur</city></to><at>5</at><by>Bo</by></o>',)], "record string")
+    flat = flatten_records(records, "o", ["number", "hour", "buyer", "ship"])
+    assert_rows(flat.select("number", "hour", "buyer", "ship_city"), [(1, 5, "Bo", "Ur")])
+    with pytest.raises(ValueError, match="one name for each"):
+        flatten_records(records, "o", ["number"])
+
+
+def test_any_number_of_landed_files_come_back_whatever_their_names(spark, tmp_path):
+    names = [*FILE_NAMES, *(f"{number}.xml" for number in range(10_100))]
+    files = [(name, 1, f"<r>text of\r\n{name}</r>") for name in names]
+    folder = tmp_path / "with [space]"
+    land_files(local_frame(spark, files, "name string, no int, text string"), F.col("name"), F.col("text"), str(folder))
+    assert max(len(list(subfolder.iterdir())) for subfolder in folder.iterdir()) < 1100
+    assert_rows(read_records(spark, str(folder), "r"), files)
 
 
 def test_a_delimited_table_keeps_every_line_and_is_created_once(warehouse, tmp_path):

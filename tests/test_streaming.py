@@ -1,5 +1,6 @@
 """A stream that dies after writing an instalment, but before noting so, ends with the same table."""
 
+import gzip
 import itertools
 import os
 from functools import partial
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tablewright.customers.segments import segment_labels
 from tablewright.customers.sources import CustomerSources
+from tablewright.operators import joins
 from tablewright.plans import streams_sql
 from tablewright.plans.staging import Stage
 from tablewright.runtime.session import local_frame
@@ -21,6 +23,7 @@ from tablewright.streaming.students import count_department_activity, ingest_del
 from tablewright.streaming.suite import keep_status_board
 from tablewright.suite.status import advance_status, case_status
 from tablewright.warehouse.appends import AppendLog
+from tablewright.warehouse.logs import TimeLog
 from tablewright.warehouse.versions import VersionedTable
 from tests.support import Stop, assert_matches_sql, assert_rows, day, student_xml, write_files
 
@@ -69,14 +72,17 @@ def test_status_board(spark, stage, awkward_data):
     assert_matches_sql(result(spark, stage), awkward_data, streams_sql.STREAM_SUITE_CASE_STATUS)
 
 
-def test_a_status_is_carried_on_without_reading_earlier_runs_unless_a_row_is_late(spark):
+def test_a_status_is_carried_on_without_reading_earlier_runs_unless_a_row_is_late(spark, tmp_path):
+    schema = "test_case_id string, run_time timestamp, failed boolean"
+
     def runs(*rows):
-        timed = [(case, day(number), failed) for case, number, failed in rows]
-        return local_frame(spark, timed, "test_case_id string, run_time timestamp, failed boolean")
+        return local_frame(spark, [(case, day(number), failed) for case, number, failed in rows], schema)
 
     late_before, late_now = [("late", 1, False), ("late", 2, False)], [("late", 2, True)]
     board = case_status(runs(("on", 1, False), ("on", 2, True), ("on", 3, True), ("idle", 1, True), *late_before))
-    advanced = advance_status(board, runs(("on", 4, True), ("new", 4, False), *late_now), runs(*late_before, *late_now))
+    log = TimeLog(spark, str(tmp_path), schema, "test_case_id", "run_time")
+    log.append(runs(*late_before, *late_now))
+    advanced = advance_status(board, runs(("on", 4, True), ("new", 4, False), *late_now), log)
     expected = [
         ("on", day(4), True, day(1), 3),
         ("idle", day(1), True, None, 1),
@@ -94,6 +100,16 @@ def test_customer_resolution(spark, stage, awkward_data):
     assert_matches_sql(result(spark, stage), awkward_data, streams_sql.STREAM_CUSTOMER_RESOLUTION)
 
 
+def test_standing_sources_are_searched_for_hot_keys_once_per_start(stage):
+    stage.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    registers = stage.read("legal_entities"), stage.read("named_accounts")
+    sources = CustomerSources(shuffled_stream(stage, "business_profiles"), *registers)
+    with mock.patch.object(joins, "_most_frequent", wraps=joins._most_frequent) as sampling:
+        finish(resolve_arrivals(sources, segment_labels(stage.read("hierarchy_details")), stage.warehouse, "result"))
+    sampled = [call.args[0].inputFiles() for call in sampling.call_args_list]
+    assert [sampled.count(register.inputFiles()) for register in registers] == [1, 1]
+
+
 def test_student_upsert(spark, stage, tmp_path):
     nameless = "<student><department>1</department></student>"
     files = {"batch_no=2/first": student_xml(a=2), "batch_no=1/late": student_xml(a=1, b=1) + nameless}
@@ -102,7 +118,7 @@ def test_student_upsert(spark, stage, tmp_path):
     departments = local_frame(stage.spark, [(1, "Maths"), (2, "Art")], "id int, name string")
     VersionedTable(stage.warehouse, "result").publish(local_frame(spark, [("c", "C", "Law")], SCHEMAS["students"]))
     deliveries = stream_deliveries(stage.spark, inbox, files_per_instalment=1)
-    start = partial(upsert_deliveries, deliveries, departments, stage.warehouse, "result")
+    start = partial(upsert_deliveries, deliveries, departments, stage.warehouse, "result", keep=1)
     query = die_and_restart(start, VersionedTable, "publish")
     batches = [version.batch for version in VersionedTable(stage.warehouse, "result").versions]
     assert batches == [None, f"{query.id}-0", f"{query.id}-1"]
@@ -118,3 +134,18 @@ def test_ingest_takes_each_file_once_even_one_dated_long_ago(spark, stage, tmp_p
         os.utime(tmp_path / "batch_no=1" / name, (0, arrived_at.timestamp()))
         finish(ingest_deliveries(stream_deliveries(stage.spark, inbox), departments, stage.warehouse, "result"))
     assert_rows(result(spark, stage), [(name, 1, time, "a", "A", "Maths") for name, time in arrivals.items()])
+
+
+def test_large_and_compressed_files_are_split_and_old_versions_go(spark, stage, tmp_path):
+    stage.spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    stage.spark.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
+    ids = [f"s{number}" for number in range(40)]
+    inbox = write_files(tmp_path, {"batch_no=1/deep/[large].xml": student_xml(**dict.fromkeys(ids, 1))})
+    (tmp_path / "batch_no=1/packed.xml.gz").write_bytes(gzip.compress(student_xml(packed=1).encode()))
+    departments = local_frame(stage.spark, [(1, "Maths")], "id int, name string")
+    VersionedTable(stage.warehouse, "result").publish(local_frame(spark, [], SCHEMAS["students"]))
+    deliveries = stream_deliveries(stage.spark, inbox, files_per_instalment=1)
+    finish(upsert_deliveries(deliveries, departments, stage.warehouse, "result", keep=1))
+    assert_rows(result(spark, stage).select("st_id"), zip(["packed", *ids]))
+    table = VersionedTable(stage.warehouse, "result")
+    assert list(map(table.is_readable, table.versions[1:])) == [False, True]
