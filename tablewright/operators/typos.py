@@ -1,22 +1,37 @@
-"""Join keys for texts that are one slip of the finger apart.
+"""Join keys for texts of any length that are one slip of the finger apart.
 
 A slip is a wrong, missing or extra character, or two neighbours swapped.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# No name or id typed by hand is longer; beyond this length only equal texts are alike.
-LONGEST_TYPED_TEXT = 128
-
-_PIECE_LENGTH = 5
+_SHORTEST_PIECE = 5
 _ANY, _SWAPPED = "\x01", "\x02"
+_HALVING_STEPS = [2**power for power in reversed(range(31))]
+
+
+def one_slip_apart(a: Column, b: Column) -> Column:
+    """Whether two texts are equal but for at most one slip; null if one is null."""
+
+    def extend_equal_start(length: Column, step: Column) -> Column:
+        longer = length + step
+        return F.when((longer <= F.length(a)) & (F.left(a, longer) == F.left(b, longer)), longer).otherwise(length)
+
+    def rest_agrees(equal: Column) -> Column:
+        def same_after(in_a: int, in_b: int) -> Column:
+            return F.substr(a, equal + in_a + 1) == F.substr(b, equal + in_b + 1)
+
+        is_swapped = F.reverse(F.substr(a, equal + 1, F.lit(2))) == F.substr(b, equal + 1, F.lit(2))
+        return same_after(1, 1) | same_after(0, 1) | same_after(1, 0) | (is_swapped & same_after(2, 2))
+
+    return F.aggregate(F.lit(_HALVING_STEPS), F.lit(0), extend_equal_start, rest_agrees)
 
 
 def with_typo_patterns(rows: DataFrame, text_column: str) -> DataFrame:
-    """One row per ``pattern`` of a text. Two texts share one exactly if they are at most one slip apart."""
+    """One row per ``pattern`` of a short text. Two texts share one exactly if they are at most one slip apart."""
     text, place = F.col(text_column), F.col("_place")
     head = F.left(text, place)
     pair = F.substr(text, place + 1, F.lit(1)), F.substr(text, place + 2, F.lit(1))
@@ -25,31 +40,28 @@ def with_typo_patterns(rows: DataFrame, text_column: str) -> DataFrame:
         F.concat(head, F.lit(_ANY), F.substr(text, place + 2)),
         F.concat(head, F.lit(_SWAPPED), F.least(*pair), F.greatest(*pair), F.substr(text, place + 3)),
     )
-    places = F.when(F.length(text) <= LONGEST_TYPED_TEXT, F.sequence(F.lit(0), F.length(text)))
-    return (
-        rows.withColumn("_place", F.explode_outer(places))
-        .withColumn("pattern", F.explode(F.when(place.isNull(), F.array(text)).otherwise(patterns)))
-        .drop("_place")
-    )
+    placed = rows.withColumn("_place", F.explode(F.sequence(F.lit(0), F.length(text))))
+    return placed.withColumn("pattern", F.explode(patterns)).drop("_place")
 
 
 def with_typo_pieces(rows: DataFrame, text_column: str, length_errors: Sequence[int] = (0,)) -> DataFrame:
-    """One row per short ``piece`` of a text, with the ``rest`` of the text around it.
+    """One row per short ``piece`` of a text, with a digest of the ``rest`` of the text around it.
 
     A text and its misspelling agree in some ``rest`` whose pieces are one slip apart, so a few
     keys rule out nearly all pairs. Pieces overlap by a character, so that no swap falls between two.
+    Both their number and their length grow with the square root of the text's.
 
     :param length_errors: by how much the text may be shorter than meant; (-1, 0, 1) for misspellings.
     """
     text, meant, start = F.col(text_column), F.col("_meant_length"), F.col("_start")
-    after = F.greatest(meant - start - (_PIECE_LENGTH + 1), F.lit(0))
-    starts = F.when(meant.between(1, LONGEST_TYPED_TEXT), F.sequence(F.lit(0), meant - 1, F.lit(_PIECE_LENGTH)))
+    step = F.greatest(F.sqrt(F.abs(meant)).cast("int"), F.lit(_SHORTEST_PIECE))
+    after = F.greatest(meant - start - step - 1, F.lit(0))
     return (
         rows.withColumn("_meant_length", F.explode(F.array(*(F.length(text) + error for error in length_errors))))
-        .withColumn("_start", F.explode(starts))
+        .withColumn("_start", F.explode(F.when(meant > 0, F.sequence(F.lit(0), meant - 1, step))))
         .select(
             *rows.columns,
-            F.concat_ws(_ANY, meant, F.left(text, start), F.right(text, after)).alias("rest"),
+            F.md5(F.concat_ws(_ANY, meant, F.left(text, start), F.right(text, after))).alias("rest"),
             F.substr(text, start + 1, F.length(text) - start - after).alias("piece"),
         )
     )

@@ -14,96 +14,172 @@ from tablewright.functions.nulls import filled
 from tablewright.functions.text import folded
 from tablewright.operators.joins import having_key, lacking_key, skew_join
 from tablewright.operators.merge import upsert
-from tablewright.operators.typos import with_typo_patterns, with_typo_pieces
-from tablewright.runtime.scratch import materialize, reusable
+from tablewright.operators.typos import one_slip_apart, with_typo_patterns, with_typo_pieces
+from tablewright.runtime.scratch import leaving_only_result, materialize, reusable
 from tablewright.students.records import KEY, STUDENT_COLUMNS
 from tablewright.students.table_checks import clean_id
 
 # From the strongest evidence to the weakest.
 RULES = ["same_clean_id", "same_name_same_department", "same_name_similar_id", "similar_name_same_department"]
 
+# A name is rare if its department is expected to hold no more than this many namesakes by chance.
+MOST_EXPECTED_NAMESAKES = 0.01
 
+# A slip in a shorter family or given name too often gives another real one, as with Jan and Jon.
+LEAST_LETTERS_FOR_SLIP = 10
+
+
+@leaving_only_result
 def match_newcomers(students: DataFrame, delta: DataFrame) -> DataFrame:
     """For each distinct delta row whose id the table lacks, the student that it probably is.
 
-    The strongest of ``RULES`` that finds anybody decides. The ``status`` is 'matched', with
-    ``matched_st_id``, if it finds one student, 'ambiguous' if several, and 'new' if no rule does.
-    Names are the same apart from case, accents, spaces, punctuation and which part comes first;
-    similar means one slip of the finger apart.
+    The strongest of ``RULES`` that finds anybody decides. Names are the same apart from case,
+    accents, spaces, punctuation and which part comes first; similar means one slip of the finger
+    apart. If the rule finds one student, that is ``candidate_st_id``, and the ``status`` is
+
+    - 'matched', with ``matched_st_id``, if the ids are alike too or the name is rare;
+    - 'review' if only a name speaks for it that a stranger might have;
+    - 'conflict' if it would be matched, but other rows under the same sent id would end elsewhere.
+
+    The status is 'ambiguous' if the rule finds several students, and 'new' if no rule finds any.
     """
-    newcomers = reusable(lacking_key(delta.select(STUDENT_COLUMNS), students, KEY).distinct())
-    wanted = materialize(_clues(newcomers, length_errors=(-1, 0, 1)))
-    offered = _clues(students.where(F.trim(KEY) != "")).select(KEY, "block", "exact", "typed")
-    # Spelling out the slips multiplies rows, so it is done only for clues that both sides have.
-    offered = materialize(having_key(offered, wanted, "block"))
-    known = _signatures(offered).groupBy("signature").agg(F.min(KEY).alias("least_id"), F.max(KEY).alias("greatest_id"))
-    asked = _signatures(having_key(wanted, offered, "block"))
-    hits = skew_join(reusable(asked), reusable(known), on="signature", unique=True)
-    best = (
-        hits.unionByName(newcomers.withColumn("rule_no", F.lit(len(RULES))), allowMissingColumns=True)
-        .groupBy(STUDENT_COLUMNS)
-        .agg(
-            F.min("rule_no").alias("rule_no"),
-            F.min(F.struct("rule_no", "least_id"))["least_id"].alias("least_id"),
-            F.max(F.struct(-F.col("rule_no"), "greatest_id"))["greatest_id"].alias("greatest_id"),
-        )
-    )
-    single = F.col("least_id") == F.col("greatest_id")
-    return best.select(
-        *STUDENT_COLUMNS,
-        F.when(single, "matched").when(~single, "ambiguous").otherwise("new").alias("status"),
-        F.when(single, F.col("least_id")).alias("matched_st_id"),
-        F.get(F.lit(RULES), "rule_no").alias("rule"),
-    )
+    unknown = lacking_key(delta.select(STUDENT_COLUMNS), students, KEY).distinct()
+    newcomers = materialize(_with_parts(unknown).withColumn("row_no", F.monotonically_increasing_id()))
+    known = _with_parts(students.select(STUDENT_COLUMNS).where(F.trim(KEY) != ""))
+
+    exact_clues = materialize(_exact_clues(newcomers, F.col("row_no")))
+    exact = materialize(_candidates(exact_clues, having_key(_exact_clues(known, _student()), exact_clues, "signature")))
+    # Spelling out the slips multiplies rows, so it is done only for the rest, and for clues that both sides have.
+    unmatched = newcomers.join(exact, "row_no", "left_anti")
+    wanted = materialize(_typo_clues(unmatched, F.col("row_no"), length_errors=(-1, 0, 1)))
+    offered = materialize(having_key(_typo_clues(known, _student()), wanted, "block"))
+    similar = _candidates(reusable(_spelled_out(having_key(wanted, offered, "block"))), _spelled_out(offered))
+
+    found = materialize(newcomers.join(exact.union(similar), "row_no", "left"))
+    return _decide(found.join(_rare_names(found, known, max(1, students.count())), "row_no", "left"))
 
 
 def merge_matched(students: DataFrame, delta: DataFrame) -> DataFrame:
-    """Upsert a delta whose matched rows take the ids found for them; ``sent_st_id`` keeps the id as sent."""
+    """Upsert a delta whose matched rows take the ids found for them; ``sent_st_id`` keeps the id as sent.
+
+    Rows that are to be reviewed or in conflict are added under their own id, and replace nobody.
+    """
     row = F.struct(*STUDENT_COLUMNS).alias("row")
-    found = materialize(match_newcomers(students, delta).where(filled("matched_st_id")).select(row, "matched_st_id"))
+    found = match_newcomers(students, delta).where(filled("matched_st_id")).select(row, "matched_st_id")
     joined = skew_join(delta.select("*", row), found, on="row", how="left", unique=True)
     renamed = joined.withColumns({KEY: F.coalesce("matched_st_id", KEY), "sent_st_id": F.col(KEY)})
     return upsert(students, reusable(renamed.drop("row", "matched_st_id")), KEY)
 
 
-def _clues(rows: DataFrame, length_errors: Sequence[int] = (0,)) -> DataFrame:
-    """Per row and rule that applies, the text that must be ``exact`` and the one that may be mis``typed``.
-
-    ``block`` is a hash of the former, by which clues sort and join much faster.
-    """
+def _with_parts(rows: DataFrame) -> DataFrame:
+    """Add the clean ``id`` and the folded ``family``, ``given`` and ``whole`` name; an empty id or whole is null."""
     before_comma = F.substring_index("name", ",", 1)
-    parts = {
-        "id": clean_id(F.col(KEY)),
-        "family": folded(before_comma),
-        "given": folded(F.substr("name", F.length(before_comma) + 2)),
-    }
-    people = materialize(rows.withColumns(parts)).withColumn("whole", F.concat("family", "given"))
-    st_id, name = F.nullif("id", F.lit("")), F.nullif("whole", F.lit(""))
-    department = F.concat(F.lit(":"), "department_name")
+    parts = F.struct(
+        F.nullif(clean_id(F.col(KEY)), F.lit("")).alias("id"),
+        folded(before_comma).alias("family"),
+        folded(F.substr("name", F.length(before_comma) + 2)).alias("given"),
+    )
+    # As a generator the folding runs once per row; a plain column is evaluated again by each filter.
+    parted = rows.select("*", F.inline(F.array(parts)))
+    return parted.withColumn("whole", F.nullif(F.concat("family", "given"), F.lit("")))
+
+
+def _student() -> Column:
+    return F.struct(KEY, "id", "family", "given")
+
 
-    def clue(rule: str, *exact: Column, typed: Column | None = None) -> list[Column]:
+def _exact_clues(people: DataFrame, who: Column) -> DataFrame:
+    def clue(rule: str, *texts: Column) -> Column:
         rule_no = RULES.index(rule)
-        return [
-            F.lit(rule_no).alias("rule_no"),
-            F.concat(F.lit(f"{rule_no}:"), *exact).alias("exact"),
-            F.lit(typed).cast("string").alias("typed"),
-        ]
-
-    of_whole_name = [
-        clue("same_clean_id", st_id),
-        clue("same_name_same_department", name, department),
+        return F.struct(F.lit(rule_no).alias("rule_no"), F.concat(F.lit(f"{rule_no}:"), *texts).alias("signature"))
+
+    department = F.concat(F.lit(":"), "department_name")
+    clues = F.array(
+        clue("same_clean_id", F.col("id")),
+        clue("same_name_same_department", F.col("whole"), department),
         clue("same_name_same_department", F.nullif(F.concat("given", "family"), F.lit("")), department),
-        clue("same_name_similar_id", name, typed=st_id),
-    ]
-    of_piece = clue("similar_name_same_department", F.col("rest"), department, typed=F.col("piece"))
-    return (
-        people.select(*STUDENT_COLUMNS, F.inline(F.array(*map(F.struct, of_whole_name))))
-        .union(with_typo_pieces(people, "whole", length_errors).select(*STUDENT_COLUMNS, *of_piece))
-        .where(filled("exact"))
-        .withColumn("block", F.xxhash64("exact"))
+    )
+    return people.select(who.alias("who"), F.inline(clues)).where(filled("signature"))
+
+
+def _typo_clues(people: DataFrame, who: Column, length_errors: Sequence[int] = (0,)) -> DataFrame:
+    """Per rule, each ``piece`` that may be mistyped, a digest of what must be ``exact``, and its short ``block``."""
+
+    def clue(rule: str, exact: str, typed: str) -> Column:
+        rule_no = F.lit(RULES.index(rule)).alias("rule_no")
+        return F.struct(rule_no, F.md5(exact).alias("exact"), F.col(typed).alias("typed"))
+
+    clues = F.array(
+        clue("same_name_similar_id", exact="whole", typed="id"),
+        clue("similar_name_same_department", exact="department_name", typed="whole"),
+    )
+    applying = people.select(who.alias("who"), F.inline(clues)).where(filled("exact", "typed"))
+    exact = F.concat_ws(":", "rule_no", "exact", "rest")
+    pieces = with_typo_pieces(applying, "typed", length_errors)
+    return pieces.select("who", "rule_no", "piece", exact.alias("exact"), F.xxhash64(exact).alias("block"))
+
+
+def _spelled_out(clues: DataFrame) -> DataFrame:
+    return with_typo_patterns(clues, "piece").select("who", "rule_no", F.concat("pattern", "exact").alias("signature"))
+
+
+def _candidates(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    """Per asking row, the strongest rule that finds anybody, a ``candidate``, and whether that is the only one."""
+    holders = offered.groupBy("signature").agg(F.min("who").alias("least"), F.max(f"who.{KEY}").alias("greatest_id"))
+    hits = skew_join(asked, reusable(holders), on="signature", unique=True)
+    least = F.min(F.struct("rule_no", "least"))["least"]
+    greatest_id = F.max(F.struct(-F.col("rule_no"), "greatest_id"))["greatest_id"]
+    return hits.groupBy(F.col("who").alias("row_no")).agg(
+        F.min("rule_no").alias("rule_no"), least.alias("candidate"), (least[KEY] == greatest_id).alias("is_single")
     )
 
 
-def _signatures(clues: DataFrame) -> DataFrame:
-    signed = with_typo_patterns(clues, "typed").withColumn("signature", F.concat_ws("\n", "pattern", "exact"))
-    return signed.drop("block", "exact", "typed", "pattern")
+def _rare_names(found: DataFrame, known: DataFrame, table_rows: int) -> DataFrame:
+    """For each row with a single candidate, whether that student's name ``is_rare`` in the department.
+
+    Family and given names are taken to combine freely. Each is as likely as it is frequent among the
+    other students, and one that nobody else has is the less likely the longer it is.
+    """
+
+    def traits(family: str, given: str) -> Column:
+        return F.posexplode(F.array("department_name", family, given)).alias("kind", "text")
+
+    trait = F.xxhash64("kind", "text").alias("trait")
+    asked = found.where("is_single").select("row_no", traits("candidate.family", "candidate.given"))
+    asked = materialize(asked.select("row_no", "kind", F.length("text").alias("letters"), trait))
+    held = having_key(known.select(KEY, traits("family", "given")).select(KEY, trait), asked, "trait")
+    counted = skew_join(asked, reusable(held.distinct().groupBy("trait").count()), on="trait", unique=True)
+    share = (F.col("count") - 1) / table_rows + F.least(F.lit(1 / table_rows), F.pow(0.5, "letters"))
+    namesakes = F.product(F.when(F.col("kind") == 0, F.col("count")).otherwise(share))
+    return counted.groupBy("row_no").agg((namesakes <= MOST_EXPECTED_NAMESAKES).alias("is_rare"))
+
+
+def _decide(found: DataFrame) -> DataFrame:
+    def tolerates_slip(part: str) -> Column:
+        stored = F.col("candidate")[part]
+        return (stored == F.col(part)) | (F.length(stored) >= LEAST_LETTERS_FOR_SLIP)
+
+    rule, candidate = F.get(F.lit(RULES), "rule_no"), F.when(F.col("is_single"), F.col("candidate")[KEY])
+    spelled_safely = (rule != "similar_name_same_department") | (tolerates_slip("family") & tolerates_slip("given"))
+    is_sure = one_slip_apart(F.col("id"), F.col("candidate.id")) | (F.col("is_rare") & spelled_safely)
+    judged = materialize(
+        found.select(
+            *STUDENT_COLUMNS,
+            F.when(is_sure, candidate).alias("sure_id"),
+            candidate.alias("candidate_st_id"),
+            rule.alias("rule"),
+        )
+    )
+    final_id = F.coalesce("sure_id", KEY)
+    sent_ids = judged.where(F.trim(KEY) != "").groupBy(KEY).agg((F.min(final_id) != F.max(final_id)).alias("is_split"))
+    status = (
+        F.when(F.col("rule").isNull(), "new")
+        .when(F.col("candidate_st_id").isNull(), "ambiguous")
+        .when(F.col("sure_id").isNull(), "review")
+        .when(F.col("is_split"), "conflict")
+        .otherwise("matched")
+    )
+    decided = skew_join(judged, sent_ids.where("is_split"), on=KEY, how="left", unique=True)
+    decided = decided.withColumn("status", status)
+    matched = F.when(F.col("status") == "matched", F.col("sure_id")).alias("matched_st_id")
+    return decided.select(*STUDENT_COLUMNS, "status", matched, "candidate_st_id", "rule")

@@ -6,11 +6,11 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tablewright.operators.typos import with_typo_patterns
+from tablewright.operators.typos import one_slip_apart, with_typo_patterns
 from tablewright.plans import student_feed, student_feed_sql
 from tablewright.runtime.session import local_frame
 from tablewright.sources.dataset import SCHEMAS, read_table
-from tablewright.students.identity import match_newcomers
+from tablewright.students.identity import match_newcomers, merge_matched
 from tests import brute_force
 from tests.support import assert_rows, rows_of
 
@@ -29,6 +29,9 @@ def test_words_share_a_pattern_exactly_if_they_are_one_slip_apart(spark):
     for word in words:
         alike = {other for other in words if set(patterns[word]) & set(patterns[other])}
         assert alike == set(slips(word)) & set(words)
+    pairs = local_frame(spark, itertools.product(words, words), "a string, b string")
+    expected = [(word, other) for word in words for other in set(slips(word)) & set(words)]
+    assert_rows(pairs.where(one_slip_apart(F.col("a"), F.col("b"))), expected)
 
 
 def test_one_slip_anywhere_in_a_name_is_forgiven_but_two_are_not(spark):
@@ -37,15 +40,19 @@ def test_one_slip_anywhere_in_a_name_is_forgiven_but_two_are_not(spark):
     spellings = {twice for once in near for twice in slips(once)}
     students = local_frame(spark, [("known", name, "Art")], SCHEMAS["students"])
     delta = local_frame(spark, [(None, spelling, "Art") for spelling in spellings], SCHEMAS["students"])
-    assert_rows(match_newcomers(students, delta).where("status = 'matched'").select("name"), zip(near))
+    assert_rows(match_newcomers(students, delta).where("candidate_st_id = 'known'").select("name"), zip(near))
 
 
 def test_each_rule_and_its_limits(spark, at_any_size):
+    long = "".join(random.Random(0).choices("abcdefgh", k=1000))
     students = [
         ("st100", "Núñez, Ana", "Art"),
         ("st100", "Núñez, Ana", "Art"),
         ("st245", "O'Hara, Bo", "Law"),
         ("st300", None, "Law"),
+        ("st470", f"{long}, Ed", "Law"),
+        ("st580", "Lee, Jon", "Art"),
+        ("st690", "Okonkwo, Flo", "Law"),
         (None, "Nobody, Cy", "Art"),
         *((f"twin{number}", "Lee, Di", "Art") for number in range(300)),
     ]
@@ -55,7 +62,12 @@ def test_each_rule_and_its_limits(spark, at_any_size):
         ("x1", "ANA NUNEZ", "Art", "matched", "st100", "same_name_same_department"),
         (None, "Ohara, Bo", "Law", "matched", "st245", "same_name_same_department"),
         ("st254", "O'Hara, Bo", "Art", "matched", "st245", "same_name_similar_id"),
-        ("x2", "Nunes, Ana", "Art", "matched", "st100", "similar_name_same_department"),
+        ("st58", "Lee, Jon", "Art", "matched", "st580", "same_name_same_department"),
+        ("y0", f"{long[:500]}{long[501:]}, Ed", "Law", "matched", "st470", "similar_name_same_department"),
+        ("y1", "Lee, Jon", "Art", "review", "st580", "same_name_same_department"),
+        ("x2", "Nunes, Ana", "Art", "review", "st100", "similar_name_same_department"),
+        ("y2", "Okonkwo, Flo", "Law", "conflict", "st690", "same_name_same_department"),
+        ("y2", "Someone, Else", "Law", "new", None, None),
         ("x3", "Lee, Di", "Art", "ambiguous", None, "same_name_same_department"),
         ("x4", "Nunes, Ana", "Law", "new", None, None),
         ("x5", "Nunes, Ann", "Art", "new", None, None),
@@ -64,7 +76,31 @@ def test_each_rule_and_its_limits(spark, at_any_size):
     ]
     delta = [finding[:3] for finding in findings] * 2 + [("st100", "Renamed, Ana", "Art")]
     frames = (local_frame(spark, rows, SCHEMAS["students"]) for rows in (students, delta))
-    assert_rows(match_newcomers(*frames), findings)
+    expected = [(*row, status, who if status == "matched" else None, who, rule) for *row, status, who, rule in findings]
+    assert_rows(match_newcomers(*frames), expected)
+
+
+def test_a_newcomer_with_nearly_the_same_name_overwrites_nobody(spark):
+    known, newcomer = ("st100", "Lee, Jon", "Art"), ("st987", "Lee, Jan", "Art")
+    merged = merge_matched(*(local_frame(spark, [row], SCHEMAS["students"]) for row in (known, newcomer)))
+    assert_rows(merged, [(*known, None), (*newcomer, "st987")])
+
+
+def test_namesakes_are_hardly_ever_matched(spark):
+    rng = random.Random(4)
+
+    def names(count):
+        pool = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(3, 9))) for _ in range(count)]
+        return rng.choices(pool, [1 / rank for rank in range(1, count + 1)], k=9000)
+
+    full_names = map(", ".join, zip(names(9000), names(900)))
+    people = [(f"{rng.getrandbits(48):x}", name, rng.choice("ABCDEFGH")) for name in full_names]
+    strangers, known = people[:3000], people[3000:]
+    delta = strangers + [(f"again {st_id}", *rest) for st_id, *rest in known[:3000]]
+    found = match_newcomers(*(local_frame(spark, rows, SCHEMAS["students"]) for rows in (known, delta)))
+    outcomes = Counter(rows_of(found.selectExpr("status", "st_id = 'again ' || candidate_st_id")))
+    assert outcomes["review", False] > 100
+    assert outcomes["matched", True] > 700 and outcomes["matched", False] <= 0.01 * outcomes["matched", True]
 
 
 def test_mistyped_students_are_found_and_strangers_are_not(spark, sample_data):
@@ -83,7 +119,7 @@ def test_mistyped_students_are_found_and_strangers_are_not(spark, sample_data):
     is_stranger = F.col("st_id").isin([st_id for st_id, *_ in strangers])
     students = read_table(spark, sample_data.path, "students").where(~is_stranger)
     matches = match_newcomers(students, local_frame(spark, delta, SCHEMAS["students"]))
-    found = dict(rows_of(matches.select("st_id", "matched_st_id")))
+    found = dict(rows_of(matches.select("st_id", "candidate_st_id")))
     assert sum(found[f"new {st_id}"] == st_id for st_id, *_ in returning) >= 0.98 * len(returning)
     assert sum(found[f"new {st_id}"] is not None for st_id, *_ in strangers) <= 2
 
