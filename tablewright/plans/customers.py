@@ -10,6 +10,7 @@ from tablewright.customers.resolution import refresh_resolved, resolve_into_tabl
 from tablewright.customers.segments import audit_segment_codes, segment_labels
 from tablewright.customers.sources import CustomerSources
 from tablewright.plans.staging import Stage
+from tablewright.runtime.scratch import freeing_scratch
 from tablewright.sources.dataset import read_table
 from tablewright.warehouse.catalog import Warehouse, save_new_table
 from tablewright.warehouse.versions import VersionedTable
@@ -32,6 +33,7 @@ def customer_hierarchy_blank_fallback(spark: SparkSession, data_dir: str) -> Dat
     return resolve_profiles(_sources(spark, data_dir), segment_labels(_details(spark, data_dir)), skip_blanks=True)
 
 
+@freeing_scratch()
 def customer_hierarchy_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = REFRESH_CUTOFF) -> DataFrame:
     """Store the resolution as of ``cutoff``, then refresh the customers that later rows touch."""
     sources, labels = _sources(spark, data_dir), segment_labels(_details(spark, data_dir))
@@ -40,6 +42,7 @@ def customer_hierarchy_refresh(spark: SparkSession, data_dir: str, cutoff: datet
     return refresh_resolved(table, sources, labels, cutoff)
 
 
+@freeing_scratch()
 def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save one master row per customer."""
     rows = master.master_rows(_sources(spark, data_dir), _details(spark, data_dir))

@@ -1,5 +1,6 @@
 """Plans that reshape the nested change feed, merge it into the students table and report on it."""
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from tablewright.operators.merge import require_unique
 from tablewright.operators.nested import drop_arrays, flatten
 from tablewright.operators.sampling import sample_per_group
 from tablewright.plans.staging import Stage, read_departments, read_feed
+from tablewright.runtime.scratch import freeing_scratch
 from tablewright.runtime.sizes import spread
 from tablewright.sources.dataset import read_table
 from tablewright.students.courses import summarize_courses, write_child_tables
@@ -21,6 +23,8 @@ from tablewright.students.records import KEY, STUDENT_COLUMNS
 from tablewright.students.table_checks import duplicate_keys, estimate_overlap
 from tablewright.warehouse.catalog import Warehouse
 
+LOOKUP_TIME = datetime(2025, 3, 24, tzinfo=UTC)
+
 
 def student_changes_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the feed into plain columns, with a row per combination of array elements."""
@@ -32,6 +36,7 @@ def student_changes_drop_arrays(spark: SparkSession, data_dir: str) -> DataFrame
     return drop_arrays(_changes(spark, data_dir))
 
 
+@freeing_scratch()
 def student_child_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the feed as a parent table and one table per array, and read the courses back."""
     return write_child_tables(Warehouse.scratch(spark), _changes(spark, data_dir))["courses"]
@@ -54,6 +59,7 @@ def student_unchanged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return lacking_key(students, with_department_name(changes.select(KEY, "department"), departments), KEY)
 
 
+@freeing_scratch()
 def student_nested_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the students table merged with the feed and widened by its contact fields."""
     table = Stage(spark, data_dir).versioned("students")
@@ -61,6 +67,7 @@ def student_nested_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.publish(merged)
 
 
+@freeing_scratch()
 def student_upsert_keep_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the students table merged with every change, and mark what happened to each row."""
     table = Stage(spark, data_dir).versioned("students")
@@ -68,6 +75,7 @@ def student_upsert_keep_unknown(spark: SparkSession, data_dir: str) -> DataFrame
     return table.publish(merged)
 
 
+@freeing_scratch()
 def student_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each student's most recently edited row, after verifying that there is only one."""
     table = Stage(spark, data_dir).versioned("students")
@@ -84,6 +92,14 @@ def student_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.merge(feed_edits(changes.where(is_newest), departments))
 
 
+def student_state_as_of(spark: SparkSession, data_dir: str, time: datetime = LOOKUP_TIME) -> DataFrame:
+    """Store the type-2 history, and look up each student's state at a time."""
+    students, changes, departments = read_feed(spark, data_dir)
+    history = StudentHistory(Warehouse.scratch(spark))
+    history.merge(table_edits(students).union(feed_edits(changes, departments)))
+    return history.as_of(time)
+
+
 def department_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the moves from each department to each other one."""
     return count_transfers(_changes(spark, data_dir), read_departments(spark, data_dir))
@@ -110,6 +126,13 @@ def student_identity_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_newcomers(read_table(spark, data_dir, "students"), student_department_lookup(spark, data_dir))
 
 
+def student_returns_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match hand-keyed enrolments under unknown ids to returning students, also where the department is unknown."""
+    students, returns = read_table(spark, data_dir, "students"), read_table(spark, data_dir, "student_returns")
+    return match_newcomers(students, with_department_name(returns, read_departments(spark, data_dir), "left"))
+
+
+@freeing_scratch()
 def student_matched_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the students table merged with the feed, returning students under the ids they had."""
     table = Stage(spark, data_dir).versioned("students")

@@ -87,6 +87,11 @@ SELECT st_id, (row_number() OVER w)::INTEGER AS state_no, name, department_name,
        lead(changed_at) OVER w AS valid_to, lead(changed_at) OVER w IS NULL AS is_current
 FROM openings WINDOW w AS (PARTITION BY st_id ORDER BY changed_at NULLS FIRST)"""
 
+STUDENT_STATE_AS_OF = f"""
+SELECT * FROM ({STUDENT_HISTORY_SCD2})
+WHERE coalesce(epoch(valid_from) <= epoch(TIMESTAMP '2025-03-24'), true)
+  AND coalesce(epoch(valid_to) > epoch(TIMESTAMP '2025-03-24'), true)"""
+
 DEPARTMENT_TRANSFERS = f"""{WITH_ACCEPTED},
 steps AS (
     SELECT *, lag(department) OVER (PARTITION BY st_id ORDER BY changed_at, change_id) AS from_department

@@ -1,20 +1,36 @@
 """Plans that read XML and delimited files, and check them before a load."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.operators.stack import union_all
 from tablewright.plans.staging import Stage, read_departments, read_student_column_list
+from tablewright.runtime.scratch import freeing_scratch
+from tablewright.sources.column_list import read_column_list
 from tablewright.sources.dataset import read_table
 from tablewright.sources.xml_files import XmlArchive
 from tablewright.sources.xml_inference import flatten_records
+from tablewright.sources.xml_layouts import load_by_column_lists
+from tablewright.students.checked_load import CheckedLoad
 from tablewright.students.departments import department_table
+from tablewright.students.export import export_roster
 from tablewright.students.feed_checks import audit_deliveries, check_drift, infer_fields, rejected_records
 from tablewright.students.loads import ROSTER_BATCH
 from tablewright.students.records import ROW_TAG, scan_students, student_rows
 from tablewright.students.table_checks import compare_with_roster
 from tablewright.warehouse.catalog import save_new_table
 
+STUDENT_CHECKS = "suite/student_keys.sql"
+
+# Column lists for deliveries with more fields than the usual three, and the columns that all lists give together.
+WIDER_COLUMN_LISTS = ("st_id,study_mode,department,name", "st_id,average_mark,credit_points,department,name")
+LISTED_COLUMNS = """
+    file_name string, record_no int, st_id string, study_mode string, average_mark string,
+    credit_points string, name string, department_pos int, department string"""
+
 
 def student_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the full XML roster into a students table, with department names for codes."""
@@ -42,10 +58,37 @@ def student_rebuild_with_restart(spark: SparkSession, data_dir: str) -> DataFram
     return loader.rebuild(roster, deliveries)
 
 
+def student_checked_load(spark: SparkSession, data_dir: str, limit: float = 2) -> DataFrame:
+    """Merge and check each delivery, and hold it back if a test fails over ``limit`` times as often as at first."""
+    stage = Stage(spark, data_dir)
+    stage.register("students")
+    (checks,) = stage.sql_files(F.col("file_path") == STUDENT_CHECKS)
+    return CheckedLoad(stage.student_loader(), checks, limit).run(stage.deliveries())
+
+
+def student_xml_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the students table as XML roster files, and read them back."""
+    stage = Stage(spark, data_dir)
+    stage.register("students")
+    folder = stage.warehouse.path("roster")
+    return export_roster(stage.warehouse, "students", read_departments(spark, data_dir), folder, "unwritable_students")
+
+
+def xml_column_list_load(
+    spark: SparkSession, data_dir: str, wider_lists: Sequence[str] = WIDER_COLUMN_LISTS
+) -> DataFrame:
+    """Save the deliveries as one flat table, each file's fields named by the column list of their number."""
+    stage = Stage(spark, data_dir)
+    wider_files = (stage.text_file(f"columns/wider_{number}.txt", text) for number, text in enumerate(wider_lists))
+    column_lists = [read_column_list(spark, path) for path in (stage.column_list_file(), *wider_files)]
+    flat = load_by_column_lists(stage.deliveries(), ROW_TAG, column_lists, stage.warehouse, "listed_deliveries")
+    return flat.to(StructType.fromDDL(LISTED_COLUMNS))
+
+
 def student_xml_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the roster's files into typed rows, marking malformed records."""
     rows = scan_students(Stage(spark, data_dir).roster().records(ROW_TAG))
-    return rows.withColumns({"file_name": F.url_decode("file_name"), "record_no": F.col("record_no").cast("int")})
+    return rows.withColumn("record_no", F.col("record_no").cast("int"))
 
 
 def department_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +118,7 @@ def student_xml_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_drift(read_table(spark, data_dir, "student_deltas"), read_student_column_list(spark, data_dir))
 
 
+@freeing_scratch()
 def student_delta_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save what a load would drop, raw text included, and list it with its place and reason."""
     rejected = rejected_records(_delta_records(spark, data_dir), read_departments(spark, data_dir))

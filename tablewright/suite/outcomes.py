@@ -15,10 +15,14 @@ CASE = "test_case_id"
 RUN = [CASE, "run_time"]
 
 
+def row_failed() -> Column:
+    """Whether a result row's expected and actual results differ, or one is missing."""
+    return F.coalesce(F.col("expected_result") != F.col("test_result"), F.lit(True))
+
+
 def row_outcomes(results: DataFrame) -> DataFrame:
-    """The run of each result row, and whether the row ``failed``: its results differ or one is missing."""
-    passed = F.coalesce(F.col("expected_result") == F.col("test_result"), F.lit(False))
-    return results.where(filled(*RUN)).select(*RUN, (~passed).alias("failed"))
+    """The run of each result row, and whether the row ``failed``."""
+    return results.where(filled(*RUN)).select(*RUN, row_failed().alias("failed"))
 
 
 def merge_outcomes(outcomes: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import pytest
 
+from tablewright.customers.resolution import refresh_resolved, resolve_profiles
+from tablewright.customers.segments import segment_labels
+from tablewright.customers.sources import CustomerSources
 from tablewright.plans import (
     customers,
     customers_sql,
@@ -18,6 +21,8 @@ from tablewright.plans import (
     suite_runs,
     suite_runs_sql,
 )
+from tablewright.sources.dataset import read_table
+from tablewright.warehouse.versions import VersionedTable
 from tests.support import assert_matches_sql
 
 MODULES = {
@@ -40,3 +45,13 @@ PLANS = [
 @pytest.mark.parametrize(("plan", "sql"), PLANS)
 def test_plan_matches_its_sql(spark, data, plan, sql):
     assert_matches_sql(plan(spark, data.path), data, sql)
+
+
+def test_refreshing_twice_changes_nothing(spark, warehouse, awkward_data):
+    names = "business_profiles", "legal_entities", "named_accounts", "hierarchy_details"
+    *tables, details = (read_table(spark, awkward_data.path, name) for name in names)
+    sources, labels, table = CustomerSources(*tables), segment_labels(details), VersionedTable(warehouse, "resolved")
+    table.publish(resolve_profiles(sources.loaded_before(customers.REFRESH_CUTOFF), labels))
+    for _ in range(2):
+        refreshed = refresh_resolved(table, sources, labels, customers.REFRESH_CUTOFF)
+    assert_matches_sql(refreshed, awkward_data, customers_sql.CUSTOMER_HIERARCHY_REFRESH)

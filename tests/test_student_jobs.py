@@ -1,19 +1,27 @@
 """What the student jobs promise beyond their rows: reruns, restarts and the order of arrival."""
 
 from dataclasses import replace
+from xml.etree import ElementTree
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright.plans import student_feed_sql, student_versions_sql
 from tablewright.plans.staging import read_feed
+from tablewright.runtime.session import local_frame
+from tablewright.sources.dataset import SCHEMAS
+from tablewright.sources.sql_files import SqlFile
 from tablewright.sources.xml_files import XmlFolder
-from tablewright.students.deliveries import publish_deliveries, withdraw_delivery
+from tablewright.sources.xml_layouts import load_by_column_lists
+from tablewright.students.checked_load import CheckedLoad
+from tablewright.students.deliveries import publish_deliveries, retain_versions, withdraw_delivery
+from tablewright.students.export import export_roster
+from tablewright.students.feed_checks import rejected_records
 from tablewright.students.history import StudentHistory, feed_edits, table_edits
 from tablewright.students.loads import StudentLoader
 from tablewright.students.merges import merge_latest
 from tablewright.warehouse.versions import VersionedTable
-from tests.support import assert_matches_sql, assert_rows, stop_at_call, student_xml, write_files
+from tests.support import assert_matches_sql, assert_rows, day, rows_of, stop_at_call, student_xml, write_files
 
 
 @pytest.fixture
@@ -87,6 +95,74 @@ def test_a_withdrawal_survives_a_stop_and_leaves_withdrawn_versions_readable(spa
     assert not table.read(withdrawn).where("batch_no = 3").isEmpty()
 
 
+def test_withdrawn_batches_never_come_back(spark, warehouse):
+    schema = "st_id string, name string, department bigint, batch_no int"
+    changes = local_frame(spark, [(f"s{batch_no}", None, 1, batch_no) for batch_no in (1, 2, 3, 4)], schema)
+    departments = local_frame(spark, [(1, "Maths")], "id int, name string")
+    VersionedTable(warehouse, "students").publish(local_frame(spark, [], SCHEMAS["students"]))
+    publish_deliveries(VersionedTable(warehouse, "students"), changes.where("batch_no < 4"), departments)
+    for batch_no in (3, 2):
+        withdraw_delivery(VersionedTable(warehouse, "students"), batch_no, changes.where("batch_no < 4"), departments)
+    table = VersionedTable(warehouse, "students")
+    assert_rows(publish_deliveries(table, changes, departments).select("batch_no"), [(1,), (4,)])
+    left = retain_versions(table, keep=1).select("left_to_remove").dropna()
+    assert_rows(left, [(version.path,) for version in table.versions[:-1]])
+
+
+@pytest.mark.parametrize("stop", [(CheckedLoad, "_decide", 3), (VersionedTable, "switch", 1)])
+def test_a_held_delivery_is_never_shown_and_a_stopped_checked_load_resumes(loader, xml, stop):
+    no_art = "SELECT 'art', '', 1, 'Maths', department_name, now() FROM students WHERE st_id = 'b'"
+    checks = SqlFile("checks.sql", (no_art,))
+    roster = rows_of(loader.initial_load(xml("roster")))
+    with stop_at_call(*stop):
+        CheckedLoad(loader, checks).run(xml("inbox"))
+    assert_rows(loader.open_table().read(), roster)
+    load = CheckedLoad(loader, checks)
+    assert_rows(load.run(xml("inbox")), [(2, "art", 1, 0, 3, False, 3), (10, "art", 0, 0, 4, True, 4)])
+    assert_rows(loader.open_table().read(), [*roster, ("d", "D", "Art")])
+    assert_rows(load.candidate(2).where("department_name = 'Art'").select("st_id"), zip("ab"))
+    assert [version.batch for version in loader.open_table().versions] == [None, 2, 10]
+
+
+def test_an_export_keeps_every_character_or_sets_the_row_aside(spark, warehouse, tmp_path):
+    awkward = " a\tb\r\nc\r\x85 <&amp;>\"'</student>]]> e\u0301\N{GRINNING FACE} "
+    sound = [(awkward, awkward, "Art"), ("", "", "art"), (None, None, None), *[("same", "Same", "Art")] * 90]
+    unwritable = [("bell\x07", "B", "Art"), ("c", "\uFFFF", None)]
+    VersionedTable(warehouse, "students").publish(local_frame(spark, sound + unwritable, SCHEMAS["students"]))
+    departments = local_frame(spark, [(7, "Art"), (2, "Art"), (3, None), (None, "art")], "id int, name string")
+    written = export_roster(warehouse, "students", departments, str(tmp_path), "aside", file_bytes=2000)
+    assert_rows(written, [(st_id, name, 2 if department == "Art" else None) for st_id, name, department in sound])
+    assert_rows(spark.table(warehouse.table_name("aside")), unwritable)
+    records = [len(ElementTree.parse(file).getroot()) for file in tmp_path.rglob("*.xml")]
+    assert sum(records) == len(sound) and max(records) < 50
+    with pytest.raises(ValueError, match="not empty"):
+        export_roster(warehouse, "students", departments, str(tmp_path), "again")
+
+
+def test_files_of_one_name_keep_their_own_layouts_and_misfits_are_reported(spark, warehouse, tmp_path):
+    files = {"a/f.xml": '<r k="1"><z>2</z></r>', "b/f.xml": "<r><x.y>3</x.y><w>4</w><w>5</w></r>"}
+    folder = XmlFolder(spark, write_files(tmp_path, {**files, "g.xml": "<r><v/></r>"}))
+    flat = load_by_column_lists(folder, "r", [["first", "second"], ["not", "used"]], warehouse, "flat")
+    assert_rows(flat.select("first", "second"), [("1", "2"), ("4", "3"), ("5", "3")])
+    assert_rows(spark.table(warehouse.table_name("flat_unfit_files")).drop("file_path"), [("g.xml", ["v"])])
+
+
+def test_rejected_records_keep_their_raw_text(spark):
+    # Both records are faulty on purpose.
+    texts = ["<student>a & b</student>", "<student><department> 9 </department></student>"]
+    rejected = rejected_records(local_frame(spark, zip(texts), "record string"), local_frame(spark, [], "id int"))
+    assert_rows(rejected.select("record", "reason"), zip(texts, ["malformed", "unknown_department"]))
+
+
+def test_a_change_counts_from_its_own_instant_even_if_it_came_late(spark, warehouse):
+    history = StudentHistory(warehouse)
+    schema = f"{SCHEMAS['students']}, changed_at timestamp, change_id bigint"
+    for edits in ([("a", "A", "Art", day(1), 1), ("a", "A", "Art", day(5), 2)], [("a", "A", "Law", day(3), 3)]):
+        history.merge(local_frame(spark, edits, schema))
+    states = [rows_of(history.as_of(day(number)).select("state_no", "department_name")) for number in (0, 1, 3, 4, 5)]
+    assert states == [[], [(1, "Art")], [(2, "Law")], [(2, "Law")], [(3, "Art")]]
+
+
 def test_the_history_does_not_depend_on_how_batches_arrive(spark, warehouse, awkward_data):
     students, changes, departments = read_feed(spark, awkward_data.path)
     history = StudentHistory(warehouse)

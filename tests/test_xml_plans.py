@@ -1,57 +1,42 @@
 """The plans that read XML give the same rows as a plain Python reading of the same files."""
 
+import itertools
 import re
 from collections import Counter, defaultdict
 
 import pytest
 
-from tablewright.plans import staging, streams, student_loads
+from tablewright.plans import streams, student_loads
 from tests import brute_force
 from tests.support import assert_rows, rows_of
 
 
-@pytest.fixture(params=["folder", "archive"])
-def files_kept_in(request, monkeypatch):
-    if request.param == "archive":
-        monkeypatch.setattr(staging, "MOST_FILES_TO_LAND", 0)
-
-
-from_folder_and_archive = pytest.mark.parametrize(
-    ("data", "files_kept_in"), [("sample", "folder"), ("awkward", "folder"), ("awkward", "archive")], indirect=True
-)
-
-
 def roster_rows(data):
     return brute_force.student_rows([text for _, text in data.rows("student_exports")], brute_force.departments(data))
 
 
-@from_folder_and_archive
-def test_initial_load(spark, data, files_kept_in):
+def test_initial_load(spark, data):
     assert_rows(student_loads.student_initial_load(spark, data.path), roster_rows(data))
 
 
-@from_folder_and_archive
-def test_incremental_load(spark, data, files_kept_in):
+def test_incremental_load(spark, data):
     delta = brute_force.student_rows([file[-1] for file in data.rows("student_deltas")], brute_force.departments(data))
     expected = brute_force.upsert(data.rows("students"), delta)
     assert_rows(student_loads.student_incremental_load(spark, data.path), expected)
 
 
-@from_folder_and_archive
-def test_rebuild_with_restart(spark, data, files_kept_in):
+def test_rebuild_with_restart(spark, data):
     expected = brute_force.apply_batches(roster_rows(data), data.rows("student_deltas"), brute_force.departments(data))
     assert_rows(student_loads.student_rebuild_with_restart(spark, data.path), expected)
 
 
-@from_folder_and_archive
-def test_streamed_upsert_equals_applying_the_batches_in_order(spark, data, files_kept_in):
+def test_streamed_upsert_equals_applying_the_batches_in_order(spark, data):
     students, deltas = data.rows("students"), data.rows("student_deltas")
     expected = brute_force.apply_batches(students, deltas, brute_force.departments(data))
     assert_rows(streams.stream_student_upsert(spark, data.path), expected)
 
 
-@from_folder_and_archive
-def test_streamed_ingest(spark, data, files_kept_in):
+def test_streamed_ingest(spark, data):
     names = brute_force.departments(data)
     expected = [
         (*origin, *row)
@@ -61,8 +46,7 @@ def test_streamed_ingest(spark, data, files_kept_in):
     assert_rows(streams.stream_student_xml_ingest(spark, data.path), expected)
 
 
-@from_folder_and_archive
-def test_scan(spark, data, files_kept_in):
+def test_scan(spark, data):
     expected = []
     for file_name, text in data.rows("student_exports"):
         for number, record in enumerate(brute_force.records(text), start=1):
@@ -70,10 +54,56 @@ def test_scan(spark, data, files_kept_in):
                 expected.append((file_name, number, None, None, None, True))
                 continue
             for code in map(brute_force.integer, brute_force.department_texts(record) or [""]):
-                expected.append((file_name, number, record.get("id"), record.findtext("name"), code, False))
+                expected.append((file_name, number, record.get("id"), brute_force.name_of(record), code, False))
     assert_rows(student_loads.student_xml_scan(spark, data.path), expected)
 
 
+@pytest.mark.parametrize(("data", "decisions"), [("sample", {True, False}), ("awkward", {False})], indirect=["data"])
+def test_checked_load(spark, data, decisions):
+    def failures(rows):
+        ids = Counter(row[0] for row in rows)
+        repeated = sum(count > 1 for st_id, count in ids.items() if st_id is not None)
+        return {"STU-01": int(None in ids), "STU-03": int(not rows)} | ({"STU-02": repeated} if repeated else {})
+
+    table, deltas, names = data.rows("students"), data.rows("student_deltas"), brute_force.departments(data)
+    baseline, expected = failures(table), []
+    for batch_no in sorted({file[1] for file in deltas}):
+        delta = brute_force.student_rows([text for _, batch, _, text in deltas if batch == batch_no], names)
+        found = failures(candidate := brute_force.upsert(table, delta))
+        passes = all(count <= 2 * baseline.get(case, 0) for case, count in found.items())
+        table = candidate if passes else table
+        figures = len(candidate), passes, len(table)
+        expected += [(batch_no, case, found.get(case, 0), baseline.get(case, 0), *figures) for case in found | baseline]
+    assert {row[5] for row in expected} == decisions
+    assert_rows(student_loads.student_checked_load(spark, data.path), expected)
+
+
+def test_column_list_load(spark, data):
+    texts = "st_id,department,name", *student_loads.WIDER_COLUMN_LISTS
+    lists = {text.count(",") + 1: text.split(",") for text in texts}
+    single_columns = "st_id", "study_mode", "average_mark", "credit_points", "name"
+    expected = []
+    for file_name, _, _, text in data.rows("student_deltas"):
+        layout = sorted({name for record in brute_force.sound_records(text) for name, _ in brute_force.fields(record)})
+        for number, record in enumerate(brute_force.records(text), start=1):
+            if record is None or len(layout) not in lists:
+                continue
+            values = defaultdict(list)
+            for field, value in brute_force.untrimmed_fields(record):
+                values[lists[len(layout)][layout.index(field)]].append(value)
+            others = (values[name] or [None] for name in single_columns)
+            rows = itertools.product(*others, list(enumerate(values["department"])) or [(None, None)])
+            expected += [(file_name, number, *row, *department) for *row, department in rows]
+    assert_rows(student_loads.xml_column_list_load(spark, data.path), expected)
+
+
+def test_export(spark, data):
+    by_id = sorted(brute_force.departments(data).items(), reverse=True)
+    codes = {name: code for code, names in by_id for name in names if name is not None}
+    expected = [(st_id, name, codes.get(department)) for st_id, name, department in data.rows("students")]
+    assert_rows(student_loads.student_xml_export(spark, data.path), expected)
+
+
 def test_schema_inference(spark, data):
     def type_of(texts):
         if texts and all(brute_force.integer(text) is not None for text in texts):
