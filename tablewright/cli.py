@@ -4,6 +4,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +21,18 @@ from tablewright.plans import (
     suite_runs,
 )
 from tablewright.runtime.session import build_session
+from tablewright.sources.column_list import read_column_list
 from tablewright.sources.inbox import stream_deliveries
 from tablewright.sources.sql_files import read_sql_files
 from tablewright.sources.xml_files import XmlFolder
 from tablewright.sources.xml_inference import flatten_records
-from tablewright.streaming.control import finish, for_streams
+from tablewright.sources.xml_layouts import load_by_column_lists
+from tablewright.streaming.control import VERSIONS_KEPT, finish, for_streams
 from tablewright.streaming.students import ingest_deliveries, upsert_deliveries
+from tablewright.students.checked_load import CheckedLoad
 from tablewright.students.departments import department_table
+from tablewright.students.export import export_roster
+from tablewright.students.history import StudentHistory
 from tablewright.students.loads import StudentLoader
 from tablewright.suite.named import run_named_files, value_list
 from tablewright.suite.runner import append_suite, run_suite
@@ -48,6 +55,14 @@ PLANS = {
 }
 
 
+class FaultsFound(Exception):
+    """A command ran to its end, but its result has to be looked into."""
+
+    def __init__(self, message: str, result: DataFrame) -> None:
+        super().__init__(message)
+        self.result = result
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and print the first rows of its result; return the exit status."""
     args = _parser().parse_args(argv)
@@ -57,6 +72,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session(f"tablewright {args.command}", settings | dict(args.conf))
     try:
         args.run(_open_warehouse(spark, args), args).show(args.rows, truncate=False)
+    except FaultsFound as faults:
+        faults.result.show(args.rows, truncate=False)
+        logger.error("%s", faults)
+        return 1
     except (ValueError, FileNotFoundError, StatementError, PySparkException) as error:
         logger.error("%s", error_text(error))
         return 1
@@ -79,12 +98,30 @@ def rebuild(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return _loader(warehouse, args).rebuild(roster, deliveries)
 
 
+def checked_load(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Merge each delivery, and publish it only if SQL checks on the result allow."""
+    (checks,) = read_sql_files(warehouse.spark, [args.checks])
+    return CheckedLoad(_loader(warehouse, args), checks, args.limit).run(XmlFolder(warehouse.spark, args.inbox))
+
+
+def export(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Write the students table as XML roster files."""
+    departments = department_table(warehouse, args.departments, args.department_table)
+    _recover(warehouse, args.students)
+    return export_roster(warehouse, args.students, departments, args.xml, args.quarantine)
+
+
+def state_as_of(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Look up each student's name and department at a time in the stored history."""
+    return StudentHistory(warehouse, args.states).as_of(args.time)
+
+
 def stream_students(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Append or merge XML deliveries as they land, resuming where the last run ended."""
     warehouse = for_streams(warehouse)
     files = stream_deliveries(warehouse.spark, args.inbox)
     departments = department_table(warehouse, args.departments, args.department_table)
-    start = upsert_deliveries if args.merge else ingest_deliveries
+    start = partial(upsert_deliveries, keep=args.keep) if args.merge else ingest_deliveries
     finish(start(files, departments, warehouse, args.students, args.interval))
     return warehouse.spark.table(warehouse.table_name(args.students))
 
@@ -92,7 +129,15 @@ def stream_students(warehouse: Warehouse, args: Arguments) -> DataFrame:
 def flat_load(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Save XML files of unknown shape as a new, flat table."""
     records = XmlFolder(warehouse.spark, args.xml).records(args.row_tag)
-    return save_new_table(flatten_records(records, args.row_tag), args.target)
+    column_list = read_column_list(warehouse.spark, args.column_list) if args.column_list else None
+    return save_new_table(flatten_records(records, args.row_tag, column_list), args.target)
+
+
+def column_list_load(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Save XML files of differing layouts as a new, flat table, naming each file's fields by position."""
+    column_lists = [read_column_list(warehouse.spark, path) for path in args.column_lists]
+    files = XmlFolder(warehouse.spark, args.xml)
+    return load_by_column_lists(files, args.row_tag, column_lists, warehouse, args.target)
 
 
 def resolve_customers(warehouse: Warehouse, args: Arguments) -> DataFrame:
@@ -121,16 +166,21 @@ def suite_run(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 
 def suite_append(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    """Archive the last results and append those of every sound SQL check file."""
+    """Archive the last results and append those of every sound SQL check file; a faulty one gives status 1."""
     spark, tables = warehouse.spark, _suite_tables(warehouse, args)
-    append_suite(tables, read_sql_files(spark, args.sql), QuerySession(spark), args.run_id)
+    outcomes = append_suite(tables, read_sql_files(spark, args.sql), QuerySession(spark), args.run_id)
+    if faulty := [outcome.file_path for outcome in outcomes if outcome.error]:
+        raise FaultsFound(f"not appended: {', '.join(faulty)}", spark.table(tables.current))
     return spark.table(tables.current)
 
 
 def suite_validate(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    """Check the statements of SQL check files without running them."""
+    """Check the statements of SQL check files without running them; a faulty one gives status 1."""
     spark = warehouse.spark
-    return validate_files(spark, read_sql_files(spark, args.sql), QuerySession(spark))
+    report = validate_files(spark, read_sql_files(spark, args.sql), QuerySession(spark))
+    if count := (faulty := report.where("status <> 'ok'")).count():
+        raise FaultsFound(f"faulty statements: {count}", faulty)
+    return report
 
 
 def named_results(warehouse: Warehouse, args: Arguments) -> DataFrame:
@@ -148,7 +198,9 @@ def show(warehouse: Warehouse, args: Arguments) -> DataFrame:
     table = VersionedTable(warehouse, args.name)
     if args.version is not None:
         return table.read(table.version(args.version))
-    return table.read() if table.current else spark.read.parquet(warehouse.path(args.name))
+    if table.current:
+        return table.read()
+    return spark.read.parquet(warehouse.path(args.name), recursiveFileLookup=True)
 
 
 def switch_version(warehouse: Warehouse, args: Arguments) -> DataFrame:
@@ -175,6 +227,12 @@ def _open_warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return warehouse
 
 
+def _recover(warehouse: Warehouse, table: str) -> None:
+    """Register a table at its last version if the catalog, having no metastore, has forgotten it."""
+    if not warehouse.spark.catalog.tableExists(warehouse.table_name(table)):
+        VersionedTable(warehouse, table)
+
+
 def _loader(warehouse: Warehouse, args: Arguments) -> StudentLoader:
     return StudentLoader(warehouse, args.columns, args.departments, args.students, args.department_table)
 
@@ -185,6 +243,11 @@ def _suite_tables(warehouse: Warehouse, args: Arguments) -> SuiteTables:
     return tables
 
 
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -211,6 +274,14 @@ _OPTIONS = {
     "--department-table": {"default": "department", "help": "name of the department table"},
     "--merge": {"action": "store_true", "help": "replace students by id instead of appending"},
     "--interval": {"help": "keep running and look for files this often, such as '1 minute'"},
+    "--keep": {"type": int, "default": VERSIONS_KEPT, "help": "how many versions of a merged table stay"},
+    "--checks": {"required": True, "help": "SQL file whose checks read the candidate as students"},
+    "--limit": {"type": float, "default": 2, "help": "how many times the first failures a test case may have"},
+    "--quarantine": {"required": True, "help": "name of the new table for rows that XML cannot hold"},
+    "--time": {"required": True, "type": _instant, "help": "ISO date or time; UTC unless it has an offset"},
+    "--states": {"default": "student_history", "help": "name of the table with the type-2 history"},
+    "--column-list": {"help": "file that names the inferred fields by position"},
+    "--column-lists": {"required": True, "nargs": "+", "help": "files that name the fields of each layout"},
     "--xml": {"required": True, "help": "folder of XML files"},
     "--row-tag": {"required": True, "help": "the element that is one record"},
     "--target": {"required": True, "help": "name of the table to create"},
@@ -236,8 +307,12 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     initial_load: ("--roster", "--columns", *_STUDENTS),
     incremental_load: ("--delta", "--columns", *_STUDENTS),
     rebuild: ("--roster", "--inbox", "--columns", *_STUDENTS),
-    stream_students: ("--inbox", "--merge", "--interval", *_STUDENTS),
-    flat_load: ("--xml", "--row-tag", "--target"),
+    checked_load: ("--inbox", "--columns", "--checks", "--limit", *_STUDENTS),
+    export: ("--xml", "--quarantine", *_STUDENTS),
+    state_as_of: ("--time", "--states"),
+    stream_students: ("--inbox", "--merge", "--keep", "--interval", *_STUDENTS),
+    flat_load: ("--xml", "--row-tag", "--target", "--column-list"),
+    column_list_load: ("--xml", "--row-tag", "--target", "--column-lists"),
     resolve_customers: ("--target", "--profiles", "--entities", "--accounts", "--details"),
     suite_setup: _SUITE,
     suite_archive: _SUITE,

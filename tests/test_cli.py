@@ -5,7 +5,10 @@ import uuid
 import pytest
 
 from tablewright.cli import main
-from tablewright.sources.dataset import table_path
+from tablewright.runtime.session import local_frame
+from tablewright.sources.dataset import SCHEMAS, table_path
+from tablewright.students.history import StudentHistory, table_edits
+from tablewright.warehouse.catalog import Warehouse
 from tests.support import student_xml, write_files
 
 
@@ -25,6 +28,7 @@ def test_student_commands(run, tmp_path):
     files = {
         "columns.txt": "st_id,department,name",
         "departments/list.csv": "1,Maths\n2,Art",
+        "checks.sql": "SELECT 'rows', '', 1, '2', string(count(*)), now() FROM students",
         "roster/all.xml": student_xml(a=1, b=1),
         "inbox/batch_no=1/d.xml": student_xml(b=2),
     }
@@ -41,19 +45,32 @@ def test_student_commands(run, tmp_path):
     assert run("switch-version students 7", status=1) == []
     assert run(f"stream-students --merge --inbox {tmp_path}/inbox {departments}") == with_batches
     assert run(f"rebuild --students again --roster {tmp_path}/roster --inbox {tmp_path}/inbox {shared}") == with_batches
-    assert len(run(f"flat-load --xml {tmp_path}/roster --row-tag student --target flat")) == 2
+    flat = f"--xml {tmp_path}/roster --row-tag student --target flat"
+    assert len(run(f"flat-load {flat} --column-list {tmp_path}/columns.txt")) == 2
+    assert len(run(f"column-list-load {flat}_too --column-lists {tmp_path}/columns.txt")) == 2
+    decision = ("1", "rows", "0", "0", "2", "true", "2")
+    assert run(f"checked-load --inbox {tmp_path}/inbox --checks {tmp_path}/checks.sql {shared}") == [decision]
+    assert run(f"export --xml {tmp_path}/out --quarantine aside {departments}") == [("a", "A", "1"), ("b", "B", "2")]
+
+
+def test_a_state_is_looked_up_in_a_stored_history(spark, run, tmp_path, warehouse):
+    history = StudentHistory(Warehouse(spark, f"{tmp_path}/warehouse", warehouse.database))
+    history.merge(table_edits(local_frame(spark, [("a", "A", "Art")], SCHEMAS["students"])))
+    assert run("state-as-of --time 2025-03-24") == [("a", "1", "A", "Art", "NULL", "NULL", "true")]
 
 
 def test_suite_commands(run, tmp_path):
     names = "test_case_id, test_scenario, records_count, expected_result, test_result, run_time"
     check = f"VALUES ('T', 's', 1, 'x', 'x', now()) AS t({names})"
-    write_files(tmp_path, {"sql/a.sql": check, "named/n.sql": "TABLE v"})
+    write_files(tmp_path, {"sql/a.sql": check, "faulty/b.sql": "SELEC 1", "named/n.sql": "TABLE v"})
     assert len(run("suite-setup")) == 12
     assert run(f"suite-validate --sql {tmp_path}/sql")[0][:3] == ("sql/a.sql", "1", "ok")
     assert run(f"suite-run --sql {tmp_path}/sql")[0][:2] == ("sql/a.sql", "T")
     appended = run(f"suite-append --sql {tmp_path}/sql --run-id 1")
     assert run("show regression_suite") == appended != []
     assert run("suite-archive") == [("current", "0"), ("history", "1")]
+    assert run(f"suite-validate --sql {tmp_path}/faulty", status=1)[0][:3] == ("faulty/b.sql", "1", "invalid")
+    assert len(run(f"suite-append --sql {tmp_path}/sql {tmp_path}/faulty --run-id 2", status=1)) == 1
     assert run(f"named-results --sql {tmp_path}/named --values v=4,5,6")[0][-3:] == ("3", "3", "6")
 
 
