@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from tablewright.runtime.session import build_session
+from tablewright.runtime.session import build_session, using_settings
 from tablewright.warehouse.catalog import Warehouse
 from tests.awkward_data import awkward_tables
-from tests.support import Dataset, settings, write_dataset
+from tests.support import Dataset, write_dataset
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -42,7 +42,7 @@ def warehouse(spark):
 @pytest.fixture
 def as_if_large(spark):
     """Make every operator take its large-data path, and keep shuffle partitions apart."""
-    with settings(spark, {**NO_BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with using_settings(spark, {**NO_BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
@@ -55,6 +55,8 @@ def at_any_size(request):
 
 @pytest.fixture(scope="session")
 def sample_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Dataset(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
@@ -68,5 +70,5 @@ def awkward_data(spark, sample_data, tmp_path_factory):
 def data(request, spark):
     """The sample dataset as it is, then the awkward one without broadcasts and far from UTC."""
     harsh = {**NO_BROADCASTS, "spark.sql.session.timeZone": "Pacific/Auckland"} if request.param == "awkward" else {}
-    with settings(spark, harsh):
+    with using_settings(spark, harsh):
         yield request.getfixturevalue(f"{request.param}_data")

@@ -66,21 +66,6 @@ def day(number, **rest):
     return datetime(2025, 3, 1, tzinfo=UTC) + timedelta(days=number, **rest)
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class Stop(Exception):
     """Stands for the death of a job."""
 

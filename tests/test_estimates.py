@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tablewright.customers.estimates import JOIN_KEYS, PERCENTILES, distinct_per_segment, heavy_keys
 from tablewright.operators.sampling import sample_per_group
 from tablewright.plans import customers, student_feed
-from tablewright.runtime.session import local_frame
+from tablewright.runtime.session import local_frame, using_settings
 from tablewright.sources.dataset import read_table
 from tablewright.students.table_checks import estimate_overlap
-from tests.support import assert_rows, final_plan, rows_of, settings
+from tests.support import assert_rows, final_plan, rows_of
 
 
 def close_to(exact, scale=None):
@@ -101,7 +101,7 @@ def test_a_sample_depends_on_the_seed_but_not_on_the_layout(spark, awkward_data)
     sample = sample_per_group(students, "department_name", 5, seed=1)
     assert "row_number(), 5, Partial" in final_plan(sample)
     shuffled = students.repartition(3).sortWithinPartitions(F.desc("name"))
-    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "2"}):
+    with using_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "2"}):
         assert_rows(sample_per_group(shuffled, "department_name", 5, seed=1), rows_of(sample))
     assert set(rows_of(sample_per_group(students, "department_name", 5, seed=2))) != set(rows_of(sample))
 

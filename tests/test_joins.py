@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tablewright.operators.bloom import split_by_filter
 from tablewright.operators.joins import lookup, skew_join
 from tablewright.operators.merge import require_unique, upsert, upsert_by_rank
-from tablewright.runtime.session import local_frame
+from tablewright.runtime.session import local_frame, using_settings
 from tablewright.runtime.sizes import collect_bounded
-from tests.support import assert_rows, final_plan, rows_of, settings
+from tests.support import assert_rows, final_plan, rows_of
 
 
 def keyed(spark, counts, value):
@@ -46,7 +46,7 @@ def test_a_key_with_a_third_of_the_rows_is_shared_among_tasks(spark, as_if_large
     even = {str(number): 1 for number in range(4000)}
     crowded, sparse = keyed(spark, {**even, hot_key: 2000}, "a"), keyed(spark, {**even, hot_key: 1}, "b")
     left, right = (crowded, sparse) if hot_side == "left" else (sparse, crowded)
-    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         assert largest_share(left.join(right, "key", "left")) > 0.33
         assert largest_share(skew_join(left, right, on="key", how="left")) < 0.1
 
@@ -69,13 +69,13 @@ def test_losing_shuffle_output_midway_changes_no_row(spark, as_if_large):
 def test_only_a_side_within_the_limit_is_broadcast(spark):
     left, right = spark.range(100_000), spark.range(10_000)
     assert "BroadcastHashJoin" in final_plan(skew_join(left, right, on="id"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
         assert "Broadcast" not in final_plan(skew_join(left, right, on="id"))
 
 
 def test_a_few_left_rows_keep_a_large_right_side_out_of_the_shuffle(spark):
     left, right = spark.range(-1, 2), spark.range(100_000).withColumn("double", F.col("id") * 2)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
         joined = skew_join(left, right, on="id", how="left", unique=True)
         assert "LeftSemi, BuildRight" in final_plan(joined)
         assert_rows(joined, [(-1, None), (0, 0), (1, 2)])

@@ -6,8 +6,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordered import Groups, GroupSum, Next, Previous, RunningSum, rank_descending
-from tablewright.runtime.session import local_frame
-from tests.support import assert_rows, final_plan, rows_of, settings
+from tablewright.runtime.session import local_frame, using_settings
+from tests.support import assert_rows, final_plan, rows_of
 
 
 def events(spark):
@@ -29,12 +29,12 @@ def test_neighbours_and_sums_carry_across_slices(spark, at_any_size):
         F.sum(amount).over(Window.partitionBy("key")),
     )
     scans = {"before": Previous("value"), "after": Next("value"), "sum": RunningSum(amount), "all": GroupSum(amount)}
-    with settings(spark, {"spark.sql.shuffle.partitions": "13"}):
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "13"}):
         assert_rows(Groups.of(rows, "key").scan(["time"], **scans).rows(), rows_of(expected))
 
 
 def test_a_long_group_is_worked_on_by_several_tasks(spark, as_if_large):
-    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         scanned = Groups.of(events(spark), "key").scan(["time"], place=RunningSum(F.lit(1))).rows()
         placed = rows_of(scanned.select("key", "place", F.spark_partition_id()))
     assert sorted(place for key, place, _ in placed if key == "hot") == list(range(1, 301))
