@@ -12,6 +12,7 @@
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +23,13 @@ from pyspark.sql import functions as F
 from tablewright.llm.classes import least_connected, link_classes
 from tablewright.llm.cluster_shards import overlapping_shards, unit_vectors
 from tablewright.llm.proximity_graph import NONE, build_graph, graph_from_edges, range_search
-from tablewright.llm.tasks import from_lists, map_batches, map_groups, offsets_of, to_lists
+from tablewright.llm.tasks import from_lists, in_slices, map_batches, map_groups, offsets_of, to_lists
 from tablewright.operators.joins import skew_join
 from tablewright.runtime.scratch import leaving_only_result, materialize
 
 log = logging.getLogger(__name__)
 
 _MOST_ATTEMPTS = 4
-_AUDITED_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -129,8 +129,9 @@ def _link_tile(tile: pa.Table, method: GraphSearch) -> pa.Table:
     vectors, linked = unit_vectors(tile["vector"]), np.zeros((tile.num_rows, tile.num_rows), bool)
     for queries, nodes in searches:
         if linked[queries, nodes].size:
-            graph = _graph_within(tile[nodes])
-            linked[queries, nodes] = range_search(vectors[nodes], graph, vectors[queries], method.least_cosine, method.beam)
+            linked[queries, nodes] = range_search(
+                vectors[nodes], _graph_within(tile[nodes]), vectors[queries], method.least_cosine, method.beam
+            )
     linked |= linked.T
     np.fill_diagonal(linked, False)
 
@@ -167,11 +168,11 @@ def _audit(points: DataFrame, found: DataFrame, method: GraphSearch) -> float:
     by_length = {length: (ids, vectors) for length, ids, vectors in _by_length(queries)}
 
     def count_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (batch.slice(at, _AUDITED_AT_ONCE) for batch in batches for at in range(0, len(batch), _AUDITED_AT_ONCE))
-        for length, ids, vectors in (group for block in blocks for group in _by_length(block)):
+        for length, ids, vectors in chain.from_iterable(map(_by_length, in_slices(batches))):
             if length in by_length:
                 query_ids, query_vectors = by_length[length]
-                partners = ((query_vectors @ vectors.T >= method.least_cosine) & (query_ids[:, None] != ids)).sum(axis=1)
+                linked = (query_vectors @ vectors.T >= method.least_cosine) & (query_ids[:, None] != ids)
+                partners = linked.sum(axis=1)
                 yield pa.record_batch({"id": query_ids, "due": partners}).filter(partners > 0)
 
     due = map_batches(points.select("id", "vector"), count_partners, "id long, due long")

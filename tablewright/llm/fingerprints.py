@@ -27,7 +27,8 @@ def sketch(text: Column, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORD
     """
 
     def least_hashes(texts: pa.Array) -> pa.Array:
-        hashes = (np.sort(shingles >> np.uint64(1)).view(np.int64) for shingles in shingle_sequences(texts, shingle_words))
+        sequences = shingle_sequences(texts, shingle_words)
+        hashes = (np.sort(shingles >> np.uint64(1)).view(np.int64) for shingles in sequences)
         return pa.array([each[np.diff(each, prepend=-1) != 0][:k] for each in hashes], pa.list_(pa.int64()))
 
     return map_texts(text, least_hashes, "array<long>")

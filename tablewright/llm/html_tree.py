@@ -81,7 +81,7 @@ def visible_tree(markup: str) -> Element:
 
 def _tokens(markup: str) -> Iterator[tuple[str, str, str]]:
     """Decoded texts, start tags with their attribute text, and end tags."""
-    markup = markup.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    markup = markup.removeprefix("\uFEFF").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     position = 0
     while found := _MARKUP.search(markup, position):
         if found.start() > position:
@@ -98,7 +98,7 @@ def _tokens(markup: str) -> Iterator[tuple[str, str, str]]:
 
 
 def _decoded(text: str) -> str:
-    return html.unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return html.unescape(_OVERLONG_REFERENCE.sub("\uFFFD", text)) if "&" in text else text
 
 
 class _Builder:

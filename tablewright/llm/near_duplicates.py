@@ -101,12 +101,14 @@ def _sketches(texts: DataFrame, method: OrderMinHash) -> DataFrame:
         sequences = list(shingle_sequences(chunk, method.shingle_words))
         digests = pa.array([xxhash.xxh3_128_digest(sequence.tobytes()) for sequence in sequences], pa.binary())
         sizes = pa.array(map(len, sequences), pa.int64())
-        keys = pa.array([order_minhash(each, method.sketches, method.picks) for each in sequences], pa.list_(pa.int64()))
-        return pa.StructArray.from_arrays([digests, sizes, keys], ["digest", "size", "buckets"])
+        keys = [order_minhash(sequence, method.sketches, method.picks) for sequence in sequences]
+        buckets = pa.array(keys, pa.list_(pa.int64()))
+        return pa.StructArray.from_arrays([digests, sizes, buckets], ["digest", "size", "buckets"])
 
     computed = map_texts(F.col("text"), sketch, "struct<digest: binary, size: long, buckets: array<long>>")
     rows = spread(texts).select("id", F.xxhash64("text").alias("text_hash"), computed.alias("sketch"))
-    one_per_id = rows.groupBy("id").agg(F.min(F.struct("text_hash", "sketch")).alias("least"), F.count("*").alias("n_rows"))
+    least = F.min(F.struct("text_hash", "sketch")).alias("least")
+    one_per_id = rows.groupBy("id").agg(least, F.count("*").alias("n_rows"))
     return materialize(one_per_id.select("id", "n_rows", "least.text_hash", "least.sketch.*"))
 
 
@@ -218,7 +220,9 @@ def _remaining_tiles(members: DataFrame, method: OrderMinHash) -> DataFrame:
         return F.explode(F.when(side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
     roles = F.array(
-        F.when(core & outsider, role(0, F.lit(True))), role(0, F.lit(False)), F.when(core != outsider, role(1, outsider))
+        F.when(core & outsider, role(0, F.lit(True))),
+        role(0, F.lit(False)),
+        F.when(core != outsider, role(1, outsider)),
     )
     players = members.select("id", "class_id", "size", F.inline(F.array_compact(roles)))
     grids = players.groupBy("comparison").agg(

@@ -65,7 +65,9 @@ def greedy_search(
     return nodes, np.column_stack(path)
 
 
-def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
+def robust_prune(
+    points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
+) -> np.ndarray:
     """Each node's neighbours: the nearest candidate left, again and again.
 
     Each choice rules out the candidates that lie ``alpha`` times closer to it than to the node. Those
@@ -85,7 +87,9 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
     return chosen
 
 
-def range_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, least_cosine: float, beam: int) -> np.ndarray:
+def range_search(
+    points: np.ndarray, graph: np.ndarray, queries: np.ndarray, least_cosine: float, beam: int
+) -> np.ndarray:
     """Which nodes (columns) each query (rows) is found to have at least this cosine with, in full precision.
 
     A greedy search leads from the medoid to the query. From there the search widens along edges in

@@ -71,11 +71,16 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(convert_group, schema)
 
 
-def as_tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of Arrow batches as Python values, converted a few hundred at a time."""
+def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of Arrow batches, a few hundred at a time."""
     for batch in batches:
-        for start in range(0, batch.num_rows, _ROWS_PER_BATCH):
-            yield from zip(*(values.to_pylist() for values in batch.slice(start, _ROWS_PER_BATCH).columns), strict=True)
+        yield from (batch.slice(start, _ROWS_PER_BATCH) for start in range(0, batch.num_rows, _ROWS_PER_BATCH))
+
+
+def as_tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of Arrow batches as Python values."""
+    for some in in_slices(batches):
+        yield from zip(*(values.to_pylist() for values in some.columns), strict=True)
 
 
 def to_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:

@@ -94,7 +94,8 @@ def _links(events: DataFrame) -> DataFrame:
     results = counted.where(~is_call).selectExpr("key", "results AS number", "place AS result_place")
     pairs = calls.join(results.hint("shuffle_hash"), ["key", "number"], "full")
     problem = F.when(F.col("result_place").isNull(), "unanswered").when(F.col("call_place").isNull(), "orphan")
-    return pairs.select(F.coalesce("result_place", "call_place").alias("place"), "call_place", problem.alias("link_problem"))
+    place = F.coalesce("result_place", "call_place").alias("place")
+    return pairs.select(place, "call_place", problem.alias("link_problem"))
 
 
 def _unresolved(events: DataFrame) -> DataFrame:

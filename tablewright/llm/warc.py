@@ -72,7 +72,7 @@ class WarcArchive:
         return self
 
     def index(self) -> DataFrame:
-        """Each ``record_id`` with its ``page_id``, ``bundle``, ``frame``, and ``offset`` and ``length`` in that frame."""
+        """Each ``record_id`` with its ``page_id``, ``bundle``, ``frame``, and ``offset`` and ``length`` there."""
         return self.spark.read.schema(_INDEX).parquet(Folder(self.spark, self.path).child("index"))
 
     def records(self, record_ids: DataFrame | None = None) -> DataFrame:
@@ -96,8 +96,8 @@ def resolve_revisits(records: DataFrame, name: str) -> DataFrame:
     records = materialize(records)
     is_revisit = F.col("refers_to_record").isNotNull()
     revisits, responses = records.where(is_revisit), records.where(~is_revisit)
-    referred_to = having_key(responses.select(F.col("record_id").alias("refers_to_record"), name), revisits, "refers_to_record")
-    values = referred_to.dropDuplicates(["refers_to_record"])
+    values = responses.select(F.col("record_id").alias("refers_to_record"), name)
+    values = having_key(values, revisits, "refers_to_record").dropDuplicates(["refers_to_record"])
     return responses.unionByName(skew_join(revisits.drop(name), values, on="refers_to_record", how="left", unique=True))
 
 
