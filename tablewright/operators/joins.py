@@ -174,7 +174,8 @@ def _hot_keys(rows: DataFrame, on: str) -> pa.Table:
             total, keys = _most_frequent(rows, on, wanted / max(rows.count(), wanted), 2 * partitions)
         counts = pc.multiply(keys["count"], wanted / max(total, wanted))
         salts = pc.ceil(pc.divide(counts, _SAMPLED_PER_SALT)).cast(pa.int32())
-        known[on, partitions] = pa.table({_KEY: keys[_KEY], "salts": salts}).filter(pc.greater_equal(counts, _SAMPLED_IF_HOT))
+        is_hot = pc.greater_equal(counts, _SAMPLED_IF_HOT)
+        known[on, partitions] = pa.table({_KEY: keys[_KEY], "salts": salts}).filter(is_hot)
     return known[on, partitions]
 
 
