@@ -24,12 +24,12 @@ def link_classes(links: DataFrame) -> DataFrame:
 
     def resolve(pairs: pa.Table) -> pa.Table:
         ids, ends = np.unique([pairs["a"].to_numpy(), pairs["b"].to_numpy()], return_inverse=True)
-        return pa.table({"id": ids, "class_id": ids[least_connected(len(ids), *ends.reshape(2, -1))]})
+        return pa.table({"id": ids, "class_id": ids[_least_connected(len(ids), *ends.reshape(2, -1))]})
 
     return map_groups(links, [], resolve, "id long, class_id long")
 
 
-def least_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _least_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For the nodes 0 to ``nodes - 1`` and the edges ``a[i]`` - ``b[i]``, the least node of each one's component."""
     roots = np.arange(nodes)
     while (apart := roots[a] != roots[b]).any():

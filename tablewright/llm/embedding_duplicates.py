@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.classes import least_connected, link_classes
+from tablewright.llm.classes import link_classes
 from tablewright.llm.cluster_shards import overlapping_shards, unit_vectors
 from tablewright.llm.proximity_graph import NONE, build_graph, graph_from_edges, range_search
 from tablewright.llm.tasks import from_lists, in_slices, map_batches, map_groups, offsets_of, to_lists
@@ -138,10 +138,20 @@ def _link_tile(tile: pa.Table, method: GraphSearch) -> pa.Table:
     has_links = linked.any(axis=1)
     tile, linked = tile.filter(has_links), linked[np.ix_(has_links, has_links)]
     linked &= ~_share_earlier_shard(tile)
-    ids, (sources, targets) = tile["id"].to_numpy(), np.nonzero(linked)
-    links = np.bincount(sources, tile["copies"].to_numpy()[targets], len(ids)).astype(np.int64)
-    roots = ids[least_connected(len(ids), sources, targets)]
-    return pa.table({"id": ids, "partners": linked.sum(axis=1), "links": links, "root": roots})
+    ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
+    links = np.array([copies[partners].sum() for partners in linked], np.int64)
+    return pa.table({"id": ids, "partners": linked.sum(axis=1), "links": links, "root": ids[_roots(linked)]})
+
+
+def _roots(linked: np.ndarray) -> np.ndarray:
+    """The first node of each node's component, by breadth-first search in a symmetric matrix."""
+    roots = np.full(len(linked), NONE)
+    for root in range(len(linked)):
+        frontier = [root] if roots[root] == NONE else []
+        while len(frontier):
+            roots[frontier] = root
+            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (roots == NONE))
+    return roots
 
 
 def _graph_within(part: pa.Table) -> np.ndarray:
@@ -164,7 +174,9 @@ def _share_earlier_shard(tile: pa.Table) -> np.ndarray:
 
 def _audit(points: DataFrame, found: DataFrame, method: GraphSearch) -> float:
     """The share of the queries' true links that were found, or the mean of their own shares if that is lower."""
-    queries = points.orderBy(F.xxhash64("id")).limit(method.audit_queries).select("id", "vector").toArrow()
+    lot = F.pmod(F.xxhash64("id"), F.lit(max(1, points.count())))
+    drawn = points.where(lot < method.audit_queries).orderBy(lot, "id").limit(method.audit_queries)
+    queries = drawn.select("id", "vector").toArrow()
     by_length = {length: (ids, vectors) for length, ids, vectors in _by_length(queries)}
 
     def count_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
