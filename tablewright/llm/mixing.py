@@ -100,8 +100,10 @@ def apportion(claims: DataFrame, assembly: str, party: str, due: str) -> DataFra
     sure of, and a few quotients per party compete for the rest however many seats there are.
     """
     members = Window.partitionBy(assembly)
-    seats, leeway = F.round(F.sum(due).over(members)).cast("long"), F.count("*").over(members) / 2
-    share = F.coalesce(F.try_divide(F.col(due), F.sum(due).over(members)), F.lit(0.0))
+    # Rounded, so that the order of the additions cannot tip a half seat.
+    all_due = F.round(F.sum(due).over(members), 6)
+    seats, leeway = F.round(all_due).cast("long"), F.count("*").over(members) / 2
+    share = F.coalesce(F.try_divide(F.col(due), all_due), F.lit(0.0))
     sure, possible = F.greatest(F.floor(share * (seats - leeway)), F.lit(0)), F.ceil(share * (seats + leeway))
     bounded = claims.withColumns({"_seats": seats, "_sure": sure, "_possible": possible})
     bids = bounded.withColumn("_open", F.col("_seats") - F.sum("_sure").over(members))
