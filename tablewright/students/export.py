@@ -18,7 +18,6 @@ _HEAD = '<?xml version="1.0" encoding="UTF-8"?>\n<students>\n'
 _TAIL = "\n</students>\n"
 
 
-@freeing_scratch()
 def export_roster(
     warehouse: Warehouse,
     table: str,
@@ -39,22 +38,25 @@ def export_roster(
     students = spark.table(warehouse.table_name(table))
     writable = is_writable(F.col(KEY)) & is_writable(F.col("name"))
     set_aside = save_new_table(students.where(~writable), warehouse.table_name(quarantine_table))
+    _write_documents(students.where(writable).select(STUDENT_COLUMNS), departments, target.path, file_bytes)
+
+    written = scan_students(XmlFolder(spark, target.path).records(ROW_TAG))
+    if (found := written.where(~F.col("malformed")).count() + set_aside.count()) != (expected := students.count()):
+        raise ValueError(f"{found} rows were written or set aside, but {table} has {expected}")
+    return written.select(KEY, "name", "department")
+
 
+@freeing_scratch()
+def _write_documents(students: DataFrame, departments: DataFrame, folder: str, file_bytes: int) -> None:
     codes = departments.groupBy(F.col("name").alias("department_name")).agg(F.min("id").alias("department"))
-    exported = students.where(writable).select(STUDENT_COLUMNS)
-    coded = skew_join(exported, codes, on="department_name", how="left", unique=True)
+    coded = skew_join(students, codes, on="department_name", how="left", unique=True)
     # Numbered and stored, so that equal rows part and a retried task fills its files with the same records.
     records = materialize(coded.select(_record().alias("record"), F.monotonically_increasing_id().alias("number")))
     files = math.ceil((records.agg(F.sum(F.octet_length("record"))).first()[0] or 1) / file_bytes)
     body = F.array_join(F.sort_array(F.collect_list("record")), "\n").alias("body")
     documents = records.groupBy(F.pmod(F.xxhash64("number"), F.lit(files)).alias("file")).agg(body)
     path = F.format_string("%d/students-%06d.xml", F.floor(F.col("file") / FILES_PER_SUBFOLDER), "file")
-    write_files(documents, path, F.concat(F.lit(_HEAD), "body", F.lit(_TAIL)), target.path)
-
-    written = scan_students(XmlFolder(spark, target.path).records(ROW_TAG))
-    if (found := written.where(~F.col("malformed")).count() + set_aside.count()) != (expected := students.count()):
-        raise ValueError(f"{found} rows were written or set aside, but {table} has {expected}")
-    return written.select(KEY, "name", "department")
+    write_files(documents, path, F.concat(F.lit(_HEAD), "body", F.lit(_TAIL)), folder)
 
 
 def _record() -> Column:

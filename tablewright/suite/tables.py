@@ -55,7 +55,7 @@ class SuiteTables:
 
     def ensure(self) -> None:
         """Create whichever table the catalog lacks. A compacted history comes back at its last version."""
-        self.warehouse.ensure_table(self.current_table, RESULT_SCHEMA)
+        self.warehouse.ensure_table(self.current_table, RESULT_SCHEMA, reads_subfolders=True)
         if not self.warehouse.spark.catalog.tableExists(self.history) and not self.history_versions().current:
             self.warehouse.ensure_table(self.history_table, RESULT_SCHEMA)
 

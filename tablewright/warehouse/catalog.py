@@ -11,6 +11,7 @@ from tablewright.runtime.files import Folder
 from tablewright.runtime.scratch import scratch_folder
 
 _READS_SUBFOLDERS = "recursiveFileLookup"
+_SUBFOLDER_OPTION = f"('{_READS_SUBFOLDERS}' = 'true')"
 
 
 @dataclass(frozen=True)
@@ -42,12 +43,15 @@ class Warehouse:
         """The path of a table's folder, or of anything else kept in the warehouse."""
         return f"{self.location}/{name}"
 
-    def ensure_table(self, table: str, schema: StructType, location: str | None = None) -> str:
+    def ensure_table(
+        self, table: str, schema: StructType, location: str | None = None, reads_subfolders: bool = False
+    ) -> str:
         """Define an external table unless it exists, by default over its folder here; return its name."""
         folder = Folder(self.spark, location or self.path(table))
         if location is None:
             folder.create()
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table_name(table)} {_definition(schema, folder.path)}")
+        definition = _definition(schema, folder.path) + (f" OPTIONS {_SUBFOLDER_OPTION}" if reads_subfolders else "")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table_name(table)} {definition}")
         return self.table_name(table)
 
 
@@ -100,7 +104,7 @@ def recreate_table(spark: SparkSession, table: str, schema: StructType, location
 
 def read_subfolders(spark: SparkSession, table: str) -> None:
     """Make an unpartitioned table show the files in its subfolders too."""
-    spark.sql(f"ALTER TABLE {table} SET SERDEPROPERTIES ({quote_text(_READS_SUBFOLDERS)} = 'true')")
+    spark.sql(f"ALTER TABLE {table} SET SERDEPROPERTIES {_SUBFOLDER_OPTION}")
     spark.catalog.refreshTable(table)
 
 
