@@ -13,9 +13,20 @@ from pyspark.sql.types import StructType
 
 from tablewright.runtime.shipping import ship_library
 
-# Working arrays are some tens of times the size of their text, so Spark's batches are cut further.
+# Working arrays are some tens of times the size of their text.
 _CHUNK_BYTES = 2 * 1024 * 1024
 _ROWS_PER_BATCH = 512
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ship the library, and have Spark send small batches unless the session names a size.
+
+    Both the JVM and the workers keep buffers for the largest batch they have seen, outside the heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _CHUNK_BYTES * 3 // 4)
 
 
 def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
@@ -28,7 +39,7 @@ def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
 
 def map_texts(text: Column, convert: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column that ``convert`` computes from chunks of a text column."""
-    ship_library(SparkSession.active())
+    prepare_tasks(SparkSession.active())
 
     def convert_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([convert(chunk) for chunk in text_chunks(texts)])
@@ -41,7 +52,7 @@ def map_batches(
     rows: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """Stream each partition through ``convert`` as Arrow batches."""
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     return rows.mapInArrow(convert, schema)
 
 
@@ -63,7 +74,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], convert: Callable[[pa.Table], pa.Table], schema: str | StructType
 ) -> DataFrame:
     """Give each group to ``convert`` as one table. The caller has to bound the size of the groups."""
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
 
     def convert_group(group: pa.Table) -> pa.Table:
         return convert(group)
