@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.alignment import TOLERANCE, order_minhash, spanning_links
@@ -33,6 +33,9 @@ from tablewright.runtime.sizes import shuffle_partitions, spread, useful_tasks
 # In sizing a slice, a text counts once for every so many shingles, and at least once.
 _SHINGLES_PER_TEXT = 1024
 
+# So many slices tie a large group of copies together. Whatever they miss is left to the exact last step.
+_CROWDED_SLICES_PER_TEXT = 3
+
 
 @dataclass(frozen=True)
 class OrderMinHash:
@@ -42,7 +45,7 @@ class OrderMinHash:
     defaults, three pairs in a million are missed at the threshold, and fewer above it.
 
     :param threshold: the least identity of the alignment of the two shingle sequences.
-    :param slice_texts: about how many texts one task compares at a time; it does not affect the result.
+    :param slice_texts: about how many texts one task compares at a time.
     """
 
     threshold: float = 0.8
@@ -69,9 +72,7 @@ def near_duplicate_classes(documents: DataFrame, method: OrderMinHash = OrderMin
 
     members = _bucket_members(sketches.join(copies, "id", "left_anti"), method)
     candidates = _texts_of(sketches.join(members, "id", "left_semi"), texts)
-    slice_number = F.pmod(F.xxhash64("id", "bucket"), "slices")
-    slices = members.select(F.xxhash64("bucket", slice_number).alias("tile"), "id")
-    links = _align_tiles(slices.withColumns({"class_id": F.col("id"), "is_probe": F.lit(True)}), candidates, method)
+    links = _align_tiles(_slices(members), candidates, method)
     classes = link_classes(links)
 
     unsettled = _unsettled_members(members.where(F.col("slices") > 1), classes)
@@ -139,6 +140,15 @@ def _texts_of(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(matching.select("id", "text").dropDuplicates(["id"]))
 
 
+def _slices(members: DataFrame) -> DataFrame:
+    """As tiles: every ordinary bucket whole, and for each text a slice of a few of its crowded buckets."""
+    lot, is_ordinary = F.xxhash64("id", "bucket"), F.col("slices") == 1
+    ranked = members.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy(is_ordinary, lot)))
+    entered = ranked.where(is_ordinary | (F.col("rank") <= _CROWDED_SLICES_PER_TEXT))
+    tile = F.xxhash64("bucket", F.pmod(lot, "slices"))
+    return entered.select(tile.alias("tile"), "id", F.col("id").alias("class_id"), F.lit(True).alias("is_probe"))
+
+
 def _align_tiles(tiles: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """Links ``a`` - ``b`` that connect each probe of a tile with all its near duplicates there."""
 
@@ -168,7 +178,10 @@ def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _unsettled_members(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of buckets with several classes; ``is_outsider`` marks those not in the largest."""
+    """The members of buckets with several classes; ``is_outsider`` marks those not in the largest.
+
+    Buckets with the same largest class become one, so that this class is not gone through for each.
+    """
     if members.isEmpty():
         return members
     members = materialize(_with_classes(members.drop("slices"), classes))
@@ -176,8 +189,8 @@ def _unsettled_members(members: DataFrame, classes: DataFrame) -> DataFrame:
     buckets = members.groupBy("bucket", "class_id").count().groupBy("bucket").agg(largest, F.count("*"))
     mixed = buckets.toDF("bucket", "largest", "classes").where(F.col("classes") > 1)
     joined = skew_join(members, materialize(mixed), on="bucket", unique=True)
-    is_outsider = F.col("class_id") != F.col("largest")
-    return materialize(joined.select("bucket", "id", "size", "class_id", is_outsider.alias("is_outsider")))
+    merged = joined.selectExpr("largest AS bucket", "id", "size", "class_id", "class_id <> largest AS is_outsider")
+    return materialize(merged.distinct())
 
 
 def _able_to_link(members: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
