@@ -139,11 +139,12 @@ def _lay_out(element: Element, canvas: _Canvas, verbatim: bool, marker: str = ""
 
 
 def _lay_out_children(parent: Element, canvas: _Canvas, verbatim: bool) -> Steps:
+    write = canvas.write_verbatim if verbatim else canvas.write
     number = _number(parent, "start", 1)
     for place, child in enumerate(parent.children):
         if isinstance(child, str):
             text = child.removeprefix("\n") if place == 0 and parent.name in _PREFORMATTED else child
-            canvas.write_verbatim(text) if verbatim else canvas.write(text)
+            write(text)
         elif child.name == "li" and _gap(child, canvas):
             number = _number(child, "value", number)
             yield _lay_out(child, canvas, verbatim, f"{number}. " if parent.name == "ol" else "- ")

@@ -28,6 +28,9 @@ BLOCKS = HEADINGS.union(
     header hgroup hr legend li listing main nav p pre search section summary table xmp""".split(),
 )
 
+# Tags that change no text: what belongs in the head is hidden wherever it stands, and anything else starts the body.
+_ALWAYS_IMPLIED = frozenset({"body", "colgroup", "head", "html"})
+
 # Open elements beyond which a tag closes nothing.
 _TABLE_SCOPE = frozenset({"table", "template"})
 _SCOPE = _TABLE_SCOPE | CELLS | {"caption", "object"}
@@ -73,9 +76,12 @@ def visible_tree(markup: str) -> Element:
     for kind, value, attributes in _tokens(markup):
         if kind == "text":
             builder.add_text(value)
-        elif value not in ("html", "head", "body", "colgroup"):
-            # What belongs in the head is hidden wherever it stands, and anything else starts the body.
-            builder.start(value, attributes) if kind == "start" else builder.end(value)
+        elif value in _ALWAYS_IMPLIED:
+            continue
+        elif kind == "start":
+            builder.start(value, attributes)
+        else:
+            builder.end(value)
     return builder.body
 
 
