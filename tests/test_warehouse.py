@@ -113,7 +113,10 @@ def test_each_version_keeps_its_own_columns(spark, warehouse):
 @pytest.mark.parametrize("managed", [False, True])
 def test_readers_see_the_old_or_the_new_rows_at_every_step_of_a_switch(spark, warehouse, monkeypatch, managed):
     name, seen, run_sql = warehouse.table_name("t"), [], spark.sql
-    save_new_table(spark.range(2), name) if managed else VersionedTable(warehouse, "t").publish(spark.range(2))
+    if managed:
+        save_new_table(spark.range(2), name)
+    else:
+        VersionedTable(warehouse, "t").publish(spark.range(2))
     table = VersionedTable(warehouse, "t")
     by_part = table.write(spark.range(4).selectExpr("id", "id % 2 AS part", "'x' AS more"), partition_by=["part"])
 
