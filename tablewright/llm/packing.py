@@ -39,8 +39,9 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, window: int = WINDO
     width = TOKEN_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        encoder = vocabulary.load()
         for batch in batches:
-            encoded = (ids for chunk in text_chunks(batch["text"]) for ids in vocabulary.encode(chunk))
+            encoded = (ids for chunk in text_chunks(batch["text"]) for ids in encoder.encode(chunk))
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
                 total = len(ids) // width
                 for start in range(0, total, window):

@@ -94,7 +94,7 @@ def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
 def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed pieces with a checksum in place of their ids. The folder defaults to ``$TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = cut_pieces(documents, Vocabulary(path, end_id=1, word_by_word=True))
+    pieces = cut_pieces(documents, Vocabulary(path, end_id=1))
     return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 

@@ -1,8 +1,10 @@
 """Token ids of texts, by a vocabulary file of the ``tokenizers`` library."""
 
-import functools
+import json
+import re
+import struct
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,65 +15,114 @@ from tablewright.llm.words import Words
 
 TOKEN_TYPE = np.dtype("<u4")
 
-# What a worker may spend on remembered words, and what Python needs for an entry beyond its content.
-_MEMO_BYTES = 96 * 1024 * 1024
+# The settings of a tokenizer that lowers its text, drops white space and cuts after each run of letters.
+_WORD_SETTINGS = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+
+# A run of Latin letters that nothing after it can prolong or combine with.
+_STEM = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7F])")
+
+# Byte-level models spell the unprintable bytes as the characters from U+0100 on.
+_UNPRINTABLE_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_SPELLING = {byte: 256 + place for place, byte in enumerate(_UNPRINTABLE_BYTES)}
+
+# What a task may spend on remembered words, and what Python needs for an entry beyond its content.
+_MEMO_BYTES = 48 * 1024 * 1024
 _ENTRY_BYTES = 130
-_WORDS_PER_CALL = 1024
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer file at a path that every executor can open, and the id that ends a document.
-
-    :param word_by_word: the tokenizer drops white space and never looks across it. Each distinct
-        word is then encoded only once, which gives the same ids several times faster.
-    """
+    """A tokenizer file at a path that every executor can open, and the id that ends a document."""
 
     path: str
     end_id: int
-    word_by_word: bool = False
+
+    def load(self) -> "Encoder":
+        """An encoder for one task."""
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return (_WordEncoder if _works_by_words(tokenizer) else Encoder)(tokenizer, self.end_id)
+
+
+class Encoder:
+    """Any tokenizer, given each text whole."""
+
+    def __init__(self, tokenizer: Tokenizer, end_id: int) -> None:
+        self._tokenizer, self._end = tokenizer, _packed([end_id])
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        """Each text's ids, without special tokens but with ``end_id``, as little-endian 32-bit integers."""
-        encoder = _encoder(self.path)
-        end = np.array([self.end_id], TOKEN_TYPE).tobytes()
-        return [ids + end for ids in (encoder.by_words(texts) if self.word_by_word else encoder.whole(texts))]
+        """Each text's ids, without special tokens but with the end id, as little-endian 32-bit integers."""
+        return [self._ids(text) + self._end for text in texts.to_pylist()]
 
+    def _ids(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-class _Encoder:
-    """A loaded tokenizer with a bounded memory of the words it has seen."""
 
-    def __init__(self, path: str) -> None:
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+class _WordEncoder(Encoder):
+    """A tokenizer with ``_WORD_SETTINGS``, for which the same ids can be had many times faster.
+
+    Each distinct word is encoded once and remembered, and plain letters go straight to the model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, end_id: int) -> None:
+        super().__init__(tokenizer, end_id)
+        self._model = tokenizer.model
         self._memo: dict[str, bytes] = {}
         self._memo_bytes = 0
 
-    def whole(self, texts: pa.Array) -> list[bytes]:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        return [np.array(encoding.ids, TOKEN_TYPE).tobytes() for encoding in encodings]
-
-    def by_words(self, texts: pa.Array) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         if self._memo_bytes > _MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
         words = Words.of(texts)
         distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        unseen = [word for word in distinct if word not in self._memo]
-        for start in range(0, len(unseen), _WORDS_PER_CALL):
-            self._remember(unseen[start : start + _WORDS_PER_CALL])
-        word_ids = pa.array([self._memo[word] for word in distinct], pa.large_binary()).take(words.codes)
-        by_text = pa.LargeListArray.from_arrays(words.offsets, word_ids)
-        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
-
-    def _remember(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_TYPE).tobytes()
-        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN_TYPE.itemsize
-        self._memo.update(zip(words, (ids[start:end] for start, end in pairwise(cuts.tolist())), strict=True))
-        self._memo_bytes += len(ids) + sum(map(len, words)) + _ENTRY_BYTES * len(words)
-
-
-@functools.lru_cache(maxsize=1)
-def _encoder(path: str) -> _Encoder:
-    return _Encoder(path)
+        word_ids = pa.array([self._memo.get(word) or self._learn(word) for word in distinct], pa.large_binary())
+        by_text = pa.LargeListArray.from_arrays(words.offsets, word_ids.take(words.codes))
+        return [ids + self._end for ids in pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()]
+
+    def _learn(self, word: str) -> bytes:
+        if not (letters := _STEM.match(word)):
+            ids = self._ids(word)
+        elif (stem := letters[0].lower()) == word:
+            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_SPELLING)
+            ids = _packed([token.id for token in self._model.tokenize(spelled)])
+        else:
+            ids = self._memo.get(stem) or self._learn(stem)
+            if rest := word[letters.end() :]:
+                ids += self._memo.get(rest) or self._learn(rest)
+        self._memo[word] = ids
+        self._memo_bytes += len(word) + len(ids) + _ENTRY_BYTES
+        return ids
+
+
+def _works_by_words(tokenizer: Tokenizer) -> bool:
+    """Whether a tokenizer has ``_WORD_SETTINGS``, and no added token could span the cuts that they allow."""
+    steps = {name: getattr(tokenizer, name) for name in _WORD_SETTINGS}
+    settings = {name: json.loads(step.__getstate__()) for name, step in steps.items() if step is not None}
+    added = tokenizer.get_added_tokens_decoder().values()
+    return settings == _WORD_SETTINGS and all(re.fullmatch(r"<\S*", token.content) for token in added)
+
+
+def _packed(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
