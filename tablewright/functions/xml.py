@@ -18,13 +18,15 @@ _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&apos;
 _FORBIDDEN = r"\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF"
 
 _TOKEN = r"""(?s)[^<]++|<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>|<(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
-_ATTRIBUTE = r"""(?s)(?:\A<[^\s/>]++|\G(?!\A))\s++([^\s=/>]++)\s*+=\s*+(["'])(.*?)\2"""
+_ATTRIBUTE = r"""(?s)\s([^\s=/>]++)\s*+=\s*+(["'])(.*?)\2"""
 
-# Most records are plain: one attribute at most, and children of bare text. They need no parser.
-_NAME = r"[A-Za-z_][\w.-]*+"
-_PLAIN_ATTRIBUTE = rf""" {_NAME}=(?:"[^"<&{_FORBIDDEN}]*+"|'[^'<&{_FORBIDDEN}]*+')"""
-_PLAIN_CHILD = rf"(?!\A)<(?<child>{_NAME})>([^<>&\r{_FORBIDDEN}]*+)</\k<child>>"
-_PLAIN_RECORD = rf"\A<(?<root>{_NAME})(?:{_PLAIN_ATTRIBUTE})?>(?:[ \t\r\n]++|{_PLAIN_CHILD})*+</\k<root>>\z"
+# Most records are plain: one attribute and children, all with bare text on one line. They need no parser.
+# The ranges, which match faster than a negated class, leave out controls and <>&, and in a value also quotes and =.
+_NAME = r"[a-zA-Z]\w*"
+_PLAIN_VALUE = r"[?-\uD7FF(-; !#$%]*"
+_PLAIN_CHILD = rf"<({_NAME})>[?-\uD7FF -%'-;=]*</\2>"
+_PLAIN_START = rf"""<({_NAME}) {_NAME}=(?:"{_PLAIN_VALUE}"|'{_PLAIN_VALUE}')>"""
+_PLAIN_RECORD = rf"\A{_PLAIN_START}(?:[ \t\r\n]*{_PLAIN_CHILD})*+[ \t\r\n]*</\1>\z"
 
 
 def record_fields(record: Column) -> Column:
@@ -33,15 +35,13 @@ def record_fields(record: Column) -> Column:
     Each is a ``name``, for attributes with a leading underscore; its ``text``, decoded but not
     trimmed and without inner tags; and ``is_attribute``.
     """
-    names, texts = (F.regexp_extract_all(record, F.lit(_PLAIN_CHILD), group) for group in (1, 2))
-    plain = F.zip_with(names, texts, lambda name, text: _field(name, text, False))
     # No field is wanted from the parser, but without any it would not look at the record.
     parses = F.from_xml(record, f"` ` string, {MALFORMED} string", MARK_MALFORMED)[MALFORMED].isNull()
-    general = let(F.regexp_extract_all(record, F.lit(_TOKEN), 0), _children)
     # The parser lets some forbidden characters pass, and stops reading at the record's end tag.
     is_clean = ~record.rlike(f"[{_FORBIDDEN}]") & record.rlike(r">\s*\z")
-    children = F.when(record.rlike(_PLAIN_RECORD), plain).when(is_clean & parses, general)
-    return let(children, lambda found: F.when(found.isNotNull(), F.concat(_attributes(record), found)))
+    tokens = F.regexp_extract_all(record, F.lit(_TOKEN), 0)
+    fields = let(tokens, lambda found: F.concat(_attributes(F.get(found, 0)), _children(found)))
+    return F.when(record.rlike(_PLAIN_RECORD), _plain_fields(record)).when(is_clean & parses, fields)
 
 
 def escaped(text: Column) -> Column:
@@ -61,12 +61,24 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda computed: use(computed))[0]
 
 
-def _attributes(record: Column) -> Column:
+def _plain_fields(record: Column) -> Column:
+    """The fields of a plain record, in which every '<' starts a tag and every '>' ends one."""
+
+    def field(tagged: Column, place: Column) -> Column:
+        tag, text = F.substring_index(tagged, ">", 1), F.substring_index(tagged, ">", -1)
+        name = F.concat(F.lit(ATTRIBUTE_PREFIX), F.substring_index(F.substring_index(tag, "=", 1), " ", -1))
+        attribute = _field(name, F.btrim(F.substring_index(tag, "=", -1), F.lit("'\"")), True)
+        return F.when(place == 0, attribute).otherwise(_field(tag, text, False))
+
+    return F.transform(F.filter(F.split(record, "<"), lambda part: (part != "") & ~part.startswith("/")), field)
+
+
+def _attributes(start_tag: Column) -> Column:
     def attribute(name: Column, value: Column) -> Column:
         text = _decoded(F.regexp_replace(value, r"\r\n|[\t\n\r]", " "))
         return _field(F.concat(F.lit(ATTRIBUTE_PREFIX), name), text, True)
 
-    return F.zip_with(*(F.regexp_extract_all(record, F.lit(_ATTRIBUTE), group) for group in (1, 3)), attribute)
+    return F.zip_with(*(F.regexp_extract_all(start_tag, F.lit(_ATTRIBUTE), group) for group in (1, 3)), attribute)
 
 
 def _children(tokens: Column) -> Column:

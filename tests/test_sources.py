@@ -1,6 +1,7 @@
 """Reading XML, delimited text, column lists and SQL files. All broken input is made up for the tests."""
 
 import gzip
+import itertools
 import random
 from xml.etree import ElementTree
 
@@ -112,7 +113,8 @@ def test_fields_are_those_that_a_full_parser_finds_in_any_markup(spark):
         return tuple((*field, n < len(record.attrib)) for n, field in enumerate(brute_force.untrimmed_fields(record)))
 
     records = [element("r", rng.randrange(4)) for _ in range(3000)]
-    records += [f"<r><a>{text}</a></r>" for text in texts + faults]
+    plain = '<r id="{}">\n <a>{}</a><b></b></r>'
+    records += [plain.format(*pair) for pair in itertools.product([*texts, *faults, "", "a=b", "'", "\t"], repeat=2)]
     wrong = [record for record, found in zip(records, fields_of(spark, records)) if found != parsed(record)]
     assert sorted(wrong, key=len)[:20] == []
 
