@@ -39,7 +39,6 @@ _EVENTS = """
     needs array<string>, problems array<string>, json string"""
 
 
-@leaving_only_result
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """One row for each message, call and result of each chat, in an order in which nothing precedes its cause.
 
@@ -68,16 +67,24 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     unpacked = map_to_tuples(distinct.withColumn("message", F.xxhash64(F.to_json(F.struct("*")))), unpack, _EVENTS)
     place = F.struct(F.col("conv_id"), least_first(F.col("turn")).alias("turn"), "message", "step")
     events = materialize(unpacked.withColumn("place", place).drop("message", "step"))
+    placed = events.join(_positions(events.drop("problems", "json")), "place")
+    problems = F.concat("problems", "link_problems").alias("problems")
+    return placed.select("conv_id", "position", "turn", "kind", "call_id", problems, "json")
+
 
+@leaving_only_result
+def _positions(events: DataFrame) -> DataFrame:
+    """For each ``place`` in the log, its ``position`` in the chat and its ``link_problems``. No text is moved."""
     linked = events.join(_links(events), "place", "left").join(_unresolved(events), "place", "left")
     ordered = linked.select(
-        *("conv_id", "turn", "kind", "call_id", "json"),
-        F.concat("problems", F.array_compact(F.array("reference_problem", "link_problem"))).alias("problems"),
-        F.coalesce("call_place", "place").alias("place"),
+        "conv_id",
+        "place",
+        "kind",
+        F.coalesce("call_place", "place").alias("cause"),
+        F.array_compact(F.array("reference_problem", "link_problem")).alias("link_problems"),
     )
-    numbered = Groups.of(ordered, "conv_id", keys_like=events).scan(["place", "kind"], number=RunningSum(F.lit(1)))
-    position = (F.col("number") - 1).alias("position")
-    return numbered.rows().select("conv_id", position, "turn", "kind", "call_id", "problems", "json")
+    numbered = Groups.of(ordered, "conv_id", keys_like=events).scan(["cause", "kind"], number=RunningSum(F.lit(1)))
+    return numbered.rows().select("place", (F.col("number") - 1).alias("position"), "link_problems")
 
 
 def _call_key(call_id: str) -> Column:
