@@ -3,13 +3,17 @@
 Every cluster that is too large fits centres to a sample of itself and hands each member to its
 nearest few. All clusters of a level are split side by side, and no centre leaves the executors.
 A cluster that hardly shrinks is a clump of near copies; it stays one shard of several parts.
+
+Of the children that all its clusters offer, a vector enters only the nearest, as in a beam search.
+Its shards therefore add up from level to level instead of multiplying.
 """
 
+import itertools
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.tasks import from_lists, map_groups
@@ -20,7 +24,6 @@ from tablewright.runtime.scratch import leaving_only_result, materialize
 # The bound on the sample to which one cluster's centres are fitted, and on the vectors that one task assigns.
 SAMPLED_VECTORS = 8192
 
-_MOST_CENTRES = 512
 _LLOYD_STEPS = 6
 
 
@@ -32,51 +35,64 @@ def unit_vectors(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 @leaving_only_result
-def overlapping_shards(points: DataFrame, least_cosine: float, overlap: int, part_vectors: int) -> DataFrame:
-    """Each row of ``id`` and ``vector`` once per ``shard`` it lies in, with its ``part`` and the number of ``parts``.
+def overlapping_shards(
+    points: DataFrame, least_cosine: float, overlap: int, part_vectors: int, most_centres: int = 512
+) -> DataFrame:
+    """Each ``id`` once per ``shard`` that its ``vector`` lies in, with its ``part`` and the number of ``parts``.
 
-    Vectors of different lengths share no shard. A part has about ``part_vectors`` rows at most.
+    Vectors of different lengths share no shard. A part has about ``part_vectors`` rows at most. At
+    the n-th level of clustering a vector lies in at most ``n * overlap`` shards.
     """
-    size = F.col("size")
+    size, vectors = F.col("size"), points.select("id", "vector")
     is_split = (size > part_vectors) & F.coalesce(2 * size <= F.col("parent_size"), F.lit(True))
-    members = points.withColumns({"shard": F.xxhash64(F.size("vector")), "parent_size": F.lit(None).cast("long")})
+    # Children are planned half full, so that few have to be split again.
+    children = F.least(F.ceil(2 * size * overlap / part_vectors), F.lit(most_centres)).alias("children")
+    members = vectors.withColumns({"shard": F.xxhash64(F.size("vector")), "parent_size": F.lit(None).cast("long")})
     levels = []
-    while True:
+    for depth in itertools.count(1):
         sizes = materialize(members.groupBy("shard", "parent_size").agg(F.count("*").alias("size")))
         members = members.drop("parent_size")
         finished = sizes.where(~is_split).select("shard", F.ceil(size / part_vectors).alias("parts"))
-        levels.append(skew_join(members, finished, on="shard", unique=True))
-        crowded = sizes.where(is_split).select("shard", size.alias("parent_size"))
+        levels.append(skew_join(members.select("id", "shard"), finished, on="shard", unique=True))
+        crowded = sizes.where(is_split).select("shard", size.alias("parent_size"), children)
         if crowded.isEmpty():
-            return union_all(levels).withColumn("part", F.pmod(F.xxhash64("id", "shard"), "parts"))
-        members = materialize(_split(members, crowded, least_cosine, overlap, part_vectors // 2))
+            break
+        splitting = skew_join(members, crowded, on="shard", unique=True)
+        offers = _split(splitting if depth == 1 else splitting.join(vectors, "id"), least_cosine, overlap)
+        members = materialize(_nearest_offers(offers, depth * overlap))
+    return union_all(levels).withColumn("part", F.pmod(F.xxhash64("id", "shard"), "parts"))
 
 
-def _split(members: DataFrame, crowded: DataFrame, least_cosine: float, overlap: int, wanted_size: int) -> DataFrame:
-    """Replace each crowded shard by its children."""
+def _split(members: DataFrame, least_cosine: float, overlap: int) -> DataFrame:
+    """For each ``id`` and shard of it, the nearest children, with the ``cosine`` to their centres."""
 
     def fit(sample: pa.Table) -> pa.Table:
-        count = min(math.ceil(sample["parent_size"][0].as_py() * overlap / wanted_size), _MOST_CENTRES)
-        centres = _fit_centres(unit_vectors(sample.sort_by("lot")["vector"]), count, least_cosine)
+        vectors = unit_vectors(sample.sort_by("lot")["vector"])
+        centres = _fit_centres(vectors, sample["children"][0].as_py(), least_cosine)
         return sample.select(["shard", "parent_size"])[:1].append_column("centres", pa.array([centres.tobytes()]))
 
     def assign(rows: pa.Table, fitted: pa.Table) -> pa.Table:
-        if not rows.num_rows:
-            return rows.append_column("child", pa.array([], pa.int64()))
-        vectors = unit_vectors(rows["vector"])
-        centres = np.frombuffer(fitted["centres"][0].as_py()).reshape(-1, vectors.shape[1])
-        places, children = _nearest_centres(vectors, centres, least_cosine, overlap)
-        return rows.take(places).append_column("child", pa.array(children))
-
-    members = skew_join(members, crowded, on="shard", unique=True)
+        places, children, cosines = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32)
+        if rows.num_rows:
+            vectors = unit_vectors(rows["vector"])
+            centres = np.frombuffer(fitted["centres"][0].as_py()).reshape(-1, vectors.shape[1])
+            places, children, cosines = _nearest_centres(vectors, centres, least_cosine, overlap)
+        offers = rows.select(["id", "shard", "parent_size"]).take(places)
+        return offers.append_column("child", pa.array(children)).append_column("cosine", pa.array(cosines))
+
     lot, salts = F.xxhash64("shard", "id"), F.ceil(F.col("parent_size") / SAMPLED_VECTORS)
     sample = members.withColumn("lot", lot).where(F.pmod("lot", "parent_size") < SAMPLED_VECTORS)
     fitted = map_groups(sample, ["shard"], fit, "shard long, parent_size long, centres binary")
     handed_out = fitted.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).groupBy("shard", "salt")
-    salted = members.withColumn("salt", F.pmod(lot, salts))
-    schema = salted.withColumn("child", F.lit(None).cast("long")).schema
-    assigned = salted.groupBy("shard", "salt").cogroup(handed_out).applyInArrow(assign, schema)
-    return assigned.withColumn("shard", F.xxhash64("shard", "child")).drop("salt", "child")
+    salted = members.withColumn("salt", F.pmod(lot, salts)).groupBy("shard", "salt")
+    schema = "id long, shard long, parent_size long, child long, cosine float"
+    assigned = salted.cogroup(handed_out).applyInArrow(assign, schema)
+    return assigned.withColumn("shard", F.xxhash64("shard", "child")).drop("child")
+
+
+def _nearest_offers(offers: DataFrame, most: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("cosine"), "shard"))
+    return offers.withColumn("rank", rank).where(F.col("rank") <= most).drop("rank", "cosine")
 
 
 def _fit_centres(sample: np.ndarray, count: int, least_cosine: float) -> np.ndarray:
@@ -93,8 +109,8 @@ def _fit_centres(sample: np.ndarray, count: int, least_cosine: float) -> np.ndar
 
 def _nearest_centres(
     vectors: np.ndarray, centres: np.ndarray, least_cosine: float, overlap: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a vector's place and one of its ``overlap`` nearest centres.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Triples of a vector's place, one of its ``overlap`` nearest centres, and their cosine.
 
     A centre is skipped if, by the triangle inequality, it cannot be the nearest for any linked vector.
     """
@@ -102,4 +118,5 @@ def _nearest_centres(
     nearest = np.argsort(-cosines)[:, :overlap]
     angles = np.arccos(np.take_along_axis(cosines, nearest, axis=1).clip(-1, 1))
     places, ranks = np.nonzero(angles <= angles[:, :1] + 2 * math.acos(least_cosine))
-    return places, nearest[places, ranks]
+    chosen = nearest[places, ranks]
+    return places, chosen, cosines[places, chosen]

@@ -30,6 +30,7 @@ from tablewright.runtime.scratch import leaving_only_result, materialize
 log = logging.getLogger(__name__)
 
 _MOST_ATTEMPTS = 4
+_ADJACENCY = "id long, shard long, part long, parts long, neighbours array<long>"
 
 
 @dataclass(frozen=True)
@@ -59,10 +60,10 @@ def embedding_classes(embeddings: DataFrame, method: GraphSearch = GraphSearch()
 
     ``component_id`` is the least id reachable by links. A vector that is null, empty or zero, or has
     a null or non-finite component, links with nothing, nor do vectors of different lengths with
-    each other. Rows that share an id are one vector, the least usable one. Rows without an id are left out.
+    each other. Rows that share an id are one vector, the usable one of least hash. Rows without an
+    id are left out.
     """
-    vectors = _usable_vectors(embeddings)
-    points = materialize(vectors.dropna().groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    points, rows = _distinct_points(_usable_vectors(embeddings))
     for _ in range(_MOST_ATTEMPTS):
         found = _search(points, method)
         recall = _audit(points, found, method)
@@ -75,9 +76,6 @@ def embedding_classes(embeddings: DataFrame, method: GraphSearch = GraphSearch()
 
     classes = link_classes(found.where(F.col("id") != F.col("root")).selectExpr("id AS a", "root AS b"))
     linked = materialize(found.groupBy("id").agg(F.sum("links").alias("links")).join(classes, "id"))
-    repeated = materialize(points.where(F.col("copies") > 1))
-    rows = skew_join(vectors.withColumnRenamed("id", "vec_id"), repeated, on="vector", how="left", unique=True)
-    rows = materialize(rows.select("vec_id", F.coalesce("id", "vec_id").alias("id"), "copies"))
     component = F.coalesce("class_id", "id")
     return skew_join(rows, linked, on="id", how="left", unique=True).select(
         "vec_id",
@@ -89,12 +87,23 @@ def embedding_classes(embeddings: DataFrame, method: GraphSearch = GraphSearch()
 
 
 def _usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """One row per ``id`` with its ``vector``, or null if it has no direction."""
+    """Each ``id`` with its ``vector`` and a 128-bit ``digest`` of it, which is null if it has no direction."""
     is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
     vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     is_usable = F.forall(vector, lambda part: F.abs(part) < float("inf")) & F.exists(vector, lambda part: part != 0)
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), F.when(is_usable, vector).alias("vector"))
-    return materialize(rows.dropna(subset="id").groupBy("id").agg(F.min("vector").alias("vector")))
+    digest = F.when(is_usable, F.struct(F.xxhash64(F.lit(0), vector), F.xxhash64(F.lit(1), vector)))
+    rows = embeddings.select(F.col("vec_id").cast("long"), vector, digest).toDF("id", "vector", "digest")
+    return rows.dropna(subset="id")
+
+
+def _distinct_points(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct vector under its least ``id`` with its number of ``copies``, and the point of each ``vec_id``."""
+    digests = materialize(vectors.groupBy(F.col("id").alias("vec_id")).agg(F.min("digest").alias("digest")))
+    by_digest = digests.dropna().groupBy("digest")
+    firsts = materialize(by_digest.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+    points = vectors.dropDuplicates(["id", "digest"]).join(firsts, ["id", "digest"]).drop("digest")
+    rows = skew_join(digests, firsts, on="digest", how="left", unique=True)
+    return materialize(points), materialize(rows.select("vec_id", F.coalesce("id", "vec_id").alias("id"), "copies"))
 
 
 @leaving_only_result
@@ -105,16 +114,19 @@ def _search(points: DataFrame, method: GraphSearch) -> DataFrame:
         part = part.sort_by("lot")
         graph = build_graph(unit_vectors(part["vector"]), method.degree, method.beam, method.alpha)
         neighbours = to_lists(part["id"].to_numpy()[graph[graph != NONE]], offsets_of((graph != NONE).sum(axis=1)))
-        return part.select(["id", "shard"]).append_column("neighbours", neighbours)
+        return part.select(["id", "shard", "part", "parts"]).append_column("neighbours", neighbours)
 
     members = overlapping_shards(points, method.least_cosine, method.overlap, method.part_vectors)
-    shuffled = members.withColumn("lot", F.xxhash64("shard", "id"))
-    graphs = map_groups(shuffled, ["shard", "part"], build, "id long, shard long, neighbours array<long>")
+    shuffled = members.join(points.select("id", "vector"), "id").withColumn("lot", F.xxhash64("shard", "id"))
+    graphs = map_groups(shuffled, ["shard", "part"], build, _ADJACENCY)
     united = graphs.groupBy("id").agg(
         F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
-        F.collect_list("shard").alias("shards"),
+        F.collect_list(F.struct("shard", "part", "parts")).alias("places"),
     )
-    meetings = members.join(united, "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    # A vector meets its united list once, and is only then copied to its shards.
+    nodes = points.join(materialize(united), "id").withColumn("shards", F.col("places.shard"))
+    placed = nodes.select("*", F.inline("places")).drop("places")
+    meetings = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tiles = meetings.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
     schema = "id long, partners long, links long, root long"
     return map_groups(tiles, ["shard", "low", "high"], lambda tile: _link_tile(tile, method), schema)

@@ -1,9 +1,11 @@
 """Graph search finds the links that comparing all vectors finds."""
 
 import math
+from collections import defaultdict
 
 import numpy as np
 
+from tablewright.llm.cluster_shards import overlapping_shards
 from tablewright.llm.embedding_duplicates import GraphSearch, embedding_classes
 from tablewright.llm.proximity_graph import NONE, build_graph, range_search, robust_prune
 from tests.llm.corpus import components, documents
@@ -60,6 +62,19 @@ def test_links_across_shards_and_parts_are_counted_once(spark, as_if_large):
     assert recalls[0] >= 0.95
 
 
+def test_a_second_level_of_clusters_adds_to_a_vectors_shards_and_keeps_pairs_together(spark):
+    rng = np.random.default_rng(2)
+    originals = unit(rng.normal(size=(1500, 32)))
+    vectors = np.vstack([originals, turned(rng, originals, 0.95)])
+    points = documents(spark, enumerate(vectors.tolist()), "id long, vector array<double>")
+    members = overlapping_shards(points, 0.95, overlap=3, part_vectors=250, most_centres=16)
+    shards = defaultdict(set)
+    for point, shard in rows_of(members.select("id", "shard")):
+        shards[point].add(shard)
+    assert len(shards) == len(vectors) and max(map(len, shards.values())) == 6
+    assert np.mean([bool(shards[point] & shards[point + 1500]) for point in range(1500)]) >= 0.97
+
+
 def test_a_search_that_fails_its_audit_is_widened(spark, caplog):
     rng = np.random.default_rng(1)
     originals = unit(rng.normal(size=(150, 16)))
@@ -78,5 +93,11 @@ def test_vectors_without_a_direction_link_with_nothing(spark):
     assert_rows(found.drop("audit_recall"), [*alone, *((vec_id, 3, 20, vec_id == 20) for vec_id in range(20, 24))])
 
 
+def test_rows_that_share_an_id_are_one_usable_vector(spark):
+    rows = [(1, None), (1, [1.0, 0.0]), (1, [1.0, 0.01]), (2, [1.0, 0.0]), (3, [1.0, 0.01])]
+    found = embedding_classes(documents(spark, rows, EMBEDDINGS))
+    assert_rows(found.drop("audit_recall"), [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False)])
+
+
 def test_no_vectors_give_no_rows(spark):
     assert_rows(embedding_classes(documents(spark, [], EMBEDDINGS)), [])
