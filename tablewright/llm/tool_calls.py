@@ -20,6 +20,7 @@ from tablewright.llm.tasks import as_tuples, map_to_tuples
 from tablewright.operators.joins import skew_join
 from tablewright.operators.ordered import Groups, RunningSum
 from tablewright.runtime.scratch import leaving_only_result, materialize
+from tablewright.runtime.sizes import spread
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string>>"
 
@@ -63,11 +64,12 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
             for step, event in enumerate(_events(*content, tools)):
                 yield conv_id, turn, message, step, *event
 
-    distinct = messages.select(*(F.col(name).cast(kind) for name, kind in _INPUT_TYPES.items())).distinct()
-    unpacked = map_to_tuples(distinct.withColumn("message", F.xxhash64(F.to_json(F.struct("*")))), unpack, _EVENTS)
+    typed = messages.select(*(F.col(name).cast(kind) for name, kind in _INPUT_TYPES.items()))
+    unpacked = map_to_tuples(spread(typed).withColumn("message", F.xxhash64(F.to_json(F.struct("*")))), unpack, _EVENTS)
     place = F.struct(F.col("conv_id"), least_first(F.col("turn")).alias("turn"), "message", "step")
     events = materialize(unpacked.withColumn("place", place).drop("message", "step"))
-    placed = events.join(_positions(events.drop("problems", "json")), "place")
+    # Equal rows have equal places, so the one shuffle that brings a text to its position also removes them.
+    placed = events.dropDuplicates(["place"]).join(_positions(events), "place")
     problems = F.concat("problems", "link_problems").alias("problems")
     return placed.select("conv_id", "position", "turn", "kind", "call_id", problems, "json")
 
@@ -75,6 +77,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
 @leaving_only_result
 def _positions(events: DataFrame) -> DataFrame:
     """For each ``place`` in the log, its ``position`` in the chat and its ``link_problems``. No text is moved."""
+    events = materialize(events.drop("turn", "problems", "json").distinct())
     linked = events.join(_links(events), "place", "left").join(_unresolved(events), "place", "left")
     ordered = linked.select(
         "conv_id",
