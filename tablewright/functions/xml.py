@@ -35,13 +35,12 @@ def record_fields(record: Column) -> Column:
     Each is a ``name``, for attributes with a leading underscore; its ``text``, decoded but not
     trimmed and without inner tags; and ``is_attribute``.
     """
-    # No field is wanted from the parser, but without any it would not look at the record.
-    parses = F.from_xml(record, f"` ` string, {MALFORMED} string", MARK_MALFORMED)[MALFORMED].isNull()
-    # The parser lets some forbidden characters pass, and stops reading at the record's end tag.
-    is_clean = ~record.rlike(f"[{_FORBIDDEN}]") & record.rlike(r">\s*\z")
-    tokens = F.regexp_extract_all(record, F.lit(_TOKEN), 0)
-    fields = let(tokens, lambda found: F.concat(_attributes(F.get(found, 0)), _children(found)))
-    return F.when(record.rlike(_PLAIN_RECORD), _plain_fields(record)).when(is_clean & parses, fields)
+    return F.when(record.rlike(_PLAIN_RECORD), _plain_fields(record)).otherwise(_parsed_fields(record))
+
+
+def is_well_formed(record: Column) -> Column:
+    """Whether ``record_fields`` can read a record. Plain records are not taken apart for this."""
+    return record.rlike(_PLAIN_RECORD).eqNullSafe(True) | _parsed_fields(record).isNotNull()
 
 
 def escaped(text: Column) -> Column:
@@ -73,6 +72,17 @@ def _plain_fields(record: Column) -> Column:
     return F.transform(F.filter(F.split(record, "<"), lambda part: (part != "") & ~part.startswith("/")), field)
 
 
+def _parsed_fields(record: Column) -> Column:
+    """The fields of any record, or null if it is malformed."""
+    # No field is wanted from the parser, but without any it would not look at the record.
+    parses = F.from_xml(record, f"` ` string, {MALFORMED} string", MARK_MALFORMED)[MALFORMED].isNull()
+    # The parser lets some forbidden characters pass, and stops reading at the record's end tag.
+    is_clean = ~record.rlike(f"[{_FORBIDDEN}]") & record.rlike(r">\s*\z")
+    tokens = F.regexp_extract_all(record, F.lit(_TOKEN), 0)
+    fields = let(tokens, lambda found: F.concat(_attributes(F.get(found, 0)), _children(found)))
+    return F.when(is_clean & parses, fields)
+
+
 def _attributes(start_tag: Column) -> Column:
     def attribute(name: Column, value: Column) -> Column:
         text = _decoded(F.regexp_replace(value, r"\r\n|[\t\n\r]", " "))

@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.functions.xml import MALFORMED, MARK_MALFORMED, record_fields
+from tablewright.functions.xml import MALFORMED, MARK_MALFORMED, is_well_formed
 from tablewright.operators.nested import flatten
 
 
 def infer_record_schema(records: DataFrame, row_tag: str) -> StructType:
     """The fields of all well-formed records, by name, each in the narrowest type that holds its values."""
     spark = records.sparkSession
+    sound = records.select("record").where(is_well_formed(F.col("record")))
     # PySpark offers this inference only for an RDD of strings, which would send every record through Python.
-    texts = getattr(records.where(_is_well_formed()).select("record")._jdf, "as")(spark._jvm.Encoders.STRING())
+    texts = getattr(sound._jdf, "as")(spark._jvm.Encoders.STRING())
     inferred = DataFrame(spark.read.options(rowTag=row_tag, **MARK_MALFORMED)._jreader.xml(texts), spark).schema
     return StructType([field for field in inferred if field.name != MALFORMED])
 
@@ -32,13 +33,12 @@ def flatten_records(records: DataFrame, row_tag: str, column_list: Sequence[str]
     if len(names) != len(schema):
         raise ValueError(f"the column list {list(names)} must have one name for each of {schema.names}")
     with_errors = StructType(list(schema)).add(MALFORMED, "string")
-    parsed = records.withColumn("parsed", F.explode_outer(F.array(F.from_xml("record", with_errors, MARK_MALFORMED))))
-    error = F.when(_is_well_formed(), F.col("parsed")[MALFORMED]).otherwise(F.col("record"))
+    record = F.col("record")
+    fields = F.when(is_well_formed(record), F.from_xml(record, with_errors, MARK_MALFORMED))
+    # As a generator the parsers run once per record; a plain column is evaluated again for each field.
+    parsed = records.withColumn("parsed", F.explode_outer(F.array(fields)))
+    error = F.when(F.col("parsed").isNull(), record).otherwise(F.col("parsed")[MALFORMED])
     source = F.struct(*(name for name in records.columns if name != "record"), error.alias("malformed_text"))
     values = [F.when(error.isNull(), F.col("parsed")[old]).alias(new) for old, new in zip(schema.names, names)]
     # No XML name starts with '@', and flattening drops it.
     return flatten(parsed.select(*values, source.alias("@source")))
-
-
-def _is_well_formed() -> Column:
-    return record_fields(F.col("record")).isNotNull()
