@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import quote_name, quote_text
-from tablewright.functions.xml import escaped, is_writable, record_fields
+from tablewright.functions.xml import escaped, is_well_formed, is_writable, record_fields
 from tablewright.runtime.session import local_frame, using_settings
 from tablewright.sources.column_list import read_column_list
 from tablewright.sources.delimited import ensure_delimited_table
@@ -117,6 +117,8 @@ def test_fields_are_those_that_a_full_parser_finds_in_any_markup(spark):
     records += [plain.format(*pair) for pair in itertools.product([*texts, *faults, "", "a=b", "'", "\t"], repeat=2)]
     wrong = [record for record, found in zip(records, fields_of(spark, records)) if found != parsed(record)]
     assert sorted(wrong, key=len)[:20] == []
+    judged = local_frame(spark, zip([*records, None]), "text string").select(is_well_formed(F.col("text")))
+    assert rows_of(judged) == [*((parsed(record) is not None,) for record in records), (False,)]
 
 
 @settings(max_examples=3, deadline=None)
