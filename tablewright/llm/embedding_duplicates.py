@@ -3,10 +3,12 @@
 1. Equal vectors collapse to one point, and the points are dealt into overlapping cluster shards.
 2. Each part of a shard builds a graph, and a point's adjacency lists from all its shards are united.
 3. Every point is searched for in every part of its shards, along the united edges that stay inside
-   the part. Cosines are verified in double precision.
-4. Tasks count links and return a spanning forest, never the pairs. A pair that shares several
-   shards counts in the first of them only.
+   the part. A pair that shares several shards is a candidate in the first of them only.
+4. Candidates are verified in double precision. Tasks count links and return a spanning forest, never the pairs.
 5. Recall is audited by brute force, and the search is repeated more widely if it falls short.
+
+Steps 1 to 3 copy a point to several shards, so they work on byte codes, with a range widened by the
+most that rounding can cost. Only points with a candidate meet their full vector again.
 """
 
 import logging
@@ -24,13 +26,17 @@ from tablewright.llm.classes import link_classes
 from tablewright.llm.cluster_shards import overlapping_shards, unit_vectors
 from tablewright.llm.proximity_graph import NONE, build_graph, graph_from_edges, range_search
 from tablewright.llm.tasks import from_lists, in_slices, map_batches, map_groups, offsets_of, to_lists
-from tablewright.operators.joins import skew_join
+from tablewright.llm.vector_codes import byte_code, least_code_cosine
+from tablewright.operators.joins import having_key, skew_join
 from tablewright.runtime.scratch import leaving_only_result, materialize
 
 log = logging.getLogger(__name__)
 
 _MOST_ATTEMPTS = 4
 _ADJACENCY = "id long, shard long, part long, parts long, neighbours array<long>"
+_TILE = ["shard", "low", "high"]
+_CANDIDATES = "shard long, low long, high long, id long, place long, candidates binary"
+_LINKS = "id long, partners long, links long, root long"
 
 
 @dataclass(frozen=True)
@@ -97,11 +103,12 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def _distinct_points(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each distinct vector under its least ``id`` with its number of ``copies``, and the point of each ``vec_id``."""
+    """Each distinct vector under its least ``id``, with ``copies`` and ``code``; and the point of each ``vec_id``."""
     digests = materialize(vectors.groupBy(F.col("id").alias("vec_id")).agg(F.min("digest").alias("digest")))
     by_digest = digests.dropna().groupBy("digest")
     firsts = materialize(by_digest.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    points = vectors.dropDuplicates(["id", "digest"]).join(firsts, ["id", "digest"]).drop("digest")
+    points = vectors.dropDuplicates(["id", "digest"]).join(firsts, ["id", "digest"])
+    points = points.select("id", "vector", "copies", byte_code(F.col("vector")).alias("code"))
     rows = skew_join(digests, firsts, on="digest", how="left", unique=True)
     return materialize(points), materialize(rows.select("vec_id", F.coalesce("id", "vec_id").alias("id"), "copies"))
 
@@ -109,6 +116,15 @@ def _distinct_points(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
 @leaving_only_result
 def _search(points: DataFrame, method: GraphSearch) -> DataFrame:
     """Per tile and linked point: its ``partners``, its ``links`` with copies counted, and its ``root`` there."""
+    candidates = _candidates(points.select("id", F.col("code").alias("vector")), method)
+    # A clump's bitmaps pack so well that their stored size would pass for a broadcast.
+    exact = candidates.hint("merge").join(having_key(points.drop("code"), candidates, "id"), "id")
+    return map_groups(exact, _TILE, lambda tile: _verify_tile(tile, method.least_cosine), _LINKS)
+
+
+@leaving_only_result
+def _candidates(points: DataFrame, method: GraphSearch) -> DataFrame:
+    """Per tile, the points that may have a link, each with its ``place`` and a bitmap of its candidates' places."""
 
     def build(part: pa.Table) -> pa.Table:
         part = part.sort_by("lot")
@@ -117,7 +133,7 @@ def _search(points: DataFrame, method: GraphSearch) -> DataFrame:
         return part.select(["id", "shard", "part", "parts"]).append_column("neighbours", neighbours)
 
     members = overlapping_shards(points, method.least_cosine, method.overlap, method.part_vectors)
-    shuffled = members.join(points.select("id", "vector"), "id").withColumn("lot", F.xxhash64("shard", "id"))
+    shuffled = members.join(points, "id").withColumn("lot", F.xxhash64("shard", "id"))
     graphs = map_groups(shuffled, ["shard", "part"], build, _ADJACENCY)
     united = graphs.groupBy("id").agg(
         F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
@@ -128,28 +144,44 @@ def _search(points: DataFrame, method: GraphSearch) -> DataFrame:
     placed = nodes.select("*", F.inline("places")).drop("places")
     meetings = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tiles = meetings.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-    schema = "id long, partners long, links long, root long"
-    return map_groups(tiles, ["shard", "low", "high"], lambda tile: _link_tile(tile, method), schema)
+    return map_groups(tiles.drop("other", "parts"), _TILE, lambda tile: _search_tile(tile, method), _CANDIDATES)
 
 
-def _link_tile(tile: pa.Table, method: GraphSearch) -> pa.Table:
+def _search_tile(tile: pa.Table, method: GraphSearch) -> pa.Table:
     """Search one part for its own points, or two parts for each other's."""
     tile = tile.sort_by([("part", "ascending"), ("id", "ascending")])
     in_low_part = pc.sum(pc.equal(tile["part"], tile["low"])).as_py()
     low, high = slice(0, in_low_part), slice(in_low_part, tile.num_rows)
     searches = [(low, low)] if tile["low"][0] == tile["high"][0] else [(low, high), (high, low)]
-    vectors, linked = unit_vectors(tile["vector"]), np.zeros((tile.num_rows, tile.num_rows), bool)
+    vectors, near = unit_vectors(tile["vector"]), np.zeros((tile.num_rows, tile.num_rows), bool)
+    least_cosine = least_code_cosine(tile["vector"], method.least_cosine)
     for queries, nodes in searches:
-        if linked[queries, nodes].size:
-            linked[queries, nodes] = range_search(
-                vectors[nodes], _graph_within(tile[nodes]), vectors[queries], method.least_cosine, method.beam
-            )
-    linked |= linked.T
-    np.fill_diagonal(linked, False)
-
-    has_links = linked.any(axis=1)
-    tile, linked = tile.filter(has_links), linked[np.ix_(has_links, has_links)]
-    linked &= ~_share_earlier_shard(tile)
+        if near[queries, nodes].size:
+            graph = _graph_within(tile[nodes])
+            near[queries, nodes] = range_search(vectors[nodes], graph, vectors[queries], least_cosine, method.beam)
+    np.fill_diagonal(near, False)
+
+    tile, near = _without_loners(tile, near | near.T)
+    tile, near = _without_loners(tile, near & ~_share_earlier_shard(tile))
+    bitmaps = pa.array([row.tobytes() for row in np.packbits(np.triu(near), axis=1)], pa.binary())
+    places = pa.array(np.arange(tile.num_rows))
+    return tile.select([*_TILE, "id"]).append_column("place", places).append_column("candidates", bitmaps)
+
+
+def _without_loners(tile: pa.Table, paired: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+    """The points that have a partner in a symmetric matrix, and the matrix among them."""
+    has_partner = paired.any(axis=1)
+    return tile.filter(pa.array(has_partner)), paired[has_partner][:, has_partner]
+
+
+def _verify_tile(tile: pa.Table, least_cosine: float) -> pa.Table:
+    """Keep the candidates whose full vectors reach the cosine, and count and connect them."""
+    tile = tile.sort_by("place")
+    vectors, linked = unit_vectors(tile["vector"]), np.zeros((tile.num_rows, tile.num_rows), bool)
+    for place, bitmap in enumerate(tile["candidates"].to_pylist()):
+        candidates = np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8)))
+        linked[place, candidates] = vectors[candidates] @ vectors[place] >= least_cosine
+    tile, linked = _without_loners(tile, linked | linked.T)
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
     links = np.array([copies[partners].sum() for partners in linked], np.int64)
     return pa.table({"id": ids, "partners": linked.sum(axis=1), "links": links, "root": ids[_roots(linked)]})

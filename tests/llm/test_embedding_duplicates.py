@@ -4,10 +4,13 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from tablewright.llm.cluster_shards import overlapping_shards
+from tablewright.llm.cluster_shards import overlapping_shards, unit_vectors
 from tablewright.llm.embedding_duplicates import GraphSearch, embedding_classes
 from tablewright.llm.proximity_graph import NONE, build_graph, range_search, robust_prune
+from tablewright.llm.vector_codes import encode, least_code_cosine
 from tests.llm.corpus import components, documents
 from tests.support import assert_rows, rows_of
 
@@ -47,6 +50,24 @@ def test_a_range_search_goes_far_beyond_its_beam():
     assert (found.sum(axis=1) / due.sum(axis=1)).mean() >= 0.97
 
 
+@pytest.mark.parametrize("length", [2, 3, 64, 1000])
+def test_rounding_to_bytes_takes_no_linked_pair_out_of_range(length):
+    rng = np.random.default_rng(length)
+    originals = unit(np.vstack([rng.normal(size=(100, length)), rng.standard_cauchy((100, length))]))
+    for pair in zip(originals, turned(rng, originals, 0.95), strict=True):
+        codes = encode(pa.array(pair))
+        assert np.dot(*unit_vectors(codes)) >= least_code_cosine(codes, 0.95)
+
+
+def test_full_vectors_decide_pairs_that_their_codes_cannot_tell_apart(spark):
+    rng = np.random.default_rng(3)
+    originals = unit(rng.normal(size=(40, 32)))
+    inside, outside = turned(rng, originals[:20], 0.95 + 1e-9), turned(rng, originals[20:], 0.95 - 1e-9)
+    rows = documents(spark, enumerate(np.vstack([originals, inside, outside]).tolist()), EMBEDDINGS)
+    expected = [(vec_id, int(vec_id % 40 < 20)) for vec_id in range(80)]
+    assert_rows(embedding_classes(rows).select("vec_id", "n_links"), expected)
+
+
 def test_links_across_shards_and_parts_are_counted_once(spark, as_if_large):
     vectors = planted_vectors()
     linked = (vectors @ vectors.T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
