@@ -1,13 +1,16 @@
 """Formatting chats with tool use: calls are linked to their results, ordered, validated and serialised.
 
-A chat is never gathered in one place. Each message is unpacked on its own, calls meet their results
-in a hash join, and positions come from ordered scans that split very long chats.
+Chats are measured first. One of ordinary size is shuffled once, and its calls are hash-joined with
+their results inside a task. A longer one is never gathered: its messages are unpacked where they lie,
+Spark does the hash join, and positions come from ordered scans in slices. Both give the same rows.
 """
 
 import heapq
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Mapping, Sequence
-from typing import Any
+from itertools import groupby
+from operator import itemgetter
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,10 +20,10 @@ from tablewright.functions.ordering import least_first
 from tablewright.llm import json_values
 from tablewright.llm.json_values import Schema, canonical
 from tablewright.llm.tasks import as_tuples, map_to_tuples
-from tablewright.operators.joins import skew_join
+from tablewright.operators.joins import having_key, lacking_key, skew_join
 from tablewright.operators.ordered import Groups, RunningSum
 from tablewright.runtime.scratch import leaving_only_result, materialize
-from tablewright.runtime.sizes import spread
+from tablewright.runtime.sizes import shuffle_partitions, spread, useful_tasks
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string>>"
 
@@ -36,11 +39,23 @@ _INPUT_TYPES = {
     "tool_call_id": "string",
 }
 _EVENTS = """
-    conv_id long, turn long, message long, step int, kind string, call_id string,
+    conv_id long, message long, step int, turn long, kind string, call_id string,
     needs array<string>, problems array<string>, json string"""
+_LINKED = "conv_id long, position long, turn long, kind string, call_id string, problems array<string>, json string"
 
 
-def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+class _Event(NamedTuple):
+    """A message, call or result. ``needs`` has the ids that a call refers to and its own message does not call."""
+
+    turn: int | None
+    kind: str
+    call_id: str | None
+    needs: list[str]
+    problems: list[str]
+    json: str
+
+
+def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema], chat_bytes: int = 1024 * 1024) -> DataFrame:
     """One row for each message, call and result of each chat, in an order in which nothing precedes its cause.
 
     ``messages`` has ``conv_id``, ``turn``, ``role``, ``text``, ``tool_calls`` and ``tool_call_id``; a
@@ -55,17 +70,74 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     violations, ``circular_reference``, ``unresolved_reference``, ``unanswered`` and ``orphan``.
     Equal rows count once. Null is a chat like any other, null turns come last, and ties are ordered
     by a hash of their content. A null text stays null, and a null call id matches nothing.
+
+    :param chat_bytes: the largest chat that one task holds whole. It has no effect on the result.
     """
     for schema in tools.values():
         json_values.check_schema(schema)
 
+    typed = messages.select(*(F.col(name).cast(kind) for name, kind in _INPUT_TYPES.items()))
+    keyed = typed.withColumn("chat", F.xxhash64("conv_id"))
+    sizes = keyed.groupBy("chat").agg(F.sum(F.octet_length(_message_json())).alias("bytes"))
+    long_chats = materialize(sizes.where(F.col("bytes") > chat_bytes).select("chat"))
+    if long_chats.isEmpty():
+        return _link_short_chats(typed, tools)
+    short = _link_short_chats(lacking_key(keyed, long_chats, "chat").drop("chat"), tools)
+    return short.union(_link_long_chats(having_key(keyed, long_chats, "chat").drop("chat"), tools))
+
+
+def _message_json() -> Column:
+    return F.to_json(F.struct(*_INPUT_TYPES))
+
+
+def _link_short_chats(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+    """Stream sorted partitions, holding one chat at a time."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        distinct = (message for message, _ in groupby(as_tuples(batches)))
+        for conv_id, chat in groupby(distinct, key=itemgetter(0)):
+            events = [event for _, *message in chat for event in _events(*message, tools)]
+            for position, event in enumerate(_causal_order(events)):
+                yield conv_id, position, event.turn, event.kind, event.call_id, event.problems, event.json
+
+    grouped = messages.repartition(useful_tasks(messages, shuffle_partitions(messages.sparkSession)), "conv_id")
+    as_logged = grouped.sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), F.xxhash64(_message_json()))
+    return map_to_tuples(as_logged, link, _LINKED)
+
+
+def _causal_order(events: Sequence[_Event]) -> Iterator[_Event]:
+    """A chat's logged events with each result moved behind its call, and the problems of their links added."""
+    results, answers = defaultdict(deque), {}
+    for place, event in enumerate(events):
+        if event.kind == "result" and event.call_id is not None:
+            results[event.call_id].append(place)
+    for place, event in enumerate(events):
+        if event.kind == "call" and results[event.call_id]:
+            answers[place] = results[event.call_id].popleft()
+
+    moved, called = set(answers.values()), set()
+    for place, event in enumerate(events):
+        if not called.issuperset(event.needs):
+            event.problems.append("unresolved_reference")
+        if event.kind == "call":
+            called.add(event.call_id)
+        if place in answers:
+            yield from (event, events[answers[place]])
+        elif place not in moved:
+            if event.call_id is not None:
+                event.problems.append("unanswered" if event.kind == "call" else "orphan")
+            yield event
+
+
+def _link_long_chats(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+    """Link chats of any length, holding one message at a time."""
+
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for conv_id, turn, *content, message in as_tuples(batches):
+        for conv_id, *content, message in as_tuples(batches):
             for step, event in enumerate(_events(*content, tools)):
-                yield conv_id, turn, message, step, *event
+                yield conv_id, message, step, *event
 
-    typed = messages.select(*(F.col(name).cast(kind) for name, kind in _INPUT_TYPES.items()))
-    unpacked = map_to_tuples(spread(typed).withColumn("message", F.xxhash64(F.to_json(F.struct("*")))), unpack, _EVENTS)
+    unpacked = map_to_tuples(spread(messages).withColumn("message", F.xxhash64(_message_json())), unpack, _EVENTS)
     place = F.struct(F.col("conv_id"), least_first(F.col("turn")).alias("turn"), "message", "step")
     events = materialize(unpacked.withColumn("place", place).drop("message", "step"))
     # Equal rows have equal places, so the one shuffle that brings a text to its position also removes them.
@@ -118,16 +190,23 @@ def _unresolved(events: DataFrame) -> DataFrame:
 
 
 def _events(
-    role: str | None, text: str | None, calls: list[dict] | None, answers: str | None, tools: Mapping[str, Schema]
-) -> Iterator[tuple]:
-    """Kind, call id, ids needed from other messages, problems and JSON of one message and then of its calls."""
+    turn: int | None,
+    role: str | None,
+    text: str | None,
+    calls: list[dict] | None,
+    answers: str | None,
+    tools: Mapping[str, Schema],
+) -> Iterator[_Event]:
+    """One message and then its calls, with the problems that show without the rest of the chat."""
     if role == "tool":
         result = {"type": "tool_result", "call_id": answers, "content": text}
-        yield "result", answers, [], ["orphan"] if answers is None else [], canonical(result)
+        yield _Event(turn, "result", answers, [], ["orphan"] if answers is None else [], canonical(result))
     else:
-        yield "message", None, [], [], canonical({"type": "message", "role": role, "content": text})
+        yield _Event(turn, "message", None, [], [], canonical({"type": "message", "role": role, "content": text}))
+    if not calls:
+        return
 
-    calls = [call for call in calls or () if call is not None]
+    calls = [call for call in calls if call is not None]
     checked = [_checked_arguments(call, tools) for call in calls]
     references = [_references(arguments) for arguments, _ in checked]
     own_ids = {call["id"] for call in calls}
@@ -139,7 +218,7 @@ def _events(
         if call["id"] is None:
             problems.append("unanswered")
         written = canonical({**call, "type": "tool_call", "arguments": arguments})
-        yield "call", call["id"], sorted(references[place] - own_ids), problems, written
+        yield _Event(turn, "call", call["id"], sorted(references[place] - own_ids), problems, written)
 
 
 def _checked_arguments(call: dict, tools: Mapping[str, Schema]) -> tuple[Any, list[str]]:

@@ -34,8 +34,8 @@ def result(conv_id, turn, call_id, text="done"):
     return conv_id, turn, "tool", text, None, call_id
 
 
-def linked(spark, messages):
-    return link_tool_calls(documents(spark, messages, MESSAGES), TOOLS)
+def linked(spark, messages, **options):
+    return link_tool_calls(documents(spark, messages, MESSAGES), TOOLS, **options)
 
 
 @given(json_values)
@@ -72,7 +72,8 @@ def test_violations_name_their_path_and_keyword():
         check_schema({"properties": {"a": {"oneOf": []}}})
 
 
-def test_causes_come_first_and_every_fault_is_named(spark):
+@pytest.mark.parametrize("chat_bytes", [0, 1_000_000])
+def test_causes_come_first_and_every_fault_is_named(spark, chat_bytes):
     question = (1, 0, "user", "x" * 300_000, None, None)
     messages = [
         result(1, 0, "b"),
@@ -87,7 +88,7 @@ def test_causes_come_first_and_every_fault_is_named(spark):
         result(None, None, None, None),
         result(2, 0, "c"),
     ]
-    events = linked(spark, messages)
+    events = linked(spark, messages, chat_bytes=chat_bytes)
     first = [
         (0, "message", None, []),
         (1, "message", None, []),
@@ -117,11 +118,24 @@ def test_a_huge_chat_that_reuses_one_id_is_ordered_across_slices(spark, as_if_la
     turns = [(0, turn) for turn in range(300)] + [(conv_id, 0) for conv_id in range(1, 50)]
     messages = [calling(*turn, call("same")) for turn in turns] + [result(*turn, "same") for turn in turns]
     random.Random(0).shuffle(messages)
-    events = rows_of(linked(spark, messages).select("conv_id", "position", "turn", "kind", "problems"))
+    events = rows_of(linked(spark, messages, chat_bytes=1000).select("conv_id", "position", "turn", "kind", "problems"))
     steps = list(enumerate(["message", "call", "result"]))
     expected = [(conv_id, 3 * turn + step, turn, kind, ()) for conv_id, turn in turns for step, kind in steps]
     assert sorted(events) == expected
 
 
+def test_tangled_chats_are_linked_alike_whether_or_not_a_task_holds_them(spark):
+    rng, ids = random.Random(1), ["a", "b", "c", "d", None]
+
+    def message():
+        place = rng.choice([None, *range(40)]), rng.choice([None, 0, 1, 2, 3])
+        calls = [call(rng.choice(ids), *rng.sample("abcde", rng.randrange(3))) for _ in range(rng.randrange(4))]
+        return rng.choice([calling(*place, *calls), result(*place, rng.choice(ids), rng.choice(["", "done", None]))])
+
+    messages = [message() for _ in range(600)]
+    messages += messages[:50]
+    assert_rows(linked(spark, messages), rows_of(linked(spark, messages, chat_bytes=0)))
+
+
 def test_no_messages_give_no_rows(spark):
     assert_rows(linked(spark, []), [])
