@@ -4,11 +4,12 @@
 2. Each part of a shard builds a graph, and a point's adjacency lists from all its shards are united.
 3. Every point is searched for in every part of its shards, along the united edges that stay inside
    the part. A pair that shares several shards is a candidate in the first of them only.
-4. Candidates are verified in double precision. Tasks count links and return a spanning forest, never the pairs.
+4. Candidates are verified. Tasks count links and return a spanning forest, never the pairs.
 5. Recall is audited by brute force, and the search is repeated more widely if it falls short.
 
 Steps 1 to 3 copy a point to several shards, so they work on byte codes, with a range widened by the
-most that rounding can cost. Only points with a candidate meet their full vector again.
+most that rounding can cost. A candidate that clears the threshold by that much is proven to be a
+link. All others are decided by their full vectors, in double precision.
 """
 
 import logging
@@ -26,7 +27,7 @@ from tablewright.llm.classes import link_classes
 from tablewright.llm.cluster_shards import overlapping_shards, unit_vectors
 from tablewright.llm.proximity_graph import NONE, build_graph, graph_from_edges, range_search
 from tablewright.llm.tasks import from_lists, in_slices, map_batches, map_groups, offsets_of, to_lists
-from tablewright.llm.vector_codes import byte_code, least_code_cosine
+from tablewright.llm.vector_codes import byte_code, doubtful_cosines
 from tablewright.operators.joins import having_key, skew_join
 from tablewright.runtime.scratch import leaving_only_result, materialize
 
@@ -35,8 +36,8 @@ log = logging.getLogger(__name__)
 _MOST_ATTEMPTS = 4
 _ADJACENCY = "id long, shard long, part long, parts long, neighbours array<long>"
 _TILE = ["shard", "low", "high"]
-_CANDIDATES = "shard long, low long, high long, id long, place long, candidates binary"
 _LINKS = "id long, partners long, links long, root long"
+_SEARCHED = f"{_LINKS}, shard long, low long, high long, place long, doubtful binary"
 
 
 @dataclass(frozen=True)
@@ -116,15 +117,17 @@ def _distinct_points(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
 @leaving_only_result
 def _search(points: DataFrame, method: GraphSearch) -> DataFrame:
     """Per tile and linked point: its ``partners``, its ``links`` with copies counted, and its ``root`` there."""
-    candidates = _candidates(points.select("id", F.col("code").alias("vector")), method)
-    # A clump's bitmaps pack so well that their stored size would pass for a broadcast.
-    exact = candidates.hint("merge").join(having_key(points.drop("code"), candidates, "id"), "id")
-    return map_groups(exact, _TILE, lambda tile: _verify_tile(tile, method.least_cosine), _LINKS)
+    searched = _search_codes(points.select("id", F.col("code").alias("vector"), "copies"), method)
+    sure = searched.where(F.col("doubtful").isNull()).select("id", "partners", "links", "root")
+    doubts = searched.where(F.col("doubtful").isNotNull()).select("id", *_TILE, "place", "doubtful")
+    # Sparse bitmaps pack so well that their stored size could pass for a broadcast.
+    exact = doubts.hint("merge").join(having_key(points.drop("code"), doubts, "id"), "id")
+    return sure.union(map_groups(exact, _TILE, lambda tile: _verify_tile(tile, method.least_cosine), _LINKS))
 
 
 @leaving_only_result
-def _candidates(points: DataFrame, method: GraphSearch) -> DataFrame:
-    """Per tile, the points that may have a link, each with its ``place`` and a bitmap of its candidates' places."""
+def _search_codes(points: DataFrame, method: GraphSearch) -> DataFrame:
+    """The sure links like ``_search``; and each point in doubt with its ``place`` and a bitmap of its candidates'."""
 
     def build(part: pa.Table) -> pa.Table:
         part = part.sort_by("lot")
@@ -133,7 +136,7 @@ def _candidates(points: DataFrame, method: GraphSearch) -> DataFrame:
         return part.select(["id", "shard", "part", "parts"]).append_column("neighbours", neighbours)
 
     members = overlapping_shards(points, method.least_cosine, method.overlap, method.part_vectors)
-    shuffled = members.join(points, "id").withColumn("lot", F.xxhash64("shard", "id"))
+    shuffled = members.join(points.drop("copies"), "id").withColumn("lot", F.xxhash64("shard", "id"))
     graphs = map_groups(shuffled, ["shard", "part"], build, _ADJACENCY)
     united = graphs.groupBy("id").agg(
         F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
@@ -144,7 +147,7 @@ def _candidates(points: DataFrame, method: GraphSearch) -> DataFrame:
     placed = nodes.select("*", F.inline("places")).drop("places")
     meetings = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tiles = meetings.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-    return map_groups(tiles.drop("other", "parts"), _TILE, lambda tile: _search_tile(tile, method), _CANDIDATES)
+    return map_groups(tiles.drop("other", "parts"), _TILE, lambda tile: _search_tile(tile, method), _SEARCHED)
 
 
 def _search_tile(tile: pa.Table, method: GraphSearch) -> pa.Table:
@@ -154,7 +157,7 @@ def _search_tile(tile: pa.Table, method: GraphSearch) -> pa.Table:
     low, high = slice(0, in_low_part), slice(in_low_part, tile.num_rows)
     searches = [(low, low)] if tile["low"][0] == tile["high"][0] else [(low, high), (high, low)]
     vectors, near = unit_vectors(tile["vector"]), np.zeros((tile.num_rows, tile.num_rows), bool)
-    least_cosine = least_code_cosine(tile["vector"], method.least_cosine)
+    least_cosine, sure_cosine = doubtful_cosines(tile["vector"], method.least_cosine)
     for queries, nodes in searches:
         if near[queries, nodes].size:
             graph = _graph_within(tile[nodes])
@@ -162,31 +165,51 @@ def _search_tile(tile: pa.Table, method: GraphSearch) -> pa.Table:
     np.fill_diagonal(near, False)
 
     tile, near = _without_loners(tile, near | near.T)
-    tile, near = _without_loners(tile, near & ~_share_earlier_shard(tile))
-    bitmaps = pa.array([row.tobytes() for row in np.packbits(np.triu(near), axis=1)], pa.binary())
-    places = pa.array(np.arange(tile.num_rows))
-    return tile.select([*_TILE, "id"]).append_column("place", places).append_column("candidates", bitmaps)
-
-
-def _without_loners(tile: pa.Table, paired: np.ndarray) -> tuple[pa.Table, np.ndarray]:
-    """The points that have a partner in a symmetric matrix, and the matrix among them."""
-    has_partner = paired.any(axis=1)
-    return tile.filter(pa.array(has_partner)), paired[has_partner][:, has_partner]
+    near &= ~_share_earlier_shard(tile)
+    sure = _reaching(tile, near, sure_cosine)
+    parts = _link_summary(tile, sure), _bitmaps(tile, near & ~sure)
+    return pa.concat_tables(parts, promote_options="default")
 
 
 def _verify_tile(tile: pa.Table, least_cosine: float) -> pa.Table:
-    """Keep the candidates whose full vectors reach the cosine, and count and connect them."""
+    """Decide a tile's doubtful candidates by their full vectors."""
     tile = tile.sort_by("place")
-    vectors, linked = unit_vectors(tile["vector"]), np.zeros((tile.num_rows, tile.num_rows), bool)
-    for place, bitmap in enumerate(tile["candidates"].to_pylist()):
-        candidates = np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8)))
-        linked[place, candidates] = vectors[candidates] @ vectors[place] >= least_cosine
-    tile, linked = _without_loners(tile, linked | linked.T)
+    bitmaps = np.frombuffer(b"".join(tile["doubtful"].to_pylist()), np.uint8).reshape(tile.num_rows, -1)
+    doubtful = np.unpackbits(bitmaps, axis=1, count=tile.num_rows)
+    return _link_summary(tile, _reaching(tile, doubtful, least_cosine))
+
+
+def _reaching(tile: pa.Table, candidates: np.ndarray, least_cosine: float) -> np.ndarray:
+    """The candidates that have at least this cosine. Each pair is computed once, so the matrix stays symmetric."""
+    linked = np.triu(candidates).astype(bool)
+    if linked.any():
+        vectors = unit_vectors(tile["vector"])
+        for place in np.flatnonzero(linked.any(axis=1)):
+            partners = np.flatnonzero(linked[place])
+            linked[place, partners] = vectors[partners] @ vectors[place] >= least_cosine
+    return linked | linked.T
+
+
+def _link_summary(tile: pa.Table, linked: np.ndarray) -> pa.Table:
+    tile, linked = _without_loners(tile, linked)
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
     links = np.array([copies[partners].sum() for partners in linked], np.int64)
     return pa.table({"id": ids, "partners": linked.sum(axis=1), "links": links, "root": ids[_roots(linked)]})
 
 
+def _bitmaps(tile: pa.Table, doubtful: np.ndarray) -> pa.Table:
+    tile, doubtful = _without_loners(tile, doubtful)
+    places = pa.array(np.arange(tile.num_rows))
+    bitmaps = pa.array([row.tobytes() for row in np.packbits(doubtful, axis=1)], pa.binary())
+    return tile.select(["id", *_TILE]).append_column("place", places).append_column("doubtful", bitmaps)
+
+
+def _without_loners(tile: pa.Table, paired: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+    """The points that have a partner in a symmetric matrix, and the matrix among them."""
+    has_partner = paired.any(axis=1)
+    return tile.filter(pa.array(has_partner)), paired[np.ix_(has_partner, has_partner)]
+
+
 def _roots(linked: np.ndarray) -> np.ndarray:
     """The first node of each node's component, by breadth-first search in a symmetric matrix."""
     roots = np.full(len(linked), NONE)

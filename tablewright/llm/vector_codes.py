@@ -1,4 +1,4 @@
-"""Vectors rounded to one byte per component, for the steps that only look for candidates.
+"""Vectors rounded to one byte per component, for the steps that copy them.
 
 A code is a quarter of the size of a single-precision vector, and the angle between the two has a known bound.
 """
@@ -28,9 +28,13 @@ def encode(vectors: pa.Array) -> pa.Array:
     return to_lists(np.rint(values / greatest * _GREATEST_CODE).astype(np.int8), offsets)
 
 
-def least_code_cosine(codes: pa.Array | pa.ChunkedArray, least_cosine: float) -> float:
-    """A cosine that any two of these codes, all of one length, reach if their vectors reach ``least_cosine``."""
+def doubtful_cosines(codes: pa.Array | pa.ChunkedArray, least_cosine: float) -> tuple[float, float]:
+    """The range of cosines in which two of these codes, all of one length, leave open how their vectors compare.
+
+    Below it the vectors surely miss ``least_cosine``, and from its upper end on they surely reach it.
+    """
     rows = from_lists(codes)[0].reshape(len(codes), -1)
     rounding = math.sqrt(rows.shape[1]) / 2
-    turn = math.asin(min(1.0, rounding / np.linalg.norm(rows, axis=1).min()))
-    return math.cos(min(math.pi, math.acos(least_cosine) + 2 * turn))
+    error = 2 * math.asin(min(1.0, rounding / np.linalg.norm(rows, axis=1).min()))
+    angle = math.acos(least_cosine)
+    return math.cos(min(math.pi, angle + error)), math.cos(angle - error) if error < angle else math.inf

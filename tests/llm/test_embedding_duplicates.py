@@ -10,7 +10,7 @@ import pytest
 from tablewright.llm.cluster_shards import overlapping_shards, unit_vectors
 from tablewright.llm.embedding_duplicates import GraphSearch, embedding_classes
 from tablewright.llm.proximity_graph import NONE, build_graph, range_search, robust_prune
-from tablewright.llm.vector_codes import encode, least_code_cosine
+from tablewright.llm.vector_codes import doubtful_cosines, encode
 from tests.llm.corpus import components, documents
 from tests.support import assert_rows, rows_of
 
@@ -51,12 +51,13 @@ def test_a_range_search_goes_far_beyond_its_beam():
 
 
 @pytest.mark.parametrize("length", [2, 3, 64, 1000])
-def test_rounding_to_bytes_takes_no_linked_pair_out_of_range(length):
+def test_byte_codes_leave_every_pair_at_the_threshold_in_doubt(length):
     rng = np.random.default_rng(length)
     originals = unit(np.vstack([rng.normal(size=(100, length)), rng.standard_cauchy((100, length))]))
     for pair in zip(originals, turned(rng, originals, 0.95), strict=True):
         codes = encode(pa.array(pair))
-        assert np.dot(*unit_vectors(codes)) >= least_code_cosine(codes, 0.95)
+        least, sure = doubtful_cosines(codes, 0.95)
+        assert least <= np.dot(*unit_vectors(codes)) < sure
 
 
 def test_full_vectors_decide_pairs_that_their_codes_cannot_tell_apart(spark):
