@@ -3,8 +3,8 @@
 1. Each source gets a target number of words from its weight.
 2. A seeded hash deals its documents into cells of about a thousand, each on another shard. A large
    source is thus split, and a small one is not scattered.
-3. Each shard has a whole number of equal blocks of words to give, and awards them to its sources
-   by highest quotients.
+3. The mix is a whole number of equal blocks of words, awarded to the sources by highest quotients.
+   Each source awards its blocks to its cells likewise, so it is rounded once however it is split.
 4. A cell lays its documents end to end in seeded order. It meets its quota by whole passes over
    them and one further run from a seeded block, so at most two of its documents are cut.
 """
@@ -28,6 +28,7 @@ _BLANK = r"\x20\x09-\x0D"
 # Blocks shrink until the smallest target has this many, so that rounding costs no source much.
 _LEAST_BLOCKS = 256
 _CELLS_PER_SHARD = 4096
+_SOURCES_PER_ASSEMBLY = 4096
 
 _DECISIONS = ("size", "source_size", "target", "taken", "copies", "extra_start", "extra_words")
 
@@ -132,11 +133,10 @@ def _decide(rows: DataFrame, sizes: DataFrame, recipe: Recipe) -> DataFrame:
         lot, first_shard = F.xxhash64(seed, "doc_id", "size"), F.pmod(F.xxhash64(seed, "source"), F.lit(shards))
         return entries.withColumns({"lot": lot, "shard": (first_shard + F.pmod(lot, "cells")) % shards})
 
-    cells = in_cells(sizes).groupBy("source", "shard", "source_size", "target").agg(F.sum("size").alias("cell_size"))
-    blocks_due = F.try_divide(F.col("target") * F.col("cell_size") / block, F.col("source_size"))
-    quotas = apportion(cells.withColumn("due", F.coalesce(blocks_due, F.lit(0.0))), "shard", "source", "due")
+    cells = in_cells(sizes).groupBy("source", "shard").agg(F.sum("size").alias("cell_size"))
+    quotas = _cell_quotas(cells, _source_blocks(sources, block), block, recipe.most_repeats)
 
-    words = F.least(F.col("seats") * block, F.col("cell_size") * recipe.most_repeats)
+    words = F.col("quota")
     run_words = F.coalesce(F.try_mod(words, F.col("cell_size")), F.lit(0))
     starts = F.floor((F.col("cell_size") - run_words) / block) + 1
     selections = quotas.select(
@@ -149,6 +149,25 @@ def _decide(rows: DataFrame, sizes: DataFrame, recipe: Recipe) -> DataFrame:
     return _take_words(in_cells(rows).join(materialize(selections), ["source", "shard"]))
 
 
+def _source_blocks(sources: DataFrame, block: int) -> DataFrame:
+    """Each source's whole number of ``blocks``. Thousands of sources are dealt into several assemblies."""
+    assemblies = max(1, math.ceil(sources.count() / _SOURCES_PER_ASSEMBLY))
+    assembly = F.pmod(F.xxhash64("source"), F.lit(assemblies))
+    claims = sources.withColumns({"assembly": assembly, "due": F.col("target") / block})
+    return apportion(claims, "assembly", "source", "due").selectExpr("source", "source_size", "seats AS blocks")
+
+
+def _cell_quotas(cells: DataFrame, sources: DataFrame, block: int, most_repeats: int) -> DataFrame:
+    """Add each cell's ``quota`` of words. What a cell cannot give of its blocks, its source's other cells do."""
+    due = F.coalesce(F.try_divide("cell_size", "source_size") * F.col("blocks"), F.lit(0.0))
+    seated = apportion(cells.join(sources, "source").withColumn("due", due), "source", "shard", "due")
+    awarded, limit = F.col("seats") * block, F.col("cell_size") * most_repeats
+    given, siblings = F.least(awarded, limit), Window.partitionBy("source")
+    room = limit - given
+    owed = F.sum(awarded - given).over(siblings) - (RunningSum(room).over(siblings.orderBy("shard")) - room)
+    return seated.withColumn("quota", given + F.least(room, F.greatest(owed, F.lit(0))))
+
+
 def _take_words(rows: DataFrame) -> DataFrame:
     """Lay each cell's documents end to end, and give each its passes and its part of the cell's run."""
     size = F.col("size")

@@ -88,3 +88,18 @@ def test_the_mix_holds_the_words_that_were_planned(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None, 0)]], ids=["no rows", "no words"])
 def test_nothing_is_taken_from_nothing(spark, rows):
     assert_rows(plan_mix(documents(spark, rows, SIZES), Recipe()).select("target", "taken"), [(0.0, 0)] * len(rows))
+
+
+@pytest.mark.parametrize(
+    ("hot_size", "other_size", "cell_documents"),
+    [(100, 100, 10), (100, 100, 25), (1, 1000, 10)],
+    ids=["a quarter of a block a cell", "two thirds of a block a cell", "cells that cannot fill a block"],
+)
+def test_a_source_meets_its_target_however_finely_it_is_split(spark, hot_size, other_size, cell_documents):
+    rows = [(number, "hot", hot_size) for number in range(10_000)]
+    rows += [(-number, f"other {number % 20}", other_size) for number in range(1, 4001)]
+    planned = plan_mix(local_frame(spark, rows, SIZES), Recipe(cell_documents=cell_documents))
+    totals = rows_of(planned.groupBy("source", "target").agg(F.sum("taken"), F.max(F.col("taken") / F.col("size"))))
+    assert len(totals) == 21
+    for _, target, taken, repeats in totals:
+        assert taken == pytest.approx(target, rel=0.005) and repeats <= 3
