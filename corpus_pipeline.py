@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.mixing import mix_documents
 from tablewright.llm.near_duplicates import drop_near_duplicates
-from tablewright.llm.plans import SOURCE_MIX, packing_layout, quality_model, read_corpus_table
+from tablewright.llm.plans import SOURCE_MIX, packed_pieces, quality_model, read_corpus_table
 from tablewright.llm.quality import drop_low_quality
 from tablewright.llm.secret_scan import labelled_tokens, learn_formats, redact_secrets
 from tablewright.runtime.scratch import leaving_only_result
@@ -36,8 +36,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the tokens of every row, repeats included, into sequences of 2048."""
-    return packing_layout(docs)
+    """Lay the tokens of every row, repeats included, into sequences of 2048.
+
+    Each row is a piece with its token ``ids``, ``sequence_id`` and ``offset``. ``assemble_sequences``
+    needs nothing else to make one padded row of each sequence.
+    """
+    return packed_pieces(docs)
 
 
 STAGES = [

@@ -91,11 +91,20 @@ def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
     return train_quality_model(documents, labels.where(~_is_held_out()))
 
 
+def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed pieces with their token ``ids`` and a checksum of them. The folder defaults to ``$TOKENIZER_DIR``."""
+    return pack(_pieces(documents, tokenizer_dir))
+
+
 def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces with a checksum in place of their ids. The folder defaults to ``$TOKENIZER_DIR``."""
+    """Like ``packed_pieces`` without the ids, which spares their shuffle."""
+    return pack(_pieces(documents, tokenizer_dir).drop("ids"))
+
+
+def _pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = cut_pieces(documents, Vocabulary(path, end_id=1))
-    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def _is_held_out() -> Column:

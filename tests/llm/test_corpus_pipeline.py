@@ -1,9 +1,14 @@
 """Each stage's decisions reach the next. The junk and the credential are made up for the tests."""
 
+import os
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tablewright.llm.packing import assemble_sequences, cut_pieces
+from tablewright.llm.tokens import TOKEN_TYPE, Vocabulary
 from tablewright.runtime.scratch import materialize
 from tablewright.runtime.session import local_frame
 from tablewright.sources.dataset import table_path
@@ -51,3 +56,15 @@ def test_every_stage_takes_odd_rows(spark, tmp_path):
 def test_no_documents_give_no_sequences(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
+
+
+def test_the_last_stage_holds_every_token_of_its_sequences(spark, tmp_path):
+    docs = documents(spark, [(1, prose(1, 3000), "a"), (2, prose(2, 40), "a"), (2, prose(2, 40), "a"), (3, None, "b")])
+    vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+    packed = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path))
+    pieces = [
+        (doc_id, ids.tobytes())
+        for _, doc_ids, lengths, input_ids in rows_of(assemble_sequences(packed))
+        for doc_id, ids in zip(doc_ids, np.split(np.array(input_ids, TOKEN_TYPE), np.cumsum(lengths)), strict=False)
+    ]
+    assert_rows(cut_pieces(docs, vocabulary).select("doc_id", "ids"), pieces)
