@@ -3,7 +3,8 @@
 1. Equal vectors collapse to one point, and the points are dealt into overlapping cluster shards.
 2. Each part of a shard builds a graph, and a point's adjacency lists from all its shards are united.
 3. Every point is searched for in every part of its shards, along the united edges that stay inside
-   the part. A pair that shares several shards is a candidate in the first of them only.
+   the part. Points that found a partner anywhere are then paired in the first shard that they share,
+   so a pair counts once, whichever search found it.
 4. Candidates are verified. Tasks count links and return a spanning forest, never the pairs.
 5. Recall is audited by brute force, and the search is repeated more widely if it falls short.
 
@@ -13,6 +14,7 @@ link. All others are decided by their full vectors, in double precision.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import chain
@@ -34,6 +36,8 @@ from tablewright.runtime.scratch import leaving_only_result, materialize
 log = logging.getLogger(__name__)
 
 _MOST_ATTEMPTS = 4
+_FEW_PARTNERS = 4
+_ROWS_PER_PRODUCT = 256
 _ADJACENCY = "id long, shard long, part long, parts long, neighbours array<long>"
 _TILE = ["shard", "low", "high"]
 _LINKS = "id long, partners long, links long, root long"
@@ -48,7 +52,9 @@ class GraphSearch:
     :param part_vectors: about how many vectors one graph holds at most.
     :param degree: the most neighbours of a node in one graph.
     :param alpha: the slack of the pruning; more keeps more long edges.
-    :param audit_queries: the bound on the vectors, drawn by hash, that the audit compares with all others.
+    :param audit_queries: about how many vectors the audit draws by hash at a time, to compare with all others.
+    :param audit_links: the audit draws again until it has seen so many true links of vectors with few partners.
+    :param audit_draws: the most draws, without which the audit of a table with no links would compare all pairs.
     """
 
     least_cosine: float = 0.95
@@ -59,6 +65,8 @@ class GraphSearch:
     alpha: float = 1.2
     audit_queries: int = 2048
     least_recall: float = 0.9
+    audit_links: int = 100
+    audit_draws: int = 32
 
 
 @leaving_only_result
@@ -68,13 +76,13 @@ def embedding_classes(embeddings: DataFrame, method: GraphSearch = GraphSearch()
     ``component_id`` is the least id reachable by links. A vector that is null, empty or zero, or has
     a null or non-finite component, links with nothing, nor do vectors of different lengths with
     each other. Rows that share an id are one vector, the usable one of least hash. Rows without an
-    id are left out.
+    id are left out. ``audit_recall`` is null if the audit saw no true link to judge by.
     """
     points, rows = _distinct_points(_usable_vectors(embeddings))
     for _ in range(_MOST_ATTEMPTS):
         found = _search(points, method)
         recall = _audit(points, found, method)
-        if recall >= method.least_recall:
+        if recall is None or recall >= method.least_recall:
             break
         log.warning("recall is only %.3f with %s; searching more widely", recall, method)
         method = replace(method, overlap=method.overlap + 2, degree=method.degree + 8, beam=method.beam * 2)
@@ -144,25 +152,45 @@ def _search_codes(points: DataFrame, method: GraphSearch) -> DataFrame:
     )
     # A vector meets its united list once, and is only then copied to its shards.
     nodes = points.join(materialize(united), "id").withColumn("shards", F.col("places.shard"))
+    partnered = map_groups(_in_tiles(nodes), _TILE, lambda tile: _search_tile(tile, method), "id long")
+    nodes = having_key(nodes.drop("neighbours"), materialize(partnered.distinct()), "id")
+    return map_groups(_in_tiles(nodes), _TILE, lambda tile: _pair_tile(tile, method), _SEARCHED)
+
+
+def _in_tiles(nodes: DataFrame) -> DataFrame:
+    """Each point once for every part of each of its shards, where its own part meets that one."""
     placed = nodes.select("*", F.inline("places")).drop("places")
     meetings = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tiles = meetings.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-    return map_groups(tiles.drop("other", "parts"), _TILE, lambda tile: _search_tile(tile, method), _SEARCHED)
+    return tiles.drop("other", "parts")
 
 
 def _search_tile(tile: pa.Table, method: GraphSearch) -> pa.Table:
-    """Search one part for its own points, or two parts for each other's."""
+    """Search one part for its own points, or two parts for each other's. Returns the points with a partner."""
     tile = tile.sort_by([("part", "ascending"), ("id", "ascending")])
     in_low_part = pc.sum(pc.equal(tile["part"], tile["low"])).as_py()
     low, high = slice(0, in_low_part), slice(in_low_part, tile.num_rows)
     searches = [(low, low)] if tile["low"][0] == tile["high"][0] else [(low, high), (high, low)]
     vectors, near = unit_vectors(tile["vector"]), np.zeros((tile.num_rows, tile.num_rows), bool)
-    least_cosine, sure_cosine = doubtful_cosines(tile["vector"], method.least_cosine)
+    least_cosine, _ = doubtful_cosines(tile["vector"], method.least_cosine)
     for queries, nodes in searches:
         if near[queries, nodes].size:
             graph = _graph_within(tile[nodes])
             near[queries, nodes] = range_search(vectors[nodes], graph, vectors[queries], least_cosine, method.beam)
     np.fill_diagonal(near, False)
+    return tile.select(["id"]).filter(pa.array(near.any(axis=0) | near.any(axis=1)))
+
+
+def _pair_tile(tile: pa.Table, method: GraphSearch) -> pa.Table:
+    """The sure links and the doubtful candidates among points that meet here for the first time."""
+    tile = tile.sort_by("id")
+    vectors, parts = unit_vectors(tile["vector"]), tile["part"].to_numpy()
+    least_cosine, sure_cosine = doubtful_cosines(tile["vector"], method.least_cosine)
+    starts = range(0, tile.num_rows, _ROWS_PER_PRODUCT)
+    near = np.vstack([vectors[start : start + _ROWS_PER_PRODUCT] @ vectors.T >= least_cosine for start in starts])
+    if tile["low"][0] != tile["high"][0]:
+        near &= parts[:, None] != parts
+    np.fill_diagonal(near, False)
 
     tile, near = _without_loners(tile, near | near.T)
     near &= ~_share_earlier_shard(tile)
@@ -239,11 +267,27 @@ def _share_earlier_shard(tile: pa.Table) -> np.ndarray:
     return lies_in @ lies_in.T > 0
 
 
-def _audit(points: DataFrame, found: DataFrame, method: GraphSearch) -> float:
-    """The share of the queries' true links that were found, or the mean of their own shares if that is lower."""
-    lot = F.pmod(F.xxhash64("id"), F.lit(max(1, points.count())))
-    drawn = points.where(lot < method.audit_queries).orderBy(lot, "id").limit(method.audit_queries)
-    queries = drawn.select("id", "vector").toArrow()
+def _audit(points: DataFrame, found: DataFrame, method: GraphSearch) -> float | None:
+    """The share of the queries' true links that were found, or the mean of their own shares if that is lower.
+
+    Queries with few partners are judged apart from the others, so that no clump can hide their
+    misses, and the worse result counts. Without any true link there is no result.
+    """
+    draws = math.ceil(points.count() / method.audit_queries)
+    few, many = [], []
+    for draw in range(min(draws, method.audit_draws)):
+        drawn = points.where(F.pmod(F.xxhash64("id"), F.lit(draws)) == draw)
+        for query in _audited(drawn.select("id", "vector").toArrow(), points, found, method).collect():
+            (few if query.due <= _FEW_PARTNERS else many).append((query.partners, query.due))
+        if sum(due for _, due in few) >= method.audit_links:
+            break
+    strata = (np.transpose(stratum) for stratum in (few, many) if stratum)
+    recalls = [min(partners.sum() / due.sum(), (partners / due).mean(), 1.0) for partners, due in strata]
+    return float(min(recalls)) if recalls else None
+
+
+def _audited(queries: pa.Table, points: DataFrame, found: DataFrame, method: GraphSearch) -> DataFrame:
+    """Each query that has true links, with their number as ``due`` and the ``partners`` that the search found."""
     by_length = {length: (ids, vectors) for length, ids, vectors in _by_length(queries)}
 
     def count_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,9 +300,7 @@ def _audit(points: DataFrame, found: DataFrame, method: GraphSearch) -> float:
 
     due = map_batches(points.select("id", "vector"), count_partners, "id long, due long")
     both = due.unionByName(found.select("id", "partners"), allowMissingColumns=True).fillna(0)
-    totals = both.groupBy("id").agg(F.sum("due").alias("due"), F.sum("partners").alias("partners")).where("due > 0")
-    recall = totals.agg(F.least(F.sum("partners") / F.sum("due"), F.avg(F.col("partners") / F.col("due")), F.lit(1.0)))
-    return recall.first()[0]
+    return both.groupBy("id").agg(F.sum("due").alias("due"), F.sum("partners").alias("partners")).where("due > 0")
 
 
 def _by_length(points: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -7,10 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tablewright.llm import embedding_duplicates
 from tablewright.llm.cluster_shards import overlapping_shards, unit_vectors
 from tablewright.llm.embedding_duplicates import GraphSearch, embedding_classes
 from tablewright.llm.proximity_graph import NONE, build_graph, range_search, robust_prune
 from tablewright.llm.vector_codes import doubtful_cosines, encode
+from tablewright.runtime.session import local_frame
 from tests.llm.corpus import components, documents
 from tests.support import assert_rows, rows_of
 
@@ -123,3 +125,41 @@ def test_rows_that_share_an_id_are_one_usable_vector(spark):
 
 def test_no_vectors_give_no_rows(spark):
     assert_rows(embedding_classes(documents(spark, [], EMBEDDINGS)), [])
+
+
+def audited_recall(spark, vectors, partners, method=GraphSearch()):
+    points = local_frame(spark, list(enumerate(vectors.tolist())), "id long, vector array<double>")
+    return embedding_duplicates._audit(points, local_frame(spark, partners, "id long, partners long"), method)
+
+
+def test_an_audit_that_sees_no_link_reports_no_recall(spark):
+    assert audited_recall(spark, np.eye(8), []) is None
+
+
+def test_a_clump_does_not_hide_missed_pairs_from_the_audit(spark):
+    rng = np.random.default_rng(4)
+    originals = unit(rng.normal(size=(11, 32)))
+    clump = turned(rng, np.repeat(originals[:1], 300, axis=0), 0.999)
+    vectors = np.vstack([clump, originals[1:], turned(rng, originals[1:], 0.96)])
+    assert audited_recall(spark, vectors, [(point, 299) for point in range(300)]) == 0
+
+
+def test_the_audit_draws_on_until_it_sees_rare_links(spark):
+    rng = np.random.default_rng(5)
+    strangers = unit(rng.normal(size=(200, 32)))
+    vectors = np.vstack([strangers, turned(rng, strangers[:1], 0.96)])
+    assert audited_recall(spark, vectors, [], GraphSearch(audit_queries=25)) == 0
+
+
+def test_a_pair_missed_in_its_first_shard_counts_once_if_a_later_one_finds_it(spark, monkeypatch):
+    search_tile = embedding_duplicates._search_tile
+
+    def blind_in_the_first_shard(tile, method):
+        return search_tile(tile[:1] if tile["shard"][0].as_py() == 0 else tile, method)
+
+    places = [(point, shard, 0, 1) for point in (1, 2) for shard in range(3)]
+    members = local_frame(spark, places, "id long, shard long, part long, parts long")
+    monkeypatch.setattr(embedding_duplicates, "overlapping_shards", lambda *_: members)
+    monkeypatch.setattr(embedding_duplicates, "_search_tile", blind_in_the_first_shard)
+    found = embedding_classes(documents(spark, [(1, [1.0, 0.0]), (2, [1.0, 0.1])], EMBEDDINGS))
+    assert_rows(found, [(1, 1, 1, True, 1.0), (2, 1, 1, False, 1.0)])
