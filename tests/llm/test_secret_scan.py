@@ -116,3 +116,21 @@ def test_no_documents_teach_no_format(spark):
     formats = learn_formats(labelled_tokens(documents(spark, [])))
     assert formats.automata == {}
     assert_rows(find_secrets(documents(spark, []), formats), [])
+
+
+@pytest.mark.parametrize(
+    ("make", "setting"),
+    [
+        (lambda rng: "mk_" + drawn(rng, string.digits, 5), "use {} today"),
+        (FORMATS["prefixed"], "see host.example/v1/{}/items.json"),
+        (lambda rng: f"mk.{drawn(rng, string.digits, 9)}/{drawn(rng, string.digits, 9)}", "see host/v1/{}.json"),
+    ],
+    ids=["short", "in a path", "in a path, with separators of its own"],
+)
+def test_short_keys_and_keys_inside_paths_are_redacted(spark, make, setting):
+    rng = random.Random(4)
+    named = [(number, f"{prose(number, 20)} api_key: {make(rng)}", None) for number in range(300)]
+    formats = learn_formats(labelled_tokens(documents(spark, named)))
+    text = f"{prose(0, 500)} docs/getting-started.html 20250301 {setting}"
+    redacted = redact_secrets(documents(spark, [(1, text.format(make(rng)), None)]), formats)
+    assert_rows(redacted.select("text"), [(text.format("[SECRET]"),)])
