@@ -1,11 +1,13 @@
 """From links between near duplicates to their classes."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.tasks import map_groups
+from tablewright.llm.tasks import map_batches
 from tablewright.operators.components import connected_components
 from tablewright.runtime.scratch import leaving_only_result
 
@@ -16,17 +18,28 @@ LINKS_PER_TASK = 1_000_000
 def link_classes(links: DataFrame) -> DataFrame:
     """For each ``id`` in stored links ``a`` - ``b``, the least id that it is connected with as ``class_id``.
 
-    As many links as one task easily holds are resolved in one. More are contracted by Spark, pass by pass.
+    Each task contracts its own links to stars, as many at a time as it easily holds. Spark then joins the stars.
     """
-    links = links.select("a", "b")
-    if links.count() > LINKS_PER_TASK:
-        return connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("class_id"))
-
-    def resolve(pairs: pa.Table) -> pa.Table:
-        ids, ends = np.unique([pairs["a"].to_numpy(), pairs["b"].to_numpy()], return_inverse=True)
-        return pa.table({"id": ids, "class_id": ids[_least_connected(len(ids), *ends.reshape(2, -1))]})
 
-    return map_groups(links, [], resolve, "id long, class_id long")
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            held.append(batch)
+            count += batch.num_rows
+            if count > LINKS_PER_TASK:
+                yield _stars(pa.Table.from_batches(held))
+                held, count = [], 0
+        if count:
+            yield _stars(pa.Table.from_batches(held))
+
+    stars = map_batches(links.select("a", "b"), contract, "a long, b long")
+    return connected_components(stars).select(F.col("node").alias("id"), F.col("component").alias("class_id"))
+
+
+def _stars(pairs: pa.Table) -> pa.RecordBatch:
+    """One link for each id, to the least id that these pairs connect it with."""
+    ids, ends = np.unique([pairs["a"].to_numpy(), pairs["b"].to_numpy()], return_inverse=True)
+    return pa.record_batch({"a": ids, "b": ids[_least_connected(len(ids), *ends.reshape(2, -1))]})
 
 
 def _least_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

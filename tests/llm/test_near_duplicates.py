@@ -136,3 +136,16 @@ def test_many_links_give_the_classes_that_few_do(spark, monkeypatch):
     assert_rows(classes.link_classes(links), expected.items())
     monkeypatch.setattr(classes, "LINKS_PER_TASK", 0)
     assert_rows(classes.link_classes(links), expected.items())
+
+
+def test_even_few_links_are_contracted_where_they_lie_and_joined_across_tasks(spark, monkeypatch):
+    least_connected = classes._least_connected
+
+    def within_one_partition(nodes, a, b):
+        if len(a) > 10:
+            raise ValueError("a task got the links of several partitions")
+        return least_connected(nodes, a, b)
+
+    monkeypatch.setattr(classes, "_least_connected", within_one_partition)
+    chain = spark.range(0, 40, numPartitions=4).selectExpr("id AS a", "id + 1 AS b")
+    assert_rows(classes.link_classes(chain), [(node, 0) for node in range(41)])
