@@ -48,7 +48,7 @@ def long_word(seed):
 
 def rule_spans(text):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -112,6 +112,14 @@ def test_a_bare_key_is_redacted_once_named_ones_have_shown_its_format(spark):
     assert_rows(redacted.select("doc_id", "text", "source"), [*odd_documents(), (9, masked, None)])
 
 
+def test_an_assignment_is_reported_from_its_name_but_only_credentials_are_redacted(spark):
+    frame = documents(spark, [(1, f"é Token = '{'0a' * 12}'", None), (2, f"AKIA{'7' * 16}TOKEN: abcdef", None)])
+    found = [(1, [("assign", 2, 35, 11), ("hex", 11, 35, 11)]), (2, [("access", 0, 25, 0), ("assign", 20, 33, 27)])]
+    assert_rows(find_secrets(frame, SecretFormats({})).select("doc_id", "secrets"), found)
+    redacted = redact_secrets(frame, SecretFormats({})).select("text")
+    assert_rows(redacted, [("é Token = '[SECRET]'",), ("[SECRET]: [SECRET]",)])
+
+
 def test_no_documents_teach_no_format(spark):
     formats = learn_formats(labelled_tokens(documents(spark, [])))
     assert formats.automata == {}
