@@ -75,12 +75,12 @@ def stream_suite_case_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_files(spark: SparkSession, stage: Stage, start: StartStream) -> None:
-    # Landed from the caller's session, as the stream's own would first start Python workers of its own.
+    # Landed and read in the caller's session, as the stream's own would first start Python workers of its own.
     deltas, arrival = read_table(spark, stage.data_dir, "student_deltas"), F.unix_seconds("arrived_at")
     inbox = stage.warehouse.path("inbox")
     for part in _halves(deltas, arrival):
         replay_deliveries(part, inbox)
-        finish(start(stream_deliveries(stage.spark, inbox)))
+        finish(start(stream_deliveries(spark, inbox)))
 
 
 def _replay_rows(stage: Stage, rows: DataFrame, arrival: Column, start: StartStream) -> None:

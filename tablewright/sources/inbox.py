@@ -4,17 +4,23 @@ A file arrived when it was last modified. A replayed one keeps its original time
 ``<microseconds since 1970>@<name>``.
 """
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.runtime.session import local_frame
+from tablewright.runtime.files import Folder, without_wildcards
+from tablewright.runtime.scratch import freeing_scratch, materialize
 from tablewright.sources.landing import land_files
+from tablewright.sources.listing import LISTING_SCHEMA, list_files
 from tablewright.sources.xml_files import batch_folder, source_batch
-from tablewright.sources.xml_records import read_records
+from tablewright.sources.xml_records import listed_records
 
 ORIGIN_SCHEMA = "file_name string, batch_no int, arrived_at timestamp"
 
 _REPLAYED = r"(?s)\A(-?[0-9]{1,18})@(.*)\z"
+_INSTALMENTS_PER_TASK = 20
 
 
 def replay_deliveries(deltas: DataFrame, inbox: str) -> None:
@@ -23,25 +29,49 @@ def replay_deliveries(deltas: DataFrame, inbox: str) -> None:
     land_files(deltas, name, F.col("xml_text"), inbox, batch_folder())
 
 
-def stream_deliveries(spark: SparkSession, inbox: str, files_per_instalment: int = 10_000) -> DataFrame:
-    """The inbox as a stream of the paths of new files. More than fit an instalment wait for the next."""
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        # By default, a file a week older than the newest would be skipped.
-        .options(maxFilesPerTrigger=files_per_instalment, maxFileAge="36500d", recursiveFileLookup=True)
-        .load(inbox)
-    )
-    return files.select(F.lit(inbox).alias("inbox"), "path")
+@dataclass(frozen=True)
+class Inbox:
+    """A folder that a stream takes new files from.
+
+    The files seen so far are rows in a *register*, a folder with one Parquet file per instalment.
+    The stream follows the register, so what it remembers grows with the instalments, not the files.
+    """
+
+    spark: SparkSession
+    path: str
+    files_per_instalment: int
+
+    @freeing_scratch()
+    def register_arrivals(self, register: str) -> None:
+        """List the inbox, and add the files that the register lacks to it in one step."""
+        folder = Folder(self.spark, register)
+        folder.create()
+        # Numbered before the register is read, so that of two runs at once only one can add to it.
+        addition = f"arrivals_{folder.count('arrivals_*')}"
+        arrived = list_files(self.spark, self.path).drop("content")
+        # The hint keeps the register, which only grows, from being broadcast.
+        new = materialize(arrived.join(self._read_register(register).hint("merge"), "path", "left_anti"))
+        if count := new.count():
+            shared = new.repartition(math.ceil(count / (_INSTALMENTS_PER_TASK * self.files_per_instalment)))
+            draft, oldest_first = folder.new_folder("_draft"), shared.sortWithinPartitions("modificationTime", "path")
+            oldest_first.write.option("maxRecordsPerFile", self.files_per_instalment).parquet(draft.path)
+            folder.move(draft.name, addition)
+
+    def records(self, instalment: str, row_tag: str) -> DataFrame:
+        """The records, with ``ORIGIN_SCHEMA``, of the files that one file of the register names."""
+        details = {"batch_no": source_batch(), "modified_at": F.col("_metadata.file_modification_time")}
+        return _with_origin(listed_records(self._read_register(instalment), self.path, row_tag, details))
+
+    def _read_register(self, path: str) -> DataFrame:
+        return self.spark.read.schema(LISTING_SCHEMA).parquet(without_wildcards(path), recursiveFileLookup=True)
+
+
+def stream_deliveries(spark: SparkSession, inbox: str, files_per_instalment: int = 10_000) -> Inbox:
+    """The inbox as the source of a stream. New files that do not fit an instalment wait for the next."""
+    return Inbox(spark, inbox, files_per_instalment)
 
 
-def delivered_records(instalment: DataFrame, row_tag: str) -> DataFrame:
-    """The records of an instalment's files, with ``ORIGIN_SCHEMA``. Large files are split as in a batch load."""
-    spark, files = instalment.sparkSession, instalment.collect()
-    if not files:
-        return local_frame(spark, [], f"{ORIGIN_SCHEMA}, record_no bigint, record string")
-    details = {"batch_no": source_batch(), "modified_at": F.col("_metadata.file_modification_time")}
-    records = read_records(spark, files[0].inbox, row_tag, [file.path for file in files], details)
+def _with_origin(records: DataFrame) -> DataFrame:
     name = F.col("file_name")
     is_replayed = name.rlike(_REPLAYED)
     original_time = F.timestamp_micros(F.regexp_extract(name, _REPLAYED, 1).cast("bigint"))

@@ -10,7 +10,8 @@ from tablewright.functions.nulls import filled
 from tablewright.operators.merge import upsert_by_rank
 from tablewright.runtime.scratch import freeing_scratch, materialize
 from tablewright.sources.dataset import SCHEMAS
-from tablewright.sources.inbox import ORIGIN_SCHEMA, delivered_records
+from tablewright.sources.inbox import ORIGIN_SCHEMA, Inbox
+from tablewright.streaming.arrivals import follow_inbox
 from tablewright.streaming.control import VERSIONS_KEPT, instalment_id, resumable
 from tablewright.streaming.copies import first_copies
 from tablewright.students.records import KEY, ROW_TAG, student_rows
@@ -20,22 +21,22 @@ from tablewright.warehouse.versions import VersionedTable
 
 
 def ingest_deliveries(
-    files: DataFrame, departments: DataFrame, warehouse: Warehouse, table: str, interval: str | None = None
+    files: Inbox, departments: DataFrame, warehouse: Warehouse, table: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the rows of each file from ``stream_deliveries`` exactly once, with its name, batch and arrival."""
     schema = StructType.fromDDL(f"{ORIGIN_SCHEMA}, {SCHEMAS['students']}")
     log, origin = AppendLog(warehouse.spark, warehouse.ensure_table(table, schema)), schema.names[:3]
 
     @freeing_scratch()
-    def append(instalment: DataFrame, number: int) -> None:
-        if not log.resume(token := instalment_id(instalment, number)):
-            log.append(token, student_rows(delivered_records(instalment, ROW_TAG), departments, keep=origin))
+    def append(instalment: str, token: str) -> None:
+        if not log.resume(token):
+            log.append(token, student_rows(files.records(instalment, ROW_TAG), departments, keep=origin))
 
-    return resumable(files, warehouse, table, interval).foreachBatch(append).start()
+    return follow_inbox(files, append, warehouse, table, interval)
 
 
 def upsert_deliveries(
-    files: DataFrame,
+    files: Inbox,
     departments: DataFrame,
     warehouse: Warehouse,
     table: str,
@@ -50,14 +51,13 @@ def upsert_deliveries(
     students = VersionedTable(warehouse, table)
 
     @freeing_scratch()
-    def merge(instalment: DataFrame, number: int) -> None:
-        batch = instalment_id(instalment, number)
+    def merge(instalment: str, batch: str) -> None:
         if not students.has_applied(batch):
-            rows = student_rows(delivered_records(instalment, ROW_TAG), departments, keep=["batch_no"])
+            rows = student_rows(files.records(instalment, ROW_TAG), departments, keep=["batch_no"])
             students.publish(upsert_by_rank(students.read(), materialize(rows), KEY, "batch_no"), batch)
             students.expire(keep)
 
-    return resumable(files, warehouse, table, interval).foreachBatch(merge).start()
+    return follow_inbox(files, merge, warehouse, table, interval)
 
 
 def count_department_activity(

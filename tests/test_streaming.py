@@ -14,6 +14,7 @@ from tablewright.customers.sources import CustomerSources
 from tablewright.operators import joins
 from tablewright.plans import streams_sql
 from tablewright.plans.staging import Stage
+from tablewright.runtime.files import Folder
 from tablewright.runtime.session import local_frame
 from tablewright.sources.dataset import SCHEMAS
 from tablewright.sources.inbox import stream_deliveries
@@ -149,3 +150,25 @@ def test_large_and_compressed_files_are_split_and_old_versions_go(spark, stage,
     assert_rows(result(spark, stage).select("st_id"), zip(["packed", *ids]))
     table = VersionedTable(stage.warehouse, "result")
     assert list(map(table.is_readable, table.versions[1:])) == [False, True]
+
+
+def test_a_running_ingest_finds_files_that_land_after_its_start(spark, stage, tmp_path):
+    departments = local_frame(stage.spark, [(1, "Maths")], "id int, name string")
+    inbox = write_files(tmp_path, {"batch_no=1/.draft": student_xml(a=1)})
+    query = ingest_deliveries(stream_deliveries(spark, inbox), departments, stage.warehouse, "result", "1 second")
+    try:
+        (tmp_path / "batch_no=1/.draft").rename(tmp_path / "batch_no=1/late.xml")
+        landed_in = query.lastProgress.batchId if query.lastProgress else 0
+        # One run may be under way, the next finds the file, the third takes it and the fourth must not find it again.
+        while not (query.lastProgress and query.lastProgress.batchId >= landed_in + 4):
+            assert not query.awaitTermination(0.2)
+    finally:
+        query.stop()
+    assert_rows(result(spark, stage).select("file_name", "st_id"), [("late.xml", "a")])
+
+
+def test_progress_without_a_register_of_files_is_not_resumed(spark, stage, tmp_path):
+    departments = local_frame(stage.spark, [(1, "Maths")], "id int, name string")
+    Folder(spark, stage.warehouse.path("_progress/result/offsets")).create()
+    with pytest.raises(ValueError, match="no register"):
+        ingest_deliveries(stream_deliveries(spark, str(tmp_path)), departments, stage.warehouse, "result")
