@@ -1,11 +1,13 @@
 """Recognising students who return under a new or mistyped id.
 
-No two students are ever compared directly. Each rule turns a row into signatures that are equal
-when the rule holds, and the table is reduced to one row per signature before the join. A very
-common name therefore costs no more than a rare one, and comes out as ambiguous.
+Each rule turns a row into keys that are equal when the rule holds, and only keys and row numbers are
+shuffled. Spellings are compared directly among the few rows that share a key. Where many do, the table
+is reduced to one row per signature before the join. A very common name therefore costs no more than a
+rare one, and comes out as ambiguous.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from tablewright.functions.nulls import filled
 from tablewright.functions.text import folded
 from tablewright.operators.joins import having_key, lacking_key, skew_join
 from tablewright.operators.merge import upsert
+from tablewright.operators.stack import union_all
 from tablewright.operators.typos import one_slip_apart, with_typo_patterns, with_typo_pieces
 from tablewright.runtime.scratch import leaving_only_result, materialize, reusable
 from tablewright.students.records import KEY, STUDENT_COLUMNS
@@ -28,6 +31,13 @@ MOST_EXPECTED_NAMESAKES = 0.01
 # A slip in a shorter family or given name too often gives another real one, as with Jan and Jon.
 LEAST_LETTERS_FOR_SLIP = 10
 
+# A block of about this many rows is crowded. A sample tells which are; it steers the plan, never the result.
+_CROWDED_BLOCK = 256
+_SAMPLED_SHARE = 1 / 32
+
+_COMPARED = ("id", "whole", "department_name")
+_RANGE = ("least", "greatest")
+
 
 @leaving_only_result
 def match_newcomers(students: DataFrame, delta: DataFrame) -> DataFrame:
@@ -45,17 +55,15 @@ def match_newcomers(students: DataFrame, delta: DataFrame) -> DataFrame:
     """
     unknown = lacking_key(delta.select(STUDENT_COLUMNS), students, KEY).distinct()
     newcomers = materialize(_with_parts(unknown).withColumn("row_no", F.monotonically_increasing_id()))
-    known = _with_parts(students.select(STUDENT_COLUMNS).where(F.trim(KEY) != ""))
+    known = _numbered(students)
 
-    exact_clues = materialize(_exact_clues(newcomers, F.col("row_no")))
-    exact = materialize(_candidates(exact_clues, having_key(_exact_clues(known, _student()), exact_clues, "signature")))
-    # Spelling out the slips multiplies rows, so it is done only for the rest, and for clues that both sides have.
-    unmatched = newcomers.join(exact, "row_no", "left_anti")
-    wanted = materialize(_typo_clues(unmatched, F.col("row_no"), length_errors=(-1, 0, 1)))
-    offered = materialize(having_key(_typo_clues(known, _student()), wanted, "block"))
-    similar = _candidates(reusable(_spelled_out(having_key(wanted, offered, "block"))), _spelled_out(offered))
+    exact_clues = materialize(_exact_clues(newcomers, "row_no"))
+    exact = materialize(_strongest(_hits(exact_clues, _exact_clues(_as_offers(known), *_RANGE))))
+    # Looking for slips multiplies rows, so it is done only for the rest.
+    unmatched = materialize(newcomers.join(exact, "row_no", "left_anti").select("row_no", *_COMPARED))
+    best = exact.union(materialize(_strongest(_typo_hits(unmatched, _as_offers(known)))))
 
-    found = materialize(newcomers.join(exact.union(similar), "row_no", "left"))
+    found = materialize(newcomers.join(_candidates(best, known), "row_no", "left"))
     return _decide(found.join(_rare_names(found, known, max(1, students.count())), "row_no", "left"))
 
 
@@ -73,22 +81,45 @@ def merge_matched(students: DataFrame, delta: DataFrame) -> DataFrame:
 
 def _with_parts(rows: DataFrame) -> DataFrame:
     """Add the clean ``id`` and the folded ``family``, ``given`` and ``whole`` name; an empty id or whole is null."""
+    return _with_id_and_whole(_with_folded_names(rows))
+
+
+def _with_folded_names(rows: DataFrame) -> DataFrame:
     before_comma = F.substring_index("name", ",", 1)
     parts = F.struct(
-        F.nullif(clean_id(F.col(KEY)), F.lit("")).alias("id"),
         folded(before_comma).alias("family"),
         folded(F.substr("name", F.length(before_comma) + 2)).alias("given"),
     )
     # As a generator the folding runs once per row; a plain column is evaluated again by each filter.
-    parted = rows.select("*", F.inline(F.array(parts)))
-    return parted.withColumn("whole", F.nullif(F.concat("family", "given"), F.lit("")))
+    return rows.select("*", F.inline(F.array(parts)))
+
+
+def _with_id_and_whole(rows: DataFrame) -> DataFrame:
+    texts = {"id": clean_id(F.col(KEY)), "whole": F.concat("family", "given")}
+    return rows.withColumns({name: F.nullif(text, F.lit("")) for name, text in texts.items()})
+
+
+def _numbered(students: DataFrame) -> DataFrame:
+    """The rows with an id, with their parts and a ``student_no`` that rises with id and name.
+
+    Some rows are thus all one student's exactly if those with the least and the greatest number are.
+    """
+    named = _with_folded_names(students.select(STUDENT_COLUMNS).where(F.trim(KEY) != "")).drop("name")
+    # The partition that a row comes from parts even identical rows.
+    ordered = named.withColumn("origin", F.spark_partition_id()).orderBy(KEY, "family", "given", "origin")
+    numbered = ordered.drop("origin").withColumn("student_no", F.monotonically_increasing_id())
+    return _with_id_and_whole(materialize(numbered))
 
 
-def _student() -> Column:
-    return F.struct(KEY, "id", "family", "given")
+def _as_offers(known: DataFrame) -> DataFrame:
+    return known.withColumns(dict.fromkeys(_RANGE, F.col("student_no")))
 
 
-def _exact_clues(people: DataFrame, who: Column) -> DataFrame:
+def _widest_range() -> list[Column]:
+    return [F.min("least").alias("least"), F.max("greatest").alias("greatest")]
+
+
+def _exact_clues(people: DataFrame, *who: str) -> DataFrame:
     def clue(rule: str, *texts: Column) -> Column:
         rule_no = RULES.index(rule)
         return F.struct(F.lit(rule_no).alias("rule_no"), F.concat(F.lit(f"{rule_no}:"), *texts).alias("signature"))
@@ -99,11 +130,11 @@ def _exact_clues(people: DataFrame, who: Column) -> DataFrame:
         clue("same_name_same_department", F.col("whole"), department),
         clue("same_name_same_department", F.nullif(F.concat("given", "family"), F.lit("")), department),
     )
-    return people.select(who.alias("who"), F.inline(clues)).where(filled("signature"))
+    return people.select(*who, F.inline(clues)).where(filled("signature"))
 
 
-def _typo_clues(people: DataFrame, who: Column, length_errors: Sequence[int] = (0,)) -> DataFrame:
-    """Per rule, each ``piece`` that may be mistyped, a digest of what must be ``exact``, and its short ``block``."""
+def _typo_clues(people: DataFrame, *who: str, length_errors: Sequence[int] = (0,)) -> DataFrame:
+    """Per rule, each ``piece`` that may be mistyped, and two hashes of what must be exact: ``block`` and ``check``."""
 
     def clue(rule: str, exact: str, typed: str) -> Column:
         rule_no = F.lit(RULES.index(rule)).alias("rule_no")
@@ -113,27 +144,70 @@ def _typo_clues(people: DataFrame, who: Column, length_errors: Sequence[int] = (
         clue("same_name_similar_id", exact="whole", typed="id"),
         clue("similar_name_same_department", exact="department_name", typed="whole"),
     )
-    applying = people.select(who.alias("who"), F.inline(clues)).where(filled("exact", "typed"))
-    exact = F.concat_ws(":", "rule_no", "exact", "rest")
+    applying = people.select(*who, F.inline(clues)).where(filled("exact", "typed"))
+    exact = "rule_no", "exact", "rest"
     pieces = with_typo_pieces(applying, "typed", length_errors)
-    return pieces.select("who", "rule_no", "piece", exact.alias("exact"), F.xxhash64(exact).alias("block"))
+    return pieces.select(*who, "rule_no", "piece", F.xxhash64(*exact).alias("block"), F.hash(*exact).alias("check"))
+
+
+def _typo_hits(newcomers: DataFrame, offers: DataFrame) -> DataFrame:
+    """Like ``_hits``, for the rules that forgive a slip.
+
+    Within a block, pieces are compared pair by pair. In a crowded one they are spelled out into
+    signatures instead, which finds the same with many more rows, but without forming the pairs.
+    """
+    ask = partial(_typo_clues, length_errors=(-1, 0, 1))
+    samples = ask(newcomers.sample(_SAMPLED_SHARE, seed=0)), _typo_clues(offers.sample(_SAMPLED_SHARE, seed=0))
+    sizes = union_all(samples).groupBy("block").count()
+    crowded = materialize(sizes.where(F.col("count") >= _CROWDED_BLOCK * _SAMPLED_SHARE).select("block"))
+    asked, offered = ask(newcomers, "row_no"), _typo_clues(offers, *_RANGE).drop("rule_no")
+    if crowded.isEmpty():
+        return _compared(asked, offered)
+    compared = _compared(lacking_key(asked, crowded, "block"), lacking_key(offered, crowded, "block"))
+    asked = materialize(having_key(asked, crowded, "block"))
+    spellings = having_key(offered, asked, "block").groupBy("block", "check", "piece").agg(*_widest_range())
+    return compared.unionByName(_hits(reusable(_spelled_out(asked)), _spelled_out(spellings)))
+
+
+def _compared(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    stored = offered.select("block", "check", F.col("piece").alias("stored"), "least")
+    # Spark underestimates exploded rows, and might broadcast them of its own accord.
+    pairs = asked.join(stored.hint("merge"), ["block", "check"])
+    # A slip is two edits at most, which is much quicker to rule out.
+    is_near = F.when(F.levenshtein("piece", "stored", 2) >= 0, one_slip_apart(F.col("piece"), F.col("stored")))
+    return pairs.where(is_near).select("row_no", "rule_no", "least", F.col("least").alias("greatest"))
 
 
 def _spelled_out(clues: DataFrame) -> DataFrame:
-    return with_typo_patterns(clues, "piece").select("who", "rule_no", F.concat("pattern", "exact").alias("signature"))
+    signed = "block", "check", "pattern"
+    signature = F.struct(F.xxhash64(*signed).alias("hash"), "check")
+    return with_typo_patterns(clues, "piece").withColumn("signature", signature).drop("piece", *signed)
+
+
+def _hits(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    """Per signature of an asking row, the ``least`` and ``greatest`` number among the students who have it too."""
+    holders = offered.groupBy("signature").agg(*_widest_range())
+    return skew_join(asked, holders, on="signature", unique=True).drop("signature")
 
 
-def _candidates(asked: DataFrame, offered: DataFrame) -> DataFrame:
-    """Per asking row, the strongest rule that finds anybody, a ``candidate``, and whether that is the only one."""
-    holders = offered.groupBy("signature").agg(F.min("who").alias("least"), F.max(f"who.{KEY}").alias("greatest_id"))
-    hits = skew_join(asked, reusable(holders), on="signature", unique=True)
+def _strongest(hits: DataFrame) -> DataFrame:
+    """Per asking row, the strongest rule that finds anybody, and the range of the numbers that it finds."""
     least = F.min(F.struct("rule_no", "least"))["least"]
-    greatest_id = F.max(F.struct(-F.col("rule_no"), "greatest_id"))["greatest_id"]
-    return hits.groupBy(F.col("who").alias("row_no")).agg(
-        F.min("rule_no").alias("rule_no"), least.alias("candidate"), (least[KEY] == greatest_id).alias("is_single")
+    greatest = F.max(F.struct(-F.col("rule_no"), "greatest"))["greatest"]
+    return hits.groupBy("row_no").agg(
+        F.min("rule_no").alias("rule_no"), least.alias("least"), greatest.alias("greatest")
     )
 
 
+def _candidates(best: DataFrame, known: DataFrame) -> DataFrame:
+    """Per asking row, its rule, a ``candidate``, and whether that is the only one."""
+    ends = best.select("row_no", "rule_no", F.explode(F.array_distinct(F.array(*_RANGE))).alias("student_no"))
+    named = skew_join(reusable(ends), known.select("student_no", KEY, "family", "given"), on="student_no", unique=True)
+    candidate = F.min(F.struct(KEY, "id", "family", "given")).alias("candidate")
+    is_single = (F.min(KEY) == F.max(KEY)).alias("is_single")
+    return _with_id_and_whole(named).groupBy("row_no", "rule_no").agg(candidate, is_single)
+
+
 def _rare_names(found: DataFrame, known: DataFrame, table_rows: int) -> DataFrame:
     """For each row with a single candidate, whether that student's name ``is_rare`` in the department.
 

@@ -93,6 +93,13 @@ def rows_of(frame):
     return tuples(frame.toArrow())
 
 
+def bytes_to_disk(spark):
+    """What the tasks of a local session have shuffled, spilled and written so far."""
+    counters = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head().metricRegistry()
+    names = "shuffleBytesWritten", "diskBytesSpilled", "bytesWritten"
+    return sum(counters.counter(name).getCount() for name in names)
+
+
 def final_plan(frame):
     """The physical plan with which a frame was computed, after adaptive execution."""
     frame.collect()

@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators.typos import one_slip_apart, with_typo_patterns
@@ -12,7 +13,7 @@ from tablewright.runtime.session import local_frame
 from tablewright.sources.dataset import SCHEMAS, read_table
 from tablewright.students.identity import match_newcomers, merge_matched
 from tests import brute_force
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, bytes_to_disk, rows_of, write_dataset
 
 
 def slips(word):
@@ -134,3 +135,48 @@ def test_the_matched_merge_is_an_upsert_under_the_matched_ids(spark, sample_data
     renamed = [(found.get(row, row[0]), *row[1:], row[0]) for row in delta]
     expected = brute_force.upsert([(*row, None) for row in students], renamed)
     assert_rows(student_feed.student_matched_upsert(spark, sample_data.path), expected)
+
+
+def test_slips_are_found_among_very_many_names_that_end_alike(spark, at_any_size):
+    rng = random.Random(5)
+    starts = rng.sample(["".join(letters) for letters in itertools.product("abcdefgh", repeat=5)], 1200)
+    known, asking = starts[:1000], starts[1000:]
+    students = [(f"st {start}", f"{start}zzz, Kim", "Art") for start in known] * 2
+    delta = [(None, f"{start}zzz, Kim", "Art") for start in asking]
+
+    def candidate(start):
+        replaced = (start[:place] + letter + start[place + 1 :] for place in range(5) for letter in "abcdefgh")
+        near = {*slips(start), *replaced} & set(known)
+        return bool(near), f"st {min(near)}" if len(near) == 1 else None
+
+    apart = ("st apart", "Okonkwo, Flo", "Law"), (None, "Okonkow, Flo", "Law")
+    frames = (local_frame(spark, [*rows, row], SCHEMAS["students"]) for rows, row in zip((students, delta), apart))
+    found = match_newcomers(*frames).select("name", F.col("status") != "new", "candidate_st_id")
+    expected = [(f"{start}zzz, Kim", *candidate(start)) for start in asking]
+    assert_rows(found, [*expected, ("Okonkow, Flo", True, "st apart")])
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        student_feed.student_matched_upsert,
+    ],
+)
+def test_matching_takes_little_disk_per_student(spark, tmp_path, as_if_large, plan):
+    rng = random.Random(6)
+
+    def person():
+        family, given = ("".join(rng.choices("abcdefghijklmnop", k=8)) for _ in range(2))
+        return f"st{rng.randrange(10**10)}", f"{family}, {given}"
+
+    students = [(*person(), "Art") for _ in range(5000)]
+    returns = [(number, 1, None, person()[0], 1, name[1:]) for number, (_, name, _) in enumerate(students[:500])]
+    tables = {
+        "students": students,
+        "student_returns": returns,
+        "student_changes": [(*row, None, None, None) for row in returns],
+        "department_lines": [(1, "1,Art")],
+    }
+    dataset, before = write_dataset(tmp_path, tables), bytes_to_disk(spark)
+    assert plan(spark, dataset.path).count() >= len(returns)
+    assert 0 < (bytes_to_disk(spark) - before) / len(students) < 1000
