@@ -161,6 +161,7 @@ def test_slips_are_found_among_very_many_names_that_end_alike(spark, at_any_size
     [
         student_feed.student_matched_upsert,
         student_feed.student_identity_matching,
+        student_feed.student_returns_matching,
     ],
 )
 def test_matching_takes_little_disk_per_student(spark, tmp_path, as_if_large, plan):
