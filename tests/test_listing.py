@@ -46,6 +46,7 @@ def test_files_and_their_metadata_are_those_of_sparks_own_reader(spark, tmp_path
         streams.stream_student_xml_ingest,
         student_loads.student_rebuild_with_restart,
         student_loads.xml_column_list_load,
+        student_loads.student_checked_load,
     ],
 )
 def test_no_single_process_gathers_the_status_of_every_file(spark, small_files, plan):
