@@ -97,7 +97,7 @@ def embedding_classes(embeddings: DataFrame, method: GraphSearch = GraphSearch()
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
         component.alias("component_id"),
         (F.col("vec_id") == component).alias("kept"),
-        F.lit(recall).alias("audit_recall"),
+        F.lit(recall).cast("double").alias("audit_recall"),
     )
 
 
