@@ -6,7 +6,7 @@ is reduced to one row per signature before the join. A very common name therefor
 rare one, and comes out as ambiguous.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.nulls import filled
 from tablewright.functions.text import folded
+from tablewright.operators.bloom import split_by_filter
 from tablewright.operators.joins import having_key, lacking_key, skew_join
 from tablewright.operators.merge import upsert
 from tablewright.operators.stack import union_all
 from tablewright.operators.typos import one_slip_apart, with_typo_patterns, with_typo_pieces
 from tablewright.runtime.scratch import leaving_only_result, materialize, reusable
+from tablewright.runtime.sizes import is_small
 from tablewright.students.records import KEY, STUDENT_COLUMNS
 from tablewright.students.table_checks import clean_id
 
@@ -35,6 +37,9 @@ LEAST_LETTERS_FOR_SLIP = 10
 _CROWDED_BLOCK = 256
 _SAMPLED_SHARE = 1 / 32
 
+# For each rule that forgives a slip: what must be exact, and what may be mistyped.
+_SLIP_RULES = {"same_name_similar_id": ("whole", "id"), "similar_name_same_department": ("department_name", "whole")}
+
 _COMPARED = ("id", "whole", "department_name")
 _RANGE = ("least", "greatest")
 
@@ -53,7 +58,8 @@ def match_newcomers(students: DataFrame, delta: DataFrame) -> DataFrame:
 
     The status is 'ambiguous' if the rule finds several students, and 'new' if no rule finds any.
     """
-    unknown = lacking_key(delta.select(STUDENT_COLUMNS), students, KEY).distinct()
+    ids = students.select(KEY).distinct()
+    unknown = skew_join(delta.select(STUDENT_COLUMNS), ids, on=KEY, how="left_anti", unique=True).distinct()
     newcomers = materialize(_with_parts(unknown).withColumn("row_no", F.monotonically_increasing_id()))
     known = _numbered(students)
 
@@ -133,34 +139,60 @@ def _exact_clues(people: DataFrame, *who: str) -> DataFrame:
     return people.select(*who, F.inline(clues)).where(filled("signature"))
 
 
-def _typo_clues(people: DataFrame, *who: str, length_errors: Sequence[int] = (0,)) -> DataFrame:
-    """Per rule, each ``piece`` that may be mistyped, and two hashes of what must be exact: ``block`` and ``check``."""
+def _typo_clues(people: DataFrame, *who: str, rule: str, length_errors: Sequence[int] = (0,)) -> DataFrame:
+    """Each ``piece`` that a rule allows to be mistyped, in the block of all that must then be exact."""
+    exact, typed = _SLIP_RULES[rule]
+    parts = F.struct(F.md5(exact).alias("exact"), F.col(typed).alias("typed"))
+    applying = people.select(*who, F.inline(F.array(parts))).where(filled("exact", "typed"))
+    return with_typo_pieces(applying, "typed", length_errors).select(*who, "piece", *_block(rule, "exact", "rest"))
 
-    def clue(rule: str, exact: str, typed: str) -> Column:
-        rule_no = F.lit(RULES.index(rule)).alias("rule_no")
-        return F.struct(rule_no, F.md5(exact).alias("exact"), F.col(typed).alias("typed"))
 
-    clues = F.array(
-        clue("same_name_similar_id", exact="whole", typed="id"),
-        clue("similar_name_same_department", exact="department_name", typed="whole"),
-    )
-    applying = people.select(*who, F.inline(clues)).where(filled("exact", "typed"))
-    exact = "rule_no", "exact", "rest"
-    pieces = with_typo_pieces(applying, "typed", length_errors)
-    return pieces.select(*who, "rule_no", "piece", F.xxhash64(*exact).alias("block"), F.hash(*exact).alias("check"))
+def _block(rule: str, *exact: str) -> list[Column]:
+    """The ``rule_no``, and two hashes of what must be exact: ``block`` and ``check``."""
+    return [F.lit(RULES.index(rule)).alias("rule_no"), F.xxhash64(*exact).alias("block"), F.hash(*exact).alias("check")]
+
+
+def _sample(people: DataFrame) -> DataFrame:
+    return people.sample(_SAMPLED_SHARE, seed=0)
+
+
+def _crowded(samples: Iterable[DataFrame], key: str) -> DataFrame:
+    """The keys that, by these samples, too many rows have to compare them pair by pair."""
+    sizes = union_all(rows.select(key) for rows in samples).where(filled(key)).groupBy(key).count()
+    return materialize(sizes.where(F.col("count") >= _CROWDED_BLOCK * _SAMPLED_SHARE).select(key))
 
 
 def _typo_hits(newcomers: DataFrame, offers: DataFrame) -> DataFrame:
-    """Like ``_hits``, for the rules that forgive a slip.
+    """Like ``_hits``, for the rules that forgive a slip. Ids are cut into pieces only under very common names."""
+    sides = newcomers, offers.select(*_COMPARED, *_RANGE)
+    similar_names = _piece_hits(*sides, "similar_name_same_department")
+    common_names = _crowded(map(_sample, sides), "whole")
+    if common_names.isEmpty():
+        return similar_names.union(_namesake_hits(*sides))
+    ordinary = (lacking_key(people, common_names, "whole") for people in sides)
+    common = (materialize(having_key(people, common_names, "whole")) for people in sides)
+    return union_all([similar_names, _namesake_hits(*ordinary), _piece_hits(*common, "same_name_similar_id")])
+
+
+def _namesake_hits(newcomers: DataFrame, offers: DataFrame) -> DataFrame:
+    """The hits by a similar id, from comparing the whole ids of all who have the same name."""
+
+    def clues(people: DataFrame, who: str) -> DataFrame:
+        named = people.where(filled("whole", "id"))
+        return named.select(who, F.col("id").alias("piece"), *_block("same_name_similar_id", "whole"))
+
+    return _compared(clues(newcomers, "row_no"), clues(offers, "least"))
+
+
+def _piece_hits(newcomers: DataFrame, offers: DataFrame, rule: str) -> DataFrame:
+    """The hits by one rule that forgives a slip, from short pieces of what may be mistyped.
 
     Within a block, pieces are compared pair by pair. In a crowded one they are spelled out into
     signatures instead, which finds the same with many more rows, but without forming the pairs.
     """
-    ask = partial(_typo_clues, length_errors=(-1, 0, 1))
-    samples = ask(newcomers.sample(_SAMPLED_SHARE, seed=0)), _typo_clues(offers.sample(_SAMPLED_SHARE, seed=0))
-    sizes = union_all(samples).groupBy("block").count()
-    crowded = materialize(sizes.where(F.col("count") >= _CROWDED_BLOCK * _SAMPLED_SHARE).select("block"))
-    asked, offered = ask(newcomers, "row_no"), _typo_clues(offers, *_RANGE).drop("rule_no")
+    ask, offer = partial(_typo_clues, rule=rule, length_errors=(-1, 0, 1)), partial(_typo_clues, rule=rule)
+    crowded = _crowded([ask(_sample(newcomers)), offer(_sample(offers))], "block")
+    asked, offered = ask(newcomers, "row_no"), offer(offers, *_RANGE).drop("rule_no")
     if crowded.isEmpty():
         return _compared(asked, offered)
     compared = _compared(lacking_key(asked, crowded, "block"), lacking_key(offered, crowded, "block"))
@@ -186,6 +218,9 @@ def _spelled_out(clues: DataFrame) -> DataFrame:
 
 def _hits(asked: DataFrame, offered: DataFrame) -> DataFrame:
     """Per signature of an asking row, the ``least`` and ``greatest`` number among the students who have it too."""
+    if not is_small(asked):
+        # Too many signatures to broadcast, but still few of those on offer.
+        offered, _ = split_by_filter(offered, asked, "signature")
     holders = offered.groupBy("signature").agg(*_widest_range())
     return skew_join(asked, holders, on="signature", unique=True).drop("signature")
 

@@ -95,8 +95,12 @@ def rows_of(frame):
 
 def bytes_to_disk(spark):
     """What the tasks of a local session have shuffled, spilled and written so far."""
+    return task_total(spark, "shuffleBytesWritten", "diskBytesSpilled", "bytesWritten")
+
+
+def task_total(spark, *names):
+    """The sum of some of Spark's task metrics over all tasks of a local session so far."""
     counters = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head().metricRegistry()
-    names = "shuffleBytesWritten", "diskBytesSpilled", "bytesWritten"
     return sum(counters.counter(name).getCount() for name in names)
 
 

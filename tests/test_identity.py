@@ -13,7 +13,7 @@ from tablewright.runtime.session import local_frame
 from tablewright.sources.dataset import SCHEMAS, read_table
 from tablewright.students.identity import match_newcomers, merge_matched
 from tests import brute_force
-from tests.support import assert_rows, bytes_to_disk, rows_of, write_dataset
+from tests.support import assert_rows, bytes_to_disk, rows_of, task_total, write_dataset
 
 
 def slips(word):
@@ -182,3 +182,33 @@ def test_matching_takes_little_disk_per_student(spark, tmp_path, as_if_large, pl
     dataset, before = write_dataset(tmp_path, tables), bytes_to_disk(spark)
     assert plan(spark, dataset.path).count() >= len(returns)
     assert 0 < (bytes_to_disk(spark) - before) / len(students) < 1000
+
+
+@pytest.mark.parametrize("namesakes", [3, 1000])
+def test_one_slip_in_an_id_is_forgiven_under_a_rare_or_a_common_name(spark, at_any_size, namesakes):
+    st_id = "klmnöpqrstuv"
+    near = sorted(set(slips(st_id)) - {st_id})[::2]
+    far = ["lkmnöpqrstvu", "lmnöpqrstu", "klmnxyqrstuv", "aklmnöpqrstuva"]
+    students = [(known, "Lee, Di", "Art") for known in (st_id, *map(str, range(namesakes)))]
+    delta = [(sent, "Lee, Di", "Law") for sent in near + far] + [("klmnöpqrstux", "Lee, Jon", "Law")]
+    found = match_newcomers(*(local_frame(spark, rows, SCHEMAS["students"]) for rows in (students, delta)))
+    expected = [(sent, st_id, "same_name_similar_id") for sent in near]
+    assert_rows(found.where("status != 'new'").select("st_id", "matched_st_id", "rule"), expected)
+
+
+def rows_shuffled_per_student(spark, returning):
+    """Match 200 rows, of which so many are students under a new id, against 20,000 with names from a small stock."""
+    rng = random.Random(7)
+    stock = ["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(200)]
+    names = rng.sample([", ".join(parts) for parts in itertools.combinations_with_replacement(stock, 2)], 20_000)
+    students = [(f"st{rng.randrange(10**9, 10**10)}", name, "Art") for name in names]
+    delta = [(f"new {number}", names[number], "Art" if number < returning else "Law") for number in range(200)]
+    before = task_total(spark, "shuffleRecordsWritten")
+    found = match_newcomers(*(local_frame(spark, rows, SCHEMAS["students"]) for rows in (students, delta)))
+    expected = [(f"new {number}", students[number][0] if number < returning else None) for number in range(200)]
+    assert_rows(found.select("st_id", "candidate_st_id"), expected)
+    return (task_total(spark, "shuffleRecordsWritten") - before) / len(students)
+
+
+def test_unwanted_signatures_and_pieces_of_ids_stay_out_of_the_shuffles(spark, as_if_large):
+    assert 0 < rows_shuffled_per_student(spark, returning=0) < 13
