@@ -70,7 +70,9 @@ def match_newcomers(students: DataFrame, delta: DataFrame) -> DataFrame:
     best = exact.union(materialize(_strongest(_typo_hits(unmatched, _as_offers(known)))))
 
     found = materialize(newcomers.join(_candidates(best, known), "row_no", "left"))
-    return _decide(found.join(_rare_names(found, known, max(1, students.count())), "row_no", "left"))
+    is_single = F.col("is_single").eqNullSafe(True)
+    rated = found.where(is_single).join(_rare_names(found, known, max(1, students.count())), "row_no", "left")
+    return _decide(union_all([rated, found.where(~is_single)], by_name=True))
 
 
 def merge_matched(students: DataFrame, delta: DataFrame) -> DataFrame:
@@ -218,13 +220,15 @@ def _spelled_out(clues: DataFrame) -> DataFrame:
 
 def _hits(asked: DataFrame, offered: DataFrame) -> DataFrame:
     """Per signature of an asking row, the ``least`` and ``greatest`` number among the students who have it too."""
-    if not is_small(asked):
-        # Too many signatures to broadcast, but still few of those on offer.
-        offered, _ = split_by_filter(offered, asked, "signature")
-    holders = offered.groupBy("signature").agg(*_widest_range())
+    holders = _likely_wanted(offered, asked, "signature").groupBy("signature").agg(*_widest_range())
     return skew_join(asked, holders, on="signature", unique=True).drop("signature")
 
 
+def _likely_wanted(offered: DataFrame, asked: DataFrame, key: str) -> DataFrame:
+    """Leave out most rows whose key is not asked for. Where few keys are, the join does so by itself."""
+    return offered if is_small(asked) else split_by_filter(offered, asked, key)[0]
+
+
 def _strongest(hits: DataFrame) -> DataFrame:
     """Per asking row, the strongest rule that finds anybody, and the range of the numbers that it finds."""
     least = F.min(F.struct("rule_no", "least"))["least"]
@@ -237,7 +241,9 @@ def _strongest(hits: DataFrame) -> DataFrame:
 def _candidates(best: DataFrame, known: DataFrame) -> DataFrame:
     """Per asking row, its rule, a ``candidate``, and whether that is the only one."""
     ends = best.select("row_no", "rule_no", F.explode(F.array_distinct(F.array(*_RANGE))).alias("student_no"))
-    named = skew_join(reusable(ends), known.select("student_no", KEY, "family", "given"), on="student_no", unique=True)
+    ends = reusable(ends)
+    names = _likely_wanted(known.select("student_no", KEY, "family", "given"), ends, "student_no")
+    named = skew_join(ends, names, on="student_no", unique=True)
     candidate = F.min(F.struct(KEY, "id", "family", "given")).alias("candidate")
     is_single = (F.min(KEY) == F.max(KEY)).alias("is_single")
     return _with_id_and_whole(named).groupBy("row_no", "rule_no").agg(candidate, is_single)
@@ -256,8 +262,14 @@ def _rare_names(found: DataFrame, known: DataFrame, table_rows: int) -> DataFram
     trait = F.xxhash64("kind", "text").alias("trait")
     asked = found.where("is_single").select("row_no", traits("candidate.family", "candidate.given"))
     asked = materialize(asked.select("row_no", "kind", F.length("text").alias("letters"), trait))
-    held = having_key(known.select(KEY, traits("family", "given")).select(KEY, trait), asked, "trait")
-    counted = skew_join(asked, reusable(held.distinct().groupBy("trait").count()), on="trait", unique=True)
+    # Only a student with several rows could be counted twice. The others are counted where they lie.
+    repeated_ids = materialize(known.groupBy(KEY).count().where(F.col("count") > 1).select(KEY))
+    maybe_repeated, unrepeated = (
+        rows.select(KEY, traits("family", "given")).select(KEY, trait)
+        for rows in split_by_filter(known, repeated_ids, KEY)
+    )
+    holders = maybe_repeated.distinct().union(unrepeated).groupBy("trait").count()
+    counted = skew_join(asked, reusable(holders), on="trait", unique=True)
     share = (F.col("count") - 1) / table_rows + F.least(F.lit(1 / table_rows), F.pow(0.5, "letters"))
     namesakes = F.product(F.when(F.col("kind") == 0, F.col("count")).otherwise(share))
     return counted.groupBy("row_no").agg((namesakes <= MOST_EXPECTED_NAMESAKES).alias("is_rare"))

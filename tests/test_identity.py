@@ -212,3 +212,17 @@ def rows_shuffled_per_student(spark, returning):
 
 def test_unwanted_signatures_and_pieces_of_ids_stay_out_of_the_shuffles(spark, as_if_large):
     assert 0 < rows_shuffled_per_student(spark, returning=0) < 13
+
+
+def test_candidates_are_named_and_rated_without_shuffling_every_name(spark, as_if_large):
+    assert 0 < rows_shuffled_per_student(spark, returning=200) < 10
+
+
+@pytest.mark.parametrize(("relatives", "status"), [(1, "matched"), (30, "review")])
+def test_a_student_with_many_rows_makes_a_name_no_more_common(spark, relatives, status):
+    students = [("st100", "Okonkwo, Florence", "Law"), *((f"other{number}", "Lee, Di", "Art") for number in range(100))]
+    for name in ("Okonkwo, Ada", "Abara, Florence"):
+        students += [(f"{name} {number % relatives}", name, "Art") for number in range(30)]
+    delta = [("again", "Okonkwo, Florence", "Law")]
+    found = match_newcomers(*(local_frame(spark, rows, SCHEMAS["students"]) for rows in (students, delta)))
+    assert_rows(found.select("status", "candidate_st_id"), [(status, "st100")])
