@@ -48,10 +48,22 @@ def load_by_column_lists(
         place = F.coalesce(*(F.when(F.size("layout") == count, at) for count, at in places[name].items()))
         return F.filter("fields", lambda field: field["name"] == F.get("layout", place))["text"].alias(name)
 
-    fitting = skew_join(sound, layouts.where(fits).drop("file_name"), on="file_path", unique=True)
+    fitting = _with_layout(sound, layouts).where(fits)
     return save_new_table(flatten(fitting.select(*_ORIGIN, *map(occurrences, places))), target)
 
 
+def _with_layout(records: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Give each record its file's ``layout``. Only files that depart from the commonest one are looked up.
+
+    Paths compress so well that a table of very many files would still pass for small, and be broadcast.
+    """
+    commonest = layouts.groupBy("layout").count().orderBy(F.desc("count")).first()
+    usual = F.lit(commonest.layout if commonest else []).cast("array<string>")
+    unusual = materialize(layouts.where(F.col("layout") != usual).select("file_path", "layout"))
+    looked_up = skew_join(records, unusual, on="file_path", how="left", unique=True)
+    return looked_up.withColumn("layout", F.coalesce("layout", usual))
+
+
 def _places_by_field_count(column_lists: Sequence[Sequence[str]]) -> dict[str, dict[int, int]]:
     """For each column, its place among the fields of a file that has so many."""
     first_lists: dict[int, Sequence[str]] = {}

@@ -1,5 +1,6 @@
 """Files are listed and read by tasks, and found as Spark's own readers find them. All students are made up."""
 
+import random
 from unittest import mock
 
 import pytest
@@ -7,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tablewright.plans import streams, student_loads
 from tablewright.sources import listing
+from tablewright.sources.xml_files import XmlFolder
+from tablewright.sources.xml_layouts import load_by_column_lists
 from tablewright.sources.xml_records import listed_records, read_records
-from tests.support import assert_rows, day, rows_of, student_xml, write_dataset, write_files
+from tests.support import assert_rows, day, rows_of, student_xml, task_total, write_dataset, write_files
 
 FILES = 600
 
@@ -55,3 +58,19 @@ def test_no_single_process_gathers_the_status_of_every_file(spark, small_files,
     before = gathered.getCount()
     assert plan(spark, small_files.path).count() > 0
     assert gathered.getCount() - before < FILES / 4
+
+
+def test_no_single_process_gathers_the_layout_of_every_file(spark, warehouse, tmp_path):
+    def bytes_gathered(count):
+        rng = random.Random(count)
+        names = [rng.randbytes(100).hex() for _ in range(count)]
+        texts = {**dict.fromkeys(names, "<r><a>1</a></r>"), "wide": "<r><a>2</a></r><r><b>3</b></r>", "unfit": "<r/>"}
+        files = XmlFolder(spark, write_files(tmp_path / str(count), texts))
+        before = task_total(spark, "resultSize")
+        flat = load_by_column_lists(files, "r", [["x"], ["y", "x"]], warehouse, f"flat_{count}")
+        gathered = task_total(spark, "resultSize") - before
+        expected = [*((name, "1", None) for name in names), ("wide", None, "2"), ("wide", "3", None)]
+        assert_rows(flat.select("file_name", "x", "y"), expected)
+        return gathered
+
+    assert (bytes_gathered(3010) - bytes_gathered(10)) / 3000 < 100
